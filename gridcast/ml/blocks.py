@@ -10,7 +10,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +18,17 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 ROW_HASH = "_row_hash"
 
 # The fold of a row that no model holds out.
 NO_FOLD = -1
 
-_MIN_PARTITION_ROWS = 4096
-_MAX_PARTITION_ROWS = 1_000_000
+# Rows are spread over all cores, as long as each partition's share lies within these bounds.
+MIN_PARTITION_ROWS = 10_000
+MAX_PARTITION_ROWS = 1_000_000
+
 _FAN_IN = 32
 
 
@@ -47,7 +51,9 @@ def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     return np.column_stack(arrays).astype(np.float64, copy=False)
 
 
-def as_block(rows: pa.RecordBatch | pa.Table, features: Sequence[str], labels: Sequence[str]):
+def as_block(
+    rows: pa.RecordBatch | pa.Table, features: Sequence[str], labels: Sequence[str]
+) -> Block:
     """The :class:`Block` of rows that have a row hash and, optionally, a ``fold``."""
     has_folds = "fold" in rows.column_names
     return Block(
@@ -98,6 +104,15 @@ class SparkBlocks:
             sums = groups.mapValues(lambda parts: _add_up(part for _, part in sorted(parts)))
         return _add_up(part for _, part in sums.collect())
 
+    def iterate(self, passes: Callable[["Blocks"], T]) -> T:
+        """Run a loop of passes, each of them a Spark job, and return its plain arrays.
+
+        A lone partition has nothing to exchange between passes, so it runs the loop in one job.
+        """
+        if self._partitions > 1:
+            return passes(self)
+        return self._blocks.glom().map(lambda blocks: passes(TaskBlocks(*blocks))).collect()[0]
+
     def changed(self, change: Callable[[Block], Block]) -> "SparkBlocks":
         """A cached copy with every block changed."""
         return SparkBlocks(self._blocks.map(change))
@@ -112,16 +127,20 @@ class TaskBlocks:
 
     changes_per_copy = 1
 
-    def __init__(self, block: Block):
-        self._block = block
+    def __init__(self, *blocks: Block):
+        self._blocks = blocks
 
     def total(self, statistic: Statistic) -> Sequence[np.ndarray]:
-        """The statistic of the group."""
-        return statistic(self._block)
+        """Add up a statistic."""
+        return _add_up(map(statistic, self._blocks))
+
+    def iterate(self, passes: Callable[["Blocks"], T]) -> T:
+        """Run a loop of passes."""
+        return passes(self)
 
     def changed(self, change: Callable[[Block], Block]) -> "TaskBlocks":
-        """A copy with the block changed."""
-        return TaskBlocks(change(self._block))
+        """A copy with every block changed."""
+        return TaskBlocks(*map(change, self._blocks))
 
     def release(self) -> None:
         """Nothing is cached."""
@@ -151,7 +170,7 @@ def training_blocks(
         raise NotTrainableError("There are no rows to train on.")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(
-        min(cores, math.ceil(count / _MIN_PARTITION_ROWS)), math.ceil(count / _MAX_PARTITION_ROWS)
+        min(cores, math.ceil(count / MIN_PARTITION_ROWS)), math.ceil(count / MAX_PARTITION_ROWS)
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -210,18 +210,10 @@ def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Round
         binned.release()
 
 
-def boost(
-    blocks: Blocks,
-    features: Sequence[str],
-    settings: Boosting,
-    outputs: int = 1,
-    start: Trees | None = None,
-) -> list[Boosted]:
-    """Fit ``outputs`` models at once, each continuing ``start`` if that is given.
-
-    Output N is validated on the rows of fold N and trained on all others. It learns label column
-    N, or the only label column, or with ``softmax`` whether that column equals N.
-    """
+def _fit_arrays(
+    blocks: Blocks, settings: Boosting, outputs: int, start: Trees | None
+) -> tuple[np.ndarray, ...]:
+    """Per output: the base score, the three arrays of the new trees, and both error curves."""
     overview = partial(_overview, outputs=outputs, bins=settings.bins)
     rows, edge_sums, train_rows, label_sums = blocks.total(overview)
     edges = edge_sums / rows
@@ -234,11 +226,25 @@ def boost(
     threshold = np.c_[edges, np.full(len(edges), np.inf)][split_feature, cut]
     leaf = np.stack([trees.leaf for trees in finished], axis=1)
     errors = error_sums / np.array([train_rows, rows - train_rows]).clip(min=1)
+    return base, split_feature, threshold, leaf, errors.T
 
-    def result(output: int) -> Boosted:
-        best, last = early_stop(errors[:, 1, output], settings.patience)
-        kept = (part[output, :best] for part in (split_feature, threshold, leaf))
-        trees = Trees(tuple(features), float(base[output]), *kept)
-        return Boosted(start.followed_by(trees) if start else trees, *errors[:last, :, output].T)
 
-    return [result(output) for output in range(outputs)]
+def boost(
+    blocks: Blocks,
+    features: Sequence[str],
+    settings: Boosting,
+    outputs: int = 1,
+    start: Trees | None = None,
+) -> list[Boosted]:
+    """Fit ``outputs`` models at once, each continuing ``start`` if that is given.
+
+    Output N is validated on the rows of fold N and trained on all others. It learns label column
+    N, or the only label column, or with ``softmax`` whether that column equals N.
+    """
+    arrays = blocks.iterate(partial(_fit_arrays, settings=settings, outputs=outputs, start=start))
+    fitted = []
+    for base, *nodes, errors in zip(*arrays):
+        best, last = early_stop(errors[1], settings.patience)
+        trees = Trees(tuple(features), float(base), *(part[:best] for part in nodes))
+        fitted.append(Boosted(start.followed_by(trees) if start else trees, *errors[:, :last]))
+    return fitted

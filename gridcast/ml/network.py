@@ -24,6 +24,9 @@ _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 _DROPOUT_MASKS = 512
 
+# A full batch is worked off in slices of this many rows, which stay in the processor's cache.
+_SLICE_ROWS = 240
+
 
 @dataclass(frozen=True)
 class Training:
@@ -105,13 +108,17 @@ def loss_gradient(
     return np.concatenate([g for x, d in parts for g in ((x.T @ d).ravel(), d.sum(axis=0))])
 
 
-def _dropout(block: Block, epoch: int, settings: Training) -> np.ndarray:
-    """Each row's multipliers for the first hidden layer, drawn from the epoch's set of masks."""
+def _dropout(block: Block, epoch: int, settings: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The epoch's set of multipliers for the first hidden layer, and which one each row draws."""
     if not settings.dropout:
-        return np.ones((len(block.features), 1))
+        return np.ones((1, 1)), np.zeros(len(block.features), np.intp)
     draws = np.random.default_rng([epoch, settings.seed]).random((_DROPOUT_MASKS, HIDDEN_UNITS[0]))
     masks = (draws >= settings.dropout) / (1 - settings.dropout)
-    return masks[(row_draws(block, settings.seed, epoch) * _DROPOUT_MASKS).astype(np.intp)]
+    return masks, (row_draws(block, settings.seed, epoch) * _DROPOUT_MASKS).astype(np.intp)
+
+
+def _slices(rows: int, size: int = _SLICE_ROWS) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, rows, size)]
 
 
 def _adam_step(state: list, gradient: np.ndarray, rate: float) -> list:
@@ -124,28 +131,36 @@ def _adam_step(state: list, gradient: np.ndarray, rate: float) -> list:
     return [weights - rate * step, mean, square, steps]
 
 
-def _error_sums(block: Block, weights: np.ndarray) -> list[np.ndarray]:
+def _error_sums(block: Block, weights: np.ndarray) -> list:
+    """The row count, and the sums of the squared and the absolute errors without dropout."""
     *hidden, (matrix, bias) = _layers(weights, block.features.shape[1])
-    signal = block.features
-    for layer, offset in hidden:
-        signal = np.maximum(signal @ layer + offset, 0)
-    error = signal @ matrix + bias - block.labels
-    return [len(error), np.array([(error**2).sum(), np.abs(error).sum()])]
+    sums = np.zeros(2)
+    for part in _slices(len(block.features)):
+        signal = block.features[part]
+        for layer, offset in hidden:
+            signal = np.maximum(signal @ layer + offset, 0)
+        error = signal @ matrix + bias - block.labels[part]
+        sums += (error**2).sum(), np.abs(error).sum()
+    return [len(block.features), sums]
 
 
 def _epoch(block: Block, state: list, epoch: int, settings: Training, curve: bool) -> list:
     """Rows and error sums, then the block's gradient or its row-weighted state after its steps."""
     rows = len(block.features)
     totals = _error_sums(block, state[0]) if curve else [rows, np.zeros(2)]
-    columns = (block.features, block.labels, _dropout(block, epoch, settings))
+    masks, drawn = _dropout(block, epoch, settings)
+
+    def gradient(weights: np.ndarray, part: slice | np.ndarray) -> np.ndarray:
+        batch = block.features[part], block.labels[part], masks[drawn[part]]
+        return loss_gradient(weights, *batch, settings.absolute_error)
+
     if settings.batch_rows is None:
-        return [*totals, loss_gradient(state[0], *columns, settings.absolute_error)]
+        return [*totals, sum(gradient(state[0], part) for part in _slices(rows))]
     order = np.random.default_rng([settings.seed, epoch]).permutation(rows)
-    for start in range(0, rows, settings.batch_rows):
-        batch = [column[order[start : start + settings.batch_rows]] for column in columns]
-        gradient = loss_gradient(state[0], *batch, settings.absolute_error) / len(batch[0])
-        state = _adam_step(state, gradient, settings.rate)
-    return [*totals, *[rows * part for part in state]]
+    for part in _slices(rows, settings.batch_rows):
+        batch = order[part]
+        state = _adam_step(state, gradient(state[0], batch) / len(batch), settings.rate)
+    return [*totals, *[rows * value for value in state]]
 
 
 def new_network(blocks: Blocks, scaling: Scaling, seed: int = SEED) -> Network:
@@ -158,8 +173,10 @@ def new_network(blocks: Blocks, scaling: Scaling, seed: int = SEED) -> Network:
     return Network(scaling, weights)
 
 
-def train(blocks: Blocks, start: Network, settings: Training, curve: bool = False) -> Trained:
-    """Continue a network with a fresh optimiser and its own scaling."""
+def _run_epochs(
+    blocks: Blocks, start: Network, settings: Training, curve: bool
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The final weights, and the mean errors before every epoch and after the last."""
     scaling = start.scaling
     scaled = blocks.changed(lambda block: block._replace(features=_scaled(block.features, scaling)))
     state = [start.weights, np.zeros_like(start.weights), np.zeros_like(start.weights), 0]
@@ -172,11 +189,17 @@ def train(blocks: Blocks, start: Network, settings: Training, curve: bool = Fals
             if settings.batch_rows is None:
                 state = _adam_step(state, outcome[0] / rows, settings.rate)
             else:
-                state = [part / rows for part in outcome]
-        if curve:
-            rows, error_sums = scaled.total(partial(_error_sums, weights=state[0]))
-            errors.append(error_sums / rows)
+                state = [value / rows for value in outcome]
+        if not curve:
+            return state[0], []
+        rows, error_sums = scaled.total(partial(_error_sums, weights=state[0]))
+        return state[0], [*errors, error_sums / rows]
     finally:
         scaled.release()
-    points = [tuple(pair.tolist()) for pair in errors] if curve else []
-    return Trained(replace(start, weights=state[0]), points)
+
+
+def train(blocks: Blocks, start: Network, settings: Training, curve: bool = False) -> Trained:
+    """Continue a network with a fresh optimiser and its own scaling."""
+    epochs = partial(_run_epochs, start=start, settings=settings, curve=curve)
+    weights, errors = blocks.iterate(epochs)
+    return Trained(replace(start, weights=weights), [tuple(pair.tolist()) for pair in errors])

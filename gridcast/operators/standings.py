@@ -11,13 +11,14 @@ from gridcast.keys import RACE, SEASON
 from gridcast.operators.cleaning import fill_constants
 from gridcast.operators.skew import last_before, salted_join
 
-# The part of a standings document that is read.
+# The parts of a standings document that are read. Entries are parsed one by one, so that one of
+# the wrong shape cannot void those before it.
 DOCUMENT_SCHEMA = """
     struct<MRData: struct<StandingsTable: struct<StandingsLists: array<struct<
-        DriverStandings: array<struct<
-            points: string,
-            Driver: struct<driverId: string, code: string>,
-            Constructors: array<struct<name: string>>>>>>>>>"""
+        DriverStandings: array<string>>>>>>"""
+ENTRY_SCHEMA = """
+    points string, Driver struct<driverId: string, code: string>,
+    Constructors array<struct<name: string>>"""
 _POINTS = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 
 
@@ -36,7 +37,8 @@ def _read_entry(raw: Column) -> Column:
 def readable_standings(docs: DataFrame) -> DataFrame:
     """The documents that have ``entries``: those of the first list, up to the first faulty one."""
     lists = strict_json("body", DOCUMENT_SCHEMA)["MRData"]["StandingsTable"]["StandingsLists"]
-    entries = F.transform(F.get(lists, 0)["DriverStandings"], _read_entry)
+    raw = F.transform(F.get(lists, 0)["DriverStandings"], lambda it: F.from_json(it, ENTRY_SCHEMA))
+    entries = F.transform(raw, _read_entry)
     faulty = F.array_append(F.transform("entries", lambda entry: entry.isNull()), True)
     return (
         docs.select("doc_id", *SEASON, "fetched_at", once(entries).alias("entries"))

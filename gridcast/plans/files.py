@@ -1,4 +1,7 @@
-"""Reading, checking and evaluating the prediction and result files of each series."""
+"""Reading, checking and evaluating the prediction and result files of each series.
+
+The files come from the ``race_files`` table, or as loose files from ``working_folders``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +11,17 @@ from gridcast.operators.evaluation import race_report, season_summary
 from gridcast.operators.race_files import FILE, FILE_RACE
 from gridcast.session import cut_lineage, job_folder
 from gridcast.sources.csv_tables import report_skipped, write_reports
+from gridcast.sources.race_folders import scan_race_files
 from gridcast.sources.tables import RaceTables
 
 _LINE = [*FILE, "line_no", "season", "event_name", "driver_column"]
 
 
+def files_of(tables: RaceTables, working_folders: str | None) -> DataFrame:
+    """The loose files under ``working_folders`` if that is given, else the landed ones."""
+    return scan_race_files(tables.spark, working_folders) if working_folders else tables.files
+
+
 def read_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All prediction files, whatever their layout, as one typed table."""
     lines = race_files.prediction_lines(RaceTables(spark, data_dir).files)
@@ -25,9 +34,17 @@ def read_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(*_LINE, "finish_column", "driver", FINISH)
 
 
-def race_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_file_status(
+    spark: SparkSession, data_dir: str, *, working_folders: str | None = None
+) -> DataFrame:
     """Each prediction file's result file, and what keeps the pair from being evaluated."""
-    return race_files.file_statuses(RaceTables(spark, data_dir).files)
+    return race_files.file_statuses(files_of(RaceTables(spark, data_dir), working_folders))
+
+
+def result_file_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each hand-kept result file, which evaluations rely on, is from the official order."""
+    tables = RaceTables(spark, data_dir)
+    return race_files.compare_with_official(tables.files, tables.calendar, tables.results)
 
 
 def evaluate_files(files: DataFrame, folder: str, clamp: bool = True) -> DataFrame:
@@ -38,19 +55,32 @@ def evaluate_files(files: DataFrame, folder: str, clamp: bool = True) -> DataFra
     return reports
 
 
-def evaluate_races(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def evaluate_races(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    working_folders: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Score each prediction file against its result file: MAE and four kinds of accuracy."""
-    folder = job_folder(spark, "evaluate_races", output)
-    return evaluate_files(RaceTables(spark, data_dir).files, folder)
+    files = files_of(RaceTables(spark, data_dir), working_folders)
+    return evaluate_files(files, job_folder(spark, "evaluate_races", output))
 
 
-def evaluate_season(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def evaluate_season(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    working_folders: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Evaluate all prediction files, and save the measures per race and their season averages.
 
     Overall accuracy is not floored at 0 here, so a very bad race lowers the average in full.
     """
     folder = job_folder(spark, "evaluate_season", output)
-    reports = evaluate_files(RaceTables(spark, data_dir).files, folder, clamp=False)
+    files = files_of(RaceTables(spark, data_dir), working_folders)
+    reports = evaluate_files(files, folder, clamp=False)
     summary = season_summary(reports)
     write_reports(reports, summary, f"{folder}/evaluation")
     return summary

@@ -1,6 +1,6 @@
 """The results of :mod:`gridcast.plans.files` in plain SQL."""
 
-from gridcast.plans.common_sql import cleaned, finite, race_measures, trimmed
+from gridcast.plans.common_sql import RACE, cleaned, finite, race_measures, trimmed
 
 
 def _fields(line: str) -> str:
@@ -104,3 +104,25 @@ FROM (
     FROM {_MEASURES})
 GROUP BY ALL
 """
+
+RESULT_FILE_DISCREPANCIES = f"""
+WITH kept AS (
+    SELECT series_id, file_name, season, driver, min(finish_position) AS finish
+    FROM ({READ_RESULT_FILES})
+    WHERE driver IS NOT NULL AND finish_position IS NOT NULL GROUP BY ALL),
+races AS (
+    SELECT series_id, season || '_' || replace(event_name, ' ', '_') || '_results.csv' AS file_name,
+        min(round_no) AS round_no
+    FROM race_calendar GROUP BY ALL),
+classified AS (
+    SELECT {RACE}, {cleaned("known_as")} AS driver, min(finish_position) AS official
+    FROM (
+        SELECT {RACE}, unnest([driver, driver_number]) AS known_as, finish_position
+        FROM race_results)
+    GROUP BY ALL)
+SELECT series_id, file_name, season, round_no, count(*) FILTER (finish = official) AS agreeing,
+    count(*) FILTER (finish <> official) AS differing,
+    count(*) FILTER (official IS NULL) AS unofficial, max(abs(finish - official)) AS largest_gap
+FROM kept LEFT JOIN races USING (series_id, file_name) LEFT JOIN classified USING ({RACE}, driver)
+GROUP BY ALL
+"""

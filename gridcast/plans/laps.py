@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.times import millis_to_seconds
-from gridcast.keys import CAR, ENTRANT, SEASON
-from gridcast.operators import laps
-from gridcast.operators.calendar import tag_race
+from gridcast.keys import CAR, ENTRANT, EVENT, RACE, SEASON
+from gridcast.operators import laps, race_craft
+from gridcast.operators.calendar import named_races, tag_race
+from gridcast.operators.circuits import attach_circuit, attach_overtaking
 from gridcast.operators.entrants import race_readiness
 from gridcast.session import job_folder
 from gridcast.sources.tables import RaceTables
@@ -67,3 +68,24 @@ def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             *[quantiles[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)],
         )
     )
+
+
+def tyre_stint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tyre stint of every race: compound, length, pace and wear."""
+    return race_craft.stint_summary(RaceTables(spark, data_dir).detailed_laps)
+
+
+def measured_overtaking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event: the places really gained on track, next to the ratings that the models assume."""
+    tables = RaceTables(spark, data_dir)
+    rated = attach_circuit(named_races(tables.calendar), tables.circuits)
+    return (
+        race_craft.places_gained(tables.detailed_laps)
+        .join(attach_overtaking(rated, tables.tiers), RACE)
+        .groupBy(*EVENT, "overtaking_tier", "overtaking_difficulty")
+        .agg(
+            F.count("*").alias("races"),
+            F.sum("compared_laps").alias("compared_laps"),
+            (100 * F.sum("places_gained") / F.sum("compared_laps")).alias("gains_per_100_laps"),
+        )
+    )

@@ -1,6 +1,7 @@
 """The results of :mod:`gridcast.plans.laps` in plain SQL."""
 
-from gridcast.plans.common_sql import CALENDAR, LAPS, RACE, qualifying_laps, race_laps
+from gridcast.plans.common_sql import CALENDAR, LAPS, RACE, cleaned, qualifying_laps, race_laps
+from gridcast.plans.lookups_sql import EVENT_CIRCUIT_ATTRIBUTES
 
 INGEST_LAPS = f"""
 SELECT {RACE}, session_type, driver_number, lap_number, driver, event_name,
@@ -57,3 +58,31 @@ SELECT * EXCLUDE (listings),
         ELSE 'ready' END AS status
 FROM counted
 """
+
+TYRE_STINT_SUMMARY = f"""
+SELECT {RACE}, driver_number, stint,
+    arg_min(nullif({cleaned("compound")}, 'NAN'), lap_number) AS compound,
+    min(lap_number) AS first_lap, count(*) AS lap_count,
+    avg(lap_ms / 1000) FILTER (pit_in_ms IS NULL) AS avg_lap_s,
+    nullif(regr_slope(lap_ms / 1000, tyre_life) FILTER (pit_in_ms IS NULL), 'NaN'::DOUBLE)
+        AS wear_s_per_lap
+FROM {LAPS} WHERE session_type = 'R' AND stint IS NOT NULL
+GROUP BY {RACE}, driver_number, stint
+"""
+
+MEASURED_OVERTAKING = f"""
+WITH on_track AS (
+    SELECT * FROM {LAPS}
+    WHERE session_type = 'R' AND track_position IS NOT NULL AND pit_in_ms IS NULL),
+previous AS (
+    SELECT {RACE}, driver_number, lap_number + 1 AS lap_number, track_position AS earlier
+    FROM on_track)
+SELECT series_id, event_name, overtaking_tier, overtaking_difficulty,
+    count(DISTINCT (season, round_no)) AS races, count(*) AS compared_laps,
+    100 * avg(greatest(earlier - track_position, 0)) AS gains_per_100_laps
+FROM on_track
+JOIN previous USING ({RACE}, driver_number, lap_number)
+JOIN {CALENDAR} USING ({RACE})
+JOIN ({EVENT_CIRCUIT_ATTRIBUTES}) USING ({RACE})
+GROUP BY series_id, event_name, overtaking_tier, overtaking_difficulty
+"""

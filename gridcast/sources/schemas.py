@@ -51,3 +51,6 @@ SCHEMAS = {
     # From 1 (easy) to 5 (hard), by the first word of an event's name.
     "overtaking_tiers": "first_word string, overtaking_tier int",
 }
+
+# Further columns of the laps, which only the tyre and overtaking reports need.
+LAP_DETAILS = "compound string, tyre_life int, track_position int"

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.sources.schemas import SCHEMAS
+from gridcast.sources.schemas import LAP_DETAILS, SCHEMAS
 
 
 class MissingColumnsError(ValueError):
@@ -48,6 +48,11 @@ class RaceTables:
     def laps(self) -> DataFrame:
         return self.scan("laps")
 
+    @cached_property
+    def detailed_laps(self) -> DataFrame:
+        schema = f"{SCHEMAS['laps']}, {LAP_DETAILS}"
+        return read_table(self.spark, f"{self.folder}/laps.parquet", schema)
+
     @cached_property
     def calendar(self) -> DataFrame:
         return self.scan("race_calendar")

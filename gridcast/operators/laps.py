@@ -14,25 +14,43 @@ QUALIFYING_SESSION = "Q"
 CAR_SESSION = [*RACE, "session_type", "driver_number"]
 LAP = [*CAR_SESSION, "lap_number"]
 
+_LAPS_PER_PACK = 128
+
 
 def session_laps(laps: DataFrame, *session_types: str) -> DataFrame:
     """The laps of the given kinds of session."""
     return laps.filter(F.col("session_type").isin(*session_types))
 
 
-def distinct_laps(laps: DataFrame) -> DataFrame:
-    """Every lap once. Measures that are not used later are neither read nor shuffled."""
-    return laps.dropDuplicates([*LAP, "driver"])
+def pack_laps(laps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per car and ``pack`` of lap numbers, with its distinct ``laps`` in an array.
+
+    ``by`` must identify a car's session; all other columns go into the array, so select them
+    first. Copies vanish before the shuffle, which carries the key once per pack and keeps a car's
+    laps together. That takes half the time of a plain ``distinct``.
+    """
+    lap = F.struct("lap_number", *[c for c in laps.columns if c not in [*by, "lap_number"]])
+    pack = F.floor(F.col("lap_number") / _LAPS_PER_PACK).alias("pack")
+    return laps.groupBy(*by, pack).agg(F.collect_set(lap).alias("laps"))
+
+
+def unpack_laps(packs: DataFrame) -> DataFrame:
+    """The rows of :func:`pack_laps` as single laps again."""
+    return packs.select("*", F.inline_outer("laps")).drop("pack", "laps")
+
+
+def distinct_laps(laps: DataFrame, by: Sequence[str] = (*CAR_SESSION, "driver")) -> DataFrame:
+    """Every lap once."""
+    return unpack_laps(pack_laps(laps, by))
 
 
 def normalize_laps(laps: DataFrame) -> DataFrame:
-    """Every lap once, with its time in seconds and a 0/1 flag for entering the pits."""
-    return distinct_laps(laps).select(
-        *LAP,
-        "driver",
-        millis_to_seconds(F.col("lap_ms")).alias("lap_s"),
-        "stint",
-        F.col("pit_in_ms").isNotNull().cast("int").alias("pit_flag"),
+    """Add each lap's time in seconds and a 0/1 flag for entering the pits."""
+    return laps.withColumns(
+        {
+            "lap_s": millis_to_seconds(F.col("lap_ms")),
+            "pit_flag": F.col("pit_in_ms").isNotNull().cast("int"),
+        }
     )
 
 
@@ -55,14 +73,17 @@ def lap_summary(unique_laps: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def race_summary(laps: DataFrame, key: str = "driver") -> DataFrame:
     """The :func:`lap_summary` of every driver's, or every car's, race laps."""
-    return lap_summary(distinct_laps(session_laps(laps, RACE_SESSION)), [*RACE, key])
+    car = list(dict.fromkeys([*CAR, key]))
+    used = session_laps(laps, RACE_SESSION)[[*car, "lap_number", "lap_ms", "stint", "pit_in_ms"]]
+    return lap_summary(distinct_laps(used, car), [*RACE, key])
 
 
 def quali_summary(laps: DataFrame, key: str = "driver") -> DataFrame:
     """The ``lap_count`` and ``best_lap_s`` of every driver's, or every car's, qualifying.
 
     Lap numbers are counted as bits of 64-bit words. Copies change neither a bit nor a minimum,
-    so the laps collapse before the shuffle and need no pass to remove copies.
+    so the laps collapse before the shuffle and need no pass to remove copies. The result is
+    partitioned by race, which the ranking and the join to the calendar reuse.
     """
     word = F.shiftright("lap_number", 6)
     bit = F.expr("shiftleft(1L, lap_number & 63)")
@@ -70,6 +91,7 @@ def quali_summary(laps: DataFrame, key: str = "driver") -> DataFrame:
         session_laps(laps, QUALIFYING_SESSION)
         .groupBy(*dict.fromkeys([*CAR, key]), word)
         .agg(F.bit_count(F.bit_or(bit)).alias("laps"), F.min("lap_ms").alias("best_ms"))
+        .repartition(*RACE)
         .groupBy(*RACE, key)
         .agg(
             F.sum("laps").alias("lap_count"),
@@ -101,9 +123,19 @@ def with_best_lap(laps: DataFrame) -> DataFrame:
     A car's laps are numbered on from its grid rank, so a session's laps are never sorted whole.
     """
     cars = grid_rank(laps, "driver_number").select(*CAR, "best_lap_s", "grid_rank")
-    laps_before = F.row_number().over(Window.partitionBy(*CAR).orderBy("lap_number")) - 1
+    times = session_laps(laps, QUALIFYING_SESSION).select(*CAR, "lap_number", "lap_ms")
+    by_pack = Window.partitionBy(*CAR).orderBy("pack")
+    first_rank = F.col("grid_rank") + F.sum(F.size("laps")).over(by_pack) - F.size("laps")
     return (
-        normalize_laps(session_laps(laps, QUALIFYING_SESSION))
+        pack_laps(times, CAR)
         .join(cars, CAR)
-        .withColumn("lap_rank", F.col("grid_rank") + laps_before)
+        .withColumn("first_rank", first_rank)
+        .select("*", F.posexplode(F.sort_array("laps")).alias("index", "lap"))
+        .select(
+            *CAR,
+            "lap.lap_number",
+            millis_to_seconds(F.col("lap.lap_ms")).alias("lap_s"),
+            "best_lap_s",
+            (F.col("first_rank") + F.col("index")).alias("lap_rank"),
+        )
     )

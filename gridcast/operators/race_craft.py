@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.text import normalize_key
 from gridcast.functions.times import millis_to_seconds
 from gridcast.keys import CAR, RACE
-from gridcast.operators.laps import RACE_SESSION, session_laps
+from gridcast.operators.laps import RACE_SESSION, distinct_laps, session_laps
 
 # How an unknown compound is written, after cleaning.
 UNKNOWN_COMPOUND = "NAN"
@@ -18,7 +18,8 @@ UNKNOWN_COMPOUND = "NAN"
 
 def _race_laps(laps: DataFrame, *columns: str) -> DataFrame:
     pit_in = F.col("pit_in_ms").isNotNull().alias("pit_in")
-    return session_laps(laps, RACE_SESSION).select(*CAR, "lap_number", pit_in, *columns).distinct()
+    raced = session_laps(laps, RACE_SESSION)
+    return distinct_laps(raced.select(*CAR, "lap_number", pit_in, *columns), CAR)
 
 
 def stint_summary(laps: DataFrame) -> DataFrame:

@@ -5,8 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 16
-
 
 def spread_over_cores(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Partition rows by ``by`` for work that costs time per group and not per byte.
@@ -19,15 +17,20 @@ def spread_over_cores(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    salts: int = 16,
 ) -> DataFrame:
     """Join to a lookup that has one row per key, spreading each key's rows over several tasks.
 
     The salt also gives both sides a shuffle of their own. Adaptive execution needs that to split
     a partition that is still too large, or to broadcast a lookup that turns out to be small.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

@@ -18,7 +18,9 @@ def ingest_laps(spark: SparkSession, data_dir: str, *, output: str | None = None
     tables = RaceTables(spark, data_dir)
     path = f"{job_folder(spark, 'ingest_laps', output)}/laps"
     wanted = laps.session_laps(tables.laps, laps.RACE_SESSION, laps.QUALIFYING_SESSION)
-    clean = tag_race(laps.normalize_laps(wanted), tables.calendar, "left").select(
+    packs = laps.pack_laps(wanted, [*laps.CAR_SESSION, "driver"])
+    named = laps.unpack_laps(tag_race(packs, tables.calendar, "left"))
+    clean = laps.normalize_laps(named).select(
         *laps.LAP, "driver", "event_name", "lap_s", "stint", "pit_flag"
     )
     partitions = ["season", "session_type"]
@@ -44,8 +46,7 @@ def quali_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quali_lap_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qualifying lap with its car's best time and its rank by that time."""
-    ranked = laps.with_best_lap(RaceTables(spark, data_dir).laps)
-    return ranked.select(*CAR, "lap_number", "lap_s", "best_lap_s", "lap_rank")
+    return laps.with_best_lap(RaceTables(spark, data_dir).laps)
 
 
 def race_data_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,11 @@ def race_data_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quantiles of each season's race laps, next to the mean that slow laps distort."""
     percents = [10, 50, 90, 99]
-    timed = RaceTables(spark, data_dir).laps.dropna(subset=["lap_ms"])
+    raced = laps.session_laps(RaceTables(spark, data_dir).laps, laps.RACE_SESSION)
+    timed = raced.filter(F.col("lap_ms").isNotNull()).select(*CAR, "lap_number", "lap_ms")
     quantiles = F.percentile_approx("lap_ms", [percent / 100 for percent in percents])
     return (
-        laps.distinct_laps(laps.session_laps(timed, laps.RACE_SESSION))
+        laps.distinct_laps(timed, CAR)
         .groupBy(*SEASON)
         .agg(
             F.count("*").alias("timed_laps"),

@@ -1,5 +1,6 @@
 """Upserts on plain Parquet."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,27 +17,27 @@ class KeyedTable:
 
     A load writes only its own rows, into a folder of its own, and readers take every key from its
     newest load. Repeating a load under the same number changes nothing, so a stream can use its
-    batch ids. Every ``snapshot_every`` loads the whole table is written out once, after which
-    older folders are no longer read. There may be one writer at a time.
+    batch ids. Every ``merge_every`` loads are merged into one folder, and as many of those again,
+    which keeps reads to a few folders and rewrites old rows ever more rarely. There may be one
+    writer at a time.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str]
     schema: StructType
-    snapshot_every: int = 32
+    merge_every: int = 16
 
     def next_load(self) -> int:
         """The number that follows the last complete load."""
         return max(committed_numbers(self.spark, self.folder, "load"), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those that stood before the given load."""
-        parts = self._parts(before)
-        return self._newest(self._scan(parts), len(parts))
+        return self._read(self._parts(before))
 
     def rows_for(self, changes: DataFrame, scope: Sequence[str], before: int) -> DataFrame:
-        """The rows before a load that agree with any of its ``changes`` in the key columns ``scope``.
+        """The rows before a load that agree with one of its ``changes`` in the keys ``scope``.
 
         The range of the changes is pushed into the scan, so that files about other races or
         meetings are skipped by their statistics.
@@ -44,10 +45,8 @@ class KeyedTable:
         parts = self._parts(before)
         stored = self._scan(parts)
         if parts:
-            ranges = changes.agg(
-                *[F.struct(F.min(c), F.max(c), F.bool_and(changes[c].isNotNull())) for c in scope]
-            )
-            for name, (low, high, never_null) in zip(scope, ranges.first()):
+            ranges = [F.struct(F.min(c), F.max(c), F.count(c) == F.count("*")) for c in scope]
+            for name, (low, high, never_null) in zip(scope, changes.agg(*ranges).first()):
                 if never_null:
                     stored = stored.filter(F.col(name).between(low, high))
             touched = changes.select(*[F.col(c).alias(f"_{c}") for c in scope]).distinct()
@@ -59,23 +58,34 @@ class KeyedTable:
         """Store ``rows`` as the given load and return them as read back."""
         path = f"{self.folder}/load-{load}"
         self._write(rows, path)
-        if len(self._parts(load + 1)) > self.snapshot_every:
-            self._write(self.read(load + 1), f"{self.folder}/snapshot-{load}")
-        return self.spark.read.schema(self.schema).parquet(path)
+        if earlier := self._parts(before=load, since=self._merged_from(load)):
+            self._write(self._read([path, *earlier]), f"{self.folder}/merged-{load}")
+        return self._read([path])
+
+    def _merged_from(self, load: int) -> int:
+        """The first of the loads that are merged once the given one has been written."""
+        span = 1
+        while (load + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return load + 1 - span
+
+    def _parts(self, before: float, since: int = 0) -> list[str]:
+        """The fewest complete folders that hold the loads in the given range."""
+        merged = set(committed_numbers(self.spark, self.folder, "merged"))
+        loads = merged.union(committed_numbers(self.spark, self.folder, "load"))
+        parts = []
+        for load in sorted(loads, reverse=True):
+            if since <= load < before:
+                parts.append(f"{self.folder}/{'merged' if load in merged else 'load'}-{load}")
+                before = self._merged_from(load) if load in merged else load
+        return parts
 
     def _write(self, rows: DataFrame, path: str) -> None:
         ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.key)
         ordered.write.parquet(path, mode="overwrite")
 
-    def _parts(self, before: int | None) -> list[str]:
-        """The newest snapshot, if there is one, and the loads after it."""
-        snapshots, loads = (
-            [n for n in committed_numbers(self.spark, self.folder, kind) if before is None or n < before]
-            for kind in ("snapshot", "load")
-        )
-        covered = max(snapshots, default=-1)
-        parts = [f"{self.folder}/snapshot-{n}" for n in snapshots[-1:]]
-        return parts + [f"{self.folder}/load-{n}" for n in loads if n > covered]
+    def _read(self, parts: Sequence[str]) -> DataFrame:
+        return self._newest(self._scan(parts), len(parts))
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:

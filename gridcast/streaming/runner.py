@@ -58,8 +58,14 @@ def merge_batch(
     table: KeyedTable, batch: DataFrame, batch_id: int, scope: Sequence[str], combine: Step
 ) -> DataFrame:
     """Combine a batch with the stored rows in its ``scope``, store the outcome and return it."""
-    stored = table.rows_for(batch, scope, before=batch_id)
-    return table.upsert(combine(stored.unionByName(batch)), batch_id)
+    if batch_id == 0:
+        return table.upsert(combine(batch), batch_id)
+    news = combine(batch).persist()
+    try:
+        stored = table.rows_for(news, scope, before=batch_id)
+        return table.upsert(combine(stored.unionByName(news)), batch_id)
+    finally:
+        news.unpersist()
 
 
 def maintain_summary(

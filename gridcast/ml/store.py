@@ -12,7 +12,7 @@ from gridcast.ml.network import NETWORK_SCHEMA, Network
 from gridcast.ml.scaling import SCALING_SCHEMA, Scaling
 from gridcast.ml.scoring import Model
 from gridcast.ml.trees import TREES_SCHEMA, Trees
-from gridcast.sources.folders import committed_numbers, empty_table
+from gridcast.sources.folders import committed_numbers, empty_table, unused_number
 
 # The names of the two models in a store and in the ledger.
 TREE, NET = "tree", "net"
@@ -31,12 +31,12 @@ def records_frame(spark: SparkSession, records: Sequence[dict], ddl: str) -> Dat
 
 
 def save_models(spark: SparkSession, path: str, models: Mapping[str, Model]) -> None:
-    """Save named models together: either all of them appear at ``path`` or none."""
+    """Save named models together: either all of them appear in the new folder ``path`` or none."""
     records = [
         {"name": name, "trees" if isinstance(model, Trees) else "network": model.to_record()}
         for name, model in models.items()
     ]
-    records_frame(spark, records, _MODELS_SCHEMA).write.parquet(path, mode="overwrite")
+    records_frame(spark, records, _MODELS_SCHEMA).write.parquet(path)
 
 
 def load_models(spark: SparkSession, path: str) -> dict[str, Model]:
@@ -51,15 +51,16 @@ def load_models(spark: SparkSession, path: str) -> dict[str, Model]:
     return {row["name"]: restore(row.asDict(recursive=True)) for row in saved}
 
 
-def save_scaling(spark: SparkSession, path: str, scaling: Scaling) -> None:
-    """Save a scaling that belongs to no network yet."""
-    record = {"scaling": scaling._asdict()}
-    records_frame(spark, [record], f"scaling {SCALING_SCHEMA}").write.parquet(path, "overwrite")
+def save_scaling(spark: SparkSession, folder: str, scaling: Scaling) -> None:
+    """Add a version of a scaling that belongs to no network yet."""
+    saved = records_frame(spark, [{"scaling": scaling._asdict()}], f"scaling {SCALING_SCHEMA}")
+    saved.write.parquet(f"{folder}/version-{unused_number(spark, folder)}")
 
 
-def load_scaling(spark: SparkSession, path: str) -> Scaling:
-    """The inverse of :func:`save_scaling`."""
-    return Scaling(*spark.read.parquet(path).first()["scaling"])
+def load_scaling(spark: SparkSession, folder: str) -> Scaling:
+    """The scaling that :func:`save_scaling` saved last."""
+    latest = max(committed_numbers(spark, folder, "version"))
+    return Scaling(*spark.read.parquet(f"{folder}/version-{latest}").first()["scaling"])
 
 
 @dataclass(frozen=True)
@@ -78,23 +79,23 @@ class ModelStore:
         version = version or self.latest_version()
         return load_models(self.spark, f"{self.folder}/version-{version}") if version else {}
 
-    def save(self, models: Mapping[str, Model], receipt: DataFrame | None = None) -> int:
+    def save(self, models: Mapping[str, Model], attachment: DataFrame | None = None) -> int:
         """Add a version and return its number.
 
-        A ``receipt`` says what the version has learned. It is written first, so no version can
-        exist without it.
+        An ``attachment`` is a table that belongs to the version, such as what it has learned. It
+        is written first, so the version never exists without it.
         """
-        version = self.latest_version() + 1
-        if receipt is not None:
-            receipt.write.parquet(f"{self.folder}/receipt-{version}", mode="overwrite")
+        version = unused_number(self.spark, self.folder)
+        if attachment is not None:
+            attachment.write.parquet(f"{self.folder}/attachment-{version}")
         save_models(self.spark, f"{self.folder}/version-{version}", models)
         return version
 
-    def receipts(self, after: int, schema: str) -> DataFrame:
-        """The receipts of all complete versions after the given one."""
-        complete = range(after + 1, self.latest_version() + 1)
-        written = committed_numbers(self.spark, self.folder, "receipt")
-        paths = [f"{self.folder}/receipt-{number}" for number in written if number in complete]
+    def attachments(self, since: int, schema: StructType | str) -> DataFrame:
+        """The rows attached to the complete versions from the given one on."""
+        complete = set(committed_numbers(self.spark, self.folder, "version"))
+        attached = complete.intersection(committed_numbers(self.spark, self.folder, "attachment"))
+        paths = [f"{self.folder}/attachment-{number}" for number in attached if number >= since]
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -46,7 +46,7 @@ def start_jobs(tables: RaceTables, decided: DataFrame, folder: str) -> dict[str,
         outcomes[PREDICT] = predict_from_laps(tables, races, folder)
     if EVALUATE in calls:
         outcomes[EVALUATE] = evaluate_files(_called_files(calls[EVALUATE], tables.files), folder)
-        write_table_csv(outcomes[EVALUATE], f"{folder}/evaluation/requested_races")
+        write_table_csv(outcomes[EVALUATE], f"{folder}/evaluation", "requested_races")
     if UPDATE in calls:
         outcomes[UPDATE] = learn_from_files(_called_files(calls[UPDATE], tables.files), folder)
     return outcomes

@@ -61,7 +61,8 @@ def circuit_training_sets(
     tables = RaceTables(spark, data_dir)
     entrants = entrants_of(tables, select_history(tables.calendar, seasons, event))
     rows = cut_lineage(features.race_day_rows(entrants, tables.tiers))
-    write_training_set(rows, f"{job_folder(spark, 'circuit_training_sets', output)}/circuit_training")
+    folder = job_folder(spark, "circuit_training_sets", output)
+    write_training_set(rows, f"{folder}/circuit_training")
     return rows
 
 

@@ -51,7 +51,7 @@ def evaluate_files(files: DataFrame, folder: str, clamp: bool = True) -> DataFra
     """The measures of every usable pair of files; the others are listed under ``folder``."""
     reports = cut_lineage(race_report(race_files.matched_files(files), FILE_RACE, clamp=clamp))
     skipped = race_files.skipped_files(files, reports)
-    report_skipped(skipped, f"{folder}/evaluation/skipped_files", "prediction files")
+    report_skipped(skipped, f"{folder}/evaluation", "skipped_files")
     return reports
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.times import millis_to_seconds
 from gridcast.keys import CAR, ENTRANT, EVENT, RACE, SEASON
-from gridcast.operators import laps, race_craft
+from gridcast.operators import laps, polls, race_craft
 from gridcast.operators.calendar import named_races, tag_race
 from gridcast.operators.circuits import attach_circuit, attach_overtaking
 from gridcast.operators.entrants import race_readiness
 from gridcast.session import job_folder
-from gridcast.sources.tables import RaceTables
+from gridcast.sources.tables import RaceTables, write_partitions
 
 
 def ingest_laps(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -23,12 +23,8 @@ def ingest_laps(spark: SparkSession, data_dir: str, *, output: str | None = None
     clean = laps.normalize_laps(named).select(
         *laps.LAP, "driver", "event_name", "lap_s", "stint", "pit_flag"
     )
-    partitions = ["season", "session_type"]
-    (
-        clean.sortWithinPartitions(*dict.fromkeys([*partitions, *laps.LAP]))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy=partitions)
-    )
+    order = ["series_id", "round_no", "driver_number", "lap_number"]
+    write_partitions(clean, path, ["season", "session_type"], order)
     return spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
 
 
@@ -91,3 +87,25 @@ def measured_overtaking(spark: SparkSession, data_dir: str) -> DataFrame:
             (100 * F.sum("places_gained") / F.sum("compared_laps")).alias("gains_per_100_laps"),
         )
     )
+
+
+def approx_distinct_timing_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: the lap records that the feed has delivered, and a sketch of the distinct laps.
+
+    Polls are reduced to hashes of their laps before the shuffle that drops repeated polls.
+    """
+    sessions = polls.live_only(polls.poll_sessions(RaceTables(spark, data_dir).polls))
+    session = F.xxhash64(F.to_json(F.struct("meeting_key", "session_name")))
+    laps = F.filter(
+        "records", lambda it: it["driver_number"].isNotNull() & it["lap_number"].isNotNull()
+    )
+    hashes = F.transform(laps, lambda it: F.xxhash64(it["driver_number"], it["lap_number"]))
+    sketch = F.hll_sketch_agg(F.xxhash64("session", "lap"), 14)
+    return (
+        polls.with_records(sessions)
+        .select("poll_id", "series_id", session.alias("session"), hashes.alias("laps"))
+        .distinct()
+        .withColumn("lap", F.explode("laps"))
+        .groupBy("series_id")
+        .agg(F.count("*").alias("records"), F.hll_sketch_estimate(sketch).alias("distinct_laps"))
+    )

@@ -40,9 +40,9 @@ def read_table_csv(
     return reader.schema(declared).csv(path).select(*declared.names)
 
 
-def write_table_csv(df: DataFrame, path: str) -> None:
-    """Write one CSV table, replacing an earlier one."""
-    exportable(df).write.options(**_DIALECT).csv(path, mode="overwrite")
+def write_table_csv(df: DataFrame, folder: str, name: str) -> None:
+    """Write the CSV table ``name`` into a folder of reports, replacing its earlier edition."""
+    exportable(df).write.options(**_DIALECT).csv(f"{folder}/{name}", mode="overwrite")
 
 
 def write_partitions_csv(
@@ -78,12 +78,12 @@ def write_training_set(df: DataFrame, path: str) -> None:
     write_partitions_csv(labelled, path, ["series_id", "event"], order, [thousand_rounds])
 
 
-def report_skipped(skipped: DataFrame, path: str, what: str) -> None:
+def report_skipped(skipped: DataFrame, folder: str, name: str) -> None:
     """Save the list of inputs that a job left out, and log how many there are."""
     seen = Observation()
-    write_table_csv(skipped.observe(seen, F.count("*").alias("rows")), path)
+    write_table_csv(skipped.observe(seen, F.count("*").alias("rows")), folder, name)
     if seen.get["rows"]:
-        log.warning("Skipped %d %s; they are listed in %s.", seen.get["rows"], what, path)
+        log.warning("Skipped %d inputs; they are listed in %s/%s.", seen.get["rows"], folder, name)
 
 
 def write_reports(stats: DataFrame, summary: DataFrame, folder: str) -> None:
@@ -91,5 +91,5 @@ def write_reports(stats: DataFrame, summary: DataFrame, folder: str) -> None:
     if stats.isEmpty():
         log.warning("No race could be evaluated, so no report is written to %s.", folder)
         return
-    write_table_csv(stats, f"{folder}/season_stats")
-    write_table_csv(summary, f"{folder}/season_summary")
+    write_table_csv(stats, folder, "season_stats")
+    write_table_csv(summary, folder, "season_summary")

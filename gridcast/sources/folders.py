@@ -20,6 +20,12 @@ def committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int
     return sorted(int(marker.removesuffix("/_SUCCESS").rpartition("-")[2]) for marker in markers)
 
 
+def unused_number(spark: SparkSession, folder: str) -> int:
+    """A number from 1 above that of every subfolder ``NAME-N``, including half-written ones."""
+    endings = [path.rpartition("-")[2] for path in matching_paths(spark, folder, "*-[0-9]*")]
+    return max((int(ending) for ending in endings if ending.isdigit()), default=0) + 1
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimiser knows to be empty, so that it drops any work on it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridcast.sources.folders import committed_numbers, empty_table
+from gridcast.sources.folders import committed_numbers, empty_table, unused_number
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in which each numbered load replaces all rows of the keys that it brings.
+    """A table in which each load replaces all rows of the keys that it brings.
 
-    A load writes only its own rows, into a folder of its own, and readers take every key from its
-    newest load. Repeating a load under the same number changes nothing, so a stream can use its
-    batch ids. Every ``merge_every`` loads are merged into one folder, and as many of those again,
-    which keeps reads to a few folders and rewrites old rows ever more rarely. There may be one
-    writer at a time.
+    A load writes only its own rows, into a new numbered folder, and readers take every key from
+    its newest complete load. So a load is atomic, and repeating it changes nothing. Every
+    ``merge_every`` loads are merged into one folder, and as many of those again, which keeps reads
+    to a few folders and rewrites old rows ever more rarely. There may be one writer at a time.
     """
 
     spark: SparkSession
@@ -28,21 +27,21 @@ class KeyedTable:
     schema: StructType
     merge_every: int = 16
 
-    def next_load(self) -> int:
-        """The number that follows the last complete load."""
-        return max(committed_numbers(self.spark, self.folder, "load"), default=-1) + 1
+    def exists(self) -> bool:
+        """Whether anything has been loaded."""
+        return bool(self._parts())
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or those that stood before the given load."""
-        return self._read(self._parts(before))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self._parts())
 
-    def rows_for(self, changes: DataFrame, scope: Sequence[str], before: int) -> DataFrame:
-        """The rows before a load that agree with one of its ``changes`` in the keys ``scope``.
+    def rows_for(self, changes: DataFrame, scope: Sequence[str]) -> DataFrame:
+        """The current rows that agree with one of the ``changes`` in the key columns ``scope``.
 
         The range of the changes is pushed into the scan, so that files about other races or
         meetings are skipped by their statistics.
         """
-        parts = self._parts(before)
+        parts = self._parts()
         stored = self._scan(parts)
         if parts:
             ranges = [F.struct(F.min(c), F.max(c), F.count(c) == F.count("*")) for c in scope]
@@ -54,35 +53,37 @@ class KeyedTable:
             stored = stored.join(touched, agree, "left_semi")
         return self._newest(stored, len(parts))
 
-    def upsert(self, rows: DataFrame, load: int) -> DataFrame:
-        """Store ``rows`` as the given load and return them as read back."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Load ``rows`` and return them as read back."""
+        load = unused_number(self.spark, self.folder)
         path = f"{self.folder}/load-{load}"
         self._write(rows, path)
-        if earlier := self._parts(before=load, since=self._merged_from(load)):
-            self._write(self._read([path, *earlier]), f"{self.folder}/merged-{load}")
+        if load % self.merge_every == 0:
+            merged = self._read(self._parts(after=load - self._span(load)))
+            self._write(merged, f"{self.folder}/merged-{load}")
         return self._read([path])
 
-    def _merged_from(self, load: int) -> int:
-        """The first of the loads that are merged once the given one has been written."""
+    def _span(self, load: int) -> int:
+        """How many loads are merged once the given one has been written."""
         span = 1
-        while (load + 1) % (span * self.merge_every) == 0:
+        while load % (span * self.merge_every) == 0:
             span *= self.merge_every
-        return load + 1 - span
+        return span
 
-    def _parts(self, before: float, since: int = 0) -> list[str]:
-        """The fewest complete folders that hold the loads in the given range."""
+    def _parts(self, after: int = 0) -> list[str]:
+        """The fewest complete folders that hold all loads after the given one."""
         merged = set(committed_numbers(self.spark, self.folder, "merged"))
         loads = merged.union(committed_numbers(self.spark, self.folder, "load"))
-        parts = []
+        parts, uncovered = [], math.inf
         for load in sorted(loads, reverse=True):
-            if since <= load < before:
+            if after < load <= uncovered:
                 parts.append(f"{self.folder}/{'merged' if load in merged else 'load'}-{load}")
-                before = self._merged_from(load) if load in merged else load
+                uncovered = load - (self._span(load) if load in merged else 1)
         return parts
 
     def _write(self, rows: DataFrame, path: str) -> None:
         ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.key)
-        ordered.write.parquet(path, mode="overwrite")
+        ordered.write.parquet(path)
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         return self._newest(self._scan(parts), len(parts))

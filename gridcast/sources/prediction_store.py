@@ -27,9 +27,8 @@ def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def load_runs(forecasts: DataFrame, folder: str) -> None:
     """Replace, as a whole, each race for which ``forecasts`` has a newer run than the store."""
     table = _table(forecasts.sparkSession, folder)
-    load = table.next_load()
     offered = nullify_non_finite(latest_run(forecasts), ["predicted_position"])
     offered = cut_lineage(offered.select(*table.schema.names))
-    stored = table.rows_for(offered, RACE, load).groupBy(*RACE).agg(F.max("run_id").alias("stored"))
+    stored = table.rows_for(offered, RACE).groupBy(*RACE).agg(F.max("run_id").alias("stored"))
     is_newer = F.col("stored").isNull() | (F.col("run_id") > F.col("stored"))
-    table.upsert(offered.join(stored, RACE, "left").filter(is_newer), load)
+    table.upsert(offered.join(stored, RACE, "left").filter(is_newer))

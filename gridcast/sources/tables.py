@@ -1,5 +1,6 @@
 """The landed Parquet tables, as batches or as streams."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,14 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return declared
 
 
+def write_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], order: Sequence[str]
+) -> None:
+    """Write sorted Parquet partitions, leaving partitions without new rows alone."""
+    writer = df.sortWithinPartitions(*partition_by, *order).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+
+
 class RaceTables:
     """The tables of one data folder, each a file or folder called ``NAME.parquet``.
 

@@ -12,7 +12,7 @@ from gridcast.operators.skew import salted_join, spread_over_cores
 from gridcast.session import cut_lineage, job_folder
 from gridcast.sources.folders import read_parquet_or_empty
 from gridcast.sources.keyed_table import KeyedTable
-from gridcast.sources.tables import RaceTables
+from gridcast.sources.tables import RaceTables, write_partitions
 from gridcast.streaming.runner import (
     CATCH_UP,
     Schedule,
@@ -54,12 +54,8 @@ def append_timing(rows: DataFrame, path: str, batch_id: int) -> None:
     rows = rows.select(*_POLL, "record_no", "target", "record").withColumns(
         {"table": folder_label(F.col("target")), "batch": F.lit(batch_id)}
     )
-    (
-        spread_over_cores(rows, ["series_id", "table", F.to_date("polled_at")])
-        .sortWithinPartitions(*partitions, "polled_at", "poll_id", "record_no")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy=partitions)
-    )
+    by_day = spread_over_cores(rows, ["series_id", "table", F.to_date("polled_at")])
+    write_partitions(by_day, path, partitions, ["polled_at", "poll_id", "record_no"])
 
 
 def track_live_timing(
@@ -77,7 +73,8 @@ def track_live_timing(
             append_timing(polls.timing_rows(batch), f"{folder}/tables", batch_id)
             faults = batch.filter(F.col("outcome").isin(polls.FAULTS)).select(*_POLL, "outcome")
             if count := faults.count():
-                faults.write.parquet(f"{folder}/faults/batch={batch_id}", mode="overwrite")
+                listed = faults.withColumn("batch", F.lit(batch_id))
+                write_partitions(listed, f"{folder}/faults", ["batch"], ["poll_id"])
                 log.warning("Skipped %d faulty polls; they are listed in %s/faults.", count, folder)
         finally:
             batch.unpersist()
@@ -169,10 +166,7 @@ def stream_timing_dedup(
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(F.min("first_seen_at").alias("first_seen_at"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch, batch_id, key, earliest)
-
-    follow(sightings, folder, handle, schedule)
+    follow(sightings, folder, lambda batch, _: merge_batch(table, batch, key, earliest), schedule)
     return table.read()
 
 
@@ -223,32 +217,9 @@ def stream_meeting_changes(
     schema = live.withColumn("previous_meeting_key", F.col("meeting_key")).schema
     table = KeyedTable(spark, f"{folder}/table", ["series_id", "polled_at", "poll_id"], schema)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = table.rows_for(batch, ["series_id"], before=batch_id)
-        table.upsert(_retrace_meetings(stored, batch), batch_id)
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        table.upsert(_retrace_meetings(table.rows_for(batch, ["series_id"]), batch))
 
     follow(live, folder, handle, schedule)
     changes = polls.meeting_changes(table.read())
     return changes.select(*_POLL, "meeting_key", "previous_meeting_key", *names)
-
-
-def approx_distinct_timing_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series: the lap records that the feed has delivered, and a sketch of the distinct laps.
-
-    Polls are reduced to hashes of their laps before the shuffle that drops repeated polls.
-    """
-    sessions = polls.live_only(polls.poll_sessions(RaceTables(spark, data_dir).polls))
-    session = F.xxhash64(F.to_json(F.struct("meeting_key", "session_name")))
-    laps = F.filter(
-        "records", lambda it: it["driver_number"].isNotNull() & it["lap_number"].isNotNull()
-    )
-    hashes = F.transform(laps, lambda it: F.xxhash64(it["driver_number"], it["lap_number"]))
-    sketch = F.hll_sketch_agg(F.xxhash64("session", "lap"), 14)
-    return (
-        polls.with_records(sessions)
-        .select("poll_id", "series_id", session.alias("session"), hashes.alias("laps"))
-        .distinct()
-        .withColumn("lap", F.explode("laps"))
-        .groupBy("series_id")
-        .agg(F.count("*").alias("records"), F.hll_sketch_estimate(sketch).alias("distinct_laps"))
-    )

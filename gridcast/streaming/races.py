@@ -7,6 +7,7 @@ from gridcast.keys import ENTRANT, RACE, SEASON, TARGET_SEASON
 from gridcast.ml import fitting, run_once
 from gridcast.ml.scoring import score
 from gridcast.ml.store import TREE, ModelStore
+from gridcast.ml.trees import Trees
 from gridcast.operators import evaluation, features, laps
 from gridcast.operators.calendar import select_history
 from gridcast.operators.forecasts import latest_scores
@@ -61,14 +62,19 @@ def stream_race_evaluation(
     return evaluation.season_means(reports).select(*SEASON, "races", *evaluation.METRICS)
 
 
-def _prepare_scoring(tables: RaceTables, store: ModelStore, history_path: str) -> None:
-    """Save the drivers' history and then the model, whose presence marks both as complete."""
-    entrants = cut_lineage(edition_entrants(tables))
-    history_mean(entrants).write.parquet(history_path, mode="overwrite")
-    rows = features.history_training_rows(entrants, tables.tiers).dropna(subset=[FINISH])
-    rows = cut_lineage(rows.fillna(0, UPCOMING_FEATURES))
-    trees = fitting.fit_gbt(rows, UPCOMING_FEATURES, FINISH, fitting.LIVE_TREES, allow_constant=True)
-    store.save({TREE: trees})
+def _model_and_history(tables: RaceTables, store: ModelStore) -> tuple[Trees, DataFrame]:
+    """The stored pooled model and the drivers' history that goes with it, built on first use."""
+    entrants = edition_entrants(tables)
+    if not store.latest_version():
+        entrants = cut_lineage(entrants)
+        rows = features.history_training_rows(entrants, tables.tiers).dropna(subset=[FINISH])
+        rows = cut_lineage(rows.fillna(0, UPCOMING_FEATURES))
+        trees = fitting.fit_gbt(
+            rows, UPCOMING_FEATURES, settings=fitting.LIVE_TREES, allow_constant=True
+        )
+        store.save({TREE: trees}, attachment=history_mean(entrants))
+    history = store.attachments(store.latest_version(), history_mean(entrants).schema)
+    return store.load()[TREE], history
 
 
 def stream_score_qualifying(
@@ -82,10 +88,7 @@ def stream_score_qualifying(
     """Score and rank each field of a season as its qualifying arrives, with one stored model."""
     tables = RaceTables(spark, data_dir)
     folder = f"{job_folder(spark, 'stream_score_qualifying', output)}/live_predictions"
-    store = ModelStore(spark, f"{folder}/models")
-    if not store.latest_version():
-        _prepare_scoring(tables, store, f"{folder}/history")
-    trees, history = store.load()[TREE], spark.read.parquet(f"{folder}/history")
+    trees, history = _model_and_history(tables, ModelStore(spark, f"{folder}/models"))
 
     def predict(qualifying: DataFrame) -> DataFrame:
         races = select_history(tables.scan("race_calendar"), [season])

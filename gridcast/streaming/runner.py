@@ -50,20 +50,22 @@ def store_updates(
 ) -> DataFrame:
     """Upsert the rows that a stateful stream emits or revises, and return the stored table."""
     table = KeyedTable(updates.sparkSession, f"{folder}/table", key, updates.schema)
-    follow(updates, folder, table.upsert, schedule, "update")
+    follow(updates, folder, lambda batch, _: table.upsert(batch), schedule, "update")
     return table.read()
 
 
 def merge_batch(
-    table: KeyedTable, batch: DataFrame, batch_id: int, scope: Sequence[str], combine: Step
+    table: KeyedTable, batch: DataFrame, scope: Sequence[str], combine: Step
 ) -> DataFrame:
-    """Combine a batch with the stored rows in its ``scope``, store the outcome and return it."""
-    if batch_id == 0:
-        return table.upsert(combine(batch), batch_id)
+    """Combine a batch with the stored rows in its ``scope``, store the outcome and return it.
+
+    ``combine`` must not be affected by repeated rows; merging a batch twice is then harmless.
+    """
+    if not table.exists():
+        return table.upsert(combine(batch))
     news = combine(batch).persist()
     try:
-        stored = table.rows_for(news, scope, before=batch_id)
-        return table.upsert(combine(stored.unionByName(news)), batch_id)
+        return table.upsert(combine(table.rows_for(news, scope).unionByName(news)))
     finally:
         news.unpersist()
 
@@ -88,9 +90,8 @@ def maintain_summary(
     fact_table = KeyedTable(spark, f"{folder}/facts", key, facts.schema)
     summaries = KeyedTable(spark, f"{folder}/table", group, summarize(fact_table.read()).schema)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_batch(fact_table, batch, batch_id, group, combine)
-        summaries.upsert(summarize(touched), batch_id)
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        summaries.upsert(summarize(merge_batch(fact_table, batch, group, combine)))
 
     follow(facts, folder, handle, schedule)
     return summaries.read()

@@ -57,7 +57,7 @@ def test_a_refused_call_returns_its_decision_and_writes_nothing(spark, data, tmp
     assert not output.exists()
 
 
-def test_the_command_line_passes_options_on_and_saves_the_result(spark, data, tmp_path, monkeypatch):
+def test_the_command_line_takes_options_and_saves_the_result(spark, data, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     options = "--mode evaluate --series-id 1 --season 2024 --round-no 1".split()
     cli.main(["run_request", str(data), *options, "--save", f"{tmp_path}/report"])

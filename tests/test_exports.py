@@ -39,7 +39,7 @@ def test_backfill_reports_empty_rounds_and_leaves_other_seasons(spark, tiny_dir,
     assert csv_tables(tmp_path / "features").keys() == {
         "source=feed/series_id={}/season={}/round_no={}".format(*race) for race in races
     }
-    empty = values(read_table_csv(spark, str(tmp_path / "empty_rounds" / "2022")), "event_name")
+    empty = values(read_table_csv(spark, str(tmp_path / "empty_rounds_2022")), "event_name")
     assert ("Cancelled",) in empty and ("Testing",) not in empty
 
 

@@ -47,7 +47,7 @@ def test_grid_rank_counts_the_laps_of_faster_drivers(qualifying_laps):
 
 
 def test_untimed_laps_share_the_best_time_and_take_a_rank(qualifying_laps):
-    assert values(laps.with_best_lap(qualifying_laps), "lap_rank driver best_lap_s") == [
+    assert values(laps.with_best_lap(qualifying_laps), "lap_rank driver_number best_lap_s") == [
         (1, "B", 88.5),
         (2, "B", 88.5),
         (3, "A", 89),
@@ -61,8 +61,10 @@ def test_untimed_laps_share_the_best_time_and_take_a_rank(qualifying_laps):
 def test_any_lap_numbers_are_counted_once_per_car(spark):
     numbers = [-65, -1, 0, 1, 63, 64, 65, 127, 2**31 - 1]
     rows = [(car, number) for car in ("7", "8") for number in numbers * 2]
-    made = lap_rows(spark, "driver_number lap_number", rows, driver="A", session_type="Q")
+    made = lap_rows(spark, "driver_number lap_number", rows, driver="A", session_type="Q", lap_ms=1)
     assert values(laps.quali_summary(made), "driver lap_count") == [("A", 2 * len(numbers))]
+    ranked = values(laps.with_best_lap(made), "lap_rank lap_number")
+    assert ranked == list(enumerate(numbers * 2, start=1))
 
 
 def test_race_summary(spark):

@@ -1,13 +1,16 @@
 """The mathematics of the learners, against textbook versions and across partitions."""
 
 from dataclasses import replace
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 
 from gridcast.ml import blocks, fitting, network
 from gridcast.ml.blocks import NO_FOLD, Block, NotTrainableError, SparkBlocks, TaskBlocks
@@ -15,6 +18,7 @@ from gridcast.ml.boosting import Boosting, boost, early_stop, softmax
 from gridcast.ml.scaling import fit_scaling, no_scaling
 from gridcast.ml.scoring import score
 from gridcast.ml.store import ModelStore, load_scaling, save_scaling
+from gridcast.operators.evaluation import mae
 from tests.helpers import frame, values
 
 FEATURES = ["a", "b", "c"]
@@ -186,6 +190,36 @@ def test_many_partitions_fit_the_same_models_as_one(spark, monkeypatch):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
+def test_losing_every_cached_block_changes_nothing(spark, monkeypatch):
+    inputs, labels = made_up()
+    rows, twelve = as_frame(spark, inputs, labels), Boosting(rounds=12, depth=2)
+    undisturbed = fitting.fit_gbt(rows, FEATURES, "y", twelve, ["id"])
+    total, passes = SparkBlocks.total, count()
+
+    def total_after_loss(self, statistic):
+        if next(passes) == 12:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return total(self, statistic)
+
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 200)
+    monkeypatch.setattr(SparkBlocks, "total", total_after_loss)
+    disturbed = fitting.fit_gbt(rows, FEATURES, "y", twelve, ["id"])
+    assert next(passes) > 12
+    np.testing.assert_allclose(disturbed.predict(inputs), undisturbed.predict(inputs))
+
+
+def test_the_trees_are_as_accurate_as_those_of_mllib(spark):
+    training, unseen = as_frame(spark, *made_up(1500)), as_frame(spark, *made_up(1500, seed=5))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    booster = GBTRegressor(labelCol="y", maxIter=20, maxDepth=4)
+    theirs = Pipeline(stages=[assembler, booster]).fit(training).transform(unseen)
+    ours = fitting.fit_gbt(training, FEATURES, "y", key=["id"])
+    errors = theirs.withColumn("own", score(ours)).agg(mae("own", "y"), mae("prediction", "y"))
+    own_error, their_error = errors.first()
+    assert own_error < 1.02 * their_error
+
+
 def test_totals_are_added_up_in_a_tree_with_empty_partitions(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_FAN_IN", 2)
     spread = SparkBlocks(spark.sparkContext.parallelize(range(1, 6), 7))

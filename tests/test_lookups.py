@@ -142,7 +142,7 @@ def test_round_specs(spark):
     }
     typed = frame(spark, "race_requests", "request_id round_spec", list(enumerate(specs)))
     assert values(requests.expand_rounds(typed), "request_id round_no") == [
-        (request_id, number) for request_id, rounds in enumerate(specs.values()) for number in rounds
+        (request, number) for request, rounds in enumerate(specs.values()) for number in rounds
     ]
     races = frame(spark, "race_calendar", "round_no", zip([-1, 2, 4, 127, 201]))
     assert values(requests.select_rounds(races, typed), "round_no") == [(2,), (127,)]

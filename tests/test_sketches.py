@@ -7,7 +7,6 @@ import pytest
 
 from gridcast.plans import laps, reports
 from gridcast.plans.common_sql import LAPS, MATCHED
-from gridcast.streaming import feed
 from gridcast.streaming.feed_sql import LIVE_RECORDS
 from tests.helpers import run_sql
 
@@ -49,7 +48,7 @@ def test_distinct_timing_laps(spark, awkward_dir):
         FROM {LIVE_RECORDS}
         WHERE record['driver_number'] IS NOT NULL AND record['lap_number'] IS NOT NULL
         GROUP BY series_id ORDER BY series_id"""
-    sketched = sorted(feed.approx_distinct_timing_laps(spark, awkward_dir).collect())
+    sketched = sorted(laps.approx_distinct_timing_laps(spark, awkward_dir).collect())
     for row, truth in zip(sketched, run_sql(awkward_dir, exact).to_pylist(), strict=True):
         assert (row.series_id, row.records) == (truth["series_id"], truth["records"])
         assert row.distinct_laps == pytest.approx(truth["laps"], rel=0.05, abs=2)

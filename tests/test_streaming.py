@@ -79,7 +79,8 @@ def test_streamed_scores_beat_the_mean_finish(spark, awkward_dir):
     ratio = """
         SELECT avg(abs(predicted_finish - finish_position)) / avg(abs(mean - finish_position)) AS r
         FROM scored JOIN (
-            SELECT *, avg(finish_position) OVER () AS mean FROM (SELECT DISTINCT * FROM race_results)
+            SELECT *, avg(finish_position) OVER () AS mean
+            FROM (SELECT DISTINCT * FROM race_results)
         ) USING (series_id, season, round_no, driver)"""
     scored = races.stream_score_qualifying(spark, awkward_dir).toArrow()
     assert run_sql(awkward_dir, ratio, scored=scored)["r"][0].as_py() < 0.9

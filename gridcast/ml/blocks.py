@@ -10,7 +10,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from typing import NamedTuple, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +39,10 @@ class Block(NamedTuple):
     labels: np.ndarray
     fold: np.ndarray
     row_hash: np.ndarray
-    scores: np.ndarray | None = None
 
 
-Statistic = Callable[[Block], Sequence[np.ndarray]]
+# A function of a block, or of whatever a learner has changed its blocks into.
+Statistic = Callable[[Any], Sequence[np.ndarray]]
 
 
 def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
@@ -69,10 +69,10 @@ def with_row_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn(ROW_HASH, F.xxhash64(*key))
 
 
-def row_draws(block: Block, seed: int, step: int) -> np.ndarray:
+def row_draws(row_hash: np.ndarray, seed: int, step: int) -> np.ndarray:
     """A number in [0, 1) per row that depends on its key and the step, not on its partition."""
     multiplier = np.random.default_rng([seed, step]).integers(2**64, dtype=np.uint64) | np.uint64(1)
-    return ((block.row_hash * multiplier) >> np.uint64(11)) / 2.0**53
+    return ((row_hash * multiplier) >> np.uint64(11)) / 2.0**53
 
 
 def _add_up(parts: Iterable[Sequence[np.ndarray] | None]) -> Sequence[np.ndarray] | None:
@@ -113,7 +113,7 @@ class SparkBlocks:
             return passes(self)
         return self._blocks.glom().map(lambda blocks: passes(TaskBlocks(*blocks))).collect()[0]
 
-    def changed(self, change: Callable[[Block], Block]) -> "SparkBlocks":
+    def changed(self, change: Callable[[Any], Any]) -> "SparkBlocks":
         """A cached copy with every block changed."""
         return SparkBlocks(self._blocks.map(change))
 
@@ -138,7 +138,7 @@ class TaskBlocks:
         """Run a loop of passes."""
         return passes(self)
 
-    def changed(self, change: Callable[[Block], Block]) -> "TaskBlocks":
+    def changed(self, change: Callable[[Any], Any]) -> "TaskBlocks":
         """A copy with every block changed."""
         return TaskBlocks(*map(change, self._blocks))
 

@@ -18,7 +18,7 @@ import numpy as np
 
 from gridcast.keys import SEED
 from gridcast.ml.blocks import Block, Blocks, row_draws
-from gridcast.ml.trees import Trees, leaf_values, route
+from gridcast.ml.trees import SLICE_CELLS, Trees, leaf_values, route
 
 # Cached scores are rebuilt from scratch this often, which keeps their lineage short.
 _ROUNDS_PER_REBUILD = 64
@@ -51,6 +51,16 @@ class Boosted(NamedTuple):
     validation_mae: np.ndarray
 
 
+class _Binned(NamedTuple):
+    """A block made ready for boosting. Every array has one column per training row."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    held_out: np.ndarray
+    scores: np.ndarray
+    row_hash: np.ndarray
+
+
 @dataclass
 class _Round:
     """The trees of one round, one per output, with bin numbers for thresholds."""
@@ -63,7 +73,7 @@ class _Round:
 
 
 def _held_out(block: Block, outputs: int) -> np.ndarray:
-    return block.fold[:, None] == np.arange(outputs)
+    return block.fold == np.arange(outputs)[:, None]
 
 
 def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
@@ -81,59 +91,73 @@ def _overview(block: Block, outputs: int, bins: int) -> list[np.ndarray]:
     rows = len(block.features)
     edges = np.array([_bin_edges(column, bins) for column in block.features.T])
     trains = ~_held_out(block, outputs)
-    return [rows, rows * edges, trains.sum(axis=0), (trains * block.labels).sum(axis=0)]
+    return [rows, rows * edges, trains.sum(axis=1), (trains * block.labels.T).sum(axis=1)]
 
 
-def _to_bins(block: Block, edges: np.ndarray, base: np.ndarray, start: Trees | None) -> Block:
+def _to_bins(block: Block, edges: np.ndarray, base: np.ndarray, start: Trees | None) -> _Binned:
     bins = [np.searchsorted(own, column) for own, column in zip(edges, block.features.T)]
+    compact = np.array(bins, np.min_scalar_type(edges.shape[1]))
     so_far = start.predict(block.features) if start else np.zeros(len(block.features))
-    compact = np.column_stack(bins).astype(np.min_scalar_type(edges.shape[1]))
-    return block._replace(features=compact, scores=so_far[:, None] + base)
+    held_out, scores = _held_out(block, len(base)), base[:, None] + so_far
+    return _Binned(compact, block.labels.T.copy(), held_out, scores, block.row_hash)
 
 
-def _apply(block: Block, rounds: Sequence[_Round]) -> Block:
-    scores = block.scores
+def _apply(block: _Binned, rounds: Sequence[_Round]) -> _Binned:
+    scores = block.scores.copy()
     for done in rounds:
-        scores = scores + leaf_values(block.features, done.feature, done.cut, done.leaf)
+        scores += leaf_values(block.bins, done.feature, done.cut, done.leaf)
     return block._replace(scores=scores)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    """Each row's scores as probabilities."""
-    weights = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return weights / weights.sum(axis=1, keepdims=True)
+    """Scores with one array row per class as probabilities."""
+    weights = np.exp(scores - scores.max(axis=0))
+    return weights / sum(weights)
+
+
+def _histograms(
+    bins: np.ndarray, first_cell: np.ndarray, cells: int, amounts: Sequence[np.ndarray | None]
+) -> np.ndarray:
+    """Per amount and feature, the sums in ``cells`` cells; an amount of None counts rows.
+
+    A row's cell is its ``first_cell`` plus its bin. A small block does all features in one call,
+    and a large one goes feature by feature to stay in the processor's cache.
+    """
+    at_once = len(bins) if first_cell.size * len(bins) <= SLICE_CELLS else 1
+    offsets = first_cell + np.arange(at_once)[:, None, None] * cells
+    weights = [None if amount is None else np.tile(amount.ravel(), at_once) for amount in amounts]
+    sums = []
+    for some in bins.reshape(-1, at_once, 1, bins.shape[1]):
+        cell = (offsets + some).ravel()
+        sums.append([np.bincount(cell, weight, at_once * cells) for weight in weights])
+    return np.swapaxes(sums, 0, 1).reshape(len(amounts), len(bins), cells)
 
 
 def _measure(
-    block: Block, unapplied: Sequence[_Round], growing: Sequence[_Round], settings: Boosting
+    block: _Binned, unapplied: Sequence[_Round], growing: Sequence[_Round], settings: Boosting
 ) -> list[np.ndarray]:
     """Each output's error sums, and the histograms of the open nodes of every growing round."""
-    block = _apply(block, unapplied)
-    outputs, width = block.scores.shape[1], block.features.shape[1]
+    bins, labels, held_out, scores, row_hash = _apply(block, unapplied)
+    output = np.arange(len(scores))[:, None]
     if settings.softmax:
-        chance = softmax(block.scores)
-        error = (block.labels == np.arange(outputs)) - chance
-        curvature = 2 * chance * (1 - chance)
+        chance = softmax(scores)
+        error, curvature = (labels == output) - chance, 2 * chance * (1 - chance)
     else:
-        error, curvature = block.labels - block.scores, 1.0
-    trains = ~_held_out(block, outputs)
-    totals = [(error**2 * trains).sum(axis=0), (np.abs(error) * ~trains).sum(axis=0)]
+        error, curvature = labels - scores, None
+    totals = [(error**2 * ~held_out).sum(axis=1), (np.abs(error) * held_out).sum(axis=1)]
 
-    feature_cell = block.features + np.arange(width) * settings.bins
     for trees in growing:
-        counted = trains
+        left_out = held_out
         if settings.row_share < 1:
-            drawn = row_draws(block, settings.seed, trees.number) < settings.row_share
-            counted = trains & drawn[:, None]
-        shape = (outputs, 2**trees.levels, width, settings.bins)
-        node = route(block.features, trees.feature, trees.cut, trees.levels)
-        node_cell = (node + np.arange(outputs) * shape[1]) * (width * settings.bins)
-        cells = (node_cell[:, :, None] + feature_cell[:, None, :]).ravel()
-        sums = [
-            np.bincount(cells, (amount * counted).repeat(width), np.prod(shape))
-            for amount in (error, curvature)
-        ]
-        totals.append(np.reshape(sums, (2, *shape)))
+            draws = row_draws(row_hash, settings.seed, trees.number)
+            left_out = held_out | (draws >= settings.row_share)
+        nodes = 2**trees.levels
+        node = route(bins, trees.feature, trees.cut, trees.levels) + output * nodes
+        # Rows that are left out go to a spare node, which is cut off afterwards.
+        spare = len(scores) * nodes * settings.bins
+        first_cell = np.where(left_out, spare, node * settings.bins)
+        sums = _histograms(bins, first_cell, spare + settings.bins, [error, curvature])[..., :spare]
+        totals.append(sums.reshape(2, len(bins), len(scores), nodes, -1).transpose(0, 2, 3, 1, 4))
     return totals
 
 

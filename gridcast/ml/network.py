@@ -114,7 +114,7 @@ def _dropout(block: Block, epoch: int, settings: Training) -> tuple[np.ndarray,
         return np.ones((1, 1)), np.zeros(len(block.features), np.intp)
     draws = np.random.default_rng([epoch, settings.seed]).random((_DROPOUT_MASKS, HIDDEN_UNITS[0]))
     masks = (draws >= settings.dropout) / (1 - settings.dropout)
-    return masks, (row_draws(block, settings.seed, epoch) * _DROPOUT_MASKS).astype(np.intp)
+    return masks, (row_draws(block.row_hash, settings.seed, epoch) * len(masks)).astype(np.intp)
 
 
 def _slices(rows: int, size: int = _SLICE_ROWS) -> list[slice]:

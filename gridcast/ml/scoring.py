@@ -40,7 +40,7 @@ def class_probabilities(classes: Sequence[Trees]) -> Column:
     @F.arrow_udf("array<double>")
     def predict(*columns: pa.Array) -> pa.Array:
         values = as_matrix(columns)
-        chances = softmax(np.column_stack([trees.predict(values) for trees in classes]))
+        chances = softmax(np.array([trees.predict(values) for trees in classes])).T
         offsets = np.arange(0, chances.size + 1, len(classes), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, chances.ravel())
 

@@ -9,27 +9,34 @@ TREES_SCHEMA = """
     struct<features: array<string>, base: double, depth: int, split_feature: array<int>,
            threshold: array<double>, leaf: array<double>>"""
 
-# Rows are scored in slices of this many row-tree pairs, which stay in the processor's cache.
-_SLICE_CELLS = 32_768
+# Arrays of up to this many cells stay in the processor's cache.
+SLICE_CELLS = 16_000
 
 
-def route(values: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int):
-    """For each row and tree, which of the nodes ``levels`` below the root the row reaches."""
-    trees, nodes = feature.shape
-    tree_start = np.arange(trees) * nodes
-    row_start = np.arange(len(values))[:, None] * values.shape[1]
-    node = np.zeros((len(values), trees), np.intp)
-    for _ in range(levels):
-        at = node + tree_start
-        node = 2 * node + 1 + (values.take(row_start + feature.take(at)) > threshold.take(at))
-    return node - (2**levels - 1)
+def route(
+    columns: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int
+) -> np.ndarray:
+    """For each tree and row, which of the nodes ``levels`` below the root the row reaches.
 
-
-def leaf_values(values: np.ndarray, feature: np.ndarray, threshold: np.ndarray, leaf: np.ndarray):
-    """For each row and tree, the value of the leaf that the row reaches."""
+    ``columns`` holds one feature per array row, so that all inner loops run over many rows.
+    """
+    (trees, nodes), rows = feature.shape, np.arange(columns.shape[1])
+    tree_start, column_start = np.arange(trees)[:, None] * nodes, feature * len(rows)
+    node = np.zeros((trees, len(rows)), np.intp)
+    for level in range(levels):
+        at = node + (tree_start + 2**level - 1)
+        node += node
+        node += columns.take(column_start.take(at) + rows) > threshold.take(at)
+    return node
+
+
+def leaf_values(
+    columns: np.ndarray, feature: np.ndarray, threshold: np.ndarray, leaf: np.ndarray
+) -> np.ndarray:
+    """For each tree and row, the value of the leaf that the row reaches."""
     trees, leaves = leaf.shape
-    reached = route(values, feature, threshold, leaves.bit_length() - 1)
-    return leaf.take(reached + np.arange(trees) * leaves)
+    reached = route(columns, feature, threshold, leaves.bit_length() - 1)
+    return leaf.take(reached + np.arange(trees)[:, None] * leaves)
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,9 +64,11 @@ class Trees:
 
     def predict(self, values: np.ndarray) -> np.ndarray:
         """The score of each row of a matrix whose columns are ``features``."""
-        slices = np.array_split(values, len(values) * self.size // _SLICE_CELLS + 1)
-        leaves = (leaf_values(s, self.split_feature, self.threshold, self.leaf) for s in slices)
-        return self.base + np.concatenate([part.sum(axis=1) for part in leaves])
+        slices = np.array_split(values, len(values) * self.size // SLICE_CELLS + 1)
+        nodes = self.split_feature, self.threshold, self.leaf
+        # Along a contiguous axis, leaves are added in the same order for any number of rows.
+        sums = [leaf_values(part.T.copy(), *nodes).T.copy().sum(axis=1) for part in slices]
+        return self.base + np.concatenate(sums)
 
     def followed_by(self, later: "Trees") -> "Trees":
         """This model with the trees of another that was fitted to its errors."""

@@ -132,7 +132,7 @@ def test_softmax_trees_learn_separable_classes():
     inputs, _ = made_up()
     classes = inputs[:, 0] // 3
     fits = boost(in_task(inputs, classes), FEATURES, fitting.POSITION_TREES, outputs=5)
-    chances = softmax(np.column_stack([fitted.trees.predict(inputs) for fitted in fits]))
+    chances = softmax(np.array([fitted.trees.predict(inputs) for fitted in fits])).T
     assert (chances.argmax(axis=1) == classes).all()
     assert chances[:, 4].max() < 0.2
 

@@ -2,7 +2,8 @@
 
 Learners never see rows. They ask for the total of some statistic, such as a gradient or a
 histogram, over all blocks, and take their next step from it. The size of that total depends on
-the model alone.
+the model alone. The blocks are an RDD because a fit makes hundreds of passes, and planning a
+DataFrame query for each would take several times as long as the pass.
 """
 
 import math

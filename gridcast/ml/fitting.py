@@ -100,7 +100,9 @@ def fit_mlp(
         return train(blocks, untrained, settings).network
 
 
-def _with_targets(rows: DataFrame, model: Model, label: str, alphas: Sequence[float]):
+def _with_targets(
+    rows: DataFrame, model: Model, label: str, alphas: Sequence[float]
+) -> tuple[DataFrame, list[str]]:
     """The rows with one soft target per blend factor, and the names of these columns."""
     if all(check_share(alpha) == 1 for alpha in alphas):
         return rows, [label] * len(alphas)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridcast.operators.pruning import touched_by
 from gridcast.sources.folders import committed_numbers, empty_table, unused_number
 
 
@@ -36,22 +37,10 @@ class KeyedTable:
         return self._read(self._parts())
 
     def rows_for(self, changes: DataFrame, scope: Sequence[str]) -> DataFrame:
-        """The current rows that agree with one of the ``changes`` in the key columns ``scope``.
-
-        The range of the changes is pushed into the scan, so that files about other races or
-        meetings are skipped by their statistics.
-        """
+        """The current rows that agree with one of the ``changes`` in the key columns ``scope``."""
         parts = self._parts()
         stored = self._scan(parts)
-        if parts:
-            ranges = [F.struct(F.min(c), F.max(c), F.count(c) == F.count("*")) for c in scope]
-            for name, (low, high, never_null) in zip(scope, changes.agg(*ranges).first()):
-                if never_null:
-                    stored = stored.filter(F.col(name).between(low, high))
-            touched = changes.select(*[F.col(c).alias(f"_{c}") for c in scope]).distinct()
-            agree = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in scope]
-            stored = stored.join(touched, agree, "left_semi")
-        return self._newest(stored, len(parts))
+        return self._newest(touched_by(stored, changes, scope), len(parts)) if parts else stored
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Load ``rows`` and return them as read back."""

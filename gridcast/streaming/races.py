@@ -12,6 +12,7 @@ from gridcast.operators import evaluation, features, laps
 from gridcast.operators.calendar import select_history
 from gridcast.operators.forecasts import latest_scores
 from gridcast.operators.history import history_mean
+from gridcast.operators.pruning import touched_by, within_range_of
 from gridcast.operators.ranking import predicted_rank
 from gridcast.plans.features import edition_entrants
 from gridcast.session import cut_lineage, job_folder
@@ -20,10 +21,6 @@ from gridcast.sources.tables import RaceTables
 from gridcast.streaming.runner import CATCH_UP, Schedule, follow, maintain_summary
 
 
-def _of_races(table: DataFrame, rows: DataFrame) -> DataFrame:
-    return table.join(rows.select(*RACE).distinct(), RACE, "left_semi")
-
-
 def stream_lap_summary(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = CATCH_UP, output: str | None = None
 ) -> DataFrame:
@@ -47,7 +44,7 @@ def stream_race_evaluation(
     tables = RaceTables(spark, data_dir)
 
     def evaluate(results: DataFrame) -> DataFrame:
-        scores = latest_scores(_of_races(tables.scan("forecasts"), results))
+        scores = latest_scores(touched_by(tables.scan("forecasts"), results, RACE))
         return evaluation.race_report(evaluation.match_predictions(scores, results), clamp=False)
 
     reports = maintain_summary(
@@ -91,7 +88,7 @@ def stream_score_qualifying(
     trees, history = _model_and_history(tables, ModelStore(spark, f"{folder}/models"))
 
     def predict(qualifying: DataFrame) -> DataFrame:
-        races = select_history(tables.scan("race_calendar"), [season])
+        races = within_range_of(tables.scan("race_calendar"), qualifying, RACE)
         rows = features.upcoming_rows(races, qualifying, history, tables.tiers)
         scored = rows.select(*ENTRANT, score(trees).alias("predicted_finish"))
         as_qualified = qualifying.select(*ENTRANT, "grid_position")
@@ -123,7 +120,7 @@ def stream_model_updates(
     start_ledger(tables.ledger, ledger)
 
     def handle(results: DataFrame, _batch_id: int) -> None:
-        forecasts = _of_races(tables.scan("forecasts"), results)
+        forecasts = touched_by(tables.scan("forecasts"), results, RACE)
         calendar = tables.scan("race_calendar")
         run_once.learn_pending(learners, forecasts, results, calendar, store, ledger)
 

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from gridcast.keys import RACE
+from gridcast.operators.pruning import touched_by
 from gridcast.plans import features, files, laps, lookups, reports
+from gridcast.sources.tables import RaceTables
+from tests.helpers import frame
 
 
 @pytest.fixture
@@ -32,6 +36,15 @@ def test_session_and_seasons_reach_the_lap_scans(explain, query):
         assert re.search(r"(In|EqualTo)\(season,", pushed)
 
 
+def test_a_few_races_narrow_the_scan_of_a_large_table(explain):
+    def laps_of_two_rounds(spark, folder):
+        races = frame(spark, "race_calendar", "round_no", zip([2, 4]))
+        return touched_by(RaceTables(spark, folder).laps, races, RACE)
+
+    (scan,) = scans(explain(laps_of_two_rounds), "laps")
+    assert "GreaterThanOrEqual(round_no,2)" in scan and "LessThanOrEqual(season,2024)" in scan
+
+
 def test_scans_read_only_the_columns_in_use(explain):
     (lap_scan,) = scans(explain(laps.quali_grid), "laps")
     assert "stint" not in lap_scan and "pit_in_ms" not in lap_scan

@@ -1,7 +1,11 @@
 """Circuit attributes and overtaking tiers, looked up by event name."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gridcast.feature_sets import CIRCUIT
 from gridcast.functions.text import first_word
@@ -24,31 +28,30 @@ def attach_circuit(
 
     A short key also matches inside unrelated words. ``circuit_matched`` marks real lookups.
     """
-    circuit = F.struct(*_ATTRIBUTES).alias("_circuit")
-    ranked = circuits.select("priority", "is_default", F.lower("circuit_key").alias("key"), circuit)
-    circuit_type = ranked.schema["_circuit"].dataType
+    ranked = circuits.select("priority", "is_default", F.struct(*_ATTRIBUTES).alias("_circuit"))
 
-    def literal(row: Row | None) -> Column:
-        return (F.struct(*map(F.lit, row["_circuit"])) if row else F.lit(None)).cast(circuit_type)
+    def literal(rows: Iterable[Row]) -> Column:
+        listed = json.dumps([row["_circuit"].asDict() for row in rows])
+        return F.from_json(F.lit(listed), ArrayType(ranked.schema["_circuit"].dataType))
 
+    name = F.lower("event_name")
     leading = ranked.orderBy("priority").take(max_inline + 1)
     if len(leading) <= max_inline:
-        default = next((row for row in leading if row["is_default"]), None)
-        hits = [F.when(F.col("_name").contains(row["key"]), literal(row)) for row in leading]
-        matched = races.withColumn("_name", F.lower("event_name"))
-        matched = matched.withColumn("_circuit", F.coalesce(*hits, literal(None)))
+        defaults = [row for row in leading if row["is_default"]]
+        hits = F.filter(literal(leading), lambda it: name.contains(F.lower(it["circuit_key"])))
+        matched = races.withColumn("_circuit", F.get(hits, 0))
     else:
-        default = ranked.filter("is_default").orderBy("priority").first()
+        defaults = ranked.filter("is_default").orderBy("priority").take(1)
         names = races.select("event_name").distinct()
-        hits = containment_join(ranked, names, [], F.col("key"), F.lower("event_name"))
+        hits = containment_join(ranked, names, [], F.lower("_circuit.circuit_key"), name)
         first = hits.groupBy("event_name").agg(F.min_by("_circuit", "priority").alias("_circuit"))
         matched = salted_join(races, first, ["event_name"], "round_no")
 
-    chosen = F.coalesce("_circuit", literal(default))
+    chosen = F.coalesce("_circuit", F.get(literal(defaults), 0))
     return matched.select(
         *races.columns,
         F.col("_circuit").isNotNull().alias("circuit_matched"),
-        *[chosen[name].alias(name) for name in _ATTRIBUTES],
+        *[chosen[attribute].alias(attribute) for attribute in _ATTRIBUTES],
     )
 
 

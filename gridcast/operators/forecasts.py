@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.feature_sets import CORE_FEATURES, FINISH, FORECAST_FEATURES
@@ -28,14 +28,21 @@ def distinct_sheets(forecasts: DataFrame) -> DataFrame:
     return forecasts.dropDuplicates([*ENTRANT, "run_id"])
 
 
+def _leading_run(forecasts: DataFrame, order: Column) -> DataFrame:
+    # A filter on a rank, unlike one on a maximum, drops most other runs before the shuffle.
+    rank = F.rank().over(Window.partitionBy(*RACE).orderBy(order))
+    ranked = distinct_sheets(forecasts).withColumn("_rank", rank)
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+
+
+def first_run(forecasts: DataFrame) -> DataFrame:
+    """The distinct rows of each race's oldest run."""
+    return _leading_run(forecasts, F.asc("run_id"))
+
+
 def latest_run(forecasts: DataFrame) -> DataFrame:
     """The distinct rows of each race's newest run, which replaces earlier runs as a whole."""
-    return (
-        distinct_sheets(forecasts)
-        .withColumn("_latest", F.max("run_id").over(Window.partitionBy(*RACE)))
-        .filter(F.col("run_id") == F.col("_latest"))
-        .drop("_latest")
-    )
+    return _leading_run(forecasts, F.desc("run_id"))
 
 
 def latest_scores(forecasts: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Storing, cleaning, labelling and blending the forecasters' sheets."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.feature_sets import CORE_FEATURES, FINISH, FORECAST_FEATURES
 from gridcast.functions.numbers import blend_predictions, blend_target, finite
-from gridcast.keys import ENTRANT, RACE, TARGET_SEASON
+from gridcast.keys import ENTRANT, TARGET_SEASON
 from gridcast.ml.scaling import fit_scaling, standardize
 from gridcast.ml.store import save_scaling
 from gridcast.operators import forecasts
@@ -19,13 +19,11 @@ from gridcast.sources.tables import RaceTables
 def prediction_store_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Load every race's first forecast and then all revisions, and return what the store holds."""
+    """Load every race's first forecast and then all runs, and return what the store holds."""
     folder = f"{job_folder(spark, 'prediction_store_upsert', output)}/prediction_store"
-    sheets = forecasts.distinct_sheets(RaceTables(spark, data_dir).forecasts)
-    first_run = F.min("run_id").over(Window.partitionBy(*RACE))
-    sheets = sheets.withColumn("revision", F.col("run_id") > first_run)
-    load_runs(sheets.filter(~F.col("revision")), folder)
-    load_runs(sheets.filter("revision"), folder)
+    all_runs = RaceTables(spark, data_dir).forecasts
+    load_runs(forecasts.first_run(all_runs), folder)
+    load_runs(all_runs, folder)
     return read_predictions(spark, folder)
 
 

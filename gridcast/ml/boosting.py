@@ -42,6 +42,10 @@ class Boosting:
     overlap: bool = True
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.rounds, self.depth, self.l2) <= 0:
+            raise ValueError("Boosting needs positive values for rounds, depth and l2.")
+
 
 class Boosted(NamedTuple):
     """One output's model, cut back to its best round, and its errors after every round run."""

@@ -16,7 +16,7 @@ from gridcast.ml.boosting import Boosted, Boosting, boost
 from gridcast.ml.fitting import VALIDATED_TREES, cv_mae, fit_gbt_cv
 from gridcast.ml.store import arrow_schema, records_frame
 from gridcast.ml.trees import TREES_SCHEMA, Trees
-from gridcast.operators.skew import spread_over_cores
+from gridcast.operators.skew import salted_join, spread_over_cores
 from gridcast.operators.splits import FOLDS, with_folds
 from gridcast.session import cut_lineage
 from gridcast.sources.keyed_table import KeyedTable
@@ -69,24 +69,30 @@ def event_model_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, EVENT, StructType.fromDDL(EVENT_MODELS_SCHEMA))
 
 
-def fold_ensemble(rows: DataFrame, models: DataFrame) -> DataFrame:
+def fold_ensemble(
+    rows: DataFrame, models: DataFrame, max_task_rows: int = MAX_TASK_ROWS
+) -> DataFrame:
     """Add the mean score of the event's fold models as ``predicted_finish``, and its ``cv_mae``.
 
-    Null features count as 0, and rows of events without models are left out. Each race gets one
-    copy of its event's models, so no task handles more than a field at a time.
+    Null features count as 0, and rows of events without models are left out. A large event is
+    cut into slices, each with its own copy of the models.
     """
     schema = rows.withColumns({"predicted_finish": F.lit(0.0), "cv_mae": F.lit(0.0)}).schema
 
-    def predict(field: pa.Table, found: pa.Table) -> pa.Table:
-        scores = error = np.empty(0)
-        if len(found):
-            folds = [Trees.from_record(record) for record in found["folds"][0].as_py()]
-            values = np.nan_to_num(as_matrix(field[name] for name in folds[0].features))
-            scores = sum(trees.predict(values) for trees in folds) / len(folds)
-            error = np.full(len(field), found["cv_mae"][0].as_py())
-        scored = field.slice(0, len(scores)).append_column("predicted_finish", pa.array(scores))
-        return scored.append_column("cv_mae", pa.array(error))
-
-    races = rows.select(*RACE, "event_name").distinct().join(models, EVENT)
-    per_race = rows.groupBy(*RACE).cogroup(races.toDF(*races.columns).groupBy(*RACE))
-    return per_race.applyInArrow(predict, schema)
+    def predict(table: pa.Table, found: pa.Table) -> pa.Table:
+        (event,) = found.to_pylist()
+        folds = [Trees.from_record(record) for record in event["folds"]]
+        values = np.nan_to_num(as_matrix(table[name] for name in folds[0].features))
+        scores = sum(trees.predict(values) for trees in folds) / len(folds)
+        scored = table.drop_columns("_slice").append_column("predicted_finish", pa.array(scores))
+        return scored.append_column("cv_mae", pa.repeat(event["cv_mae"], len(table)))
+
+    slices = rows.groupBy(*EVENT).agg(F.ceil(F.count("*") / max_task_rows).alias("_slice"))
+    slices = slices.join(models, EVENT, "left_semi")
+    sliced = salted_join(rows, slices, EVENT, "round_no", "inner")
+    sliced = sliced.withColumn("_slice", F.pmod(F.xxhash64(*ENTRANT), "_slice"))
+    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_slice") - 1))
+    copies = models.join(slices, EVENT).withColumn("_slice", every_slice)
+    key = [*EVENT, "_slice"]
+    paired = sliced.groupBy(*key).cogroup(copies.toDF(*copies.columns).groupBy(*key))
+    return paired.applyInArrow(predict, schema)

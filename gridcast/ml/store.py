@@ -12,7 +12,7 @@ from gridcast.ml.network import NETWORK_SCHEMA, Network
 from gridcast.ml.scaling import SCALING_SCHEMA, Scaling
 from gridcast.ml.scoring import Model
 from gridcast.ml.trees import TREES_SCHEMA, Trees
-from gridcast.sources.folders import committed_numbers, empty_table, unused_number
+from gridcast.sources.folders import committed_numbers, empty_table, unused_number, write_committed
 
 # The names of the two models in a store and in the ledger.
 TREE, NET = "tree", "net"
@@ -36,7 +36,7 @@ def save_models(spark: SparkSession, path: str, models: Mapping[str, Model]) ->
         {"name": name, "trees" if isinstance(model, Trees) else "network": model.to_record()}
         for name, model in models.items()
     ]
-    records_frame(spark, records, _MODELS_SCHEMA).write.parquet(path)
+    write_committed(records_frame(spark, records, _MODELS_SCHEMA), path)
 
 
 def load_models(spark: SparkSession, path: str) -> dict[str, Model]:
@@ -54,7 +54,7 @@ def load_models(spark: SparkSession, path: str) -> dict[str, Model]:
 def save_scaling(spark: SparkSession, folder: str, scaling: Scaling) -> None:
     """Add a version of a scaling that belongs to no network yet."""
     saved = records_frame(spark, [{"scaling": scaling._asdict()}], f"scaling {SCALING_SCHEMA}")
-    saved.write.parquet(f"{folder}/version-{unused_number(spark, folder)}")
+    write_committed(saved, f"{folder}/version-{unused_number(spark, folder)}")
 
 
 def load_scaling(spark: SparkSession, folder: str) -> Scaling:
@@ -87,7 +87,7 @@ class ModelStore:
         """
         version = unused_number(self.spark, self.folder)
         if attachment is not None:
-            attachment.write.parquet(f"{self.folder}/attachment-{version}")
+            write_committed(attachment, f"{self.folder}/attachment-{version}")
         save_models(self.spark, f"{self.folder}/version-{version}", models)
         return version
 

@@ -14,8 +14,14 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or []]
 
 
+def write_committed(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write Parquet and mark the folder as complete, even where the cluster omits such marks."""
+    marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marked.parquet(path, mode=mode)
+
+
 def committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The ascending numbers N of the subfolders ``PREFIX-N`` whose write ran to its end."""
+    """The ascending numbers N of the subfolders ``PREFIX-N`` that are marked as complete."""
     markers = matching_paths(spark, folder, f"{prefix}-[0-9]*/_SUCCESS")
     return sorted(int(marker.removesuffix("/_SUCCESS").rpartition("-")[2]) for marker in markers)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcast.operators.pruning import touched_by
-from gridcast.sources.folders import committed_numbers, empty_table, unused_number
+from gridcast.sources.folders import committed_numbers, empty_table, unused_number, write_committed
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,7 @@ class KeyedTable:
         return parts
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.key)
-        ordered.write.parquet(path)
+        write_committed(rows.select(*self.schema.names).sortWithinPartitions(*self.key), path)
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         return self._newest(self._scan(parts), len(parts))

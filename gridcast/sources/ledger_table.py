@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridcast.sources.folders import matching_paths, read_parquet_or_empty
+from gridcast.sources.folders import matching_paths, read_parquet_or_empty, write_committed
 from gridcast.sources.schemas import SCHEMAS
 
 _SCHEMA = SCHEMAS["update_ledger"]
@@ -16,7 +16,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 def append_ledger(entries: DataFrame, path: str) -> None:
     """Add rows to the ledger at ``path``, starting it if it is missing."""
-    entries.select(*StructType.fromDDL(_SCHEMA).names).write.parquet(path, mode="append")
+    write_committed(entries.select(*StructType.fromDDL(_SCHEMA).names), path, mode="append")
 
 
 def start_ledger(seed: DataFrame, path: str) -> None:

@@ -16,8 +16,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
-        # A zone with an offset and daylight saving shows anything that leans on the session's.
+        # Unusual settings show anything that leans on the usual ones.
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

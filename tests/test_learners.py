@@ -172,6 +172,7 @@ def test_a_score_does_not_depend_on_the_rest_of_the_batch():
     for model in (trees, network.new_network(rows, no_scaling(FEATURES))):
         one_by_one = [model.predict(row[None])[0] for row in inputs]
         assert model.predict(inputs).tolist() == one_by_one
+        assert model.predict(inputs[:0]).tolist() == []
 
 
 def test_many_partitions_fit_the_same_models_as_one(spark, monkeypatch):

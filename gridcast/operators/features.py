@@ -79,7 +79,7 @@ def race_day_rows(entrants: DataFrame, tiers: DataFrame) -> DataFrame:
 
 
 def history_training_rows(entrants: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Per entrant of past editions: qualifying, the driver's means at the event, and the finish."""
+    """Per entrant of past editions: qualifying, their means at the event, and the finish."""
     rows = attach_overtaking(training_with_history(entrants), tiers)
     return rows.select(*ENTRANT, "event_name", *UPCOMING_FEATURES, "finish_position")
 

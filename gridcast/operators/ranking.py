@@ -35,7 +35,7 @@ def classification_order(value: str, key: str = "driver") -> list[Column]:
 def proxy_label(features: DataFrame, key: str = "driver") -> DataFrame:
     """Add the label that stands in for the finish before a race is run.
 
-    It is the driver's place by historical pace plus half the grid rank, and null without either.
+    It is the place by historical pace plus half the grid rank, and null without either.
     """
     pace = F.round("hist_lap_s", _PACE_DECIMALS)
     pace_place = F.when(F.col("hist_lap_s").isNotNull(), place_by(pace, key))

@@ -29,6 +29,7 @@ TIMING_SCHEMA = """
     series_id bigint, table string, batch bigint"""
 
 _POLL = ["poll_id", "series_id", "polled_at"]
+_COPY_SALTS = 256
 
 
 def _sessions(spark: SparkSession, data_dir: str, schedule: Schedule) -> DataFrame:
@@ -37,8 +38,14 @@ def _sessions(spark: SparkSession, data_dir: str, schedule: Schedule) -> DataFra
 
 
 def _first_deliveries(sessions: DataFrame) -> DataFrame:
-    """Each poll once and parsed. The state holds ids alone, and copies are never parsed."""
-    return polls.with_records(sessions.dropDuplicates(["poll_id"]))
+    """Each poll once and parsed. The state holds ids alone, and copies are never parsed.
+
+    A stream drops duplicates only after its shuffle, so a salted first step keeps a poll that was
+    delivered very often from flooding one task.
+    """
+    salted = sessions.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_COPY_SALTS)))
+    thinned = salted.dropDuplicates(["poll_id", "_salt"]).drop("_salt")
+    return polls.with_records(thinned.dropDuplicates(["poll_id"]))
 
 
 def _live_records(sessions: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
@@ -214,7 +213,7 @@ def test_the_trees_are_as_accurate_as_those_of_mllib(spark):
     training, unseen = as_frame(spark, *made_up(1500)), as_frame(spark, *made_up(1500, seed=5))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     booster = GBTRegressor(labelCol="y", maxIter=20, maxDepth=4)
-    theirs = Pipeline(stages=[assembler, booster]).fit(training).transform(unseen)
+    theirs = booster.fit(assembler.transform(training)).transform(assembler.transform(unseen))
     ours = fitting.fit_gbt(training, FEATURES, "y", key=["id"])
     errors = theirs.withColumn("own", score(ours)).agg(mae("own", "y"), mae("prediction", "y"))
     own_error, their_error = errors.first()

@@ -1,5 +1,7 @@
 """Small NumPy helpers for the ragged arrays that tasks work on."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 
@@ -51,3 +53,8 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     return column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy())
+
+
+def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """An Arrow batch of rows, of which there may be none."""
+    return pa.record_batch([*map(list, zip(*rows))] or [[]] * len(schema), schema=schema)

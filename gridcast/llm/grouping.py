@@ -30,16 +30,16 @@ def with_group_value(
     return salted.join(totals, [*group, "_slice"]).drop("_slice")
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows with the same ``doc_id``, keep one with the greatest text. Null ids all stay.
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", by: Sequence[str] = ("text",)) -> DataFrame:
+    """Of rows with the same ``key``, keep one that is greatest in ``by``. Null ids all stay.
 
-    The ids are checked first, because shuffling every text is needless when none repeats.
+    The ids are checked first, because shuffling whole rows is needless when none repeats.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs
-    chosen = named.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
-    return chosen.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    named = rows.where(F.col(key).isNotNull())
+    if named.groupBy(key).count().where("count > 1").isEmpty():
+        return rows
+    chosen = named.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*by)).alias("row"))
+    return chosen.select("row.*").union(rows.where(F.col(key).isNull()))
 
 
 def one_text_per_id(docs: DataFrame) -> DataFrame:

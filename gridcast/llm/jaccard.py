@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.arrays import from_lists, offsets_of, ranges, run_heads
+from gridcast.llm.arrays import from_lists, offsets_of, ranges
 from gridcast.llm.components import connected_components, merge_labels
 from gridcast.llm.grouping import one_row_per_id, one_text_per_id, with_group_value, without_ids
 from gridcast.llm.postings import repeated_keys
-from gridcast.llm.tiles import cut_blocks, meet_in_tiles
-from gridcast.llm.words import split_words, text_chunks
+from gridcast.llm.tiles import compare_in_tiles, cut_blocks
+from gridcast.llm.words import distinct_per_text, split_words, text_chunks
 from gridcast.llm.workspace import Store, keep, scratch_tables
 
 BLOCK_TOKENS = 200_000
@@ -28,15 +28,7 @@ SUFFIX_PARTS = 8
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles, and the index of the text that each is from."""
-    words = split_words(texts)
-    lengths = np.minimum(words.sizes, width)
-    counts = np.where(lengths > 0, words.sizes - lengths + 1, 0)
-    hashes = words.span_hashes(ranges(words.offsets[:-1], counts), np.repeat(lengths, counts))
-    for own in np.split(hashes, offsets_of(counts)[1:-1]):
-        own.sort()
-    owners = np.repeat(np.arange(len(texts)), counts)
-    distinct = run_heads(owners, hashes)
-    return hashes[distinct], owners[distinct]
+    return distinct_per_text(*split_words(texts).shingles(width))
 
 
 def _set_sizes(texts: DataFrame, width: int) -> DataFrame:
@@ -189,8 +181,8 @@ def _links(sets: DataFrame, percent: int, block_tokens: int, store: Store) -> Da
     members = store(_try_hubs(distinct, postings, percent))
     blocks = store(cut_blocks(members, F.col("size"), block_tokens))
     items = distinct.join(members.select("id", "hub"), "id")
-    tiles = meet_in_tiles(postings.select("id", "key"), blocks, items)
-    across = tiles.applyInArrow(partial(_link_tile, percent), "id long, other long")
+    link = partial(_link_tile, percent)
+    across = compare_in_tiles(postings.drop("oddness"), blocks, items, link, "id long, other long")
     return copies.union(members.select("id", "settled").dropna()).union(across)
 
 

@@ -5,7 +5,10 @@ that share a key form a *tile*, which one task compares. Every pair of items wit
 meets in exactly one tile, and an item's data travels once per tile instead of once per partner.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.grouping import with_group_value
@@ -23,8 +26,14 @@ def cut_blocks(members: DataFrame, load: Column, block_load: int) -> DataFrame:
     return loaded.select("id", "settled", F.xxhash64("_group", part).alias("block"))
 
 
-def meet_in_tiles(postings: DataFrame, blocks: DataFrame, items: DataFrame) -> GroupedData:
-    """Group ``items`` by tile, given their ``postings`` of ``id`` and ``key``.
+def compare_in_tiles(
+    postings: DataFrame,
+    blocks: DataFrame,
+    items: DataFrame,
+    compare: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``compare`` to the ``items`` of each tile, given their ``postings`` of ``id`` and ``key``.
 
     A tile holds the items of each of its blocks that share a key with the other block. ``side``
     is -1 or 1, or 0 where a block meets itself. Blocks settled in the same class do not meet.
@@ -47,4 +56,9 @@ def meet_in_tiles(postings: DataFrame, blocks: DataFrame, items: DataFrame) -> G
             F.explode("ids").alias("id"),
         )
     )
-    return spread_over_cores(guests.join(items, "id"), ["low", "high"]).groupBy("low", "high")
+    tiles = spread_over_cores(guests.join(items, "id"), ["low", "high"]).groupBy("low", "high")
+
+    def one_tile(tile: pa.Table) -> pa.Table:
+        return compare(tile)
+
+    return tiles.applyInArrow(one_tile, schema)

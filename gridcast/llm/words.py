@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridcast.llm.arrays import offsets_of, ranges, runs, scramble
+from gridcast.llm.arrays import offsets_of, ranges, run_heads, runs, scramble
 
 WHITE_SPACE = " \t\n\v\f\r"
 CHUNK_BYTES = 2 << 20
@@ -34,6 +34,10 @@ class Words:
         """Which text each word is from."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    def of_text(self, text: int) -> np.ndarray:
+        """The hashes of one text's words."""
+        return self.hashes[self.offsets[text] : self.offsets[text + 1]]
+
     def stems(self, length: int) -> np.ndarray:
         """A hash of the first ``length`` bytes, at most eight, of each word."""
         return scramble(~(self.first_bytes & _LOW_BYTES[length]))
@@ -47,14 +51,35 @@ class Words:
         np.cumsum(self.hashes * powers, out=sums[1:])
         return scramble((sums[starts + lengths] - sums[starts]) * inverses[starts])
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all runs of ``width`` words in a text, and where each text's runs begin.
+
+        A text with fewer words is one run, unless it has no words.
+        """
+        lengths = np.minimum(self.sizes, width)
+        counts = np.where(lengths > 0, self.sizes - lengths + 1, 0)
+        hashes = self.span_hashes(ranges(self.offsets[:-1], counts), np.repeat(lengths, counts))
+        return hashes, offsets_of(counts)
+
+
+def distinct_per_text(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each text, and the index of the text that each is from."""
+    hashes = hashes.copy()
+    for own in np.split(hashes, offsets[1:-1]):
+        own.sort()
+    owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    distinct = run_heads(owners, hashes)
+    return hashes[distinct], owners[distinct]
+
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES, max_rows: int = 1 << 16
 ) -> Iterator[pa.RecordBatch]:
-    """Slices of about ``limit`` bytes of ``text``, which bound a task's memory. No text is cut."""
+    """Slices of about ``max_bytes`` of ``text``, which bound a task's memory. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, rows in zip(*runs(offsets_of(sizes)[:-1] // limit)):
+        by_bytes, by_rows = offsets_of(sizes)[:-1] // max_bytes, np.arange(len(batch)) // max_rows
+        for start, rows in zip(*runs(by_bytes, by_rows)):
             yield batch.slice(start, rows)
 
 

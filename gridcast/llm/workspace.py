@@ -10,9 +10,18 @@ from gridcast.session import job_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    """Write a table and read it back. The shuffle files behind it are released at once."""
+    settings = df.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, True)
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

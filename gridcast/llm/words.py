@@ -39,8 +39,10 @@ class Words:
         return self.hashes[self.offsets[text] : self.offsets[text + 1]]
 
     def stems(self, length: int) -> np.ndarray:
-        """A hash of the first ``length`` bytes, at most eight, of each word."""
-        return scramble(~(self.first_bytes & _LOW_BYTES[length]))
+        """A hash of each word's first ``length`` bytes, at most seven. Shorter words share one."""
+        stems = self.first_bytes & _LOW_BYTES[length]
+        stems[stems <= _LOW_BYTES[length - 1]] = 0
+        return scramble(stems | np.uint64(length << 56))
 
     def span_hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """A 64-bit hash of each run of words, which does not depend on where the run stands."""

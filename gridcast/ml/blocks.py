@@ -2,16 +2,18 @@
 
 Learners never see rows. They ask for the total of some statistic, such as a gradient or a
 histogram, over all blocks, and take their next step from it. The size of that total depends on
-the model alone. The blocks are an RDD because a fit makes hundreds of passes, and planning a
-DataFrame query for each would take several times as long as the pass.
+the model alone, and its value does not depend on how the rows are cut into blocks, so a fit takes
+the same steps at every size and on every cluster. The blocks are an RDD because a fit makes a
+thousand passes, and planning a DataFrame query for each would take longer than the pass.
 """
 
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from typing import Any, NamedTuple, TypeVar
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,6 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-T = TypeVar("T")
-
 ROW_HASH = "_row_hash"
 
 # The fold of a row that no model holds out.
@@ -32,6 +32,10 @@ MAX_PARTITION_ROWS = 1_000_000
 
 _FAN_IN = 32
 
+# A task that fits one TCP segment waits 40 ms for a delayed acknowledgement on its way to the
+# Python worker, which is longer than most passes take. This many bytes more get it there at once.
+_TASK_FILLER = 1 << 17
+
 
 class Block(NamedTuple):
     """One Arrow batch of training rows."""
@@ -44,6 +48,7 @@ class Block(NamedTuple):
 
 # A function of a block, or of whatever a learner has changed its blocks into.
 Statistic = Callable[[Any], Sequence[np.ndarray]]
+Addition = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
@@ -76,84 +81,55 @@ def row_draws(row_hash: np.ndarray, seed: int, step: int) -> np.ndarray:
     return ((row_hash * multiplier) >> np.uint64(11)) / 2.0**53
 
 
-def _add_up(parts: Iterable[Sequence[np.ndarray] | None]) -> Sequence[np.ndarray] | None:
-    def add(total, part):
-        return [a + b for a, b in zip(total, part)] if total and part else total or part
+def add_up(parts: Iterable[Sequence | None], add: Addition = operator.add) -> Sequence | None:
+    """The item-by-item sum of lists, where None is the share of an empty partition."""
 
-    return reduce(add, parts, None)
+    def add_lists(total: Sequence | None, part: Sequence | None) -> Sequence | None:
+        return list(map(add, total, part)) if total and part else total or part
 
+    return reduce(add_lists, parts, None)
 
-class SparkBlocks:
-    """Blocks cached across the cluster. Lost ones are rebuilt from their lineage."""
 
-    # Caching a changed copy takes a pass of its own, so small changes are best saved up.
-    changes_per_copy = 8
+class Blocks:
+    """Blocks cached across the cluster. Lost ones are rebuilt from their lineage."""
 
     def __init__(self, blocks: RDD):
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._partitions = blocks.getNumPartitions()
 
-    def total(self, statistic: Statistic) -> Sequence[np.ndarray]:
+    def total(self, statistic: Statistic, add: Addition = operator.add) -> Sequence[np.ndarray]:
         """Add up a statistic as a tree of fixed shape, so that every rerun gives the same bits."""
-        sums = self._blocks.mapPartitionsWithIndex(
-            lambda index, blocks: [(index, _add_up(map(statistic, blocks)))]
-        )
+
+        def own_total(index: int, blocks: Iterable, _filler: bytes = bytes(_TASK_FILLER)) -> list:
+            return [(index, add_up(map(statistic, blocks), add))]
+
+        sums = self._blocks.mapPartitionsWithIndex(own_total)
         width = self._partitions
         while width > _FAN_IN:
             width = math.ceil(width / _FAN_IN)
             groups = sums.groupBy(lambda part: part[0] // _FAN_IN, width, int)
-            sums = groups.mapValues(lambda parts: _add_up(part for _, part in sorted(parts)))
-        return _add_up(part for _, part in sums.collect())
+            sums = groups.mapValues(lambda parts: add_up((p for _, p in sorted(parts)), add))
+        return add_up((part for _, part in sums.collect()), add)
 
-    def iterate(self, passes: Callable[["Blocks"], T]) -> T:
-        """Run a loop of passes, each of them a Spark job, and return its plain arrays.
-
-        A lone partition has nothing to exchange between passes, so it runs the loop in one job.
-        """
-        if self._partitions > 1:
-            return passes(self)
-        return self._blocks.glom().map(lambda blocks: passes(TaskBlocks(*blocks))).collect()[0]
-
-    def changed(self, change: Callable[[Any], Any]) -> "SparkBlocks":
+    def changed(self, change: Callable[[Any], Any]) -> "Blocks":
         """A cached copy with every block changed."""
-        return SparkBlocks(self._blocks.map(change))
+        return Blocks(self._blocks.map(change))
 
     def release(self) -> None:
         """Give the cache back."""
         self._blocks.unpersist()
 
 
-class TaskBlocks:
-    """The rows of one small group, for a model that is trained inside a task."""
-
-    changes_per_copy = 1
-
-    def __init__(self, *blocks: Block):
-        self._blocks = blocks
-
-    def total(self, statistic: Statistic) -> Sequence[np.ndarray]:
-        """Add up a statistic."""
-        return _add_up(map(statistic, self._blocks))
-
-    def iterate(self, passes: Callable[["Blocks"], T]) -> T:
-        """Run a loop of passes."""
-        return passes(self)
-
-    def changed(self, change: Callable[[Any], Any]) -> "TaskBlocks":
-        """A copy with every block changed."""
-        return TaskBlocks(*map(change, self._blocks))
-
-    def release(self) -> None:
-        """Nothing is cached."""
-
-
-Blocks = SparkBlocks | TaskBlocks
-
-
 class NotTrainableError(ValueError):
     """The rows do not allow fitting a model."""
 
 
+def partition_count(rows: int, cores: int) -> int:
+    """How many tasks share a pass. It affects the speed of a fit and never its result."""
+    busy = min(cores, math.ceil(rows / MIN_PARTITION_ROWS))
+    return max(2, busy, math.ceil(rows / MAX_PARTITION_ROWS))
+
+
 @contextmanager
 def training_blocks(
     rows: DataFrame,
@@ -161,7 +137,7 @@ def training_blocks(
     labels: Sequence[str],
     key: Sequence[str],
     validate: bool = False,
-) -> Iterator[SparkBlocks]:
+) -> Iterator[Blocks]:
     """Shuffle rows evenly by a hash of their ``key`` and cache them for the length of a fit.
 
     The rows' ``fold`` is kept if a model is to ``validate`` on it.
@@ -169,10 +145,7 @@ def training_blocks(
     count = rows.count()
     if count == 0:
         raise NotTrainableError("There are no rows to train on.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(cores, math.ceil(count / MIN_PARTITION_ROWS)), math.ceil(count / MAX_PARTITION_ROWS)
-    )
+    partitions = partition_count(count, rows.sparkSession.sparkContext.defaultParallelism)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +160,7 @@ def training_blocks(
         .sortWithinPartitions(ROW_HASH)
         .mapInArrow(pack, "arrays binary")
     )
-    blocks = SparkBlocks(packed.rdd.map(lambda row: Block(*pickle.loads(row["arrays"]))))
+    blocks = Blocks(packed.rdd.map(lambda row: Block(*pickle.loads(row["arrays"]))))
     try:
         yield blocks
     finally:

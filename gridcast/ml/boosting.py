@@ -1,12 +1,8 @@
 """Gradient boosting (Friedman, 2001) from histograms that are summed over all partitions.
 
 MLlib's booster cannot continue a stored model, wait out a plateau before it stops, or learn more
-than two classes, and the jobs need all three. This one also takes far fewer passes over the data:
-
-- Several outputs, such as folds or classes, share each pass.
-- Trees overlap. Every pass starts one tree and deepens each unfinished one by a level, so a tree
-  costs one pass and not one per level. Upper splits are then chosen on errors that are a few
-  trees old, but the lowest splits and the leaf values always fit the current errors.
+than two classes, and the jobs need all three. Here a tree takes one pass per level, and several
+outputs, such as folds or classes, share each pass. Thresholds come from counts over all rows.
 """
 
 from collections.abc import Sequence
@@ -20,9 +16,16 @@ from gridcast.keys import SEED
 from gridcast.ml.blocks import Block, Blocks, row_draws
 from gridcast.ml.trees import SLICE_CELLS, Trees, leaf_values, route
 
-# Cached scores are rebuilt from scratch this often, which keeps their lineage short.
+# Cached scores catch up with the new trees this often. More rarely they are rebuilt from scratch,
+# which keeps their lineage short.
+_ROUNDS_PER_COPY = 4
 _ROUNDS_PER_REBUILD = 64
-_MIN_GAIN = 1e-9
+
+# Values are counted at this many significant bits, which bounds the number of distinct ones.
+_VALUE_BITS = 14
+# Sums of multiples of this are exact, so the order of adding them cannot tip a choice of split.
+_SUM_UNIT = 2.0**-24
+MIN_GAIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,6 @@ class Boosting:
     feature_share: float = 1.0
     patience: int | None = None
     softmax: bool = False
-    overlap: bool = True
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -76,26 +78,42 @@ class _Round:
     leaf: np.ndarray | None = None
 
 
+def summable(values: np.ndarray) -> np.ndarray:
+    """The values rounded so that their sum is the same in any order."""
+    return np.rint(values / _SUM_UNIT) * _SUM_UNIT
+
+
 def _held_out(block: Block, outputs: int) -> np.ndarray:
     return block.fold == np.arange(outputs)[:, None]
 
 
-def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
-    """Ascending thresholds between the column's values: all of them, or those at its quantiles."""
-    values = np.unique(column)
-    between = values[:-1] / 2 + values[1:] / 2 if len(values) > 1 else values
+def _value_counts(block: Block) -> list[np.ndarray]:
+    """For each feature, its rounded values in ascending order above how often they occur."""
+    fraction, exponent = np.frexp(block.features.T)
+    rounded = np.ldexp(np.round(fraction * 2**_VALUE_BITS), exponent - _VALUE_BITS)
+    return [np.array(np.unique(column, return_counts=True)) for column in rounded]
+
+
+def _add_counts(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    values, counts = np.hstack([first, second])
+    distinct, places = np.unique(values, return_inverse=True)
+    return np.array([distinct, np.bincount(places, counts)])
+
+
+def _bin_edges(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
+    """Ascending thresholds between a feature's values: all of them, or those at its quantiles."""
+    between = values[:-1] / 2 + values[1:] / 2 if len(values) > 1 else np.array([np.inf])
     if len(between) < bins:
         return between[np.linspace(0, len(between) - 1, bins - 1).round().astype(int)]
-    quantiles = np.quantile(column, np.arange(1, bins) / bins, method="lower")
-    return between[np.searchsorted(values, quantiles).clip(max=len(between) - 1)]
+    quantiles = np.searchsorted(counts.cumsum(), counts.sum() * np.arange(1, bins) / bins)
+    return between[quantiles.clip(max=len(between) - 1)]
 
 
-def _overview(block: Block, outputs: int, bins: int) -> list[np.ndarray]:
-    """Row count and row-weighted bin edges, and each output's training rows and label sum."""
-    rows = len(block.features)
-    edges = np.array([_bin_edges(column, bins) for column in block.features.T])
+def _overview(block: Block, outputs: int) -> list[np.ndarray]:
+    """The row count, and each output's training rows and label sum."""
     trains = ~_held_out(block, outputs)
-    return [rows, rows * edges, trains.sum(axis=1), (trains * block.labels.T).sum(axis=1)]
+    label_sums = (trains * summable(block.labels.T)).sum(axis=1)
+    return [len(block.features), trains.sum(axis=1), label_sums]
 
 
 def _to_bins(block: Block, edges: np.ndarray, base: np.ndarray, start: Trees | None) -> _Binned:
@@ -138,31 +156,30 @@ def _histograms(
 
 
 def _measure(
-    block: _Binned, unapplied: Sequence[_Round], growing: Sequence[_Round], settings: Boosting
+    block: _Binned, unapplied: Sequence[_Round], trees: _Round, settings: Boosting
 ) -> list[np.ndarray]:
-    """Each output's error sums, and the histograms of the open nodes of every growing round."""
+    """Each output's two error sums, and the histograms of the open nodes of the growing trees."""
     bins, labels, held_out, scores, row_hash = _apply(block, unapplied)
     output = np.arange(len(scores))[:, None]
     if settings.softmax:
         chance = softmax(scores)
-        error, curvature = (labels == output) - chance, 2 * chance * (1 - chance)
+        error, curvature = (labels == output) - chance, summable(2 * chance * (1 - chance))
     else:
         error, curvature = labels - scores, None
-    totals = [(error**2 * ~held_out).sum(axis=1), (np.abs(error) * held_out).sum(axis=1)]
-
-    for trees in growing:
-        left_out = held_out
-        if settings.row_share < 1:
-            draws = row_draws(row_hash, settings.seed, trees.number)
-            left_out = held_out | (draws >= settings.row_share)
-        nodes = 2**trees.levels
-        node = route(bins, trees.feature, trees.cut, trees.levels) + output * nodes
-        # Rows that are left out go to a spare node, which is cut off afterwards.
-        spare = len(scores) * nodes * settings.bins
-        first_cell = np.where(left_out, spare, node * settings.bins)
-        sums = _histograms(bins, first_cell, spare + settings.bins, [error, curvature])[..., :spare]
-        totals.append(sums.reshape(2, len(bins), len(scores), nodes, -1).transpose(0, 2, 3, 1, 4))
-    return totals
+    error_sums = summable(np.array([error**2 * ~held_out, np.abs(error) * held_out])).sum(axis=2)
+
+    left_out = held_out
+    if settings.row_share < 1:
+        draws = row_draws(row_hash, settings.seed, trees.number)
+        left_out = held_out | (draws >= settings.row_share)
+    nodes = 2**trees.levels
+    node = route(bins, trees.feature, trees.cut, trees.levels) + output * nodes
+    # Rows that are left out go to a spare node, which is cut off afterwards.
+    spare = len(scores) * nodes * settings.bins
+    first_cell = np.where(left_out, spare, node * settings.bins)
+    sums = _histograms(bins, first_cell, spare + settings.bins, [summable(error), curvature])
+    by_node = sums[..., :spare].reshape(2, len(bins), len(scores), nodes, -1)
+    return [error_sums, by_node.transpose(0, 2, 3, 1, 4)]
 
 
 def _deepen(trees: _Round, histogram: np.ndarray, settings: Boosting) -> None:
@@ -181,7 +198,7 @@ def _deepen(trees: _Round, histogram: np.ndarray, settings: Boosting) -> None:
         allowed &= draws.argsort(axis=2) < max(1, round(settings.feature_share * width))
     gain = ((fit(left) + fit(right) - fit(whole)) * allowed).reshape(outputs, nodes, -1)
     # A node that gains nothing cuts behind the last bin, which sends all its rows left.
-    best = np.where(gain.max(axis=-1) > _MIN_GAIN, gain.argmax(axis=-1), bins - 1)
+    best = np.where(gain.max(axis=-1) > MIN_GAIN, gain.argmax(axis=-1), bins - 1)
     feature, cut = np.divmod(best, bins)
 
     level = slice(nodes - 1, 2 * nodes - 1)
@@ -206,33 +223,29 @@ def early_stop(errors: np.ndarray, patience: int | None) -> tuple[int, int | Non
 
 def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Round], np.ndarray]:
     """Run the passes. Returns the finished rounds and both error sums after each of them."""
-    shape = (outputs, 2**settings.depth - 1)
     finished: list[_Round] = []
-    growing: list[_Round] = []
     errors = np.zeros((settings.rounds + 1, 2, outputs))
     scored, applied = binned, 0
     try:
         while True:
             done, stale = len(finished), scored
-            if done + len(growing) < settings.rounds and (settings.overlap or not growing):
-                growing.append(_Round(done + len(growing), *np.zeros((2, *shape), np.intp)))
-            if done - applied >= binned.changes_per_copy:
+            if done - applied >= _ROUNDS_PER_COPY:
                 source, first = (scored, applied) if done % _ROUNDS_PER_REBUILD else (binned, 0)
                 scored, applied = source.changed(partial(_apply, rounds=finished[first:])), done
-
-            errors[done, 0], errors[done, 1], *histograms = scored.total(
-                partial(_measure, unapplied=finished[applied:], growing=growing, settings=settings)
-            )
+            trees = _Round(done, *np.zeros((2, outputs, 2**settings.depth - 1), np.intp))
+            measure = partial(_measure, unapplied=finished[applied:], trees=trees, settings=settings)
+            errors[done], histogram = scored.total(measure)
             if stale not in (scored, binned):
                 stale.release()
 
             curves = errors[1 : done + 1]
-            if not growing or all(early_stop(own, settings.patience)[1] for own in curves[:, 1].T):
+            stalled = all(early_stop(own, settings.patience)[1] for own in curves[:, 1].T)
+            if stalled or done == settings.rounds:
                 return finished, curves
-            for trees, histogram in zip(growing, histograms):
-                _deepen(trees, histogram, settings)
-            if growing[0].leaf is not None:
-                finished.append(growing.pop(0))
+            _deepen(trees, histogram, settings)
+            while trees.leaf is None:
+                _deepen(trees, scored.total(measure)[1], settings)
+            finished.append(trees)
     finally:
         scored.release()
         binned.release()
@@ -242,9 +255,9 @@ def _fit_arrays(
     blocks: Blocks, settings: Boosting, outputs: int, start: Trees | None
 ) -> tuple[np.ndarray, ...]:
     """Per output: the base score, the three arrays of the new trees, and both error curves."""
-    overview = partial(_overview, outputs=outputs, bins=settings.bins)
-    rows, edge_sums, train_rows, label_sums = blocks.total(overview)
-    edges = edge_sums / rows
+    counted = blocks.total(_value_counts, _add_counts)
+    edges = np.array([_bin_edges(*feature, settings.bins) for feature in counted])
+    rows, train_rows, label_sums = blocks.total(partial(_overview, outputs=outputs))
     base = np.zeros(outputs) if start or settings.softmax else label_sums / train_rows.clip(min=1)
     binned = blocks.changed(partial(_to_bins, edges=edges, base=base, start=start))
     finished, error_sums = _grow(binned, outputs, settings)
@@ -269,10 +282,9 @@ def boost(
     Output N is validated on the rows of fold N and trained on all others. It learns label column
     N, or the only label column, or with ``softmax`` whether that column equals N.
     """
-    arrays = blocks.iterate(partial(_fit_arrays, settings=settings, outputs=outputs, start=start))
     fitted = []
-    for base, *nodes, errors in zip(*arrays):
+    for base, *nodes, errors in zip(*_fit_arrays(blocks, settings, outputs, start)):
         best, last = early_stop(errors[1], settings.patience)
-        trees = Trees(tuple(features), float(base), *(part[:best] for part in nodes))
+        trees = Trees(tuple(features), float(base), *nodes).first(best)
         fitted.append(Boosted(start.followed_by(trees) if start else trees, *errors[:, :last]))
     return fitted

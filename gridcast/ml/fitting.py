@@ -17,7 +17,7 @@ from gridcast.keys import ENTRANT
 from gridcast.ml.blocks import NotTrainableError, training_blocks
 from gridcast.ml.boosting import Boosted, Boosting, boost
 from gridcast.ml.network import Network, Training, new_network, train
-from gridcast.ml.scaling import fit_scaling
+from gridcast.ml.scaling import Scaling, fit_scaling
 from gridcast.ml.scoring import Model, score
 from gridcast.ml.trees import Trees
 from gridcast.operators.evaluation import FIELD_SIZE, mae
@@ -36,7 +36,7 @@ POSITION_TREES = Boosting(
 NETWORK = Training(epochs=300, dropout=0.2, rate=0.001)
 SHORT_NETWORK = replace(NETWORK, epochs=200)
 NETWORK_UPDATE = replace(NETWORK, epochs=100)
-MINIBATCH_NETWORK = Training(epochs=50, absolute_error=True, dropout=0.0, batch_rows=32)
+MINIBATCH_NETWORK = Training(epochs=50, absolute_error=True, dropout=0.0, rate=0.005, batches=4)
 MINIBATCH_UPDATE = replace(MINIBATCH_NETWORK, epochs=30)
 
 
@@ -93,10 +93,11 @@ def fit_mlp(
     label: str = FINISH,
     settings: Training = NETWORK,
     key: Sequence[str] = ENTRANT,
+    scaling: Scaling | None = None,
 ) -> Network:
-    """Fit the scaling of the features and a new network on them."""
+    """Fit a new network and, unless one is given, the scaling of its features."""
     with training_blocks(rows, features, [label], key) as blocks:
-        untrained = new_network(blocks, fit_scaling(rows, features), settings.seed)
+        untrained = new_network(blocks, scaling or fit_scaling(rows, features), settings.seed)
         return train(blocks, untrained, settings).network
 
 

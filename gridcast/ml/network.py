@@ -1,14 +1,13 @@
-"""A small ReLU regression network, trained by Adam (Kingma and Ba, 2015) with one pass per epoch.
+"""A small ReLU regression network, trained by Adam (Kingma and Ba, 2015).
 
-MLlib has no neural regressor. With full batches, every block contributes its exact gradient to a
-single step. With mini-batches, every block takes its own steps from the shared weights and the
-outcomes are averaged (McDonald, Hall and Mann, 2010).
+MLlib has no neural regressor. Each step sums the exact gradient of its batch over all partitions.
+A row's batch and its dropout follow from its hash and the epoch, wherever the row lies.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -24,19 +23,19 @@ _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 _DROPOUT_MASKS = 512
 
-# A full batch is worked off in slices of this many rows, which stay in the processor's cache.
+# A batch is worked off in slices of this many rows, which stay in the processor's cache.
 _SLICE_ROWS = 240
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. Dropout follows the first layer; without ``batch_rows`` a batch is all rows."""
+    """How to train. Dropout follows the first layer; an epoch deals all rows into ``batches``."""
 
     epochs: int = 300
     absolute_error: bool = False
     dropout: float = 0.2
     rate: float = 0.001
-    batch_rows: int | None = None
+    batches: int = 1
     seed: int = SEED
 
 
@@ -117,8 +116,8 @@ def _dropout(block: Block, epoch: int, settings: Training) -> tuple[np.ndarray,
     return masks, (row_draws(block.row_hash, settings.seed, epoch) * len(masks)).astype(np.intp)
 
 
-def _slices(rows: int, size: int = _SLICE_ROWS) -> list[slice]:
-    return [slice(start, start + size) for start in range(0, rows, size)]
+def _slices(rows: int) -> list[slice]:
+    return [slice(start, start + _SLICE_ROWS) for start in range(0, rows, _SLICE_ROWS)]
 
 
 def _adam_step(state: list, gradient: np.ndarray, rate: float) -> list:
@@ -144,23 +143,18 @@ def _error_sums(block: Block, weights: np.ndarray) -> list:
     return [len(block.features), sums]
 
 
-def _epoch(block: Block, state: list, epoch: int, settings: Training, curve: bool) -> list:
-    """Rows and error sums, then the block's gradient or its row-weighted state after its steps."""
-    rows = len(block.features)
-    totals = _error_sums(block, state[0]) if curve else [rows, np.zeros(2)]
+def _batch_sums(
+    block: Block, weights: np.ndarray, epoch: int, batch: int, settings: Training, measure: bool
+) -> list:
+    """A batch's rows and summed gradient and, to ``measure``, the error sums of all rows."""
+    dealt = row_draws(block.row_hash, settings.seed + 1, epoch) * settings.batches
+    members = np.flatnonzero(dealt.astype(np.intp) == batch)
     masks, drawn = _dropout(block, epoch, settings)
-
-    def gradient(weights: np.ndarray, part: slice | np.ndarray) -> np.ndarray:
-        batch = block.features[part], block.labels[part], masks[drawn[part]]
-        return loss_gradient(weights, *batch, settings.absolute_error)
-
-    if settings.batch_rows is None:
-        return [*totals, sum(gradient(state[0], part) for part in _slices(rows))]
-    order = np.random.default_rng([settings.seed, epoch]).permutation(rows)
-    for part in _slices(rows, settings.batch_rows):
-        batch = order[part]
-        state = _adam_step(state, gradient(state[0], batch) / len(batch), settings.rate)
-    return [*totals, *[rows * value for value in state]]
+    gradient = np.zeros_like(weights)
+    for some in (members[part] for part in _slices(len(members))):
+        rows = block.features[some], block.labels[some], masks[drawn[some]]
+        gradient += loss_gradient(weights, *rows, settings.absolute_error)
+    return [len(members), gradient, *(_error_sums(block, weights) if measure else [])]
 
 
 def new_network(blocks: Blocks, scaling: Scaling, seed: int = SEED) -> Network:
@@ -173,33 +167,24 @@ def new_network(blocks: Blocks, scaling: Scaling, seed: int = SEED) -> Network:
     return Network(scaling, weights)
 
 
-def _run_epochs(
-    blocks: Blocks, start: Network, settings: Training, curve: bool
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The final weights, and the mean errors before every epoch and after the last."""
+def train(blocks: Blocks, start: Network, settings: Training, curve: bool = False) -> Trained:
+    """Continue a network with a fresh optimiser and its own scaling."""
     scaling = start.scaling
     scaled = blocks.changed(lambda block: block._replace(features=_scaled(block.features, scaling)))
     state = [start.weights, np.zeros_like(start.weights), np.zeros_like(start.weights), 0]
-    errors = []
+    measured = []
     try:
-        for epoch in range(settings.epochs):
-            run = partial(_epoch, state=state, epoch=epoch, settings=settings, curve=curve)
-            rows, error_sums, *outcome = scaled.total(run)
-            errors.append(error_sums / rows)
-            if settings.batch_rows is None:
-                state = _adam_step(state, outcome[0] / rows, settings.rate)
-            else:
-                state = [value / rows for value in outcome]
-        if not curve:
-            return state[0], []
-        rows, error_sums = scaled.total(partial(_error_sums, weights=state[0]))
-        return state[0], [*errors, error_sums / rows]
+        for epoch, batch in product(range(settings.epochs), range(settings.batches)):
+            step = partial(_batch_sums, weights=state[0], epoch=epoch, batch=batch)
+            measure = curve and batch == 0
+            rows, gradient, *errors = scaled.total(partial(step, settings=settings, measure=measure))
+            if measure:
+                measured.append(errors)
+            if rows:
+                state = _adam_step(state, gradient / rows, settings.rate)
+        if curve:
+            measured.append(scaled.total(partial(_error_sums, weights=state[0])))
     finally:
         scaled.release()
-
-
-def train(blocks: Blocks, start: Network, settings: Training, curve: bool = False) -> Trained:
-    """Continue a network with a fresh optimiser and its own scaling."""
-    epochs = partial(_run_epochs, start=start, settings=settings, curve=curve)
-    weights, errors = blocks.iterate(epochs)
-    return Trained(replace(start, weights=weights), [tuple(pair.tolist()) for pair in errors])
+    means = [tuple((sums / rows).tolist()) for rows, sums in measured]
+    return Trained(replace(start, weights=state[0]), means)

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from gridcast.ml import blocks
 from gridcast.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.helpers import InProcessBlocks
 
 
 @pytest.fixture(scope="session")
@@ -26,14 +28,31 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def quick_passes(monkeypatch):
+    """Sum the blocks of full-size fits in this process. Other tests show that Spark agrees."""
+    monkeypatch.setattr(blocks, "Blocks", lambda spread: InProcessBlocks(spread.collect()))
+
+
+def data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_set("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return data_set("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import operator
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.ml.blocks import add_up
 from gridcast.ml.store import arrow_schema
 from gridcast.sources.schemas import SCHEMAS
 
@@ -16,6 +18,22 @@ from gridcast.sources.schemas import SCHEMAS
 DEFAULTS = {"series_id": 1, "season": 2024, "round_no": 1, "run_id": 1}
 
 
+class InProcessBlocks:
+    """A stand-in for the cluster's training blocks, which spares a Spark job per pass."""
+
+    def __init__(self, blocks):
+        self.blocks = list(blocks)
+
+    def total(self, statistic, add=operator.add):
+        return add_up(map(statistic, self.blocks), add)
+
+    def changed(self, change):
+        return InProcessBlocks(map(change, self.blocks))
+
+    def release(self):
+        pass
+
+
 def records(columns: str, rows, **shared) -> list[dict]:
     return [{**DEFAULTS, **shared, **dict(zip(columns.split(), row, strict=True))} for row in rows]
 

@@ -12,13 +12,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from gridcast.ml import blocks, fitting, network
-from gridcast.ml.blocks import NO_FOLD, Block, NotTrainableError, SparkBlocks, TaskBlocks
+from gridcast.ml.blocks import NO_FOLD, Block, Blocks, NotTrainableError
 from gridcast.ml.boosting import Boosting, boost, early_stop, softmax
 from gridcast.ml.scaling import fit_scaling, no_scaling
 from gridcast.ml.scoring import score
 from gridcast.ml.store import ModelStore, load_scaling, save_scaling
+from gridcast.ml.stumps import boost_stumps
 from gridcast.operators.evaluation import mae
-from tests.helpers import frame, values
+from tests.helpers import InProcessBlocks, frame, values
 
 FEATURES = ["a", "b", "c"]
 
@@ -29,10 +30,10 @@ def made_up(rows=400, seed=0):
     return inputs, inputs[:, 0] + 3 * (inputs[:, 1] > inputs[:, 2]) + random.normal(size=rows)
 
 
-def in_task(inputs, labels, fold=None):
+def one_block(inputs, labels, fold=None):
     hashes = np.random.default_rng(1).integers(2**64, size=len(labels), dtype=np.uint64)
     folds = np.full(len(labels), NO_FOLD) if fold is None else fold
-    return TaskBlocks(Block(inputs, labels[:, None].astype(float), folds, hashes))
+    return InProcessBlocks([Block(inputs, labels[:, None].astype(float), folds, hashes)])
 
 
 def as_frame(spark, inputs, labels):
@@ -56,28 +57,31 @@ def textbook_tree(inputs, errors, depth):
     return fitted
 
 
-def test_boosting_without_overlap_is_the_textbook_algorithm():
+def test_boosting_is_the_textbook_algorithm():
     inputs, labels = made_up()
     expected = np.full(len(labels), labels.mean())
     for _ in range(12):
         expected += 0.1 * textbook_tree(inputs, labels - expected, 3)
-    plain = Boosting(rounds=12, depth=3, overlap=False)
-    (fitted,) = boost(in_task(inputs, labels), FEATURES, plain)
+    plain = Boosting(rounds=12, depth=3)
+    (fitted,) = boost(one_block(inputs, labels), FEATURES, plain)
     np.testing.assert_allclose(fitted.trees.predict(inputs), expected)
 
 
-def test_overlapping_trees_are_as_accurate_on_new_rows():
-    training, (inputs, labels) = in_task(*made_up(1500)), made_up(1500, seed=5)
-    overlapped, plain = (
-        np.abs(boost(training, FEATURES, Boosting(overlap=on))[0].trees.predict(inputs) - labels)
-        for on in (True, False)
-    )
-    assert overlapped.mean() < 1.02 * plain.mean()
+def test_stumps_from_pair_counts_are_the_textbook_algorithm():
+    inputs, labels = made_up()
+    expected = np.full(len(labels), labels.mean())
+    for _ in range(60):
+        expected += 0.1 * textbook_tree(inputs, labels - expected, 1)
+    in_cell = np.hstack([column[:, None] == np.arange(12) for column in inputs.T]).astype(float)
+    histograms = (in_cell.T @ in_cell)[None], (labels @ in_cell)[None]
+    (base,), (cuts,), (leaves,) = boost_stumps(*histograms, Boosting(rounds=60, bins=12))
+    goes_right = inputs[:, cuts // 12] > cuts % 12
+    np.testing.assert_allclose(base + np.where(goes_right, *leaves.T[::-1]).sum(axis=1), expected)
 
 
 def test_the_curve_is_that_of_the_model_and_never_rises():
     inputs, labels = made_up()
-    (fitted,) = boost(in_task(inputs, labels), FEATURES, Boosting(rounds=40))
+    (fitted,) = boost(one_block(inputs, labels), FEATURES, Boosting(rounds=40))
     assert fitted.trees.size == len(fitted.train_mse) == 40
     assert all(later <= earlier for earlier, later in pairwise(fitted.train_mse))
     errors = fitted.trees.predict(inputs) - labels
@@ -88,7 +92,7 @@ def test_no_fold_model_sees_the_labels_of_its_fold():
     inputs, labels = made_up()
     fold = np.arange(len(labels)) % 3
     fits = [
-        boost(in_task(inputs, labels + shift * (fold == 1), fold), FEATURES, Boosting(rounds=8), 3)
+        boost(one_block(inputs, labels + shift * (fold == 1), fold), FEATURES, Boosting(rounds=8), 3)
         for shift in (0, 50)
     ]
     unchanged = [np.array_equal(a.trees.leaf, b.trees.leaf) for a, b in zip(*fits)]
@@ -98,7 +102,7 @@ def test_no_fold_model_sees_the_labels_of_its_fold():
 def test_each_fold_keeps_its_best_round():
     inputs, labels = made_up()
     fold = np.arange(len(labels)) % 3
-    folds = boost(in_task(inputs, labels, fold), FEATURES, Boosting(patience=5), outputs=3)
+    folds = boost(one_block(inputs, labels, fold), FEATURES, Boosting(patience=5), outputs=3)
     for number, fitted in enumerate(folds):
         errors = np.abs(fitted.trees.predict(inputs) - labels)[fold == number]
         assert len(fitted.validation_mae) == fitted.trees.size + 5
@@ -118,8 +122,8 @@ def test_early_stop_follows_the_patience_rule(errors, patience):
 
 
 def test_continuing_equals_boosting_longer():
-    training = in_task(*made_up())
-    ten = Boosting(rounds=10, overlap=False)
+    training = one_block(*made_up())
+    ten = Boosting(rounds=10)
     first = boost(training, FEATURES, ten)[0].trees
     continued = boost(training, FEATURES, ten, start=first)[0].trees
     at_once = boost(training, FEATURES, replace(ten, rounds=20))[0].trees
@@ -130,21 +134,21 @@ def test_continuing_equals_boosting_longer():
 def test_softmax_trees_learn_separable_classes():
     inputs, _ = made_up()
     classes = inputs[:, 0] // 3
-    fits = boost(in_task(inputs, classes), FEATURES, fitting.POSITION_TREES, outputs=5)
+    fits = boost(one_block(inputs, classes), FEATURES, fitting.POSITION_TREES, outputs=5)
     chances = softmax(np.array([fitted.trees.predict(inputs) for fitted in fits])).T
     assert (chances.argmax(axis=1) == classes).all()
     assert chances[:, 4].max() < 0.2
 
 
 def test_one_row_with_constant_features_can_be_learned():
-    (fitted,) = boost(in_task(np.ones((1, 3)), np.array([4.0])), FEATURES, Boosting(rounds=3))
+    (fitted,) = boost(one_block(np.ones((1, 3)), np.array([4.0])), FEATURES, Boosting(rounds=3))
     assert fitted.trees.predict(np.zeros((2, 3))).tolist() == [4, 4]
 
 
 @pytest.mark.parametrize("absolute", [False, True])
 def test_network_gradient_matches_finite_differences(absolute):
     inputs, labels = made_up(20)
-    start = network.new_network(in_task(inputs, labels), no_scaling(FEATURES))
+    start = network.new_network(one_block(inputs, labels), no_scaling(FEATURES))
     gradient = network.loss_gradient(start.weights, inputs, labels[:, None], 1.0, absolute)
 
     def loss(weights):
@@ -158,7 +162,7 @@ def test_network_gradient_matches_finite_differences(absolute):
 
 @pytest.mark.parametrize("training", [fitting.NETWORK, fitting.MINIBATCH_NETWORK])
 def test_the_network_beats_the_mean_on_new_rows(training):
-    rows, (inputs, labels) = in_task(*made_up()), made_up(seed=5)
+    rows, (inputs, labels) = one_block(*made_up()), made_up(seed=5)
     trained = network.train(rows, network.new_network(rows, no_scaling(FEATURES)), training).network
     errors = np.abs(trained.predict(inputs) - labels)
     assert errors.mean() < 0.5 * np.abs(labels - labels.mean()).mean()
@@ -166,7 +170,7 @@ def test_the_network_beats_the_mean_on_new_rows(training):
 
 def test_a_score_does_not_depend_on_the_rest_of_the_batch():
     inputs, labels = made_up(101)
-    rows = in_task(inputs, labels)
+    rows = one_block(inputs, labels)
     trees = boost(rows, FEATURES, Boosting())[0].trees
     for model in (trees, network.new_network(rows, no_scaling(FEATURES))):
         one_by_one = [model.predict(row[None])[0] for row in inputs]
@@ -174,19 +178,28 @@ def test_a_score_does_not_depend_on_the_rest_of_the_batch():
         assert model.predict(inputs[:0]).tolist() == []
 
 
-def test_many_partitions_fit_the_same_models_as_one(spark, monkeypatch):
-    inputs, labels = made_up(1200)
-    rows = as_frame(spark, inputs, labels)
+def test_models_depend_neither_on_partitions_nor_on_batch_sizes(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    inputs = np.c_[random.standard_cauchy((21_000, 2)), random.integers(2, size=21_000)]
+    labels = np.tanh(inputs[:, 0]) + 3 * inputs[:, 2] + random.normal(size=len(inputs))
+    inputs[:2, 2] = -999, 999
+    networks = [replace(own, epochs=3) for own in (fitting.NETWORK, fitting.MINIBATCH_NETWORK)]
 
-    def predictions():
-        trees = fitting.fit_gbt(rows, FEATURES, "y", Boosting(rounds=66, depth=2), ["id"])
-        net = fitting.fit_mlp(rows, FEATURES, "y", network.Training(epochs=8), ["id"])
-        return trees.predict(inputs), net.predict(inputs)
+    def predictions(partitions, batch_rows):
+        monkeypatch.setattr(blocks, "partition_count", lambda *_: partitions)
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        rows = as_frame(session, inputs, labels)
+        trees = fitting.fit_gbt(rows, FEATURES, "y", Boosting(rounds=6), ["id"])
+        assert (trees.split_feature[0, 0], trees.threshold[0, 0]) == (2, 0.5)
+        nets = [fitting.fit_mlp(rows, FEATURES, "y", settings, ["id"]) for settings in networks]
+        return [model.predict(inputs) for model in (trees, *nets)]
 
-    in_one_partition = predictions()
     cached = spark.sparkContext._jsc.getPersistentRDDs().size()
-    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 300)
-    np.testing.assert_allclose(predictions(), in_one_partition)
+    in_one_block = predictions(1, 30_000)
+    for spread in (predictions(2, 30_000), predictions(8, 700)):
+        np.testing.assert_array_equal(spread[0], in_one_block[0])
+        np.testing.assert_allclose(spread, in_one_block, atol=1e-9)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
 
 
@@ -194,22 +207,21 @@ def test_losing_every_cached_block_changes_nothing(spark, monkeypatch):
     inputs, labels = made_up()
     rows, twelve = as_frame(spark, inputs, labels), Boosting(rounds=12, depth=2)
     undisturbed = fitting.fit_gbt(rows, FEATURES, "y", twelve, ["id"])
-    total, passes = SparkBlocks.total, count()
+    total, passes = Blocks.total, count()
 
-    def total_after_loss(self, statistic):
-        if next(passes) == 12:
+    def total_after_loss(self, *arguments):
+        if next(passes) == 40:
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
-        return total(self, statistic)
+        return total(self, *arguments)
 
-    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 200)
-    monkeypatch.setattr(SparkBlocks, "total", total_after_loss)
+    monkeypatch.setattr(Blocks, "total", total_after_loss)
     disturbed = fitting.fit_gbt(rows, FEATURES, "y", twelve, ["id"])
-    assert next(passes) > 12
+    assert next(passes) > 40
     np.testing.assert_allclose(disturbed.predict(inputs), undisturbed.predict(inputs))
 
 
-def test_the_trees_are_as_accurate_as_those_of_mllib(spark):
+def test_the_trees_are_as_accurate_as_those_of_mllib(spark, quick_passes):
     training, unseen = as_frame(spark, *made_up(1500)), as_frame(spark, *made_up(1500, seed=5))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     booster = GBTRegressor(labelCol="y", maxIter=20, maxDepth=4)
@@ -222,7 +234,7 @@ def test_the_trees_are_as_accurate_as_those_of_mllib(spark):
 
 def test_totals_are_added_up_in_a_tree_with_empty_partitions(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_FAN_IN", 2)
-    spread = SparkBlocks(spark.sparkContext.parallelize(range(1, 6), 7))
+    spread = Blocks(spark.sparkContext.parallelize(range(1, 6), 7))
     assert spread.total(lambda number: [1, number]) == [5, 15]
     spread.release()
 
@@ -246,7 +258,7 @@ def test_scaling_takes_the_population_deviation(spark, tmp_path):
 
 def test_stored_models_score_as_before_and_skip_incomplete_rows(spark, tmp_path):
     inputs, labels = made_up(30)
-    training = in_task(inputs, labels)
+    training = one_block(inputs, labels)
     models = {
         "tree": boost(training, FEATURES, Boosting(rounds=5))[0].trees,
         "net": network.new_network(training, no_scaling(FEATURES)),

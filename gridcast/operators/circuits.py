@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from gridcast.feature_sets import CIRCUIT
 from gridcast.functions.text import first_word
-from gridcast.operators.skew import salted_join
+from gridcast.operators.skew import lookup_join
 from gridcast.operators.text_search import containment_join
 
 # The tier of an event that the tier table does not know.
@@ -45,7 +45,7 @@ def attach_circuit(
         names = races.select("event_name").distinct()
         hits = containment_join(ranked, names, [], F.lower("_circuit.circuit_key"), name)
         first = hits.groupBy("event_name").agg(F.min_by("_circuit", "priority").alias("_circuit"))
-        matched = salted_join(races, first, ["event_name"], "round_no")
+        matched = lookup_join(races, first, ["event_name"])
 
     chosen = F.coalesce("_circuit", F.get(literal(defaults), 0))
     return matched.select(

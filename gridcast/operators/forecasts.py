@@ -29,10 +29,10 @@ def distinct_sheets(forecasts: DataFrame) -> DataFrame:
 
 
 def _leading_run(forecasts: DataFrame, order: Column) -> DataFrame:
-    # A filter on a rank, unlike one on a maximum, drops most other runs before the shuffle.
+    # A filter on a rank, unlike one on a maximum, drops most other runs before the shuffle. That
+    # shuffle by race then serves the removal of copies too.
     rank = F.rank().over(Window.partitionBy(*RACE).orderBy(order))
-    ranked = distinct_sheets(forecasts).withColumn("_rank", rank)
-    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+    return distinct_sheets(forecasts.withColumn("_rank", rank).filter("_rank = 1").drop("_rank"))
 
 
 def first_run(forecasts: DataFrame) -> DataFrame:

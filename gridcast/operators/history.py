@@ -10,7 +10,7 @@ from gridcast.keys import EDITION, ENTRANT, EVENT, RACE
 from gridcast.operators.calendar import first_editions, select_history, tag_race
 from gridcast.operators.cleaning import impute_mean
 from gridcast.operators.laps import race_summary
-from gridcast.operators.skew import salted_join
+from gridcast.operators.skew import lookup_join
 
 # The weight of each season in the hybrid model's history; the oldest counts most.
 SEASON_WEIGHTS = {2022: 0.6, 2023: 0.3, 2024: 0.1}
@@ -21,7 +21,7 @@ _AVERAGED = {"hist_lap_s": "avg_lap_s", "hist_pit_stops": "pit_stops", "hist_sti
 
 def attach_history(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add each driver's history at the event; newcomers stay, with nulls."""
-    return salted_join(rows, history, [*EVENT, "driver"], "round_no", salts=4)
+    return lookup_join(rows, history, [*EVENT, "driver"])
 
 
 def attach_prior_season(

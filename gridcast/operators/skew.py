@@ -16,22 +16,18 @@ def spread_over_cores(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: str,
-    how: str = "left",
-    salts: int = 16,
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join to a lookup that has one row per key, spreading each key's rows over several tasks.
+    """Join to a lookup that has one row per key, so that adaptive execution can split a hot key.
 
-    The salt also gives both sides a shuffle of their own. Adaptive execution needs that to split
-    a partition that is still too large, or to broadcast a lookup that turns out to be small.
+    It can do so only if both sides are shuffled for the join itself, which a lookup that was just
+    aggregated by the key is not. A hash of the key as one more join column sees to that. Nothing
+    is copied, so the planner knows the lookup's true size when it considers a broadcast.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    key_hash = F.hash(*[F.col(name).cast("string") for name in on])
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
+    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
 def running_totals(

@@ -9,7 +9,7 @@ from gridcast.functions.documents import once, strict_json
 from gridcast.functions.text import driver_code
 from gridcast.keys import RACE, SEASON
 from gridcast.operators.cleaning import fill_constants
-from gridcast.operators.skew import last_before, salted_join
+from gridcast.operators.skew import last_before, lookup_join
 
 # The parts of a standings document that are read. Entries are parsed one by one, so that one of
 # the wrong shape cannot void those before it.
@@ -66,29 +66,35 @@ def constructor_points(entries: DataFrame) -> DataFrame:
     )
 
 
-def attach_driver_points(
-    rows: DataFrame, entries: DataFrame, by: Sequence[str] = SEASON
-) -> DataFrame:
-    """Add ``driver_points`` from the document that ``by`` identifies, 0 for unlisted drivers.
+def points_by_driver() -> Column:
+    """A document's ``entries`` as a map. Of several entries with one code, the last counts."""
+    backward = F.reverse("entries")
+    drivers = F.array_distinct(backward["driver"])
+    first = F.transform(drivers, lambda it: F.array_position(backward["driver"], it).cast("int"))
+    points = F.transform(first, lambda place: F.element_at(backward["points"], place))
+    return F.map_from_arrays(drivers, points).alias("points_by_driver")
 
-    Of several entries with one code, the last counts.
+
+def attach_driver_points(rows: DataFrame, tables: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``driver_points``, 0 for unlisted drivers, and any further columns of ``tables``.
+
+    These hold one :func:`points_by_driver` per value of ``by``, such as a season or a race.
     """
-    key = [*by, "driver"]
-    points = entries.groupBy(*key).agg(F.max_by("points", "entry_no").alias("driver_points"))
-    return fill_constants(salted_join(rows, points, key, "round_no"), {"driver_points": 0.0})
+    points = F.coalesce(F.col("points_by_driver")[F.col("driver")], F.lit(0.0))
+    return lookup_join(rows, tables, by).withColumn("driver_points", points).drop("points_by_driver")
 
 
-def attach_constructor_mean(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``constructor_points``, the mean constructor total of the season, or 0."""
-    means = constructor_points(entries).groupBy(*SEASON)
-    means = means.agg(F.avg("points").alias("constructor_points"))
-    return fill_constants(salted_join(rows, means, SEASON, "round_no"), {"constructor_points": 0.0})
+def constructor_mean() -> Column:
+    """The mean of the constructor totals of a document's ``entries``."""
+    total = F.aggregate("entries.points", F.lit(0.0), lambda so_far, points: so_far + points)
+    return (total / F.size(F.array_distinct("entries.team_name"))).alias("constructor_points")
 
 
 def attach_season_standings(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Add both kinds of points from the season's newest document, whatever the race's date."""
-    entries = standings_entries(latest_standings(readable_standings(docs)))
-    return attach_constructor_mean(attach_driver_points(rows, entries), entries)
+    newest = latest_standings(readable_standings(docs))
+    tables = newest.select(*SEASON, points_by_driver(), constructor_mean())
+    return fill_constants(attach_driver_points(rows, tables, SEASON), {"constructor_points": 0.0})
 
 
 def standings_before_start(calendar: DataFrame, readable: DataFrame) -> DataFrame:

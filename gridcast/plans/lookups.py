@@ -9,6 +9,7 @@ from gridcast.operators import events, standings
 from gridcast.operators.calendar import named_races
 from gridcast.operators.circuits import attach_circuit, attach_overtaking
 from gridcast.operators.requests import expand_rounds
+from gridcast.operators.skew import lookup_join
 from gridcast.session import cut_lineage
 from gridcast.sources.tables import RaceTables
 
@@ -39,9 +40,10 @@ def standings_as_of_race(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RaceTables(spark, data_dir)
     readable = cut_lineage(standings.readable_standings(tables.standings))
     known = standings.standings_before_start(tables.calendar, readable)
-    qualifiers = tables.qualifying.select(*ENTRANT).distinct().join(known, RACE, "left")
-    entries = standings.standings_entries(readable)
-    rows = standings.attach_driver_points(qualifiers, entries, by=[*SEASON, "doc_id"])
+    points = readable.select("doc_id", standings.points_by_driver())
+    per_race = lookup_join(known, points, ["doc_id"], "inner")
+    qualifiers = tables.qualifying.select(*ENTRANT).distinct()
+    rows = standings.attach_driver_points(qualifiers, per_race, RACE)
     return rows.select(*ENTRANT, "doc_id", "driver_points")
 
 

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from gridcast.keys import HISTORY_SEASONS
 from gridcast.operators import circuits, events, requests
-from gridcast.operators.text_search import containment_join, most_similar
+from gridcast.operators.text_search import (
+    containment_join,
+    is_valid_pattern,
+    most_similar,
+    required_texts,
+)
 from gridcast.plans import lookups
 from gridcast.sources.tables import RaceTables
 from tests.helpers import frame, sample, values
@@ -91,8 +96,7 @@ def test_a_season_cut_into_tiles_gives_the_same_events(spark):
     ]
 
 
-@pytest.mark.parametrize("tile_rows", [2, 2048])
-def test_patterns_equal_brute_force(spark, awkward_dir, tile_rows):
+def test_patterns_equal_brute_force(spark, awkward_dir):
     def first_match(text, races):
         try:
             pattern = re.compile(text.lower())
@@ -109,10 +113,30 @@ def test_patterns_equal_brute_force(spark, awkward_dir, tile_rows):
     ]
     assert {row[2] for row in expected} == {"found", "not_found", "bad_pattern"}
     tables = RaceTables(spark, awkward_dir)
-    found = events.resolve_by_pattern(tables.requests, tables.calendar, tile_rows=tile_rows)
+    found = events.resolve_by_pattern(tables.requests, tables.calendar)
     assert values(found, "request_id history_season status round_no event_name") == sorted(expected)
 
 
+def test_required_texts_lose_no_match_of_random_patterns(spark):
+    draw = random.Random(5)
+    parts = "a a b b ab c ? * + | . ^ $ {0} {2} (a|c) (b)? [ab] [|] \\| \\b (?!a)".split()
+    patterns = {"".join(draw.choices(parts, k=draw.randrange(1, 7))) for _ in range(1500)}
+    names = F.explode(F.lit(random_texts(6, 80, 7, "abc|")))
+    valid = frame(spark, "pattern string", "pattern", zip(patterns))
+    valid = valid.filter(is_valid_pattern(F.col("pattern"))).withColumn("name", names)
+    matches = valid.filter(F.regexp_like("name", "pattern"))
+    found = values(matches.withColumn("required", required_texts(F.col("pattern"))), "name required")
+    assert all(any(text in name for text in required) for name, required in found)
+    assert sum("" not in required for _, required in found) > 1000
+
+
+def test_patterns_are_of_the_perl_style(spark):
+    typed = frame(spark, "race_requests", "request_id event_text", [(1, r"cup\z"), (2, "(?<n>cup)")])
+    calendar = frame(spark, "race_calendar", "round_no event_name", [(1, "Cups"), (2, "A Cup")])
+    found = events.resolve_by_pattern(typed, calendar, [2024])
+    assert values(found, "request_id round_no") == [(1, 2), (2, 1)]
+
+
 def test_a_bad_pattern_is_bad_without_any_calendar(spark):
     typed = frame(spark, "race_requests", "request_id event_text", [(1, "?x"), (2, "^x"), (3, "x")])
     found = events.resolve_by_pattern(typed, frame(spark, "race_calendar", "", []), [2021])

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from gridcast.keys import RACE
+from gridcast.operators.forecasts import latest_run
 from gridcast.operators.pruning import touched_by
 from gridcast.plans import features, files, laps, lookups, reports
 from gridcast.sources.tables import RaceTables
@@ -66,3 +67,13 @@ def test_documents_are_parsed_once(explain):
 
 def test_the_top_ten_is_cut_before_it_is_ranked(explain):
     assert "WindowGroupLimit" in explain(reports.predicted_top_ten)
+
+
+def test_the_latest_run_takes_one_shuffle(explain):
+    plan = explain(lambda spark, folder: latest_run(RaceTables(spark, folder).forecasts))
+    assert plan.count(") Exchange\n") == 1 and "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("query", [lookups.standings_as_of_race, features.hybrid_features])
+def test_lookups_are_not_copied_before_a_join(explain, query):
+    assert not re.search(r"explode\((\[|sequence|org.apache)", explain(query))

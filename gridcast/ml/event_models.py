@@ -1,67 +1,166 @@
-"""Cross-validated trees of their own for every event, kept as a table of models."""
+"""Cross-validated boosted trees of their own for every event, kept as a table of models.
 
-from collections.abc import Sequence
+Most events have some eighty rows, which bear no more than one split per tree, but one may hold a
+third of all. Every event takes the same three aggregations by event, none of which brings its rows
+together: the quantiles of its features, its rows by pairs of bins, and its errors by round.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcast.feature_sets import FINISH
-from gridcast.keys import ENTRANT, EVENT, RACE
-from gridcast.ml.blocks import ROW_HASH, TaskBlocks, as_block, as_matrix, with_row_hash
-from gridcast.ml.boosting import Boosted, Boosting, boost
-from gridcast.ml.fitting import VALIDATED_TREES, cv_mae, fit_gbt_cv
-from gridcast.ml.store import arrow_schema, records_frame
+from gridcast.keys import ENTRANT, EVENT
+from gridcast.ml.blocks import as_matrix
+from gridcast.ml.boosting import Boosting, early_stop, summable
+from gridcast.ml.fitting import VALIDATED_TREES
+from gridcast.ml.scoring import assemble_features
+from gridcast.ml.store import arrow_schema
+from gridcast.ml.stumps import boost_stumps
 from gridcast.ml.trees import TREES_SCHEMA, Trees
-from gridcast.operators.skew import salted_join, spread_over_cores
+from gridcast.operators.skew import lookup_join, spread_over_cores
 from gridcast.operators.splits import FOLDS, with_folds
 from gridcast.session import cut_lineage
 from gridcast.sources.keyed_table import KeyedTable
 
-# A usual event has some eighty rows, too few for the leaf size of a pooled model.
-EVENT_TREES = replace(VALIDATED_TREES, depth=3, min_leaf_weight=5, bins=32)
+EVENT_TREES = replace(VALIDATED_TREES, depth=1, min_leaf_weight=5, bins=32)
 
-# Larger events are not handed to one task but trained across the cluster.
-MAX_TASK_ROWS = 200_000
+# An event's rows are validated and scored in slices of about this many.
+SLICE_ROWS = 20_000
 
 EVENT_MODELS_SCHEMA = f"""
     series_id bigint, event_name string, cv_mae double, folds array<{TREES_SCHEMA}>"""
+_ERRORS_SCHEMA = "series_id bigint, event_name string, rows array<long>, sums array<array<double>>"
+
+
+def _together(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    combine: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    # Renaming tells the two sides apart when both come from the same table.
+    left, right = (spread_over_cores(side.toDF(*side.columns), key) for side in (left, right))
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(combine, schema)
+
+
+def _in_slices(
+    rows: DataFrame,
+    models: DataFrame,
+    apply: Callable[[pa.Table, dict], pa.Table],
+    schema: StructType | str,
+    slice_rows: int,
+) -> DataFrame:
+    """Apply a function to each slice of an event's rows and the record of the event's models."""
 
+    def on_slice(table: pa.Table, found: pa.Table) -> pa.Table:
+        return apply(table.drop_columns("_slice"), found.to_pylist()[0])
 
-def _record(event: Sequence, folds: Sequence[Boosted]) -> dict:
-    trees = [fold.trees.to_record() for fold in folds]
-    return {**dict(zip(EVENT, event)), "cv_mae": cv_mae(folds), "folds": trees}
+    slices = rows.groupBy(*EVENT).agg(F.ceil(F.count("*") / slice_rows).alias("_slice"))
+    slices = slices.join(models, EVENT, "left_semi")
+    sliced = lookup_join(rows, slices, EVENT, "inner")
+    sliced = sliced.withColumn("_slice", F.pmod(F.xxhash64(*ENTRANT), "_slice"))
+    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_slice") - 1))
+    copies = models.join(slices, EVENT).withColumn("_slice", every_slice)
+    return _together(sliced, copies, [*EVENT, "_slice"], on_slice, schema)
+
+
+def _thresholds(rows: DataFrame, bins: int) -> DataFrame:
+    """Per event, each feature's ascending ``edges``: between its values, at their quantiles."""
+    own = Window.partitionBy(*EVENT, "feature")
+    ascending = own.orderBy("value")
+    reached, total = F.sum("count").over(ascending), F.sum("count").over(own)
+    ends_bin = F.floor(reached * bins / total) > F.floor((reached - F.col("count")) * bins / total)
+    between = F.col("value") / 2 + F.lead("value").over(ascending) / 2
+    return (
+        rows.select(*EVENT, F.posexplode("values").alias("feature", "value"))
+        .groupBy(*EVENT, "feature", F.round("value", 3).alias("value"))
+        .count()
+        .withColumn("edge", F.when(ends_bin, between))
+        .groupBy(*EVENT, "feature")
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+        .groupBy(*EVENT)
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "edges")))["edges"].alias("edges"))
+    )
+
+
+def _boosted(rows: DataFrame, features: Sequence[str], settings: Boosting) -> DataFrame:
+    """Each event's fold models with all their rounds."""
+    schema, bins, cells = arrow_schema(EVENT_MODELS_SCHEMA), settings.bins, len(features) * settings.bins
+
+    def fit(histogram: pa.Table, thresholds: pa.Table) -> pa.Table:
+        (event,) = thresholds.to_pylist()
+        fold, first, second = (histogram[name].to_numpy() for name in ("fold", "first", "second"))
+        counts, sums, same = np.zeros((FOLDS, cells, cells)), np.zeros((FOLDS, cells)), first == second
+        counts[fold, first, second] = counts[fold, second, first] = histogram["rows"].to_numpy()
+        sums[fold[same], first[same]] = histogram["labels"].to_numpy()[same]
+        edges = np.concatenate([own + [np.inf] * (bins - len(own)) for own in event["edges"]])
+        fitted = boost_stumps(counts.sum(axis=0) - counts, sums.sum(axis=0) - sums, settings)
+        event["folds"] = [
+            Trees(tuple(features), base, cuts[:, None] // bins, edges[cuts, None], leaf).to_record()
+            for base, cuts, leaf in zip(*fitted)
+        ]
+        return pa.Table.from_pylist([event], schema)
+
+    def cell(edges: Column, feature: Column) -> Column:
+        return feature * bins + F.size(F.filter(edges, lambda edge: edge < F.col("values")[feature]))
+
+    rows = rows.select(*EVENT, "fold", FINISH, F.array(*assemble_features(features)).alias("values"))
+    thresholds = cut_lineage(_thresholds(rows, bins))
+    histograms = (
+        lookup_join(rows, thresholds, EVENT, "inner")
+        .withColumn("cells", F.transform("edges", cell))
+        .select(*EVENT, "fold", FINISH, "cells", F.explode("cells").alias("first"))
+        .withColumn("second", F.explode("cells"))
+        .filter("first <= second")
+        .groupBy(*EVENT, "fold", "first", "second")
+        .agg(F.count("*").alias("rows"), F.sum(FINISH).alias("labels"))
+    )
+    return _together(histograms, thresholds, EVENT, fit, EVENT_MODELS_SCHEMA)
 
 
 def fit_event_models(
     rows: DataFrame,
     features: Sequence[str],
     settings: Boosting = EVENT_TREES,
-    max_task_rows: int = MAX_TASK_ROWS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """One row per event with enough finishes for five folds: its models and their ``cv_mae``."""
-    labelled = rows.dropna(subset=[FINISH]).select(*ENTRANT, "event_name", *features, FINISH)
-    folded = cut_lineage(with_folds(labelled.fillna(0, subset=list(features)), EVENT))
-    schema = arrow_schema(EVENT_MODELS_SCHEMA)
-
-    def fit(event: tuple, table: pa.Table) -> pa.Table:
-        blocks = TaskBlocks(as_block(table.sort_by(ROW_HASH), features, [FINISH]))
-        folds = boost(blocks, features, settings, outputs=FOLDS)
-        return pa.Table.from_pylist([_record([part.as_py() for part in event], folds)], schema)
+    """One row per event with enough finishes for five folds: its models and their ``cv_mae``.
 
-    fits_a_task = F.col("group_rows") <= max_task_rows
-    small = spread_over_cores(with_row_hash(folded.filter(fits_a_task), ENTRANT), EVENT)
-    models = small.groupBy(*EVENT).applyInArrow(fit, EVENT_MODELS_SCHEMA)
+    Each model is cut back to the round at which stopping early on its own fold would leave it.
+    """
+    errors_schema, models_schema = arrow_schema(_ERRORS_SCHEMA), arrow_schema(EVENT_MODELS_SCHEMA)
+
+    def validate(table: pa.Table, event: dict) -> pa.Table:
+        values, labels = as_matrix(table[name] for name in features), table[FINISH].to_numpy()
+        held_out = table["fold"].to_numpy() == np.arange(FOLDS)[:, None]
+        sums = [
+            summable(abs(Trees.from_record(record).by_round(values[own]) - labels[own])).sum(axis=1)
+            for record, own in zip(event["folds"], held_out)
+        ]
+        found = {**event, "rows": held_out.sum(axis=1), "sums": sums}
+        return pa.Table.from_pylist([found], errors_schema)
+
+    def stop_early(slices: pa.Table, models: pa.Table) -> pa.Table:
+        (event,) = models.to_pylist()
+        sums, counts = (np.sum(slices[name].to_pylist(), axis=0) for name in ("sums", "rows"))
+        curves = sums / counts[:, None]
+        best = np.array([early_stop(curve, settings.patience)[0] for curve in curves])
+        kept = [Trees.from_record(own).first(n).to_record() for own, n in zip(event["folds"], best)]
+        event |= {"folds": kept, "cv_mae": curves[np.arange(FOLDS), best - 1].mean()}
+        return pa.Table.from_pylist([event], models_schema)
 
-    large = folded.filter(~fits_a_task)
-    for series_id, event_name in large.select(*EVENT).distinct().collect():
-        own = large.filter((F.col("series_id") == series_id) & (F.col("event_name") == event_name))
-        record = _record([series_id, event_name], fit_gbt_cv(own, features, settings=settings))
-        models = models.union(records_frame(rows.sparkSession, [record], EVENT_MODELS_SCHEMA))
-    return models
+    labelled = rows.dropna(subset=[FINISH]).select(*ENTRANT, "event_name", *features, FINISH)
+    folded = cut_lineage(with_folds(labelled.fillna(0, subset=list(features)), EVENT))
+    models = cut_lineage(_boosted(folded, features, settings))
+    errors = _in_slices(folded, models, validate, _ERRORS_SCHEMA, slice_rows)
+    return _together(errors, models, EVENT, stop_early, EVENT_MODELS_SCHEMA)
 
 
 def event_model_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -69,30 +168,18 @@ def event_model_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, EVENT, StructType.fromDDL(EVENT_MODELS_SCHEMA))
 
 
-def fold_ensemble(
-    rows: DataFrame, models: DataFrame, max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
+def fold_ensemble(rows: DataFrame, models: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add the mean score of the event's fold models as ``predicted_finish``, and its ``cv_mae``.
 
-    Null features count as 0, and rows of events without models are left out. A large event is
-    cut into slices, each with its own copy of the models.
+    Null features count as 0, and rows of events without models are left out.
     """
     schema = rows.withColumns({"predicted_finish": F.lit(0.0), "cv_mae": F.lit(0.0)}).schema
 
-    def predict(table: pa.Table, found: pa.Table) -> pa.Table:
-        (event,) = found.to_pylist()
+    def predict(table: pa.Table, event: dict) -> pa.Table:
         folds = [Trees.from_record(record) for record in event["folds"]]
         values = np.nan_to_num(as_matrix(table[name] for name in folds[0].features))
         scores = sum(trees.predict(values) for trees in folds) / len(folds)
-        scored = table.drop_columns("_slice").append_column("predicted_finish", pa.array(scores))
+        scored = table.append_column("predicted_finish", pa.array(scores))
         return scored.append_column("cv_mae", pa.repeat(event["cv_mae"], len(table)))
 
-    slices = rows.groupBy(*EVENT).agg(F.ceil(F.count("*") / max_task_rows).alias("_slice"))
-    slices = slices.join(models, EVENT, "left_semi")
-    sliced = salted_join(rows, slices, EVENT, "round_no", "inner")
-    sliced = sliced.withColumn("_slice", F.pmod(F.xxhash64(*ENTRANT), "_slice"))
-    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_slice") - 1))
-    copies = models.join(slices, EVENT).withColumn("_slice", every_slice)
-    key = [*EVENT, "_slice"]
-    paired = sliced.groupBy(*key).cogroup(copies.toDF(*copies.columns).groupBy(*key))
-    return paired.applyInArrow(predict, schema)
+    return _in_slices(rows, models, predict, schema, slice_rows)

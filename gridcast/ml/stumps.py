@@ -1,0 +1,44 @@
+"""Boosting one-split trees from histograms alone.
+
+With squared error, a stump changes the error sum of a bin by its leaf values times the rows that
+the bin shares with each leaf. So once rows are counted by pairs of bins, any number of rounds
+follows exactly without looking at a row again.
+"""
+
+import numpy as np
+
+from gridcast.ml.boosting import MIN_GAIN, Boosting
+
+
+def boost_stumps(
+    pair_counts: np.ndarray, label_sums: np.ndarray, settings: Boosting
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For several models: the base score, and each round's last cell on the left and two leaves.
+
+    A *cell* is a feature's bin, numbered ``feature * bins + bin``. For each model, ``pair_counts``
+    has its training rows in every two cells and ``label_sums`` their labels in every cell.
+    """
+    (models, cells), bins = label_sums.shape, settings.bins
+    each, everything = np.arange(models), bins - 1
+    by_feature = pair_counts.reshape(models, -1, bins, cells // bins, bins)
+    left_of_both = by_feature.cumsum(axis=2).cumsum(axis=4).reshape(pair_counts.shape)
+
+    def both_sides(left: np.ndarray) -> np.ndarray:
+        return np.array([left, left[:, everything, None] - left])
+
+    rows = both_sides(left_of_both.diagonal(axis1=1, axis2=2))
+    allowed, weights = rows.min(axis=0) >= settings.min_leaf_weight, rows + settings.l2
+    left_labels = label_sums.reshape(models, -1, bins).cumsum(axis=2).reshape(models, cells)
+    base = left_labels[:, everything] / rows[0, :, everything]
+    left_errors = left_labels - base[:, None] * rows[0]
+    cuts, leaves = [], []
+    for _ in range(settings.rounds):
+        errors = both_sides(left_errors)
+        fit = (errors**2 / weights).sum(axis=0)
+        gain = (fit - fit[:, everything, None]) * allowed
+        cut = np.where(gain.max(axis=1) > MIN_GAIN, gain.argmax(axis=1), everything)
+        left, right = settings.rate * errors[:, each, cut, None] / weights[:, each, cut, None]
+        left_errors -= (left - right) * left_of_both[each, cut] + right * rows[0]
+        cuts.append(cut)
+        leaves.append(np.hstack([left, right]))
+    return base, np.stack(cuts, axis=1), np.stack(leaves, axis=1)

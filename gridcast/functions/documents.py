@@ -44,8 +44,16 @@ def strict_json(text: Column | str, schema: str) -> Column:
     """Parse a JSON document; null unless the whole text is well-formed.
 
     ``from_json`` alone ignores whatever follows the first value and salvages the start of a
-    cut-off document. A marker placed behind the text is reached only if neither happened.
+    cut-off document. A marker placed behind the text is reached only if neither happened, or if
+    the text goes on with fields of its own; but then it is not a single item of an array.
     """
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     marked = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(marked, f"document {schema}, complete boolean", _STRICT_JSON)
+    wrapper = f"document {schema}, complete boolean"
+    parsed = F.from_json(F.when(is_one_value, marked), wrapper, _STRICT_JSON)
     return F.transform(F.array(parsed), lambda it: F.when(it["complete"], it["document"]))[0]
+
+
+def json_typed(value: Column, sql_type: str) -> Column:
+    """A variant as ``bigint`` or ``boolean`` if it was written as one, else null: "3" is not 3."""
+    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridcast.functions.text import trimmed
 
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_INTEGER = r"\A-?[0-9]++\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -27,11 +26,6 @@ def parse_number(text: Column) -> Column:
     return F.when(cell.rlike(_DECIMAL), finite(cell.try_cast("double")))
 
 
-def parse_integer(text: Column) -> Column:
-    """The integer that the text spells, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-
-
 def check_share(share: float) -> float:
     """Refuse a blend weight that would extrapolate beyond the two blended values."""
     if not 0 <= share <= 1:

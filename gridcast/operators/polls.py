@@ -1,11 +1,12 @@
 """Polls of the live timing feed. Unless noted, the operators work on streams as well."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.documents import once, strict_json
+from gridcast.functions.documents import json_typed, once, strict_json
 from gridcast.functions.names import race_slug
-from gridcast.functions.numbers import parse_integer
 from gridcast.functions.times import millis_to_seconds
 from gridcast.keys import LIVE_SESSION
 from gridcast.operators.skew import last_before
@@ -19,6 +20,8 @@ FAULTS = ["no_session", "no_status", "bad_payload"]
 LIVE_CAR = [*LIVE_SESSION, "driver_number"]
 LIVE_LAP = [*LIVE_CAR, "lap_number"]
 
+_LAP_RECORD = "struct<driver_number: string, lap_number: variant, lap_ms: variant, pit_in: variant>"
+
 
 def _is_live() -> Column:
     return F.lower("status") == LIVE_STATUS
@@ -46,9 +49,9 @@ def live_only(sessions: DataFrame) -> DataFrame:
     return sessions.filter(_is_live())
 
 
-def with_records(sessions: DataFrame) -> DataFrame:
+def with_records(sessions: DataFrame, record: str = "map<string, string>") -> DataFrame:
     """Replace the payload with its ``records``; null unless it is a live array of JSON objects."""
-    parsed = F.when(_is_live(), strict_json("payload", "array<map<string, string>>"))
+    parsed = F.when(_is_live(), strict_json("payload", f"array<{record}>"))
     all_objects = F.forall("records", lambda record: record.isNotNull())
     return (
         sessions.withColumn("records", once(parsed))
@@ -106,25 +109,33 @@ def record_text(record: Column | str) -> Column:
     return F.array_join(pairs, ";")
 
 
-def reported_laps(rows: DataFrame) -> DataFrame:
-    """The :func:`timing_rows` that report a car's lap, as typed columns."""
+def reported_laps(sessions: DataFrame) -> DataFrame:
+    """One row per record of a live poll that reports a car's lap, as typed columns.
+
+    Numbers and flags count only if they are written as such, without quotes.
+    """
     record = F.col("record")
-    return rows.select(
-        *LIVE_SESSION,
-        record["driver_number"].alias("driver_number"),
-        parse_integer(record["lap_number"]).alias("lap_number"),
-        "polled_at",
-        "poll_id",
-        "record_no",
-        parse_integer(record["lap_ms"]).alias("lap_ms"),
-        (record["pit_in"] == "true").alias("pit_in"),
-    ).dropna(subset=["driver_number", "lap_number"])
+    return (
+        with_records(live_only(sessions), _LAP_RECORD)
+        .select("*", F.posexplode("records").alias("index", "record"))
+        .select(
+            *LIVE_SESSION,
+            record["driver_number"].alias("driver_number"),
+            json_typed(record["lap_number"], "bigint").alias("lap_number"),
+            "polled_at",
+            "poll_id",
+            (F.col("index") + 1).alias("record_no"),
+            json_typed(record["lap_ms"], "bigint").alias("lap_ms"),
+            json_typed(record["pit_in"], "boolean").alias("pit_in"),
+        )
+        .dropna(subset=["driver_number", "lap_number"])
+    )
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """The last of the :func:`reported_laps` for every lap; a correction replaces a lap whole."""
+def latest_reports(reports: DataFrame, lap: Sequence[str] = tuple(LIVE_LAP)) -> DataFrame:
+    """The last of the :func:`reported_laps` for every ``lap``; a correction replaces it whole."""
     report = F.struct("polled_at", "poll_id", "record_no", "lap_ms", "pit_in")
-    return reports.groupBy(*LIVE_LAP).agg(F.max(report).alias("last")).select(*LIVE_LAP, "last.*")
+    return reports.groupBy(*lap).agg(F.max(report).alias("last")).select(*lap, "last.*")
 
 
 def live_pace(laps: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep their working data."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -38,7 +39,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -46,7 +48,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridcast-"))
+    own = tempfile.TemporaryDirectory(prefix="gridcast-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

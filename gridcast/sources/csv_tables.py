@@ -51,15 +51,16 @@ def write_partitions_csv(
     partition_by: Sequence[str],
     order: Sequence[Column | str] = (),
     file_by: Sequence[Column | str] = (),
+    keep_others: bool = True,
 ) -> None:
-    """Write one sorted CSV table per partition, leaving partitions without new rows alone.
+    """Write one sorted CSV table per partition; with ``keep_others``, those without rows stay.
 
     A table is a single file, unless ``file_by`` lets several tasks share a large one.
     """
     (
         spread_over_cores(exportable(df), [*partition_by, *file_by])
         .sortWithinPartitions(*partition_by, *order)
-        .write.options(**_DIALECT, partitionOverwriteMode="dynamic")
+        .write.options(**_DIALECT, partitionOverwriteMode="dynamic" if keep_others else "static")
         .partitionBy(*partition_by)
         .csv(path, mode="overwrite")
     )

@@ -1,6 +1,7 @@
 """Looking into folders on any file system that Spark can write to."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,10 +15,12 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or []]
 
 
-def write_committed(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_committed(
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+) -> None:
     """Write Parquet and mark the folder as complete, even where the cluster omits such marks."""
     marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    marked.parquet(path, mode=mode)
+    marked.parquet(path, mode=mode, partitionBy=list(partition_by))
 
 
 def committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:

@@ -4,12 +4,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcast.operators.pruning import touched_by
-from gridcast.sources.folders import committed_numbers, empty_table, unused_number, write_committed
+from gridcast.sources.folders import (
+    committed_numbers,
+    empty_table,
+    matching_paths,
+    unused_number,
+    write_committed,
+)
+
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -20,6 +28,9 @@ class KeyedTable:
     its newest complete load. So a load is atomic, and repeating it changes nothing. Every
     ``merge_every`` loads are merged into one folder, and as many of those again, which keeps reads
     to a few folders and rewrites old rows ever more rarely. There may be one writer at a time.
+
+    With ``bucket_by``, a key column, each folder is split into ``BUCKETS`` by its hash. A lookup
+    then reads only the buckets of its own keys, however far apart these are.
     """
 
     spark: SparkSession
@@ -27,6 +38,7 @@ class KeyedTable:
     key: Sequence[str]
     schema: StructType
     merge_every: int = 16
+    bucket_by: str | None = None
 
     def exists(self) -> bool:
         """Whether anything has been loaded."""
@@ -39,8 +51,12 @@ class KeyedTable:
     def rows_for(self, changes: DataFrame, scope: Sequence[str]) -> DataFrame:
         """The current rows that agree with one of the ``changes`` in the key columns ``scope``."""
         parts = self._parts()
-        stored = self._scan(parts)
-        return self._newest(touched_by(stored, changes, scope), len(parts)) if parts else stored
+        buckets = "*"
+        if parts and self.bucket_by in scope:
+            touched = changes.select(self._bucket()).distinct().collect()
+            buckets = "{" + ",".join(str(bucket) for (bucket,) in touched) + "}"
+        stored = self._scan(parts, buckets)
+        return self._newest(touched_by(stored, changes, scope) if parts else stored, len(parts))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Load ``rows`` and return them as read back."""
@@ -70,17 +86,29 @@ class KeyedTable:
                 uncovered = load - (self._span(load) if load in merged else 1)
         return parts
 
+    def _bucket(self) -> Column:
+        value = F.col(self.bucket_by).cast(self.schema[self.bucket_by].dataType)
+        return F.pmod(F.hash(value), F.lit(BUCKETS)).alias("bucket")
+
     def _write(self, rows: DataFrame, path: str) -> None:
-        write_committed(rows.select(*self.schema.names).sortWithinPartitions(*self.key), path)
+        rows, partition_by = rows.select(*self.schema.names), []
+        if self.bucket_by:
+            rows, partition_by = rows.select("*", self._bucket()), ["bucket"]
+        ordered = rows.sortWithinPartitions(*partition_by, *self.key)
+        write_committed(ordered, path, partition_by=partition_by)
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         return self._newest(self._scan(parts), len(parts))
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, parts: Sequence[str], buckets: str = "*") -> DataFrame:
+        if self.bucket_by:
+            found = [matching_paths(self.spark, part, f"bucket={buckets}") for part in parts]
+            parts = [path for paths in found for path in paths]
         if not parts:
-            return empty_table(self.spark, self.schema)
-        load = F.regexp_extract("_metadata.file_path", r"-([0-9]+)/[^/]+\z", 1).cast("bigint")
-        return self.spark.read.schema(self.schema).parquet(*parts).withColumn("_load", load)
+            return empty_table(self.spark, self.schema).withColumn("_load", F.lit(0))
+        load = F.regexp_extract("_metadata.file_path", r"-([0-9]+)/(bucket=[0-9]+/)?[^/]+\z", 1)
+        stored = self.spark.read.schema(self.schema).parquet(*parts)
+        return stored.withColumn("_load", load.cast("bigint"))
 
     def _newest(self, rows: DataFrame, parts: int) -> DataFrame:
         if parts > 1:

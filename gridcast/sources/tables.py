@@ -1,12 +1,25 @@
 """The landed Parquet tables, as batches or as streams."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from gridcast.sources.schemas import LAP_DETAILS, SCHEMAS
 
+# By type, a value that no real row holds. It stands in where a file lacks a column.
+_ABSENT = {
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.7E308D",
+    "string": "'(this file lacks the column)'",
+    "timestamp": "TIMESTAMP '1000-01-01 00:00:00Z'",
+}
+
 
 class MissingColumnsError(ValueError):
     """A landed table lacks columns that its declared schema needs."""
@@ -22,6 +35,28 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return declared
 
 
+def read_checked(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
+    """Scan Parquet, as a batch or a stream, and fail on any file that lacks a declared column.
+
+    Such a column would read as null, just like one without values. So the reader is told to fill
+    it with a marker, and the tasks look out for that. This costs no pass of its own, but it reads
+    all declared columns; jobs that land data use it.
+    """
+    declared = StructType.fromDDL(schema)
+    gaps = []
+    for field in declared:
+        if marker := _ABSENT.get(field.dataType.simpleString()):
+            field.metadata["EXISTS_DEFAULT"] = marker
+            gaps.append(F.when(F.col(field.name) == F.expr(marker), field.name))
+    lacking = F.coalesce(*gaps)
+    complaint = F.concat("_metadata.file_path", F.lit(" lacks the column "), lacking)
+    rows = reader.schema(declared).parquet(path)
+    rows = rows.filter(F.assert_true(lacking.isNull(), complaint).isNull())
+    for name in declared.names:
+        rows = rows.withMetadata(name, {})
+    return rows
+
+
 def write_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str], order: Sequence[str]
 ) -> None:
@@ -47,11 +82,15 @@ class RaceTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named table as a stream that picks up new files as they land."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        return read_checked(reader, f"{self.folder}/{{{name}}}.parquet", SCHEMAS[name])
+
+    def checked_scan(self, name: str) -> DataFrame:
+        """The named table as a batch that fails on any file without a needed column."""
+        return read_checked(self.spark.read, f"{self.folder}/{name}.parquet", SCHEMAS[name])
 
     @cached_property
     def laps(self) -> DataFrame:
@@ -98,6 +137,15 @@ class RaceTables:
     def requests(self) -> DataFrame:
         return self.scan("race_requests")
 
+    def calls(self, **fields: object) -> DataFrame:
+        """The logged requests or, if any of their ``fields`` is given, just that one call."""
+        if all(value is None for value in fields.values()):
+            return self.requests
+        if fields.get("series_id") is None or fields.get("season") is None:
+            raise ValueError("A single call needs a series and a season.")
+        call = {"request_id": 0, "requested_at": datetime.now(UTC), **fields}
+        return self.spark.createDataFrame([call], SCHEMAS["race_requests"])
+
     @cached_property
     def circuits(self) -> DataFrame:
         return self.scan("circuits")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.names import folder_label
 from gridcast.keys import LIVE_SESSION
 from gridcast.operators import polls
-from gridcast.operators.skew import salted_join, spread_over_cores
+from gridcast.operators.skew import lookup_join, spread_over_cores
 from gridcast.session import cut_lineage, job_folder
 from gridcast.sources.folders import read_parquet_or_empty
 from gridcast.sources.keyed_table import KeyedTable
@@ -29,7 +29,6 @@ TIMING_SCHEMA = """
     series_id bigint, table string, batch bigint"""
 
 _POLL = ["poll_id", "series_id", "polled_at"]
-_COPY_SALTS = 256
 
 
 def _sessions(spark: SparkSession, data_dir: str, schedule: Schedule) -> DataFrame:
@@ -38,14 +37,11 @@ def _sessions(spark: SparkSession, data_dir: str, schedule: Schedule) -> DataFra
 
 
 def _first_deliveries(sessions: DataFrame) -> DataFrame:
-    """Each poll once and parsed. The state holds ids alone, and copies are never parsed.
+    """Each poll once and parsed. The state holds one id per poll, and copies are never parsed.
 
-    A stream drops duplicates only after its shuffle, so a salted first step keeps a poll that was
-    delivered very often from flooding one task.
+    There is no watermark, because a poll counts however late it comes.
     """
-    salted = sessions.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_COPY_SALTS)))
-    thinned = salted.dropDuplicates(["poll_id", "_salt"]).drop("_salt")
-    return polls.with_records(thinned.dropDuplicates(["poll_id"]))
+    return polls.with_records(sessions.dropDuplicates(["poll_id"]))
 
 
 def _live_records(sessions: DataFrame) -> DataFrame:
@@ -168,7 +164,7 @@ def stream_timing_dedup(
         polls.record_text("record").alias("record_text"),
         F.col("polled_at").alias("first_seen_at"),
     )
-    table = KeyedTable(spark, f"{folder}/table", key, sightings.schema)
+    table = KeyedTable(spark, f"{folder}/table", key, sightings.schema, bucket_by="series_id")
 
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(F.min("first_seen_at").alias("first_seen_at"))
@@ -182,7 +178,7 @@ def stream_live_pace(
 ) -> DataFrame:
     """Keep each car's laps, mean and best time and pit stops current, honouring corrections."""
     return maintain_summary(
-        polls.reported_laps(_live_records(_sessions(spark, data_dir, schedule))),
+        polls.reported_laps(_sessions(spark, data_dir, schedule)),
         f"{job_folder(spark, 'stream_live_pace', output)}/live_pace",
         schedule,
         key=polls.LIVE_LAP,
@@ -199,7 +195,7 @@ def _retrace_meetings(stored: DataFrame, batch: DataFrame) -> DataFrame:
     the series' current meeting.
     """
     since = batch.groupBy("series_id").agg(F.min("polled_at").alias("since"))
-    known = salted_join(stored, since, ["series_id"], "poll_id", "inner")
+    known = lookup_join(stored, since, ["series_id"], "inner")
     settled = F.col("polled_at") < F.col("since")
     last_poll = F.max_by(F.struct(*batch.columns), F.struct("polled_at", "poll_id"))
     current = known.filter(settled).groupBy("series_id").agg(last_poll.alias("poll"))
@@ -222,7 +218,8 @@ def stream_meeting_changes(
     live = polls.live_only(_sessions(spark, data_dir, schedule))
     live = live.select(*_POLL, "meeting_key", *names)
     schema = live.withColumn("previous_meeting_key", F.col("meeting_key")).schema
-    table = KeyedTable(spark, f"{folder}/table", ["series_id", "polled_at", "poll_id"], schema)
+    key = ["series_id", "polled_at", "poll_id"]
+    table = KeyedTable(spark, f"{folder}/table", key, schema, bucket_by="series_id")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         table.upsert(_retrace_meetings(table.rows_for(batch, ["series_id"]), batch))

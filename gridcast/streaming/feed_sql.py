@@ -29,6 +29,7 @@ LIVE_RECORDS = f"""(
     FROM (
         SELECT poll_id, polled_at, target, {_SESSION},
             generate_subscripts(records, 1)::INT AS record_no,
+            unnest(records) AS written,
             json_transform(unnest(records), '"MAP(VARCHAR, VARCHAR)"') AS record
         FROM {_POLLS} WHERE live))"""
 
@@ -68,23 +69,25 @@ SELECT {_SESSION}, record_text, min(polled_at) AS first_seen_at FROM {LIVE_RECOR
 """
 
 
-def _integer(field: str) -> str:
-    text = f"record['{field}']"
-    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS BIGINT) END"
+def _typed(field: str, sql_type: str) -> str:
+    """A field as BIGINT or BOOLEAN if it was written as one."""
+    return f"""CASE WHEN json_type(written, '{field}') LIKE '%{sql_type}'
+        THEN try_cast(record['{field}'] AS {sql_type}) END AS {field}"""
 
 
+LAP_REPORTS = f"""(
+    SELECT *, record['driver_number'] AS driver_number, {_typed("lap_number", "BIGINT")},
+        {_typed("lap_ms", "BIGINT")}, {_typed("pit_in", "BOOLEAN")}
+    FROM {LIVE_RECORDS} WHERE driver_number IS NOT NULL AND lap_number IS NOT NULL)"""
+
 STREAM_LIVE_PACE = f"""
-WITH reports AS (
-    SELECT *, record['driver_number'] AS driver_number, {_integer("lap_number")} AS lap_number,
-        {_integer("lap_ms")} AS lap_ms
-    FROM {LIVE_RECORDS}),
-latest AS (
-    SELECT * FROM reports WHERE driver_number IS NOT NULL AND lap_number IS NOT NULL
+WITH latest AS (
+    SELECT * FROM {LAP_REPORTS}
     QUALIFY row_number() OVER (
         PARTITION BY {_SESSION}, driver_number, lap_number
         ORDER BY polled_at DESC, poll_id DESC, record_no DESC) = 1)
 SELECT {_SESSION}, driver_number, count(*) AS lap_count, avg(lap_ms) / 1000 AS avg_lap_s,
-    min(lap_ms) / 1000 AS best_lap_s, count(*) FILTER (record['pit_in'] = 'true') AS pit_stops
+    min(lap_ms) / 1000 AS best_lap_s, count(*) FILTER (pit_in) AS pit_stops
 FROM latest GROUP BY ALL
 """
 

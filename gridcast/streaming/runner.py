@@ -87,7 +87,7 @@ def maintain_summary(
     facts of just the groups that it touches, so the stream ends where a batch run would.
     """
     spark = facts.sparkSession
-    fact_table = KeyedTable(spark, f"{folder}/facts", key, facts.schema)
+    fact_table = KeyedTable(spark, f"{folder}/facts", key, facts.schema, bucket_by="series_id")
     summaries = KeyedTable(spark, f"{folder}/table", group, summarize(fact_table.read()).schema)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:

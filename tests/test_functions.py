@@ -39,8 +39,9 @@ def test_only_finite_decimal_numbers_are_read(apply):
 
 
 def test_only_integers_are_read_as_integers(apply):
-    typed = ["7", "-7", "7.0", "true", " 7", "9" * 30]
-    assert apply(numbers.parse_integer, typed) == [7, -7, None, None, None, None]
+    typed = ["7", "-7", "7.0", "true", '"7"', "9" * 30]
+    read = apply(lambda text: documents.json_typed(F.parse_json(text), "bigint"), typed)
+    assert read == [7, -7, None, None, None, None]
 
 
 def test_non_finite_values_are_missing(apply):
@@ -126,5 +127,6 @@ def test_csv_takes_very_long_fields_and_a_byte_order_mark(apply):
 
 def test_json_must_be_well_formed_to_its_end(apply):
     texts = [" [1, 2] ", "[1, 2", "[1] x", "[1]}", "['1']", "", "null", None]
+    texts += ['[1],"b":2', '[1],"complete":true}', "[1],[2]", "[1]]"]
     parsed = apply(lambda body: documents.strict_json(body, "array<int>"), texts)
-    assert parsed == [[1, 2], *[None] * 7]
+    assert parsed == [[1, 2], *[None] * 11]

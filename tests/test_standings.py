@@ -69,7 +69,7 @@ def test_reading_stops_at_the_first_faulty_entry(spark):
 def test_broken_documents_have_no_entries(spark):
     good = [entry("AAA", "1", "Red")]
     broken = [None, "", "<html>", "[]", body(), body([], good), body(good)[:-1], body(good) + "x"]
-    assert entries_of(documents(spark, *broken)).isEmpty()
+    assert entries_of(documents(spark, *broken, body(good) + ',"x":1')).isEmpty()
 
 
 def test_later_lists_cannot_spoil_the_first(spark):

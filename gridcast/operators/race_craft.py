@@ -15,6 +15,9 @@ from gridcast.operators.laps import RACE_SESSION, distinct_laps, session_laps
 # How an unknown compound is written, after cleaning.
 UNKNOWN_COMPOUND = "NAN"
 
+# A lap above this percentage of its stint's best was held up by something other than the tyres.
+RACING_PACE_PERCENT = 115
+
 
 def _race_laps(laps: DataFrame, *columns: str) -> DataFrame:
     pit_in = F.col("pit_in_ms").isNotNull().alias("pit_in")
@@ -25,19 +28,28 @@ def _race_laps(laps: DataFrame, *columns: str) -> DataFrame:
 def stint_summary(laps: DataFrame) -> DataFrame:
     """Per car and stint: compound, length, pace, and the seconds lost per lap of tyre life.
 
-    Pace and wear leave out the laps that end in the pits. The compound is the first one known.
+    Pace and wear come from laps at racing speed. That leaves out the opening lap, the laps into
+    and out of the pits, and those far slower than the stint's best. The compound is the first one
+    known.
     """
-    lap_s = F.when(~F.col("pit_in"), millis_to_seconds(F.col("lap_ms")))
+    pitted_on = F.when(F.col("pit_in"), F.col("lap_number"))
+    after_stop = F.lag(pitted_on).over(Window.partitionBy(*CAR).orderBy("lap_number")) + 1
+    flying = (F.col("lap_number") > 1) & ~F.col("pit_in") & ~after_stop.eqNullSafe(F.col("lap_number"))
+    best = F.min("lap_ms").over(Window.partitionBy(*CAR, "stint"))
+    racing = 100 * F.col("lap_ms") <= RACING_PACE_PERCENT * best
     known = normalize_key(F.col("compound")) != UNKNOWN_COMPOUND
     return (
-        _race_laps(laps.dropna(subset=["stint"]), "stint", "compound", "tyre_life", "lap_ms")
+        _race_laps(laps, "stint", "compound", "tyre_life", "lap_ms")
+        .withColumn("lap_ms", F.when(flying, F.col("lap_ms")))
+        .dropna(subset=["stint"])
+        .withColumn("lap_s", F.when(racing, millis_to_seconds(F.col("lap_ms"))))
         .groupBy(*CAR, "stint")
         .agg(
             F.min_by("compound", F.when(known, F.col("lap_number"))).alias("compound"),
             F.min("lap_number").alias("first_lap"),
             F.count("*").alias("lap_count"),
-            F.avg(lap_s).alias("avg_lap_s"),
-            F.regr_slope(lap_s, "tyre_life").alias("wear_s_per_lap"),
+            F.avg("lap_s").alias("avg_lap_s"),
+            F.regr_slope("lap_s", "tyre_life").alias("wear_s_per_lap"),
         )
         .withColumn("compound", normalize_key(F.col("compound")))
     )
@@ -46,16 +58,20 @@ def stint_summary(laps: DataFrame) -> DataFrame:
 def places_gained(laps: DataFrame) -> DataFrame:
     """Per race: the ``places_gained`` by cars from one lap to the next, over ``compared_laps``.
 
-    A lap is compared with the car's previous one if both have a position and neither a pit-in.
+    Only the cars that ran both laps with a position and without a stop are ranked, among
+    themselves. So a rival's pit stop or retirement gains nobody a place.
     """
     by_lap = Window.partitionBy(*CAR).orderBy("lap_number")
     follows = F.lag("lap_number").over(by_lap) + 1 == F.col("lap_number")
-    gained = F.greatest(F.lag("track_position").over(by_lap) - F.col("track_position"), F.lit(0))
+    runners = Window.partitionBy(*RACE, "lap_number")
+    before, now = (F.rank().over(runners.orderBy(name)) for name in ("earlier", "track_position"))
     on_track = laps.filter(F.col("track_position").isNotNull() & F.col("pit_in_ms").isNull())
     return (
         _race_laps(on_track, "track_position")
-        .select(*RACE, F.when(follows, gained).alias("gained"))
-        .dropna()
+        .repartition(*RACE)
+        .withColumn("earlier", F.when(follows, F.lag("track_position").over(by_lap)))
+        .dropna(subset=["earlier"])
+        .withColumn("gained", F.greatest(before - now, F.lit(0)))
         .groupBy(*RACE)
         .agg(F.count("*").alias("compared_laps"), F.sum("gained").alias("places_gained"))
     )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.times import millis_to_seconds
 from gridcast.keys import CAR, ENTRANT, EVENT, RACE, SEASON
-from gridcast.operators import laps, polls, race_craft
+from gridcast.operators import laps, live_races, polls, race_craft
 from gridcast.operators.calendar import named_races, tag_race
 from gridcast.operators.circuits import attach_circuit, attach_overtaking
 from gridcast.operators.entrants import race_readiness
-from gridcast.session import job_folder
+from gridcast.session import cut_lineage, job_folder
+from gridcast.sources.csv_tables import report_skipped
 from gridcast.sources.tables import RaceTables, write_partitions
 
 
@@ -17,7 +18,8 @@ def ingest_laps(spark: SparkSession, data_dir: str, *, output: str | None = None
     """Land race and qualifying laps as a clean table, partitioned by season and session type."""
     tables = RaceTables(spark, data_dir)
     path = f"{job_folder(spark, 'ingest_laps', output)}/laps"
-    wanted = laps.session_laps(tables.laps, laps.RACE_SESSION, laps.QUALIFYING_SESSION)
+    landed = tables.checked_scan("laps")
+    wanted = laps.session_laps(landed, laps.RACE_SESSION, laps.QUALIFYING_SESSION)
     packs = laps.pack_laps(wanted, [*laps.CAR_SESSION, "driver"])
     named = laps.unpack_laps(tag_race(packs, tables.calendar, "left"))
     clean = laps.normalize_laps(named).select(
@@ -89,6 +91,21 @@ def measured_overtaking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_live_laps(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Per car of each race that the live feed covered: how its live and landed laps agree.
+
+    Live race polls that belong to no calendar race are listed in ``polls_without_race``.
+    """
+    tables = RaceTables(spark, data_dir)
+    sessions = live_races.race_polls(tables.polls)
+    placed = cut_lineage(live_races.races_of_polls(sessions, tables.calendar))
+    unplaced = placed.filter(F.col("round_no").isNull()).drop("season", "round_no")
+    report_skipped(unplaced, job_folder(spark, "reconcile_live_laps", output), "polls_without_race")
+    return live_races.compare_laps(cut_lineage(live_races.live_laps(sessions, placed)), tables.laps)
+
+
 def approx_distinct_timing_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: the lap records that the feed has delivered, and a sketch of the distinct laps.
 

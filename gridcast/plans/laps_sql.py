@@ -2,6 +2,7 @@
 
 from gridcast.plans.common_sql import CALENDAR, LAPS, RACE, cleaned, qualifying_laps, race_laps
 from gridcast.plans.lookups_sql import EVENT_CIRCUIT_ATTRIBUTES
+from gridcast.streaming.feed_sql import LAP_REPORTS
 
 INGEST_LAPS = f"""
 SELECT {RACE}, session_type, driver_number, lap_number, driver, event_name,
@@ -60,13 +61,23 @@ FROM counted
 """
 
 TYRE_STINT_SUMMARY = f"""
+WITH raced AS (SELECT * FROM {LAPS} WHERE session_type = 'R'),
+out_laps AS (
+    SELECT {RACE}, driver_number, lap_number + 1 AS lap_number, true AS leaves_pits
+    FROM raced WHERE pit_in_ms IS NOT NULL),
+flying AS (
+    SELECT *, CASE WHEN lap_number > 1 AND pit_in_ms IS NULL AND leaves_pits IS NULL
+        THEN lap_ms END AS flying_ms
+    FROM raced LEFT JOIN out_laps USING ({RACE}, driver_number, lap_number)),
+racing AS (
+    SELECT *, CASE WHEN 100 * flying_ms <= 115 * min(flying_ms) OVER own_stint
+        THEN flying_ms / 1000 END AS lap_s
+    FROM flying WINDOW own_stint AS (PARTITION BY {RACE}, driver_number, stint))
 SELECT {RACE}, driver_number, stint,
     arg_min(nullif({cleaned("compound")}, 'NAN'), lap_number) AS compound,
-    min(lap_number) AS first_lap, count(*) AS lap_count,
-    avg(lap_ms / 1000) FILTER (pit_in_ms IS NULL) AS avg_lap_s,
-    nullif(regr_slope(lap_ms / 1000, tyre_life) FILTER (pit_in_ms IS NULL), 'NaN'::DOUBLE)
-        AS wear_s_per_lap
-FROM {LAPS} WHERE session_type = 'R' AND stint IS NOT NULL
+    min(lap_number) AS first_lap, count(*) AS lap_count, avg(lap_s) AS avg_lap_s,
+    nullif(regr_slope(lap_s, tyre_life), 'NaN'::DOUBLE) AS wear_s_per_lap
+FROM racing WHERE stint IS NOT NULL
 GROUP BY {RACE}, driver_number, stint
 """
 
@@ -76,13 +87,42 @@ WITH on_track AS (
     WHERE session_type = 'R' AND track_position IS NOT NULL AND pit_in_ms IS NULL),
 previous AS (
     SELECT {RACE}, driver_number, lap_number + 1 AS lap_number, track_position AS earlier
-    FROM on_track)
+    FROM on_track),
+compared AS (
+    SELECT {RACE},
+        rank() OVER (PARTITION BY {RACE}, lap_number ORDER BY earlier)
+        - rank() OVER (PARTITION BY {RACE}, lap_number ORDER BY track_position) AS gained
+    FROM on_track JOIN previous USING ({RACE}, driver_number, lap_number))
 SELECT series_id, event_name, overtaking_tier, overtaking_difficulty,
     count(DISTINCT (season, round_no)) AS races, count(*) AS compared_laps,
-    100 * avg(greatest(earlier - track_position, 0)) AS gains_per_100_laps
-FROM on_track
-JOIN previous USING ({RACE}, driver_number, lap_number)
+    100 * avg(greatest(gained, 0)) AS gains_per_100_laps
+FROM compared
 JOIN {CALENDAR} USING ({RACE})
 JOIN ({EVENT_CIRCUIT_ATTRIBUTES}) USING ({RACE})
 GROUP BY series_id, event_name, overtaking_tier, overtaking_difficulty
 """
+
+RECONCILE_LIVE_LAPS = f"""
+WITH placed AS (
+    SELECT poll_id, season, round_no
+    FROM timing_polls JOIN race_calendar USING (series_id)
+    WHERE sessions[1].session_name = 'Race'
+        AND starts_with(event_name, sessions[1].circuit_short_name)
+        AND polled_at BETWEEN starts_at AND starts_at + INTERVAL 24 HOURS
+    QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY starts_at DESC, round_no, season) = 1),
+live AS (
+    SELECT {RACE}, driver_number, lap_number, lap_ms AS live_ms, pit_in, true AS is_live
+    FROM {LAP_REPORTS} JOIN placed USING (poll_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY {RACE}, driver_number, lap_number
+        ORDER BY polled_at DESC, poll_id DESC, record_no DESC) = 1),
+landed AS (SELECT * FROM {LAPS} SEMI JOIN live USING ({RACE}) WHERE session_type = 'R')
+SELECT {RACE}, driver_number,
+    count(*) FILTER (is_live AND session_type IS NOT NULL) AS shared_laps,
+    count(*) FILTER (session_type IS NULL) AS live_only,
+    count(*) FILTER (is_live IS NULL) AS landed_only,
+    avg(abs(live_ms - lap_ms)) AS mean_gap_ms,
+    count(session_type) FILTER (pit_in <> (pit_in_ms IS NOT NULL)) AS pit_conflicts
+FROM live FULL JOIN landed USING ({RACE}, driver_number, lap_number)
+GROUP BY ALL
+"""

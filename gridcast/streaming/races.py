@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.feature_sets import FINISH, UPCOMING_FEATURES
 from gridcast.keys import ENTRANT, RACE, SEASON, TARGET_SEASON
-from gridcast.ml import fitting, run_once
+from gridcast.ml import fitting
 from gridcast.ml.scoring import score
 from gridcast.ml.store import TREE, ModelStore
 from gridcast.ml.trees import Trees
@@ -16,9 +16,8 @@ from gridcast.operators.pruning import touched_by, within_range_of
 from gridcast.operators.ranking import predicted_rank
 from gridcast.plans.features import edition_entrants
 from gridcast.session import cut_lineage, job_folder
-from gridcast.sources.ledger_table import start_ledger
 from gridcast.sources.tables import RaceTables
-from gridcast.streaming.runner import CATCH_UP, Schedule, follow, maintain_summary
+from gridcast.streaming.runner import CATCH_UP, Schedule, maintain_summary
 
 
 def stream_lap_summary(
@@ -103,26 +102,3 @@ def stream_score_qualifying(
         group=RACE,
         summarize=predict,
     )
-
-
-def stream_model_updates(
-    spark: SparkSession, data_dir: str, *, schedule: Schedule = CATCH_UP, output: str | None = None
-) -> DataFrame:
-    """Teach the stored trees and network each event when its results arrive, and only once.
-
-    Returns what the stream has added to its working copy of the ledger: one row per event and
-    model. Results that arrive for an event after it was learned start no second update.
-    """
-    tables = RaceTables(spark, data_dir)
-    folder = f"{job_folder(spark, 'stream_model_updates', output)}/live_updates"
-    store, ledger = ModelStore(spark, f"{folder}/models"), f"{folder}/ledger"
-    learners = [run_once.tree_learner(), run_once.net_learner()]
-    start_ledger(tables.ledger, ledger)
-
-    def handle(results: DataFrame, _batch_id: int) -> None:
-        forecasts = touched_by(tables.scan("forecasts"), results, RACE)
-        calendar = tables.scan("race_calendar")
-        run_once.learn_pending(learners, forecasts, results, calendar, store, ledger)
-
-    follow(tables.stream("race_results", schedule.files_per_batch), folder, handle, schedule)
-    return run_once.entries_since(store, 0)

@@ -10,11 +10,13 @@ from datetime import UTC, datetime, timedelta
 import numpy as np
 import pytest
 
+from gridcast.feature_sets import FORECAST_FEATURES
 from gridcast.ml.store import ModelStore
 from gridcast.sources.ledger_table import read_ledger
-from gridcast.streaming import feed, feed_sql, races, races_sql
+from gridcast.streaming import feed, feed_sql, learning, races, races_sql
 from gridcast.streaming.runner import Schedule
-from tests.helpers import assert_same_rows, land, land_all_but, run_sql, sample, values
+from tests.helpers import assert_same_rows, land, land_all_but, records, run_sql, sample, values
+from tests.test_updates import PENDING
 
 FILE_BY_FILE = Schedule(files_per_batch=1)
 START = datetime(2024, 5, 5, 12, tzinfo=UTC)
@@ -63,7 +65,9 @@ def test_a_resumed_stream_equals_its_sql(spark, tiny_dir, tmp_path, job, table,
     assert_same_rows(result, run_sql(tiny_dir, statement))
 
 
-def test_streamed_scores_equal_scoring_at_once_without_retraining(spark, tiny_dir, tmp_path):
+def test_streamed_scores_equal_scoring_at_once_without_retraining(
+    spark, tiny_dir, tmp_path, quick_passes
+):
     data, output = tmp_path / "data", tmp_path / "output"
     land_all_but(tiny_dir, data, "quali_results")
     rows = sample(tiny_dir, "quali_results")
@@ -75,7 +79,7 @@ def test_streamed_scores_equal_scoring_at_once_without_retraining(spark, tiny_di
     assert ModelStore(spark, f"{output}/live_predictions/models").latest_version() == 1
 
 
-def test_streamed_scores_beat_the_mean_finish(spark, awkward_dir):
+def test_streamed_scores_beat_the_mean_finish(spark, awkward_dir, quick_passes):
     ratio = """
         SELECT avg(abs(predicted_finish - finish_position)) / avg(abs(mean - finish_position)) AS r
         FROM scored JOIN (
@@ -86,14 +90,34 @@ def test_streamed_scores_beat_the_mean_finish(spark, awkward_dir):
     assert run_sql(awkward_dir, ratio, scored=scored)["r"][0].as_py() < 0.9
 
 
-def test_streamed_results_teach_each_event_once(spark, tiny_dir, tmp_path):
-    entries = run_in_pieces(spark, races.stream_model_updates, tiny_dir, "race_results", tmp_path)
-    key = "series_id season event_name model_type"
-    learned = values(entries, key)
-    assert learned == values(races.stream_model_updates(spark, tiny_dir), key)
-    assert len(learned) == len(set(learned)) > 0
-    ledger = read_ledger(spark, f"{tmp_path}/output/live_updates/ledger")
-    assert ledger.count() == len(sample(tiny_dir, "update_ledger")) + len(learned)
+def test_results_in_pieces_teach_each_event_once_from_all_its_rows(
+    spark, tiny_dir, tmp_path, quick_passes
+):
+    job, output = learning.stream_model_updates, tmp_path / "output"
+    expected = run_sql(tiny_dir, PENDING)
+    complete = run_in_pieces(spark, job, tiny_dir, "race_results", tmp_path).toPandas()
+    assert (complete.status == "learned").mean() > 0.5
+    assert ((complete.status == "waiting") == (complete.awaited_drivers > 0)).all()
+
+    entries = job(spark, tmp_path / "data", wait_hours=0, output=output)
+    assert set(values(entries, "status late_rows")) == {("learned", 0)}
+    for model_type in ("tree", "net"):
+        own = entries.filter(entries.model_type == model_type)
+        assert_same_rows(own.select(*expected.column_names), expected)
+    ledger = read_ledger(spark, f"{output}/live_updates/ledger")
+    assert ledger.count() == len(sample(tiny_dir, "update_ledger")) + 2 * len(expected)
+
+
+def test_results_after_an_event_was_learned_are_reported(spark, tmp_path, quick_passes):
+    data, features = tmp_path / "data", dict.fromkeys(FORECAST_FEATURES, 1.0)
+    land(data, "race_calendar", records("event_name", [("Cup",)]))
+    land(data, "update_ledger", [])
+    for table in ("forecasts", "quali_results"):
+        land(data, table, records("driver", zip("ABC"), **features))
+    for piece in ([("A", 1), ("B", 2)], [("C", 3)]):
+        land(data, "race_results", records("driver finish_position", piece))
+        entries = learning.stream_model_updates(spark, data, wait_hours=0, output=tmp_path)
+    assert values(entries, "model_type train_rows late_rows") == [("net", 2, 1), ("tree", 2, 1)]
 
 
 def poll(number, payload="[]", meeting=1, status="ongoing"):
@@ -125,6 +149,7 @@ def test_a_late_poll_adds_and_withdraws_announcements(spark, tmp_path):
 
 def test_faulty_polls_are_reported_and_stop_nothing(spark, tmp_path):
     broken = [None, "", '[{"a":1}', '{"a":1}', '[{"a":1},null]', '[{"a":1},2]', '[{"a":1}]]']
+    broken += ['[{"a":1}],"b":2']
     good = '[{"b": true, "a1": 1, "a": "x", "a": "\\u00e9", "B": 7, "c": null}, {}]'
     polls = [poll(number, payload) for number, payload in enumerate(broken)]
     polls += [poll(10, good), poll(11, good, status="ongoing "), poll(12, good, status=None)]
@@ -147,11 +172,13 @@ def test_an_older_record_never_overwrites_a_correction(spark, tmp_path):
         {"driver_number": 7, "lap_number": 1, "lap_ms": 80000, "pit_in": true},
         {"driver_number": 7, "lap_number": 2, "lap_ms": 85000},
         {"driver_number": 7, "lap_number": 2, "lap_ms": 90000},
+        {"driver_number": 7, "lap_number": 3, "lap_ms": "9000", "pit_in": "true"},
+        {"driver_number": 7, "lap_number": "4"}, {"driver_number": 7, "lap_number": 5.0},
         {"driver_number": 7, "lap_number": "out"}]"""
     for arrival in (poll(2, correction), poll(1, original)):
         land(tmp_path / "data", "timing_polls", [{**arrival, "sessions": [{"status": "ongoing"}]}])
         pace = feed.stream_live_pace(spark, tmp_path / "data", output=tmp_path)
-    assert values(pace, "meeting_key lap_count best_lap_s pit_stops") == [(None, 2, 90, 0)]
+    assert values(pace, "meeting_key lap_count best_lap_s pit_stops") == [(None, 3, 90, 0)]
 
 
 @pytest.mark.parametrize("job", [feed.track_live_timing, feed.stream_live_pace])

@@ -178,6 +178,32 @@ def compare_with_grid(matched: DataFrame, qualifying: DataFrame) -> DataFrame:
     )
 
 
+def compare_scores(entrants: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Per series and ``predictor``: the means over races of its rank error, the grid's, and picks.
+
+    ``entrants`` has a grid position, a finish, and a score column named after each predictor.
+    """
+    by = [*RACE, "predictor"]
+    fields = entrants.withColumn("grid_place", place_by("grid_position"))
+    scores = fields.unpivot([*ENTRANT, FINISH, "grid_place"], list(predictors), "predictor", "score")
+    measures = {
+        "rank_mae": mae("predicted_rank", "actual_rank"),
+        "grid_mae": mae("grid_place", "actual_rank"),
+        **{name: topk_accuracy(k) for name, k in PICKS.items()},
+    }
+    return (
+        rank_matches(scores, by)
+        .groupBy(*by)
+        .agg(F.count("*").alias("entrants"), *[m.alias(name) for name, m in measures.items()])
+        .groupBy("series_id", "predictor")
+        .agg(
+            F.count("*").alias("races"),
+            F.sum("entrants").alias("entrants"),
+            *[F.avg(name).alias(name) for name in measures],
+        )
+    )
+
+
 def confusion_counts(matched: DataFrame) -> DataFrame:
     """How many drivers with each predicted rank had each finish, and their share of that rank."""
     counts = predicted_rank(matched).groupBy("predicted_rank", FINISH)

@@ -1,4 +1,7 @@
-"""The front door: checking calls of predict, evaluate and update, and starting those jobs."""
+"""Checking calls of predict, evaluate and update against the series' own files, and starting them.
+
+:mod:`gridcast.plans.serving` answers calls from the tables that the library has written instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,21 +38,18 @@ def _called_files(calls: DataFrame, files: DataFrame) -> DataFrame:
     return files.join(wanted, wanted.columns)
 
 
-def start_jobs(tables: RaceTables, decided: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Run each job once for all of its ready calls, and return its outcome by mode."""
+def start_jobs(tables: RaceTables, decided: DataFrame, folder: str) -> None:
+    """Run each job once for all of its ready calls."""
     ready = cut_lineage(decided.filter(F.col("status") == READY))
     modes = {mode for (mode,) in ready.select("run_mode").distinct().collect()}
     calls = {mode: ready.filter(F.col("run_mode") == mode) for mode in modes}
-    outcomes = {}
     if PREDICT in calls:
-        races = _called_races(calls[PREDICT], tables.calendar)
-        outcomes[PREDICT] = predict_from_laps(tables, races, folder)
+        predict_from_laps(tables, _called_races(calls[PREDICT], tables.calendar), folder)
     if EVALUATE in calls:
-        outcomes[EVALUATE] = evaluate_files(_called_files(calls[EVALUATE], tables.files), folder)
-        write_table_csv(outcomes[EVALUATE], f"{folder}/evaluation", "requested_races")
+        reports = evaluate_files(_called_files(calls[EVALUATE], tables.files), folder)
+        write_table_csv(reports, f"{folder}/evaluation", "requested_races")
     if UPDATE in calls:
-        outcomes[UPDATE] = learn_from_files(_called_files(calls[UPDATE], tables.files), folder)
-    return outcomes
+        learn_from_files(_called_files(calls[UPDATE], tables.files), folder)
 
 
 def dispatch_requests(
@@ -62,26 +62,3 @@ def dispatch_requests(
     if start:
         start_jobs(tables, decided, job_folder(spark, "dispatch_requests", output))
     return decided.select(*_DECISION)
-
-
-def run_request(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    mode: str,
-    series_id: int,
-    season: int,
-    round_no: int | None = None,
-    event: str | None = None,
-    output: str | None = None,
-) -> DataFrame:
-    """Predict, evaluate or update one race. A refused call returns its decision instead."""
-    tables = RaceTables(spark, data_dir)
-    call = spark.createDataFrame(
-        [(0, series_id, season, mode, round_no, event)],
-        "request_id bigint, series_id bigint, season int, run_mode string, round_no int,"
-        " event_text string",
-    )
-    decided = decide_requests(call, tables.calendar, tables.files)
-    outcomes = start_jobs(tables, decided, job_folder(spark, "run_request", output))
-    return outcomes.get(mode, decided.select(*_DECISION))

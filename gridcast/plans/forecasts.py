@@ -9,6 +9,7 @@ from gridcast.keys import ENTRANT, TARGET_SEASON
 from gridcast.ml.scaling import fit_scaling, standardize
 from gridcast.ml.store import save_scaling
 from gridcast.operators import forecasts
+from gridcast.operators.cleaning import nullify_non_finite
 from gridcast.operators.evaluation import lowest_per_driver
 from gridcast.operators.ranking import predicted_rank
 from gridcast.session import cut_lineage, job_folder
@@ -39,6 +40,14 @@ def labelled_update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.labelled_sheets(tables.forecasts, tables.results)
 
 
+def features_with_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest sheets whose driver has a result, complete or not: what an update scores again."""
+    tables = RaceTables(spark, data_dir)
+    sheets = forecasts.with_result(forecasts.latest_run(tables.forecasts), tables.results)
+    finite_only = nullify_non_finite(sheets, FORECAST_FEATURES)
+    return finite_only.select(*ENTRANT, "run_id", *FORECAST_FEATURES)
+
+
 def trainable_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each forecast race has the labels that trees and the network need."""
     tables = RaceTables(spark, data_dir)

@@ -34,6 +34,11 @@ FROM {LATEST_RUN} JOIN {RESULTS} USING ({ENTRANT})
 WHERE finish_position IS NOT NULL AND {ALL_FINITE}
 """
 
+FEATURES_WITH_RESULT = f"""
+SELECT {ENTRANT}, run_id, {", ".join(f"{finite(name)} AS {name}" for name in TEN_FEATURES)}
+FROM {LATEST_RUN} SEMI JOIN race_results USING ({ENTRANT})
+"""
+
 TRAINABLE_RACES = f"""
 SELECT {RACE}, count(driver_number) AS matched, count(finish_position) AS labelled,
     count(DISTINCT finish_position) AS distinct_labels, distinct_labels > 1 AS trees_ok,

@@ -4,10 +4,12 @@ import pytest
 
 from gridcast import cli
 from gridcast.ml.store import ModelStore
-from gridcast.plans import dispatch
+from gridcast.plans import dispatch, serving
 from gridcast.sources.csv_tables import read_table_csv
 from tests.helpers import csv_tables, land, records, values
 
+pytestmark = pytest.mark.usefixtures("quick_passes")
+
 HEADER = "DriverNumber,GridPosition,HistAvgLapTime,HistPitStops,HistStints,PredictedPosition"
 
 
@@ -48,17 +50,50 @@ def test_ready_calls_start_and_refused_ones_stop_nothing(spark, data, tmp_path):
     assert ModelStore(spark, f"{tmp_path}/models").load().keys() == {"tree", "net"}
 
 
-def test_a_refused_call_returns_its_decision_and_writes_nothing(spark, data, tmp_path):
+def test_a_refused_call_returns_its_status_and_writes_no_table(spark, data, tmp_path):
     output = tmp_path / "output"
-    decision = dispatch.run_request(
+    answer = serving.serve_race_requests(
         spark, data, mode="update", series_id=1, season=2024, round_no=2, output=output
     )
-    assert values(decision, "status") == [("missing_file",)]
+    assert values(answer, "status row_count") == [("missing_file", 0)]
     assert not output.exists()
 
 
+def test_calls_are_served_from_the_tables_that_other_calls_wrote(spark, tmp_path):
+    data, cars = tmp_path / "data", [("A", "7", 1), ("B", "8", 2), ("C", "9", 3)]
+    names = enumerate(["Harbour Cup", "Desert Trophy", "Forest Classic", "Never Run"], start=1)
+    land(data, "race_calendar", records("round_no event_name", names))
+    laps = [(round_no, *car) for round_no in (1, 2, 3) for car in cars]
+    land(data, "laps", records("round_no driver driver_number lap_ms", laps, session_type="Q", lap_number=1))
+    finishes = [(1, *cars[0]), (1, *cars[1]), (3, "D", "99", 1)]
+    land(data, "race_results", records("round_no driver driver_number finish_position", finishes))
+    expected = {
+        ("evaluate", 9, "harbour", None): ("done", 2),
+        ("update", 1, "", None): ("done", 2),
+        ("evaluate", 2, None, None): ("missing_file", 0),
+        ("update", 3, None, None): ("no_data", 0),
+        **{("predict", round_no, None, None): ("done", 3) for round_no in (1, 2, 3)},
+        ("predict", 4, None, None): ("no_data", 0),
+        ("predict", None, "Harbour Cup", None): ("no_race", 0),
+        ("predict", 1, "Habrour", None): ("no_race", 0),
+        ("export", None, None, "1-9 1"): ("done", 3),
+        ("export", None, None, "x"): ("no_data", 0),
+        ("Export", None, None, "1"): ("bad_mode", 0),
+    }
+    calls = [(number, *call) for number, call in enumerate(expected)]
+    land(data, "race_requests", records("request_id run_mode round_no event_text round_spec", calls))
+
+    answers = serving.serve_race_requests(spark, data, output=tmp_path).orderBy("request_id").collect()
+    assert [(answer.status, answer.row_count) for answer in answers] == list(expected.values())
+    assert [answer.top10_pct for answer in answers] == [100, 100] + [None] * 11
+    assert answers[0].mae == 1.5 and answers[1].mae < 0.01
+    report = read_table_csv(spark, f"{tmp_path}/evaluation/races")
+    assert values(report, "round_no accuracy_pct winner_pct") == [(1, 92.5, 100)]
+    assert ModelStore(spark, f"{tmp_path}/models").load().keys() == {"tree", "net"}
+
+
 def test_the_command_line_takes_options_and_saves_the_result(spark, data, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    options = "--mode evaluate --series-id 1 --season 2024 --round-no 1".split()
-    cli.main(["run_request", str(data), *options, "--save", f"{tmp_path}/report"])
-    assert values(spark.read.parquet(f"{tmp_path}/report"), "mae") == [(1.5,)]
+    options = "--mode predict --series-id 1 --season 2024 --round-no 1".split()
+    cli.main(["serve_race_requests", str(data), *options, "--save", f"{tmp_path}/report"])
+    assert values(spark.read.parquet(f"{tmp_path}/report"), "status row_count") == [("done", 1)]

@@ -2,9 +2,11 @@
 
 from pathlib import Path
 
+import pyarrow.compute as pc
+
 from gridcast.plans import exports, features, laps
 from gridcast.sources.csv_tables import read_table_csv
-from tests.helpers import assert_same_rows, csv_tables, land, land_all_but, records, values
+from tests.helpers import assert_same_rows, csv_tables, land, land_all_but, records, sample, values
 
 
 def test_landing_laps_twice_changes_nothing(spark, tiny_dir, tmp_path):
@@ -37,12 +39,30 @@ def test_backfill_reports_empty_rounds_and_leaves_other_seasons(spark, tiny_dir,
         )
         races |= set(values(rows, "series_id season round_no"))
     assert csv_tables(tmp_path / "features").keys() == {
-        "source=feed/series_id={}/season={}/round_no={}".format(*race) for race in races
+        "source=feed/season={1}/series_id={0}/round_no={2}".format(*race) for race in races
     }
-    empty = values(read_table_csv(spark, str(tmp_path / "empty_rounds_2022")), "event_name")
+    report = read_table_csv(spark, f"{tmp_path}/empty_rounds/source=feed/season=2022")
+    empty = values(report, "event_name")
     assert ("Cancelled",) in empty and ("Testing",) not in empty
 
 
+def test_a_round_that_has_become_empty_loses_its_table(spark, tiny_dir, tmp_path):
+    exports.backfill_season_features(spark, tiny_dir, output=tmp_path)
+    before = csv_tables(tmp_path / "features").keys()
+    land_all_but(tiny_dir, tmp_path / "data", "laps")
+    land(tmp_path / "data", "laps", sample(tiny_dir, "laps").filter(pc.field("round_no") != 1))
+    exports.backfill_season_features(spark, tmp_path / "data", output=tmp_path)
+    gone = before - csv_tables(tmp_path / "features").keys()
+    assert gone and gone == {name for name in before if name.endswith("round_no=1")}
+
+
+def test_given_rounds_are_exported_without_a_logged_call(spark, tmp_path):
+    land(tmp_path, "race_calendar", records("round_no", zip(range(1, 6)), event_name="Cup"))
+    land(tmp_path, "race_results", records("round_no", zip(range(1, 7)), driver="A"))
+    rows = exports.export_results(spark, tmp_path, series_id=1, season=2024, rounds="1-2 5-6")
+    assert values(rows, "round_no") == [(1,), (2,), (5,)]
+
+
 def test_training_table_of_one_event_holds_the_chosen_seasons(spark, tiny_dir, tmp_path):
     everything = features.circuit_training_sets(spark, tiny_dir).filter("season >= 2022")
     event = values(everything, "event_name")[-1][0]

@@ -4,6 +4,9 @@ With all shingles in one order, two similar sets must share a shingle near their
 shingles come first, so those *prefixes* hardly ever meet by chance. Shingles that occur only once
 lead every set and can match nothing; they are counted but not carried. The others are *tokens*:
 integers that sort by the shingle's frequency in the corpus and then by its hash.
+
+A large group of near copies shares its prefixes, too. So sets first meet only one lead block of
+their group, which connects nearly all of them, and the rest meet only where they are still apart.
 """
 
 from collections.abc import Iterator
@@ -18,11 +21,12 @@ from gridcast.llm.arrays import from_lists, offsets_of, ranges
 from gridcast.llm.components import connected_components, merge_labels
 from gridcast.llm.grouping import one_row_per_id, one_text_per_id, with_group_value, without_ids
 from gridcast.llm.postings import repeated_keys
-from gridcast.llm.tiles import compare_in_tiles, cut_blocks
+from gridcast.llm.tiles import block_lists, compare_in_tiles, cut_blocks
 from gridcast.llm.words import distinct_per_text, split_words, text_chunks
 from gridcast.llm.workspace import Store, keep, scratch_tables
 
-BLOCK_TOKENS = 200_000
+# In a block, a set of more tokens than this counts as several documents.
+DOC_TOKENS = 8192
 SUFFIX_PARTS = 8
 
 
@@ -72,31 +76,27 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     return copies.where("id != other").select("id", "other")
 
 
-def _enough(
-    overlap: Column | np.ndarray, both_sizes: Column | np.ndarray, percent: int
-) -> Column | np.ndarray:
-    """Whether an overlap, or a bound on it, reaches the threshold; in integers, so exactly."""
-    return 100 * overlap >= percent * (both_sizes - overlap)
-
+def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
+    """The prefix tokens, as ``key``, that can be the first that two linked sets have in common.
 
-def _try_hubs(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """Compare each set with its hub: the most typical set with which it shares a prefix token.
-
-    Sets that link with their hub are ``settled`` in its class and need not meet each other, so a
-    group of near copies costs one comparison a member.
+    From such a token on, a set has only so many tokens left, which sets the size of the largest
+    partner in its ``reach``: the length and positional filters in one. ``hub`` is the least id
+    that holds the token.
     """
-    rank = F.struct("oddness", "id")
-    by_key = with_group_value(postings, ["key"], "id", best=(F.min, rank), sets=(F.sum, F.lit(1)))
-    hubs = by_key.where("sets > 1").groupBy("id").agg(F.min("best")["id"].alias("hub"))
-    of_hub = sets.select(F.col("id").alias("hub"), F.struct("size", "tokens").alias("its"))
-    both_sizes = F.col("size") + F.col("its.size")
-    overlap = F.size(F.array_intersect("tokens", "its.tokens")).cast("long")
-    linked = (F.col("id") == F.col("hub")) | (
-        _enough(F.least("size", "its.size"), both_sizes, percent)
-        & _enough(overlap, both_sizes, percent)
+    prefix = F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("place", "key")
+    reach = F.expr(f"(held - place) * {100 + percent}L div {percent} - size").alias("reach")
+    postings = sets.select("id", "size", F.size("tokens").alias("held"), prefix)
+    by_key = with_group_value(
+        postings.select("id", "key", "size", reach),
+        ["key"],
+        "id",
+        hub=(F.min, "id"),
+        last=(F.max, "id"),
+        smallest=(F.min, "size"),
+        farthest=(F.max, "reach"),
     )
-    paired = hubs.join(sets, "id").join(of_hub, "hub")
-    return paired.select("id", "hub", "size", F.when(linked, F.col("hub")).alias("settled"))
+    possible = by_key.where("hub < last AND smallest <= reach AND size <= farthest")
+    return possible.select("id", "key", "size", "reach", "hub")
 
 
 class Tile:
@@ -118,7 +118,8 @@ class Tile:
         return self.tokens[self.offsets[probe] : self.offsets[probe + 1]]
 
     def _reaches(self, overlap: np.ndarray, probe: int, others: np.ndarray) -> np.ndarray:
-        return _enough(overlap, self.sizes[probe] + self.sizes[others], self.percent)
+        """Whether an overlap, or a bound on it, reaches the threshold; in integers, so exactly."""
+        return 100 * overlap >= self.percent * (self.sizes[probe] + self.sizes[others] - overlap)
 
     def candidates(self, probe: int, wanted: np.ndarray) -> np.ndarray:
         """The ``wanted`` sets that pass the length, prefix, positional and suffix filters."""
@@ -154,46 +155,81 @@ class Tile:
 
 
 def _link_tile(percent: int, sets: pa.Table) -> pa.Table:
-    """A spanning forest of a tile's links. Pairs that are connected already are not verified."""
+    """The merges of components that a tile's links bring. Connected sets are not verified."""
     tile = Tile(sets, percent)
-    ids, hubs, sides = (sets[name].to_numpy() for name in ("id", "hub", "side"))
-    labels = np.arange(len(sets))
+    ids, sides, components = (sets[name].to_numpy() for name in ("id", "side", "component_id"))
+    labels = components.copy()
     for probe in range(len(sets)):
-        tried = (ids == hubs[probe]) | (hubs == ids[probe])
-        wanted = (sides == -sides[probe]) & (ids < ids[probe]) & (labels != labels[probe]) & ~tried
-        if wanted.any():
-            linked = tile.verified(probe, tile.candidates(probe, wanted))
-            merge_labels(labels, np.append(linked, probe))
-    moved = ids != ids[labels]
-    return pa.table({"id": ids[moved], "other": ids[labels][moved]})
+        wanted = (sides == -sides[probe]) & (ids < ids[probe]) & (labels != labels[probe])
+        others, at_once = tile.candidates(probe, wanted) if wanted.any() else [], 2
+        while len(others):
+            merge_labels(labels, np.append(tile.verified(probe, others[:at_once]), probe))
+            others, at_once = others[at_once:], 8 * at_once
+            others = others[labels[others] != labels[probe]]
+    return pa.table({"id": components, "other": labels}).filter(components != labels)
 
 
-def _links(sets: DataFrame, percent: int, block_tokens: int, store: Store) -> DataFrame:
-    """Enough verified links of ``id`` and ``other`` to connect all that any link connects."""
-    copies = store(_equal_sets(sets))
-    distinct = sets.join(copies, "id", "left_anti")
-    frequencies = F.aggregate("tokens", F.lit(0.0), lambda so_far, t: so_far + F.shiftright(t, 56))
-    postings = store(
-        distinct.withColumn("oddness", -frequencies / F.col("size")).select(
-            "id", "oddness", F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("key")
-        )
-    )
-    members = store(_try_hubs(distinct, postings, percent))
-    blocks = store(cut_blocks(members, F.col("size"), block_tokens))
-    items = distinct.join(members.select("id", "hub"), "id")
+def _lists(postings: DataFrame, blocks: DataFrame, summary: Column) -> DataFrame:
+    bounds = F.min("size").alias("smallest"), F.max("reach").alias("farthest")
+    return block_lists(postings, blocks, *bounds, summary)
+
+
+def _links(sets: DataFrame, lists: DataFrame, hosts: DataFrame, percent: int) -> DataFrame:
+    in_reach = "guest.smallest <= host.farthest AND host.smallest <= guest.farthest"
     link = partial(_link_tile, percent)
-    across = compare_in_tiles(postings.drop("oddness"), blocks, items, link, "id long, other long")
-    return copies.union(members.select("id", "settled").dropna()).union(across)
+    return compare_in_tiles(lists, hosts, sets, link, "id long, other long", in_reach)
+
+
+def _lists_by_component(
+    postings: DataFrame, members: DataFrame, block_docs: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Block lists in which a large component has blocks of its own, and the hosts among them.
+
+    For each token, the component with the most such blocks hosts none, and so never meets itself.
+    """
+    component = F.col("component_id")
+    weighed = with_group_value(members, ["component_id"], "id", total=(F.sum, "load"))
+    group = F.when(F.col("total") > block_docs, F.bitwise_not(component)).otherwise(F.col("hub"))
+    blocks = cut_blocks(weighed, group, F.col("load"), block_docs)
+    alike = F.when(F.min(component) == F.max(component), F.min(component)).alias("component_id")
+    lists = store(_lists(postings, blocks.join(members.select("id", component), "id"), alike))
+    counts = lists.where(component.isNotNull()).groupBy("key", component).count()
+    commonest = counts.groupBy("key").agg(F.max(F.struct("count", component)).alias("most"))
+    resting = commonest.select("key", "most.component_id")
+    return lists, lists.join(resting, resting.columns, "left_anti")
+
+
+def _components(sets: DataFrame, percent: int, block_docs: int, store: Store) -> DataFrame:
+    """The ``connected_components`` of all links. No pair of sets meets in both rounds."""
+    copies = store(_equal_sets(sets))
+    postings = store(_prefix_postings(sets.join(copies, "id", "left_anti"), percent))
+    load = F.ceil(F.max("size") / DOC_TOKENS).alias("load")
+    members = postings.groupBy("id").agg(F.min("hub").alias("hub"), load)
+
+    blocks = store(cut_blocks(members, F.col("hub"), F.col("load"), block_docs))
+    lists = _lists(postings, blocks, F.max("lead").alias("lead"))
+    apart = sets.withColumn("component_id", F.col("id"))
+    links = _links(apart, lists, lists.where("lead"), percent)
+    components = connected_components(copies.union(links), store)
+
+    unfinished = blocks.where("NOT lead")
+    if unfinished.isEmpty():
+        return components
+    rest = members.join(unfinished, "id", "left_semi").join(components, "id", "left")
+    rest = store(rest.withColumn("component_id", F.coalesce("component_id", "id")))
+    placed = sets.join(rest.select("id", "component_id"), "id")
+    links = _links(placed, *_lists_by_component(postings, rest, block_docs, store), percent)
+    return connected_components(components.toDF("id", "other").union(links), store)
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, percent: int = 75, block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame, width: int = 5, percent: int = 75, block_docs: int = 128
 ) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are ``percent`` % alike or more.
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable over links.
     Words are the runs between ASCII white space, with A to Z in lower case, and shingles are
-    compared by hash. ``block_tokens`` bounds a task's memory and does not change the result.
+    compared by hash. ``block_docs`` bounds a task's memory and does not change the result.
 
     A text with fewer words than ``width`` is one shingle. A null or blank text has none and links
     with nothing. Rows without an id are left out, rows with the same id count once with their
@@ -205,7 +241,7 @@ def jaccard_components(
     with scratch_tables(docs.sparkSession) as store:
         sizes = store(_set_sizes(texts, width))
         sets = store(_token_sets(texts, sizes, width, percent, store))
-        components = connected_components(_links(sets, percent, block_tokens, store), store)
+        components = _components(sets, percent, block_docs, store)
         result = sizes.join(components, "id", "left").select(
             F.col("id").alias("doc_id"),
             F.col("size").alias("n_shingles"),

@@ -1,8 +1,8 @@
 """Joining items on shared keys block by block, so that no pair of items ever becomes a row.
 
-Items that share keys are gathered around a *hub* and cut into *blocks* of bounded size. Two blocks
-that share a key form a *tile*, which one task compares. Every pair of items with a common key
-meets in exactly one tile, and an item's data travels once per tile instead of once per partner.
+Items that share keys are gathered in groups, and groups are cut into *blocks* of bounded size. Two
+blocks that share a key form a *tile*, which one task compares. A pair of items thus meets in at
+most one tile however many keys it shares, and an item travels once per tile, not once per partner.
 """
 
 from collections.abc import Callable
@@ -15,40 +15,48 @@ from gridcast.llm.grouping import with_group_value
 from gridcast.operators.skew import spread_over_cores
 
 
-def cut_blocks(members: DataFrame, load: Column, block_load: int) -> DataFrame:
-    """Give items of ``id``, ``hub`` and ``settled`` a ``block`` of about ``block_load`` in all.
+def cut_blocks(members: DataFrame, group: Column, load: Column, block_load: int) -> DataFrame:
+    """Give each ``id`` a ``block`` of its group that holds about ``block_load`` at most.
 
-    ``settled`` is the class that an item is already known to be in, or null.
+    ``lead`` marks one block of each group: all of a small group, a random part of a large one.
     """
-    grouped = members.withColumn("_group", F.xxhash64("hub", F.col("settled").isNull()))
-    loaded = with_group_value(grouped, ["_group"], "id", _load=(F.sum, load))
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("_load") / block_load))
-    return loaded.select("id", "settled", F.xxhash64("_group", part).alias("block"))
+    grouped = members.select("id", group.alias("group"), load.alias("own"))
+    loaded = with_group_value(grouped, ["group"], "id", load=(F.sum, "own"))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("load") / block_load))
+    return loaded.select("id", F.xxhash64("group", part).alias("block"), (part == 0).alias("lead"))
+
+
+def block_lists(postings: DataFrame, blocks: DataFrame, *summaries: Column) -> DataFrame:
+    """Postings of ``id`` and ``key`` as one row per key and block: ``ids`` and any aggregates."""
+    placed = postings.join(blocks, "id").groupBy("key", "block")
+    return placed.agg(F.collect_list("id").alias("ids"), *summaries)
 
 
 def compare_in_tiles(
-    postings: DataFrame,
-    blocks: DataFrame,
+    lists: DataFrame,
+    hosts: DataFrame,
     items: DataFrame,
     compare: Callable[[pa.Table], pa.Table],
     schema: str,
+    may_link: str = "true",
 ) -> DataFrame:
-    """Apply ``compare`` to the ``items`` of each tile, given their ``postings`` of ``id`` and ``key``.
+    """Join ``block_lists`` to those of them that are ``hosts``, and ``compare`` each tile's items.
 
-    A tile holds the items of each of its blocks that share a key with the other block. ``side``
-    is -1 or 1, or 0 where a block meets itself. Blocks settled in the same class do not meet.
+    ``may_link`` is a further condition on the two lists, called ``guest`` and ``host``. A tile
+    holds only the items that share a key with its other block. Their ``side`` is -1 or 1, or 0
+    where a block meets itself.
     """
-    lists = (
-        postings.join(blocks, "id")
-        .groupBy("key", "block", "settled")
-        .agg(F.collect_list("id").alias("ids"))
-    )
-    partners = lists.select("key", F.col("block").alias("partner"), F.col("settled").alias("same"))
-    guests = (
-        lists.join(partners, "key")
-        .where(F.coalesce(F.col("settled") != F.col("same"), F.lit(True)))
+
+    def visit(own: str, other: str) -> Column:
+        return F.struct(f"{own}.block", F.col(f"{other}.block").alias("partner"), f"{own}.ids")
+
+    members = (
+        lists.select("key", F.struct("*").alias("guest"))
+        .join(hosts.select("key", F.struct("*").alias("host")), "key")
+        .where(may_link)
+        .select(F.inline(F.array_distinct(F.array(visit("guest", "host"), visit("host", "guest")))))
         .groupBy("block", "partner")
-        .agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
         .select(
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
@@ -56,9 +64,9 @@ def compare_in_tiles(
             F.explode("ids").alias("id"),
         )
     )
-    tiles = spread_over_cores(guests.join(items, "id"), ["low", "high"]).groupBy("low", "high")
 
     def one_tile(tile: pa.Table) -> pa.Table:
         return compare(tile)
 
+    tiles = spread_over_cores(members.join(items, "id"), ["low", "high"]).groupBy("low", "high")
     return tiles.applyInArrow(one_tile, schema)

@@ -12,7 +12,7 @@ from gridcast.llm.arrays import from_lists, scramble
 from gridcast.llm.components import connected_components, merge_labels
 from gridcast.llm.grouping import one_row_per_id, with_group_value
 from gridcast.llm.product_code import ProductCode, design_code
-from gridcast.llm.tiles import compare_in_tiles, cut_blocks
+from gridcast.llm.tiles import block_lists, compare_in_tiles, cut_blocks
 from gridcast.llm.workspace import Store, keep, scratch_tables
 from gridcast.operators.skew import spread_over_cores
 
@@ -74,14 +74,14 @@ def _verify_tile(cosine: float, tile: pa.Table) -> pa.Table:
 def _tile_links(
     vectors: DataFrame, code: ProductCode, cosine: float, block_vectors: int, store: Store
 ) -> DataFrame:
+    """Join on the filters, with each vector grouped under the least id that it shares one with."""
     postings = store(_filter_postings(vectors, code))
     by_filter = with_group_value(postings, ["key"], "id", hub=(F.min, "id"), last=(F.max, "id"))
     shared = store(by_filter.where("hub < last").drop("last"))
     members = shared.groupBy("id").agg(F.min("hub").alias("hub"))
-    unsettled = members.withColumn("settled", F.lit(None).cast("long"))
-    blocks = store(cut_blocks(unsettled, F.lit(1), block_vectors))
+    lists = block_lists(shared, store(cut_blocks(members, F.col("hub"), F.lit(1), block_vectors)))
     verify, schema = partial(_verify_tile, cosine), "id long, other long, links long"
-    return store(compare_in_tiles(shared.drop("hub"), blocks, vectors, verify, schema))
+    return store(compare_in_tiles(lists, lists, vectors, verify, schema))
 
 
 def cosine_components(

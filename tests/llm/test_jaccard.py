@@ -44,13 +44,28 @@ def tricky_texts():
     return list(zip(random.Random(0).sample(range(-200, 2**40), len(plain)), plain))
 
 
-@pytest.mark.parametrize(("width", "percent", "block_tokens"), [(5, 75, 900), (3, 50, 200_000)])
-def test_groups_equal_those_of_all_pairs(spark, width, percent, block_tokens):
+@pytest.mark.parametrize(("width", "percent", "block_docs"), [(5, 75, 4), (3, 50, 128)])
+def test_groups_equal_those_of_all_pairs(spark, width, percent, block_docs):
     texts = tricky_texts()
-    found = jaccard.jaccard_components(documents(spark, texts), width, percent, block_tokens)
+    found = jaccard.jaccard_components(documents(spark, texts), width, percent, block_docs)
     assert values(found, "doc_id n_shingles component_id") == brute_force(texts, width, percent)
 
 
+def test_tiles_grow_with_a_group_of_near_copies_and_not_with_its_pairs(spark, monkeypatch):
+    tiles, link_tile = spark.sparkContext.accumulator(0), jaccard._link_tile
+
+    def counted(percent, sets):
+        tiles.add(1)
+        return link_tile(percent, sets)
+
+    monkeypatch.setattr(jaccard, "_link_tile", counted)
+    copies = [(n, f"{prose(100, 1)} {prose(3, 100 + n)}") for n in range(1000)]
+    templated = [(n, f"{prose(100, 2)} {prose(22, 100 + n)}") for n in range(1000, 2000)]
+    found = jaccard.jaccard_components(documents(spark, copies + templated), block_docs=10)
+    assert values(found, "doc_id component_id") == [(n, n * (n >= 1000)) for n in range(2000)]
+    assert tiles.value <= 100
+
+
 def tile_of(sets, percent):
     sizes = np.array([len(own) for own in sets])
     prefixes = sizes - (sizes * percent + 99) // 100 + 1

@@ -5,8 +5,9 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,14 +15,20 @@ from gridcast import plans, streaming
 from gridcast.session import build_session
 from gridcast.streaming.runner import Schedule
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All functions of a session and a data folder, by name."""
-    modules = [
+
+def available_jobs() -> Jobs:
+    """All race jobs by name."""
+    return jobs_of(
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
-    ]
+    )
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> Jobs:
+    """The modules' functions of a session and a data folder, by name."""
     return {
         name: function
         for module in modules
@@ -40,10 +47,10 @@ def _value_reader(parameter: inspect.Parameter) -> Callable[[str], object]:
     return json.loads
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridcast", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(available_jobs().items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -61,9 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or available_jobs()).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridcast").setLevel(logging.INFO)

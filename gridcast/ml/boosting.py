@@ -233,7 +233,8 @@ def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Round
                 source, first = (scored, applied) if done % _ROUNDS_PER_REBUILD else (binned, 0)
                 scored, applied = source.changed(partial(_apply, rounds=finished[first:])), done
             trees = _Round(done, *np.zeros((2, outputs, 2**settings.depth - 1), np.intp))
-            measure = partial(_measure, unapplied=finished[applied:], trees=trees, settings=settings)
+            unapplied = finished[applied:]
+            measure = partial(_measure, unapplied=unapplied, trees=trees, settings=settings)
             errors[done], histogram = scored.total(measure)
             if stale not in (scored, binned):
                 stale.release()

@@ -92,12 +92,14 @@ def _thresholds(rows: DataFrame, bins: int) -> DataFrame:
 
 def _boosted(rows: DataFrame, features: Sequence[str], settings: Boosting) -> DataFrame:
     """Each event's fold models with all their rounds."""
-    schema, bins, cells = arrow_schema(EVENT_MODELS_SCHEMA), settings.bins, len(features) * settings.bins
+    schema = arrow_schema(EVENT_MODELS_SCHEMA)
+    bins, cells = settings.bins, len(features) * settings.bins
 
     def fit(histogram: pa.Table, thresholds: pa.Table) -> pa.Table:
         (event,) = thresholds.to_pylist()
         fold, first, second = (histogram[name].to_numpy() for name in ("fold", "first", "second"))
-        counts, sums, same = np.zeros((FOLDS, cells, cells)), np.zeros((FOLDS, cells)), first == second
+        counts, sums = np.zeros((FOLDS, cells, cells)), np.zeros((FOLDS, cells))
+        same = first == second
         counts[fold, first, second] = counts[fold, second, first] = histogram["rows"].to_numpy()
         sums[fold[same], first[same]] = histogram["labels"].to_numpy()[same]
         edges = np.concatenate([own + [np.inf] * (bins - len(own)) for own in event["edges"]])
@@ -109,9 +111,11 @@ def _boosted(rows: DataFrame, features: Sequence[str], settings: Boosting) -> Da
         return pa.Table.from_pylist([event], schema)
 
     def cell(edges: Column, feature: Column) -> Column:
-        return feature * bins + F.size(F.filter(edges, lambda edge: edge < F.col("values")[feature]))
+        below = F.filter(edges, lambda edge: edge < F.col("values")[feature])
+        return feature * bins + F.size(below)
 
-    rows = rows.select(*EVENT, "fold", FINISH, F.array(*assemble_features(features)).alias("values"))
+    values = F.array(*assemble_features(features)).alias("values")
+    rows = rows.select(*EVENT, "fold", FINISH, values)
     thresholds = cut_lineage(_thresholds(rows, bins))
     histograms = (
         lookup_join(rows, thresholds, EVENT, "inner")

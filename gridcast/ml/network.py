@@ -144,7 +144,7 @@ def _error_sums(block: Block, weights: np.ndarray) -> list:
 
 
 def _batch_sums(
-    block: Block, weights: np.ndarray, epoch: int, batch: int, settings: Training, measure: bool
+    weights: np.ndarray, epoch: int, batch: int, settings: Training, measure: bool, block: Block
 ) -> list:
     """A batch's rows and summed gradient and, to ``measure``, the error sums of all rows."""
     dealt = row_draws(block.row_hash, settings.seed + 1, epoch) * settings.batches
@@ -175,9 +175,9 @@ def train(blocks: Blocks, start: Network, settings: Training, curve: bool = Fals
     measured = []
     try:
         for epoch, batch in product(range(settings.epochs), range(settings.batches)):
-            step = partial(_batch_sums, weights=state[0], epoch=epoch, batch=batch)
             measure = curve and batch == 0
-            rows, gradient, *errors = scaled.total(partial(step, settings=settings, measure=measure))
+            step = partial(_batch_sums, state[0], epoch, batch, settings, measure)
+            rows, gradient, *errors = scaled.total(step)
             if measure:
                 measured.append(errors)
             if rows:

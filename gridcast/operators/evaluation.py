@@ -185,7 +185,8 @@ def compare_scores(entrants: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """
     by = [*RACE, "predictor"]
     fields = entrants.withColumn("grid_place", place_by("grid_position"))
-    scores = fields.unpivot([*ENTRANT, FINISH, "grid_place"], list(predictors), "predictor", "score")
+    shared = [*ENTRANT, FINISH, "grid_place"]
+    scores = fields.unpivot(shared, list(predictors), "predictor", "score")
     measures = {
         "rank_mae": mae("predicted_rank", "actual_rank"),
         "grid_mae": mae("grid_place", "actual_rank"),

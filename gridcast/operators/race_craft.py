@@ -32,9 +32,9 @@ def stint_summary(laps: DataFrame) -> DataFrame:
     and out of the pits, and those far slower than the stint's best. The compound is the first one
     known.
     """
-    pitted_on = F.when(F.col("pit_in"), F.col("lap_number"))
-    after_stop = F.lag(pitted_on).over(Window.partitionBy(*CAR).orderBy("lap_number")) + 1
-    flying = (F.col("lap_number") > 1) & ~F.col("pit_in") & ~after_stop.eqNullSafe(F.col("lap_number"))
+    lap, pit_in = F.col("lap_number"), F.col("pit_in")
+    after_stop = F.lag(F.when(pit_in, lap)).over(Window.partitionBy(*CAR).orderBy(lap)) + 1
+    flying = (lap > 1) & ~pit_in & ~after_stop.eqNullSafe(lap)
     best = F.min("lap_ms").over(Window.partitionBy(*CAR, "stint"))
     racing = 100 * F.col("lap_ms") <= RACING_PACE_PERCENT * best
     known = normalize_key(F.col("compound")) != UNKNOWN_COMPOUND

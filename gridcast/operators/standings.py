@@ -81,7 +81,8 @@ def attach_driver_points(rows: DataFrame, tables: DataFrame, by: Sequence[str])
     These hold one :func:`points_by_driver` per value of ``by``, such as a season or a race.
     """
     points = F.coalesce(F.col("points_by_driver")[F.col("driver")], F.lit(0.0))
-    return lookup_join(rows, tables, by).withColumn("driver_points", points).drop("points_by_driver")
+    joined = lookup_join(rows, tables, by)
+    return joined.withColumn("driver_points", points).drop("points_by_driver")
 
 
 def constructor_mean() -> Column:

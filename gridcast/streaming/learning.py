@@ -73,7 +73,9 @@ def stream_model_updates(
     store, ledger = ModelStore(spark, f"{folder}/models"), f"{folder}/ledger"
     results = tables.stream("race_results", schedule.files_per_batch).select(*ENTRANT, FINISH)
     arrived = KeyedTable(spark, f"{folder}/results", ENTRANT, results.schema, bucket_by="series_id")
-    progress = KeyedTable(spark, f"{folder}/progress", EDITION, StructType.fromDDL(_PROGRESS_SCHEMA))
+    progress = KeyedTable(
+        spark, f"{folder}/progress", EDITION, StructType.fromDDL(_PROGRESS_SCHEMA)
+    )
     learners = [run_once.tree_learner(), run_once.net_learner()]
     start_ledger(tables.ledger, ledger)
 

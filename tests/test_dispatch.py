@@ -64,7 +64,11 @@ def test_calls_are_served_from_the_tables_that_other_calls_wrote(spark, tmp_path
     names = enumerate(["Harbour Cup", "Desert Trophy", "Forest Classic", "Never Run"], start=1)
     land(data, "race_calendar", records("round_no event_name", names))
     laps = [(round_no, *car) for round_no in (1, 2, 3) for car in cars]
-    land(data, "laps", records("round_no driver driver_number lap_ms", laps, session_type="Q", lap_number=1))
+    land(
+        data,
+        "laps",
+        records("round_no driver driver_number lap_ms", laps, session_type="Q", lap_number=1),
+    )
     finishes = [(1, *cars[0]), (1, *cars[1]), (3, "D", "99", 1)]
     land(data, "race_results", records("round_no driver driver_number finish_position", finishes))
     expected = {
@@ -81,9 +85,13 @@ def test_calls_are_served_from_the_tables_that_other_calls_wrote(spark, tmp_path
         ("Export", None, None, "1"): ("bad_mode", 0),
     }
     calls = [(number, *call) for number, call in enumerate(expected)]
-    land(data, "race_requests", records("request_id run_mode round_no event_text round_spec", calls))
+    land(
+        data, "race_requests", records("request_id run_mode round_no event_text round_spec", calls)
+    )
 
-    answers = serving.serve_race_requests(spark, data, output=tmp_path).orderBy("request_id").collect()
+    answers = (
+        serving.serve_race_requests(spark, data, output=tmp_path).orderBy("request_id").collect()
+    )
     assert [(answer.status, answer.row_count) for answer in answers] == list(expected.values())
     assert [answer.top10_pct for answer in answers] == [100, 100] + [None] * 11
     assert answers[0].mae == 1.5 and answers[1].mae < 0.01

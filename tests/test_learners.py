@@ -92,7 +92,9 @@ def test_no_fold_model_sees_the_labels_of_its_fold():
     inputs, labels = made_up()
     fold = np.arange(len(labels)) % 3
     fits = [
-        boost(one_block(inputs, labels + shift * (fold == 1), fold), FEATURES, Boosting(rounds=8), 3)
+        boost(
+            one_block(inputs, labels + shift * (fold == 1), fold), FEATURES, Boosting(rounds=8), 3
+        )
         for shift in (0, 50)
     ]
     unchanged = [np.array_equal(a.trees.leaf, b.trees.leaf) for a, b in zip(*fits)]

@@ -125,13 +125,17 @@ def test_required_texts_lose_no_match_of_random_patterns(spark):
     valid = frame(spark, "pattern string", "pattern", zip(patterns))
     valid = valid.filter(is_valid_pattern(F.col("pattern"))).withColumn("name", names)
     matches = valid.filter(F.regexp_like("name", "pattern"))
-    found = values(matches.withColumn("required", required_texts(F.col("pattern"))), "name required")
+    found = values(
+        matches.withColumn("required", required_texts(F.col("pattern"))), "name required"
+    )
     assert all(any(text in name for text in required) for name, required in found)
     assert sum("" not in required for _, required in found) > 1000
 
 
 def test_patterns_are_of_the_perl_style(spark):
-    typed = frame(spark, "race_requests", "request_id event_text", [(1, r"cup\z"), (2, "(?<n>cup)")])
+    typed = frame(
+        spark, "race_requests", "request_id event_text", [(1, r"cup\z"), (2, "(?<n>cup)")]
+    )
     calendar = frame(spark, "race_calendar", "round_no event_name", [(1, "Cups"), (2, "A Cup")])
     found = events.resolve_by_pattern(typed, calendar, [2024])
     assert values(found, "request_id round_no") == [(1, 2), (2, 1)]

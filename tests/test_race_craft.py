@@ -21,9 +21,13 @@ def test_wear_ignores_the_opening_lap_the_pit_laps_and_an_hour_long_one(spark):
     laps = [(1 + n, ms, 1, 1 + n, 5 if n == 4 else None, "nan") for n, ms in enumerate(first)]
     laps += [(6 + n, ms, 2, 1 + n, None, " soft" if n else None) for n, ms in enumerate(second)]
     columns = "lap_number lap_ms stint tyre_life pit_in_ms compound"
-    rows = frame(spark, DETAILED_LAPS, columns, laps + laps[:3], session_type="R", driver_number="7")
+    rows = frame(
+        spark, DETAILED_LAPS, columns, laps + laps[:3], session_type="R", driver_number="7"
+    )
     stints = race_craft.stint_summary(rows)
-    assert values(stints, "stint compound first_lap lap_count") == [(1, None, 1, 5), (2, "SOFT", 6, 6)]
+    assert values(stints, "stint compound first_lap lap_count") == [
+        (1, None, 1, 5), (2, "SOFT", 6, 6)
+    ]
     assert values(stints, "stint avg_lap_s wear_s_per_lap") == [
         pytest.approx((1, 90.2, 0.2)),
         pytest.approx((2, 267.8 / 3, 0.1)),
@@ -61,7 +65,11 @@ def test_live_laps_are_tied_to_the_latest_race_of_their_circuit(spark, tmp_path)
     ]
     land(tmp_path, "timing_polls", records("poll_id polled_at sessions payload", polls + polls))
     laps = [(2, "7", 1), (2, "7", 2), (2, "7", 3), (2, "8", 1), (1, "7", 1)]
-    land(tmp_path, "laps", records("round_no driver_number lap_number", laps, session_type="R", lap_ms=90))
+    land(
+        tmp_path,
+        "laps",
+        records("round_no driver_number lap_number", laps, session_type="R", lap_ms=90),
+    )
 
     cars = reconcile_live_laps(spark, tmp_path, output=tmp_path)
     assert values(cars, " ".join(cars.columns[2:])) == [
@@ -69,4 +77,6 @@ def test_live_laps_are_tied_to_the_latest_race_of_their_circuit(spark, tmp_path)
         (2, "8", 0, 0, 1, None, 0),
         (2, "9", 0, 1, 0, None, 0),
     ]
-    assert values(read_table_csv(spark, f"{tmp_path}/polls_without_race"), "poll_id") == [(3,), (4,)]
+    assert values(
+        read_table_csv(spark, f"{tmp_path}/polls_without_race"), "poll_id"
+    ) == [(3,), (4,)]

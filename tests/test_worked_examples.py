@@ -41,11 +41,19 @@ def data(tmp_path_factory):
     car, this_race = "season round_no driver driver_number", {"season": 2025, "round_no": 2}
     races = [(2022, 1, CUP), (2023, 1, CUP), (2024, 1, CUP), (2024, 5, CUP), (2025, 2, CUP)]
     table("race_calendar", "season round_no event_name", [*races, *races, (2025, 1, "Desert Cup")])
-    table("quali_results", f"{car} grid_position", [e[:5] for e in ENTRIES], q1_ms=71_000, q3_ms=70_000)
+    table(
+        "quali_results",
+        f"{car} grid_position",
+        [e[:5] for e in ENTRIES],
+        q1_ms=71_000,
+        q3_ms=70_000,
+    )
     table("race_results", f"{car} finish_position", [(*e[:4], e[5]) for e in ENTRIES])
     laps = [(*e[:4], number, *lap) for e in ENTRIES for number, lap in enumerate(e[6], 1)]
     table("laps", f"{car} lap_number lap_ms stint pit_in_ms", laps, session_type="R")
-    laps = [("B", "2", 1, 70_000), ("B", "2", 2, None), ("A", "1", 1, 71_000), ("C", "3", 1, 71_000)]
+    laps = [
+        ("B", "2", 1, 70_000), ("B", "2", 2, None), ("A", "1", 1, 71_000), ("C", "3", 1, 71_000)
+    ]
     table("laps", "driver driver_number lap_number lap_ms", laps, session_type="Q", **this_race)
 
     standings = body([entry("A", "30", "Red"), entry("B", "10", "Blue"), entry("X", "4", "Blue")])
@@ -70,7 +78,12 @@ def data(tmp_path_factory):
         ("2025-01-03", "DESERT CUP", "tree", 2.0, 2.0),
         ("2025-01-04", "Desert", "tree", NAN, 9.0),
     ]
-    table("update_ledger", "logged_at event_name model_type mae_before mae_after", updates, season=2025)
+    table(
+        "update_ledger",
+        "logged_at event_name model_type mae_before mae_after",
+        updates,
+        season=2025,
+    )
     calls = [(1, 2, "CUP"), (2, 1, "bour c"), (3, 9, "c.p"), (4, None, "")]
     table("race_requests", "request_id round_no event_text", calls, season=2025)
     lines = "Driver,Position\n a,1\nA,4\n2,5\nC,3\nZ,DNF\n"
@@ -115,7 +128,11 @@ CASES = {
     ),
     features.hybrid_features: (
         "driver grid_rank hist_lap_s driver_points constructor_points corners proxy_label",
-        [("A", 3, 62.7, 30, 22, 19, 2.5), ("B", 1, 64.5, 10, 22, 19, 3.5), ("C", 4, 63.6, 0, 22, 19, 4)],
+        [
+            ("A", 3, 62.7, 30, 22, 19, 2.5),
+            ("B", 1, 64.5, 10, 22, 19, 3.5),
+            ("C", 4, 63.6, 0, 22, 19, 4),
+        ],
     ),
     # All three tie on pace. A and B score 1 + 2 / 2 and 2 + 1 / 2.
     reports.rank_baseline_accuracy: ("season races mae winner_pct", [(2025, 1, 0.75, 100)]),

@@ -109,16 +109,18 @@ def _record_row(data: bytes) -> tuple:
 
 
 def locate_records(packages: DataFrame) -> DataFrame:
-    """``path``, ``url``, ``offset`` and ``length`` of each indexed record in the packages at ``path``.
+    """``path``, ``url``, ``offset`` and ``length`` of each indexed record of the packages.
 
-    Only directories and indexes are read. Null paths are ignored, repeated ones count once, and an
-    empty table gives no rows. A damaged package stops the job with an error that names it.
+    ``packages`` has their ``path``. Only directories and indexes are read. Null paths are ignored,
+    repeated ones count once, and an empty table gives no rows. A damaged package stops the job
+    with an error that names it.
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch["path"].to_pylist():
-                yield from (batch_of(rows, _RANGES) for rows in batched(_package_ranges(path), 10_000))
+                for rows in batched(_package_ranges(path), 10_000):
+                    yield batch_of(rows, _RANGES)
 
     paths = spread_over_cores(packages.select("path").dropna(), ["path"]).distinct()
     return paths.mapInArrow(locate, from_arrow_schema(_RANGES))
@@ -146,7 +148,8 @@ def read_records(ranges: DataFrame, split_bytes: int = 4 << 20) -> DataFrame:
 
     wanted = ranges.select("path", "offset", "length")
     splits = spread_over_cores(wanted, ["path", F.floor(F.col("offset") / split_bytes)])
-    return splits.sortWithinPartitions("path", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
+    in_order = splits.sortWithinPartitions("path", "offset")
+    return in_order.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -122,7 +122,8 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
     part = F.pmod(F.xxhash64("text", "item_id"), F.lit(1024))
     pooled = items.distinct().withColumn("pool", F.lit(0))
     summed = running_totals(pooled, ["pool"], items.columns, part, {"bytes": size})
-    return summed.select(*items.columns, F.floor((F.col("bytes") - size) / block_bytes).alias("block"))
+    block = F.floor((F.col("bytes") - size) / block_bytes)
+    return summed.select(*items.columns, block.alias("block"))
 
 
 def _search(

@@ -30,7 +30,9 @@ def with_group_value(
     return salted.join(totals, [*group, "_slice"]).drop("_slice")
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id", by: Sequence[str] = ("text",)) -> DataFrame:
+def one_row_per_id(
+    rows: DataFrame, key: str = "doc_id", by: Sequence[str] = ("text",)
+) -> DataFrame:
     """Of rows with the same ``key``, keep one that is greatest in ``by``. Null ids all stay.
 
     The ids are checked first, because shuffling whole rows is needless when none repeats.

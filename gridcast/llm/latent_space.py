@@ -52,7 +52,7 @@ class Passages:
 
 
 def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """For each row of ``picks``, the sum of those rows of ``table``; in steps that stay in cache."""
+    """For each row of ``picks``, the sum of those rows of ``table``, in cache-sized steps."""
     sums = np.empty((len(picks), table.shape[1]), table.dtype)
     for at in range(0, len(picks), 64):
         table.take(picks[at : at + 64].T, axis=0).sum(axis=0, out=sums[at : at + 64])
@@ -107,7 +107,8 @@ def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.nda
             terms = np.sort(from_lists(batch["terms"])[0].reshape(len(batch), 2 * STRIP_WORDS))
             owners = np.repeat(np.arange(len(batch)), terms.shape[1])
             firsts, repeats = runs(owners, terms.ravel())
-            owners, held, repeats = owners[firsts], terms.ravel()[firsts], repeats.astype(np.float32)
+            owners, held = owners[firsts], terms.ravel()[firsts]
+            repeats = repeats.astype(np.float32)
             scale = batch["weight"].to_numpy() / np.bincount(owners, (repeats * idf[held]) ** 2)
             images = _sum_rows(shared.value, terms) * scale[:, None].astype(np.float32)
             for image, first, count in zip(images, *runs(owners)):

@@ -72,7 +72,8 @@ def _one_period(sources: DataFrame, period: int) -> DataFrame:
 
         def advance(winner: Column) -> Column:
             done = F.transform(state["done"], lambda n, number: n + (number == winner).cast("long"))
-            return F.struct(done.alias("done"), F.array_append(state["order"], winner).alias("order"))
+            longer = F.array_append(state["order"], winner)
+            return F.struct(done.alias("done"), longer.alias("order"))
 
         earliest = F.array_min(F.transform(state["done"], claim))["number"]
         return F.transform(F.array(earliest), advance)[0]
@@ -81,15 +82,16 @@ def _one_period(sources: DataFrame, period: int) -> DataFrame:
     start = start.cast("struct<done: array<long>, order: array<int>>")
     order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)["order"]
     turn = F.row_number().over(Window.partitionBy("number").orderBy("offset")) - 1
+    by_number = F.sort_array(F.collect_list(F.struct("number", "share")))
     return (
-        sources.agg(F.sort_array(F.collect_list(F.struct("number", "share")))["share"].alias("shares"))
+        sources.agg(by_number["share"].alias("shares"))
         .select(F.posexplode(order).alias("offset", "number"))
         .withColumn("turn", turn.cast("long"))
     )
 
 
 def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
-    """Number each source's rows from 1 in a random order, in ranges so that no task has them all."""
+    """Number each source's rows from 1 in a random order, in parts so that no task has all."""
     lot = F.xxhash64(F.lit(seed), "row.doc_id")
     part = F.pmod(lot, F.ceil(F.sqrt("docs")))
     return running_totals(rows, ["number"], [lot, "row.doc_id"], part, {"rank": F.lit(1)})

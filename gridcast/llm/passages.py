@@ -70,8 +70,9 @@ def _find_seeds(
     The top bit of a key tells which it is.
     """
     words, long = split_words(texts), _long_seed_words(min_words)
+    kinds = (seed_words, seed_words, 0), (long, min_words - long + 1, _TOP_BIT)
     found = []
-    for width, window, mark in ((seed_words, seed_words, 0), (long, min_words - long + 1, _TOP_BIT)):
+    for width, window, mark in kinds:
         hashes, offsets = words.shingles(width)
         chosen = minimizers(hashes, offsets, window)
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(chosen, offsets)))
@@ -94,7 +95,8 @@ def _chains(seeds: DataFrame, seed_words: int, min_words: int) -> DataFrame:
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [part.to_numpy().astype(np.int64) for part in batch["seeds"].flatten().flatten()]
+            fields = batch["seeds"].flatten().flatten()
+            columns = [field.to_numpy().astype(np.int64) for field in fields]
             cuts = np.cumsum(batch["seeds"].value_lengths())[:-1]
             ids = (batch[name].to_pylist() for name in ("doc_id", "first_doc"))
             rows = []
@@ -170,7 +172,8 @@ def find_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 5) ->
     ``source_start`` and ``source_end``; and the word ``edits`` between the two, always fewer than
     one in three words. Positions count code points from 0, the end exclusive. Words are the runs
     between ASCII white space, with A to Z in lower case. Passages from different sources can
-    overlap; repeats within one document are not reported.
+    overlap; repeats within one document are not reported. An exact repeat can escape only if its
+    seeds first occur in yet other documents, none of which holds ``min_words`` of it.
 
     Null and short texts have no passages, and long ones are searched whole. Rows without an id are
     left out, rows with the same id count once with their greatest text, other columns are ignored,

@@ -10,8 +10,9 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-from gridcast.llm.arrays import ranges, scramble
+from gridcast.llm.arrays import ranges
 
 MAX_CODEWORDS = 512
 MIN_BLOCK_WIDTH = 16
@@ -98,13 +99,14 @@ def pair_recall(code: ProductCode, cosine: float, seed: int, trials: int = 1000)
     first, aside = np.random.default_rng([seed, 1]).normal(size=(2, trials, len(code.rotation)))
     first = _unit(first)
     aside = _unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
-    pairs, own = code.decode(first)
-    others, theirs = code.decode(cosine * first + math.sqrt(1 - cosine**2) * aside)
-    common = np.isin(scramble(own) + pairs.view(np.uint64), scramble(theirs) + others.view(np.uint64))
-    return len(np.unique(pairs[common])) / trials
+    second = cosine * first + math.sqrt(1 - cosine**2) * aside
+    passed = [pd.DataFrame(dict(zip(["pair", "filter"], code.decode(v)))) for v in (first, second)]
+    return pd.merge(*passed)["pair"].nunique() / trials
 
 
-def design_code(dimension: int, vectors: int, cosine: float, recall: float, seed: int) -> ProductCode:
+def design_code(
+    dimension: int, vectors: int, cosine: float, recall: float, seed: int
+) -> ProductCode:
     """A code that finds ``recall`` of the pairs at ``cosine``, and closer pairs more often.
 
     It has enough directions for a vector to share a filter with about one of ``vectors`` unrelated

@@ -72,8 +72,8 @@ class Card(Format):
     @staticmethod
     def _check_digit(body: Column) -> Column:
         doubled = F.transform(F.reverse(body), lambda digit, place: digit * (2 - place % 2))
-        total = F.aggregate(doubled, F.lit(0), lambda so_far, n: so_far + n - 9 * (n > 9).cast("int"))
-        return F.pmod(-total, F.lit(10))
+        digit_sums = F.transform(doubled, lambda n: F.when(n > 9, n - 9).otherwise(n))
+        return F.pmod(F.aggregate(digit_sums, F.lit(0), lambda rest, n: rest - n), F.lit(10))
 
     def valid(self, value: Column) -> Column:
         digits = _digits(value)
@@ -309,7 +309,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     Every row is treated on its own and whole, so repeated rows stay and nothing is shuffled. A null
     or empty text has a count of 0. Other columns pass through, except one called ``n_pseudonyms``.
     """
-    changed = docs.select(F.struct("*").alias("row"), _change(docs["text"], key, False).alias("new"))
+    change = _change(docs["text"], key, backward=False)
+    changed = docs.select(F.struct("*").alias("row"), change.alias("new"))
     row = F.col("row").withField("text", F.coalesce("new.text", "row.text"))
     row = row.withField("n_pseudonyms", F.coalesce("new.count", F.lit(0)).cast("long"))
     return changed.select(row.alias("row")).select("row.*")

@@ -26,9 +26,9 @@ KEY_SETTING = "spark.gridcast.pseudonyms.secret"
 TRIAL_KEY = "public key for trial runs"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a data folder."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -19,7 +19,8 @@ links AS (
 reachable AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION
-    SELECT reachable.doc_id, links.other FROM reachable JOIN links ON reachable.other = links.doc_id)
+    SELECT reachable.doc_id, links.other
+    FROM reachable JOIN links ON reachable.other = links.doc_id)
 SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id
 FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
 GROUP BY doc_id

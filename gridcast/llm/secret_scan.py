@@ -42,6 +42,7 @@ def _looks_random(match: re.Match) -> bool:
 
 _IS = r"""["']? *[:=] *["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
+_ACCOUNT = r"(user_?(name|id)?|login|(client|app|account|key)_?(id|name))"
 _URL_LOGIN = r"://([^\s:/@]+):([^\s/@]+)@"
 
 # The kinds of parts. A weak part that overlaps a part of an earlier kind is not a part of its own.
@@ -61,7 +62,7 @@ KINDS = (
         "account",
         "identifier",
         strong=False,
-        pattern=rf"(?i)(user_?(name|id)?|login|(client|app|account|key)_?(id|name)){_IS}[\w.@-]{{3,}}",
+        pattern=rf"(?i){_ACCOUNT}{_IS}[\w.@-]{{3,}}",
     ),
     Kind(
         "passcode",
@@ -156,7 +157,7 @@ def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
-    """One row per finding: ``doc_id``, ``scope``, ``kind``, ``role``, ``strong``, ``start``, ``end``.
+    """Findings as ``doc_id``, ``scope``, ``kind``, ``role``, ``strong``, ``start``, ``end``.
 
     Positions count code points from 0, the end exclusive; the secrets themselves are never
     stored. Strong parts are always reported, leftmost and without overlap within their kind.
@@ -165,5 +166,6 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     are searched whole. Equal findings of repeated rows count once. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    parts = keep(texts.mapInArrow(_find_parts, from_arrow_schema(_PARTS)).distinct(), "secret-parts")
+    found = texts.mapInArrow(_find_parts, from_arrow_schema(_PARTS))
+    parts = keep(found.distinct(), "secret-parts")
     return parts.where("strong").unionByName(_confirmed(parts, reach))

@@ -34,7 +34,7 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 
 
 def _added_tokens(definition: str) -> list[str]:
-    """The strings that are cut out before pre-tokenising. Refuses what cannot be counted exactly."""
+    """The strings that are cut out before pre-tokenising. Refuses other kinds of tokenizer."""
     parts = json.loads(definition)
     splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
     if (

@@ -38,7 +38,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     directed = F.exists("embedding", lambda value: value != 0)
     digests = {f"digest_{n}": F.xxhash64(F.lit(n), "label", "embedding") for n in range(2)}
     marked = vectors.where(F.col("label").isNotNull() & finite & directed).withColumns(digests)
-    counted = with_group_value(marked, [*digests], "id", first=(F.min, "id"), copies=(F.sum, F.lit(1)))
+    counted = with_group_value(
+        marked, [*digests], "id", first=(F.min, "id"), copies=(F.sum, F.lit(1))
+    )
     space = F.xxhash64("label", F.size("embedding")).alias("space")
     return counted.select("id", "first", "copies", space, "embedding")
 
@@ -91,7 +93,7 @@ def cosine_components(
     block_vectors: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
-    """Link rows of ``vec_id``, ``embedding`` and equal ``label`` whose cosine is at least ``cosine``.
+    """Link rows of ``vec_id``, ``embedding`` and equal ``label`` that reach ``cosine``.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the least id reachable over links) and
     ``kept`` (whether it is that one). Every link is verified in double precision. A pair right at

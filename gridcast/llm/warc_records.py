@@ -1,4 +1,4 @@
-"""Single WARC 1.1 records (ISO 28500) that hold HTTP responses, each in a gzip member of its own."""
+"""Single WARC 1.1 records (ISO 28500) that hold HTTP responses, each in its own gzip member."""
 
 import base64
 import gzip

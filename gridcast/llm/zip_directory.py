@@ -96,7 +96,8 @@ def read_directory(file: pa.NativeFile) -> Iterator[Member]:
     entries, size, offset = _directory_range(file)
     directory, at = file.read_at(size, offset), 0
     for _ in range(entries):
-        flags, method, crc, stored_size, size, *lengths, header = _CENTRAL_HEADER.fields(directory, at)
+        fields = _CENTRAL_HEADER.fields(directory, at)
+        flags, method, crc, stored_size, size, *lengths, header = fields
         name_at = at + _CENTRAL_HEADER.size
         extra_at, at = name_at + lengths[0], name_at + sum(lengths)
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")

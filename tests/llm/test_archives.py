@@ -19,7 +19,10 @@ from gridcast.llm.zip_directory import BadPackageError
 from tests.helpers import assert_same_rows, run_sql, values
 from tests.llm.corpus import prose, with_clashes
 
-RECORD = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:x\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+RECORD = (
+    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:x\r\n"
+    b"Content-Length: 2\r\n\r\nhi\r\n\r\n"
+)
 
 
 def zipped(members, comment=b""):
@@ -40,12 +43,16 @@ def index_line(offset, length=len(RECORD)):
 def test_members_are_located_as_the_standard_library_wrote_them(monkeypatch, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 100)
-    members = [("empty", b"", 0), ("été/b", b"b" * 3_000_000, 0), ("c", b"c" * 5000, 8), ("d", b"d", 0)]
+    members = [
+        ("empty", b"", 0), ("été/b", b"b" * 3_000_000, 0), ("c", b"c" * 5000, 8), ("d", b"d", 0)
+    ]
     data = zipped(members, comment=b"PK\x05\x06 is only a comment, however long it goes on")
     assert (b"PK\x06\x06" in data) == zip64
     file = pa.BufferReader(data)
     found = list(zip_directory.read_directory(file))
-    assert [(m.name, b"".join(zip_directory.stream_member(file, m)), m.method) for m in found] == members
+    assert [
+        (m.name, b"".join(zip_directory.stream_member(file, m)), m.method) for m in found
+    ] == members
     assert [m.size for m in found] == [len(content) for _, content, _ in members]
     assert list(zip_directory.read_directory(pa.BufferReader(zipped([])))) == []
 
@@ -75,18 +82,28 @@ def test_a_damaged_package_is_named(tmp_path, complaint):
 
 def test_a_foreign_package_is_read_by_range_alone(spark, tmp_path):
     junk = b"not a record " * 20_000
-    index = gzip.compress(b"!meta 0 {}\n" + index_line(0) + b"\n") + gzip.compress(index_line(len(RECORD + junk)))
+    parts = b"!meta 0 {}\n" + index_line(0) + b"\n", index_line(len(RECORD + junk))
+    index = b"".join(map(gzip.compress, parts))
     path = tmp_path / "foreign.wacz"
-    path.write_bytes(zipped([("indexes/index.cdx.gz", index, 0), ("archive/a.warc", RECORD + junk + RECORD, 0)]))
+    path.write_bytes(
+        zipped([("indexes/index.cdx.gz", index, 0), ("archive/a.warc", RECORD + junk + RECORD, 0)])
+    )
     packages = spark.createDataFrame([(str(path),), (str(path),), (None,)], "path string")
     records = read_records(locate_records(packages))
-    assert values(records, "page_id url record_type payload") == [(None, "urn:x", "resource", b"hi")] * 2
+    assert values(records, "page_id url record_type payload") == [
+        (None, "urn:x", "resource", b"hi")
+    ] * 2
 
 
 def test_pages_come_back_exactly_and_copies_are_stored_once(spark, tmp_path):
     tricky, long = "é🙂\r\n\r\nWARC/1.1\r\n\r\n", prose(300_000, 1)
     rows = [(n, f"http://hot.example/{n}", "the same page") for n in range(40)]
-    rows += [(50, None, None), (51, "http://a.example/ü b\r\nX: y", ""), (52, "", tricky), (-3, "x", tricky)]
+    rows += [
+        (50, None, None),
+        (51, "http://a.example/ü b\r\nX: y", ""),
+        (52, "", tricky),
+        (-3, "x", tricky),
+    ]
     rows += [(53, "x", long), (53, "x", long), (None, "x", "the same page")]
     pages = with_clashes(spark.createDataFrame(rows, "page_id long, url string, html string"))
     packages = write_packages(pages, tmp_path / "a folder", min_revisit_bytes=1, package_bytes=2000)
@@ -101,11 +118,15 @@ def test_pages_come_back_exactly_and_copies_are_stored_once(spark, tmp_path):
         *[(53, "response", None, long.encode())] * 2,
         (None, "response", None, b"the same page"),
     ]
-    assert values(records.where("page_id = 51"), "url") == [("http://a.example/%C3%BC%20b%0D%0AX:%20y",)]
+    assert values(records.where("page_id = 51"), "url") == [
+        ("http://a.example/%C3%BC%20b%0D%0AX:%20y",)
+    ]
 
     written = list(Path(tmp_path, "a folder").glob("*.zip"))
     assert len(written) == packages.count() > 4
-    plain = b"".join(gzip.decompress(zipfile.ZipFile(p).read("archive/data.warc.gz")) for p in written)
+    plain = b"".join(
+        gzip.decompress(zipfile.ZipFile(p).read("archive/data.warc.gz")) for p in written
+    )
     assert plain.count(b"WARC-Type: ") == len(rows) and plain.count(b"the same page") == 2
 
 

@@ -52,12 +52,16 @@ def test_repeated_keys_are_counted_exactly_although_one_is_a_third_of_all(spark)
 
     def each_word(chunk):
         found = split_words(chunk)
-        return found.hashes, found.owners, np.arange(len(found.hashes)) - found.offsets[found.owners]
+        return (
+            found.hashes, found.owners, np.arange(len(found.hashes)) - found.offsets[found.owners]
+        )
 
     docs = documents(spark, [(doc_id, " ".join(own)) for doc_id, own in texts.items()])
     with scratch_tables(spark) as store:
         found = postings.repeated_keys(docs.select("doc_id", "text"), each_word, store)
-        assert values(found, "doc_id position occurrences first_doc first_position") == sorted(expected)
+        assert values(
+            found, "doc_id position occurrences first_doc first_position"
+        ) == sorted(expected)
 
 
 def test_a_hot_key_sends_its_bucket_one_entry_per_chunk():
@@ -71,11 +75,15 @@ def test_a_hot_key_sends_its_bucket_one_entry_per_chunk():
 
 def test_components_of_a_long_path_a_star_and_repeated_links(spark):
     path = random.Random(1).sample(range(-20, 20), 40)
-    links = [*zip(path, path[1:]), *[(199, n) for n in range(100, 199)], (7000, 7000), (51, 50), (50, 51)]
+    links = [
+        *zip(path, path[1:]), *[(199, n) for n in range(100, 199)], (7000, 7000), (51, 50), (50, 51)
+    ]
     expected = least_reachable({n for link in links for n in link}, links)
     with scratch_tables(spark) as store:
         found = connected_components(spark.createDataFrame(links, "id long, other long"), store)
-        assert values(found, "id component_id") == sorted((n, c) for n, c in expected.items() if n != c)
+        assert values(found, "id component_id") == sorted(
+            (n, c) for n, c in expected.items() if n != c
+        )
 
 
 def test_scratch_tables_go_and_kept_ones_stay(spark):

@@ -1,4 +1,4 @@
-"""Latent retrieval against exact linear algebra and brute force. The benchmark items are made up."""
+"""Latent retrieval against exact linear algebra and brute force. The items are made up."""
 
 import random
 from functools import cache
@@ -10,7 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridcast.llm import latent_space
-from gridcast.llm.decontamination import common_subsequence_length, drop_contaminated, find_contamination
+from gridcast.llm.decontamination import (
+    common_subsequence_length,
+    drop_contaminated,
+    find_contamination,
+)
 from gridcast.llm.words import split_terms
 from tests.helpers import sample, values
 from tests.llm.corpus import documents, edited, prose, with_clashes, words
@@ -25,7 +29,9 @@ def test_the_bit_parallel_subsequence_equals_the_recursion(first, second):
     def longest(a, b):
         if a == len(first) or b == len(second):
             return 0
-        return max(longest(a + 1, b), longest(a, b + 1), longest(a + 1, b + 1) + (first[a] == second[b]))
+        return max(
+            longest(a + 1, b), longest(a, b + 1), longest(a + 1, b + 1) + (first[a] == second[b])
+        )
 
     assert common_subsequence_length(first, second) == longest(0, 0)
 
@@ -36,7 +42,9 @@ def test_the_distributed_svd_finds_the_exact_leading_directions(spark):
     idf = draw.uniform(1, 2, 600).astype(np.float32)
     matrix = np.array([np.bincount(row, minlength=600) for row in terms]) * idf
     exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[2][:6]
-    rows = spark.createDataFrame([(row, 1.0) for row in terms.tolist()], "terms array<int>, weight double")
+    rows = spark.createDataFrame(
+        [(row, 1.0) for row in terms.tolist()], "terms array<int>, weight double"
+    )
     found = latent_space.right_singular_vectors(rows.repartition(3), idf, rank=6, passes=2, seed=0)
     assert np.linalg.svd(exact @ found)[1] == pytest.approx(np.ones(6), abs=1e-3)
 
@@ -45,7 +53,9 @@ def test_copies_paraphrases_and_answers_are_told_from_shared_words(spark):
     items = {number: words(40, number) for number in range(6)} | {6: words(400, 6), 7: words(4, 7)}
 
     def reworded(item, step):
-        return " ".join(f"other{at}" if at % 5 < step else word for at, word in enumerate(items[item]))
+        return " ".join(
+            f"other{at}" if at % 5 < step else word for at, word in enumerate(items[item])
+        )
 
     texts = {
         10: f"{prose(100, 10)} {', '.join(items[0]).upper()}! {prose(77, 11)}",
@@ -62,7 +72,9 @@ def test_copies_paraphrases_and_answers_are_told_from_shared_words(spark):
     }
     listed = [(n, " ".join(own), "Forty-two" if n == 2 else None) for n, own in items.items()]
     listed += [listed[0], (8, None, None), (9, "?!", "")]
-    benchmark = with_clashes(spark.createDataFrame(listed, "item_id long, text string, answer string"))
+    benchmark = with_clashes(
+        spark.createDataFrame(listed, "item_id long, text string, answer string")
+    )
     docs = documents(spark, [*texts.items(), (10, texts[10]), (None, texts[10])])
     found = find_contamination(docs, benchmark, block_bytes=2000)
     assert values(found, "doc_id item_id lcs_share answer_found") == [
@@ -82,7 +94,9 @@ def test_recall_against_comparing_every_item_with_every_document(spark, large_di
     texts = [" ".join(host) for host in hosts]
     docs, items = split_terms(pa.array(texts)), split_terms(benchmark["text"].combine_chunks())
     shares = {
-        (doc, item_id): common_subsequence_length(items.of_text(item).tolist(), docs.of_text(doc).tolist())
+        (doc, item_id): common_subsequence_length(
+            items.of_text(item).tolist(), docs.of_text(doc).tolist()
+        )
         / items.sizes[item]
         for doc in range(len(texts))
         for item, item_id in enumerate(benchmark["item_id"].to_pylist())

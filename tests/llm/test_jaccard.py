@@ -31,7 +31,11 @@ def brute_force(texts, width, percent):
 
 def tricky_texts():
     """Groups around the threshold, a drifting chain, a third of near copies, and odd texts."""
-    texts = [edited(words(60, group), seed % 4, 100 * group + seed) for group in range(8) for seed in range(12)]
+    texts = [
+        edited(words(60, group), seed % 4, 100 * group + seed)
+        for group in range(8)
+        for seed in range(12)
+    ]
     drifting = words(150, 50)
     for step in range(25):
         texts.append(drifting := edited(drifting, 3, 1000 + step))
@@ -74,7 +78,9 @@ def tile_of(sets, percent):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=2, max_size=9), st.integers(1, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=2, max_size=9), st.integers(1, 100)
+)
 def test_no_filter_loses_a_link(sets, percent):
     tile = tile_of(sets, percent)
     linked = tile.verified(0, tile.candidates(0, np.arange(len(sets)) > 0))
@@ -90,7 +96,9 @@ def test_each_filter_spares_a_verification():
 
 
 def test_one_of_each_group_stays_and_the_threshold_itself_links(spark):
-    rows = [(3, "a b c d e f g"), (4, "a b c d e f g h"), (5, "b c d e f g h i"), (6, None), (7, None)]
+    rows = [
+        (3, "a b c d e f g"), (4, "a b c d e f g h"), (5, "b c d e f g h i"), (6, None), (7, None)
+    ]
     rows += [(8, prose(9, 1)), (8, prose(9, 1)), (9, "a"), (9, "b"), (None, "a b c d e f g")]
     docs = documents(spark, rows)
     kept = jaccard.drop_near_duplicates(docs)

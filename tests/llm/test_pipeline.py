@@ -37,7 +37,11 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
         **dict.fromkeys(CLASHING, ["mine"] * len(rows)),
     }
     land(tmp_path, "documents", pa.table(columns))
-    land(tmp_path, "labels", pa.table({"doc_id": range(150), "toxic": [int(n in toxic) for n in range(150)]}))
+    land(
+        tmp_path,
+        "labels",
+        pa.table({"doc_id": range(150), "toxic": [int(n in toxic) for n in range(150)]}),
+    )
     land(tmp_path, "benchmark", pa.table({"item_id": [1], "text": [prose(30, 999)]}))
 
     docs, dropped = queries.read_corpus_table(spark, tmp_path, "documents"), []
@@ -47,7 +51,9 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
         gone = Counter(values(before, "doc_id")) - Counter(values(docs, "doc_id"))
         dropped.append({doc_id for (doc_id,) in gone})
     assert dropped == [toxic, {2, 200}, {202}, set()]
-    assert [doc_id for doc_id, text in values(docs, "doc_id text") if text != texts[doc_id]] == [203]
+    assert [
+        doc_id for doc_id, text in values(docs, "doc_id text") if text != texts[doc_id]
+    ] == [203]
 
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     assert [row.position for row in mixed] == list(range(docs.count()))

@@ -98,15 +98,21 @@ def test_the_network_is_the_permutation_that_plain_python_computes(spark):
                 state[place] = (state[place] + step) % radices[place]
         return state
 
-    lists = spark.range(210).select(F.array(*[F.col("id") % radix for radix in radices]).alias("old"))
-    rows = values(lists.withColumn("new", feistel(F.col("old"), F.lit(radices), F.lit(KEY))), "old new")
+    lists = spark.range(210).select(
+        F.array(*[F.col("id") % radix for radix in radices]).alias("old")
+    )
+    rows = values(
+        lists.withColumn("new", feistel(F.col("old"), F.lit(radices), F.lit(KEY))), "old new"
+    )
     assert sorted(new for _, new in rows) == [old for old, _ in rows]
     assert all(plain(old) == new for old, new in rows)
 
 
 def test_the_sample_is_restored_exactly_by_a_plan_without_python_or_shuffle(spark, sample_dir):
     changed = queries.pseudonymous_documents(spark, sample_dir)
-    assert not re.search("Python|Arrow|Exchange", changed._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Exchange", changed._jdf.queryExecution().executedPlan().toString()
+    )
     assert changed.where("n_pseudonyms > 0").count() > 10
     back = changed.withColumn("text", pseudonymous_text(F.col("text"), queries.TRIAL_KEY, True))
     original = queries.read_corpus_table(spark, sample_dir, "documents")

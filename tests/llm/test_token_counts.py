@@ -58,7 +58,15 @@ def test_whole_tokens_are_never_merged(counter, monkeypatch):
 
 
 def test_odd_rows_each_get_their_count(spark, path, library):
-    rows = [(1, None), (2, ""), (3, "é"), (3, "é"), (4, prose(100_000, 1)), (5, "ab" * 20_000), (None, SPECIAL)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "é"),
+        (3, "é"),
+        (4, prose(100_000, 1)),
+        (5, "ab" * 20_000),
+        (None, SPECIAL),
+    ]
     expected = [(n, len((text or "").encode()), *counted(library, [text])) for n, text in rows]
     assert values(count_tokens(documents(spark, rows), path), "doc_id n_bytes n_tokens") == expected
 
@@ -70,5 +78,7 @@ def test_another_kind_of_tokenizer_is_refused(spark, path):
 
 def test_the_sample_is_counted_as_the_library_does(spark, sample_dir, library):
     docs = sample(sample_dir, "documents").sort_by("doc_id").to_pydict()
-    expected = [(n, count, count > 1024) for n, count in zip(docs["doc_id"], counted(library, docs["text"]))]
+    expected = [
+        (n, count, count > 1024) for n, count in zip(docs["doc_id"], counted(library, docs["text"]))
+    ]
     assert values(queries.token_counts(spark, sample_dir), "doc_id n_tokens over_limit") == expected

@@ -25,7 +25,10 @@ def test_the_machine_sums_over_all_pairs_and_knows_its_gradient():
     present, labels = draw.integers(2, size=(20, 6)).astype(float), draw.integers(2, size=20)
 
     def loss(bias, weights, factors):
-        pairs = [sum(factors[a] @ factors[b] for a, b in combinations(np.flatnonzero(row), 2)) for row in present]
+        pairs = [
+            sum(factors[a] @ factors[b] for a, b in combinations(np.flatnonzero(row), 2))
+            for row in present
+        ]
         odds = bias + present @ weights + pairs
         return np.mean(np.logaddexp(0, odds) - labels * odds)
 
@@ -55,8 +58,16 @@ def test_pairs_are_learned_that_additive_weights_cannot_express(spark):
 
 def test_odd_rows_get_defined_scores_and_the_end_of_a_long_text_counts(spark):
     rows = [(n, prose(20, n) + f" Blorpish{n}!" * (n % 4 == 0)) for n in range(400)]
-    labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (999, 1), (500, 0)]
-    odd = [(500, None), (501, ""), (502, "x " * 300_000), (503, "x " * 300_000 + "BLORPISHLY"), (None, "")]
+    labels = [(n, int(n % 4 == 0)) for n in range(400)] + [
+        (0, 0), (1, None), (None, 1), (999, 1), (500, 0)
+    ]
+    odd = [
+        (500, None),
+        (501, ""),
+        (502, "x " * 300_000),
+        (503, "x " * 300_000 + "BLORPISHLY"),
+        (None, ""),
+    ]
     docs = documents(spark, [*rows, rows[1], *odd])
     kept = drop_toxic(docs, fit_toxicity(docs, labels_of(spark, labels), max_rows=300))
     assert kept.columns == docs.columns
@@ -79,7 +90,9 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
 
 def test_neither_held_out_labels_nor_row_order_affect_a_score(spark, tiny_dir, tmp_path):
     labels = queries.read_corpus_table(spark, tiny_dir, "labels")
-    flipped = F.when(queries.is_held_out(labels["doc_id"]), 1 - labels["toxic"]).otherwise(labels["toxic"])
+    flipped = F.when(
+        queries.is_held_out(labels["doc_id"]), 1 - labels["toxic"]
+    ).otherwise(labels["toxic"])
     land(tmp_path, "labels", labels.withColumn("toxic", flipped).toArrow())
     docs = sample(tiny_dir, "documents")
     for part in (docs[120:], docs[:120]):

@@ -24,7 +24,9 @@ def at_cosine(vectors, cosine, random):
 
 
 def embeddings(spark, rows):
-    return with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    return with_clashes(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    )
 
 
 def test_list_decoding_finds_exactly_the_directions_that_are_exceeded():
@@ -50,7 +52,9 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     first = unit(random.normal(size=(1200, 64)))
     second = np.r_[at_cosine(first[:600], 0.9301, random), at_cosine(first[600:], 0.9299, random)]
     rows = [(n, vector, 0) for n, vector in enumerate(np.r_[first, second].tolist())]
-    links = np.array([n for _, n in values(cosine_components(embeddings(spark, rows)), "vec_id n_links")])
+    links = np.array(
+        [n for _, n in values(cosine_components(embeddings(spark, rows)), "vec_id n_links")]
+    )
     assert links.max() == 1 and (links[:1200] == links[1200:]).all()
     assert links[:600].mean() > 0.95 and not links[600:1200].any()
 
@@ -60,7 +64,9 @@ def test_links_and_groups_equal_brute_force_with_a_hot_cluster_in_many_blocks(sp
     lone = unit(random.normal(size=(300, 32)))
     hot = at_cosine(np.tile(lone[0], (200, 1)), 0.99, random)
     arc = [np.cos(0.22 * n) * np.eye(32)[0] + np.sin(0.22 * n) * np.eye(32)[1] for n in range(12)]
-    vectors = random.permutation(np.r_[lone, hot, 3 * hot[:20], hot[:9], np.tile(lone[1], (30, 1)), arc])
+    vectors = random.permutation(
+        np.r_[lone, hot, 3 * hot[:20], hot[:9], np.tile(lone[1], (30, 1)), arc]
+    )
     labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
     least = least_reachable(range(len(vectors)), zip(*np.nonzero(np.triu(linked, 1))))
@@ -72,8 +78,15 @@ def test_links_and_groups_equal_brute_force_with_a_hot_cluster_in_many_blocks(sp
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd + odd)]
-    rows += [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None), (14, [1.0, 0.0, 0.0], 1), (15, [1.0, 0.0], 2)]
-    rows += [(16, [1e300, 0.0], 1), (17, [1e-300, 0.0], 1), (17, [1e-300, 0.0], 1), (None, [1.0, 0.0], 1)]
+    rows += [
+        (12, [1.0, 0.0], None),
+        (13, [1.0, 0.0], None),
+        (14, [1.0, 0.0, 0.0], 1),
+        (15, [1.0, 0.0], 2),
+    ]
+    rows += [
+        (16, [1e300, 0.0], 1), (17, [1e-300, 0.0], 1), (17, [1e-300, 0.0], 1), (None, [1.0, 0.0], 1)
+    ]
     alone = [(n, 0, n, True) for n in range(16)]
     found = cosine_components(embeddings(spark, rows))
     assert values(found, RESULT) == [*alone, (16, 1, 16, True), (17, 1, 16, False)]

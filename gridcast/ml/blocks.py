@@ -12,12 +12,12 @@ import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +33,8 @@ MAX_PARTITION_ROWS = 1_000_000
 _FAN_IN = 32
 
 # A task that fits one TCP segment waits 40 ms for a delayed acknowledgement on its way to the
-# Python worker, which is longer than most passes take. This many bytes more get it there at once.
-_TASK_FILLER = 1 << 17
+# Python worker, which is longer than most passes take. One of this size gets there at once.
+_MIN_TASK_BYTES = 70_000
 
 
 class Block(NamedTuple):
@@ -46,8 +46,8 @@ class Block(NamedTuple):
     row_hash: np.ndarray
 
 
-# A function of a block, or of whatever a learner has changed its blocks into.
-Statistic = Callable[[Any], Sequence[np.ndarray]]
+# A function of a block, or of whatever a learner has changed its blocks into, and of arguments.
+Statistic = Callable[..., Sequence[np.ndarray]]
 Addition = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -90,6 +90,16 @@ def add_up(parts: Iterable[Sequence | None], add: Addition = operator.add) -> Se
     return reduce(add_lists, parts, None)
 
 
+@lru_cache(maxsize=16)
+def _pickled_task(statistic: Statistic, add: Addition) -> bytes:
+    """The code of a pass. It is the same for a whole fit, and slow to pickle."""
+
+    def own_total(blocks: Iterable, arguments: tuple) -> Sequence | None:
+        return add_up((statistic(block, *arguments) for block in blocks), add)
+
+    return cloudpickle.dumps(own_total).ljust(_MIN_TASK_BYTES)
+
+
 class Blocks:
     """Blocks cached across the cluster. Lost ones are rebuilt from their lineage."""
 
@@ -97,13 +107,14 @@ class Blocks:
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._partitions = blocks.getNumPartitions()
 
-    def total(self, statistic: Statistic, add: Addition = operator.add) -> Sequence[np.ndarray]:
+    def total(
+        self, statistic: Statistic, *arguments: object, add: Addition = operator.add
+    ) -> Sequence[np.ndarray]:
         """Add up a statistic as a tree of fixed shape, so that every rerun gives the same bits."""
-
-        def own_total(index: int, blocks: Iterable, _filler: bytes = bytes(_TASK_FILLER)) -> list:
-            return [(index, add_up(map(statistic, blocks), add))]
-
-        sums = self._blocks.mapPartitionsWithIndex(own_total)
+        task = _pickled_task(statistic, add)
+        sums = self._blocks.mapPartitionsWithIndex(
+            lambda index, blocks: [(index, pickle.loads(task)(blocks, arguments))]
+        )
         width = self._partitions
         while width > _FAN_IN:
             width = math.ceil(width / _FAN_IN)

@@ -78,6 +78,10 @@ class _Round:
     leaf: np.ndarray | None = None
 
 
+# The features, cuts and leaves of a finished round.
+_Nodes = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
 def summable(values: np.ndarray) -> np.ndarray:
     """The values rounded so that their sum is the same in any order."""
     return np.rint(values / _SUM_UNIT) * _SUM_UNIT
@@ -124,10 +128,10 @@ def _to_bins(block: Block, edges: np.ndarray, base: np.ndarray, start: Trees | N
     return _Binned(compact, block.labels.T.copy(), held_out, scores, block.row_hash)
 
 
-def _apply(block: _Binned, rounds: Sequence[_Round]) -> _Binned:
+def _apply(block: _Binned, rounds: Sequence[_Nodes]) -> _Binned:
     scores = block.scores.copy()
-    for done in rounds:
-        scores += leaf_values(block.bins, done.feature, done.cut, done.leaf)
+    for nodes in rounds:
+        scores += leaf_values(block.bins, *nodes)
     return block._replace(scores=scores)
 
 
@@ -156,9 +160,9 @@ def _histograms(
 
 
 def _measure(
-    block: _Binned, unapplied: Sequence[_Round], trees: _Round, settings: Boosting
+    block: _Binned, unapplied: Sequence[_Nodes], growing: dict, settings: Boosting
 ) -> list[np.ndarray]:
-    """Each output's two error sums, and the histograms of the open nodes of the growing trees."""
+    """Each output's two error sums, and the histograms of the open nodes of the growing round."""
     bins, labels, held_out, scores, row_hash = _apply(block, unapplied)
     output = np.arange(len(scores))[:, None]
     if settings.softmax:
@@ -170,10 +174,10 @@ def _measure(
 
     left_out = held_out
     if settings.row_share < 1:
-        draws = row_draws(row_hash, settings.seed, trees.number)
+        draws = row_draws(row_hash, settings.seed, growing["number"])
         left_out = held_out | (draws >= settings.row_share)
-    nodes = 2**trees.levels
-    node = route(bins, trees.feature, trees.cut, trees.levels) + output * nodes
+    nodes = 2 ** growing["levels"]
+    node = route(bins, growing["feature"], growing["cut"], growing["levels"]) + output * nodes
     # Rows that are left out go to a spare node, which is cut off afterwards.
     spare = len(scores) * nodes * settings.bins
     first_cell = np.where(left_out, spare, node * settings.bins)
@@ -221,9 +225,10 @@ def early_stop(errors: np.ndarray, patience: int | None) -> tuple[int, int | Non
     return (int(best[stalled[0] - 1]), int(stalled[0])) if len(stalled) else (int(best[-1]), None)
 
 
-def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Round], np.ndarray]:
+def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Nodes], np.ndarray]:
     """Run the passes. Returns the finished rounds and both error sums after each of them."""
-    finished: list[_Round] = []
+    measure = partial(_measure, settings=settings)
+    finished: list[_Nodes] = []
     errors = np.zeros((settings.rounds + 1, 2, outputs))
     scored, applied = binned, 0
     try:
@@ -233,9 +238,7 @@ def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Round
                 source, first = (scored, applied) if done % _ROUNDS_PER_REBUILD else (binned, 0)
                 scored, applied = source.changed(partial(_apply, rounds=finished[first:])), done
             trees = _Round(done, *np.zeros((2, outputs, 2**settings.depth - 1), np.intp))
-            unapplied = finished[applied:]
-            measure = partial(_measure, unapplied=unapplied, trees=trees, settings=settings)
-            errors[done], histogram = scored.total(measure)
+            errors[done], histogram = scored.total(measure, finished[applied:], vars(trees))
             if stale not in (scored, binned):
                 stale.release()
 
@@ -245,8 +248,9 @@ def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Round
                 return finished, curves
             _deepen(trees, histogram, settings)
             while trees.leaf is None:
-                _deepen(trees, scored.total(measure)[1], settings)
-            finished.append(trees)
+                _, histogram = scored.total(measure, finished[applied:], vars(trees))
+                _deepen(trees, histogram, settings)
+            finished.append((trees.feature, trees.cut, trees.leaf))
     finally:
         scored.release()
         binned.release()
@@ -256,17 +260,15 @@ def _fit_arrays(
     blocks: Blocks, settings: Boosting, outputs: int, start: Trees | None
 ) -> tuple[np.ndarray, ...]:
     """Per output: the base score, the three arrays of the new trees, and both error curves."""
-    counted = blocks.total(_value_counts, _add_counts)
+    counted = blocks.total(_value_counts, add=_add_counts)
     edges = np.array([_bin_edges(*feature, settings.bins) for feature in counted])
     rows, train_rows, label_sums = blocks.total(partial(_overview, outputs=outputs))
     base = np.zeros(outputs) if start or settings.softmax else label_sums / train_rows.clip(min=1)
     binned = blocks.changed(partial(_to_bins, edges=edges, base=base, start=start))
     finished, error_sums = _grow(binned, outputs, settings)
 
-    split_feature = np.stack([trees.feature for trees in finished], axis=1)
-    cut = np.stack([trees.cut for trees in finished], axis=1)
+    split_feature, cut, leaf = (np.stack(part, axis=1) for part in zip(*finished))
     threshold = np.c_[edges, np.full(len(edges), np.inf)][split_feature, cut]
-    leaf = np.stack([trees.leaf for trees in finished], axis=1)
     errors = error_sums / np.array([train_rows, rows - train_rows]).clip(min=1)
     return base, split_feature, threshold, leaf, errors.T
 

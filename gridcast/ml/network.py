@@ -144,7 +144,7 @@ def _error_sums(block: Block, weights: np.ndarray) -> list:
 
 
 def _batch_sums(
-    weights: np.ndarray, epoch: int, batch: int, settings: Training, measure: bool, block: Block
+    block: Block, weights: np.ndarray, epoch: int, batch: int, measure: bool, settings: Training
 ) -> list:
     """A batch's rows and summed gradient and, to ``measure``, the error sums of all rows."""
     dealt = row_draws(block.row_hash, settings.seed + 1, epoch) * settings.batches
@@ -172,12 +172,11 @@ def train(blocks: Blocks, start: Network, settings: Training, curve: bool = Fals
     scaling = start.scaling
     scaled = blocks.changed(lambda block: block._replace(features=_scaled(block.features, scaling)))
     state = [start.weights, np.zeros_like(start.weights), np.zeros_like(start.weights), 0]
-    measured = []
+    batch_sums, measured = partial(_batch_sums, settings=settings), []
     try:
         for epoch, batch in product(range(settings.epochs), range(settings.batches)):
             measure = curve and batch == 0
-            step = partial(_batch_sums, state[0], epoch, batch, settings, measure)
-            rows, gradient, *errors = scaled.total(step)
+            rows, gradient, *errors = scaled.total(batch_sums, state[0], epoch, batch, measure)
             if measure:
                 measured.append(errors)
             if rows:

@@ -24,8 +24,8 @@ class InProcessBlocks:
     def __init__(self, blocks):
         self.blocks = list(blocks)
 
-    def total(self, statistic, add=operator.add):
-        return add_up(map(statistic, self.blocks), add)
+    def total(self, statistic, *arguments, add=operator.add):
+        return add_up((statistic(block, *arguments) for block in self.blocks), add)
 
     def changed(self, change):
         return InProcessBlocks(map(change, self.blocks))

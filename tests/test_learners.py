@@ -211,15 +211,15 @@ def test_losing_every_cached_block_changes_nothing(spark, monkeypatch):
     undisturbed = fitting.fit_gbt(rows, FEATURES, "y", twelve, ["id"])
     total, passes = Blocks.total, count()
 
-    def total_after_loss(self, *arguments):
-        if next(passes) == 40:
+    def total_after_loss(self, *arguments, **options):
+        if next(passes) == 22:
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
-        return total(self, *arguments)
+        return total(self, *arguments, **options)
 
     monkeypatch.setattr(Blocks, "total", total_after_loss)
     disturbed = fitting.fit_gbt(rows, FEATURES, "y", twelve, ["id"])
-    assert next(passes) > 40
+    assert next(passes) > 22
     np.testing.assert_allclose(disturbed.predict(inputs), undisturbed.predict(inputs))
 
 

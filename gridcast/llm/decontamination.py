@@ -48,8 +48,8 @@ class Thresholds:
     with the answer nearby. Items of fewer than ``min_words`` occur by chance and are ignored.
     """
 
-    cosine: float = 0.4
-    extent: float = 0.35
+    cosine: float = 0.25
+    extent: float = 0.4
     lcs: float = 0.7
     lcs_with_answer: float = 0.5
     min_words: int = 8
@@ -143,16 +143,16 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     thresholds: Thresholds = Thresholds(),
-    rank: int = 128,
-    fit_passages: int = 10_000,
+    rank: int = 160,
+    passes: int = 1,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """One row per document and benchmark item in it; clean documents have none.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. The result has ``doc_id``,
-    ``item_id`` and, for the best place, ``lcs_share``, ``answer_found`` and ``cosine``. The latent
-    space is fitted on ``fit_passages``, but every passage of every text is searched. The corpus is
-    not shuffled: it is read once for each ``block_bytes`` of benchmark text, which is broadcast.
+    ``item_id`` and, for the best place, ``lcs_share``, ``answer_found`` and ``cosine``. The corpus
+    is never shuffled. It is read for the IDF, for each of the ``passes`` of the SVD, and for each
+    ``block_bytes`` of benchmark text, which is broadcast.
 
     Null and empty texts and items match nothing, and neither does an empty table. Documents
     without an id are left out; an item without one is reported with null. Repeated rows count
@@ -165,7 +165,7 @@ def find_contamination(
         last_block = items.agg(F.max("block")).first()[0]
         if last_block is None:
             return empty_table(spark, from_arrow_schema(_MATCHES))
-        term_vectors = fit_term_vectors(texts, items, rank, fit_passages)
+        term_vectors = fit_term_vectors(texts, items, rank, passes)
         found = []
         for number in range(last_block + 1):
             block = items.where(F.col("block") == number).toArrow().combine_chunks()

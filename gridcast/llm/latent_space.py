@@ -4,17 +4,18 @@ Texts are cut into *strips* of ``STRIP_WORDS`` hashed words, and a *passage* is
 next one. Passages thus overlap by half, yet each word is projected only once.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.arrays import from_lists, offsets_of, ranges, runs, to_lists
+from gridcast.llm.arrays import offsets_of, ranges, runs
 from gridcast.llm.words import Words, split_terms, text_chunks
-from gridcast.llm.workspace import scratch_tables
 
 STRIP_WORDS = 24
 TERMS = 1 << 15
@@ -22,7 +23,8 @@ TERMS = 1 << 15
 PADDING = TERMS
 OVERSAMPLING = 8
 SLAB_TERMS = 512
-TASK_PASSAGES = 2048
+# Each task of the SVD sends off a whole matrix of terms, so it should read much more than that.
+TASK_STRIPS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -50,17 +52,33 @@ class Passages:
         """The sum of each passage's term vectors."""
         return _sum_rows(_sum_rows(term_vectors, self.strips), self.halves)
 
+    def add_to_terms(self, vectors: np.ndarray, totals: np.ndarray) -> None:
+        """Add each passage's vector to the row of each of its terms: ``project`` transposed."""
+        by_strip = np.zeros((len(self.strips), vectors.shape[1]), vectors.dtype)
+        for half in self.halves.T:
+            by_strip[half] += vectors
+        places = np.argsort(self.strips.ravel().astype(np.uint16), kind="stable")
+        places = places[: np.count_nonzero(self.strips != PADDING)]
+        terms, strips = self.strips.ravel()[places], places // STRIP_WORDS
+        starts, counts = runs(terms)
+        # Terms that are equally frequent here can be summed side by side.
+        order = np.argsort(counts, kind="stable")
+        for alike in np.split(order, runs(counts[order])[0])[1:]:
+            picks = strips[starts[alike, None] + np.arange(counts[alike[0]])]
+            totals[terms[starts[alike]]] += _sum_rows(by_strip, picks)
+
 
 def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """For each row of ``picks``, the sum of those rows of ``table``, in cache-sized steps."""
-    sums = np.empty((len(picks), table.shape[1]), table.dtype)
-    for at in range(0, len(picks), 64):
-        table.take(picks[at : at + 64].T, axis=0).sum(axis=0, out=sums[at : at + 64])
+    sums = np.zeros((len(picks), table.shape[1]), table.dtype)
+    for row, column in product(range(0, len(picks), 64), range(0, picks.shape[1], 256)):
+        some = picks[row : row + 64, column : column + 256]
+        sums[row : row + 64] += table.take(some.T, axis=0).sum(axis=0)
     return sums
 
 
-def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """Each term's IDF over all strips of all texts, and the number of strips."""
+def term_counts(texts: DataFrame) -> np.ndarray:
+    """How many strips of the texts hold each term; the place of ``PADDING`` counts all strips."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holding, total = np.zeros(TERMS + 1, np.int64), 0
@@ -73,97 +91,79 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
     partial_counts = texts.select("text").mapInArrow(count, "term long, strips long")
     counts = partial_counts.groupBy("term").agg(F.sum("strips").alias("strips")).toArrow()
-    holding = np.zeros(TERMS + 1)
-    holding[counts["term"].to_numpy()] = counts["strips"].to_numpy()
-    idf = np.log((holding[PADDING] + 1) / (holding + 0.5))
-    idf[PADDING] = 0
-    return idf.astype(np.float32), int(holding[PADDING])
-
-
-def _passage_sample(texts: DataFrame, limit: int, seed: int) -> DataFrame:
-    """The ``terms`` of at most ``limit`` distinct passages, chosen by hash."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            passages = Passages.of(split_terms(chunk["text"]))
-            terms = passages.strips[passages.halves].ravel()
-            offsets = np.arange(0, len(terms) + 1, 2 * STRIP_WORDS)
-            yield pa.record_batch({"terms": to_lists(terms, offsets)})
+    return np.bincount(counts["term"].to_numpy(), counts["strips"].to_numpy(), TERMS + 1)
 
-    distinct = texts.select("text").mapInArrow(cut, "terms array<int>").distinct()
-    return distinct.orderBy(F.xxhash64(F.lit(seed), "terms")).limit(limit)
 
+def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """``A' W A basis``, where ``A`` is the TF-IDF of all passages.
 
-def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A' A basis``, where ``A`` holds the rows' TF-IDF at a squared length of their ``weight``.
-
-    Each task multiplies its own rows, and the tasks' results are added up slab by slab.
+    ``W`` is their text's weight over their words' squared IDF, so that short ones count as much as
+    long ones. Each task multiplies its own passages, and the results are added up slab by slab.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(idf[:, None] * basis)
+    shared = texts.sparkSession.sparkContext.broadcast(idf[:, None] * basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(shared.value)
-        for batch in batches:
-            terms = np.sort(from_lists(batch["terms"])[0].reshape(len(batch), 2 * STRIP_WORDS))
-            owners = np.repeat(np.arange(len(batch)), terms.shape[1])
-            firsts, repeats = runs(owners, terms.ravel())
-            owners, held = owners[firsts], terms.ravel()[firsts]
-            repeats = repeats.astype(np.float32)
-            scale = batch["weight"].to_numpy() / np.bincount(owners, (repeats * idf[held]) ** 2)
-            images = _sum_rows(shared.value, terms) * scale[:, None].astype(np.float32)
-            for image, first, count in zip(images, *runs(owners)):
-                own = slice(first, first + count)
-                total[held[own]] += repeats[own, None] * image
+        for chunk in text_chunks(batches, 4 << 20):
+            passages = Passages.of(split_terms(chunk["text"]))
+            images = passages.project(shared.value)
+            weights = chunk["weight"].to_numpy()[passages.owners, None]
+            images *= (weights / passages.project(idf[:, None] ** 2)).astype(np.float32)
+            passages.add_to_terms(images, total)
         starts = range(0, len(total), SLAB_TERMS)
         slabs = [total[at : at + SLAB_TERMS].tobytes() for at in starts]
         yield pa.record_batch({"start": list(starts), "slab": slabs})
 
-    def add(parts: pa.Table) -> pa.Table:
-        slab = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["slab"])
-        return pa.table({"start": parts["start"][:1], "slab": [slab.tobytes()]})
+    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slab = np.float32(0)
+        for some in parts:
+            slab += sum(np.frombuffer(part.as_buffer(), np.float32) for part in some["slab"])
+        yield pa.record_batch({"start": some["start"][:1], "slab": [slab.tobytes()]})
 
     schema = "start long, slab binary"
-    slabs = rows.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add, schema).toArrow()
+    slabs = texts.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add, schema).toArrow()
     shared.destroy()
     product = np.frombuffer(b"".join(slabs.sort_by("start")["slab"].to_pylist()), np.float32)
     return idf[:, None] * product.reshape(basis.shape)
 
 
 def right_singular_vectors(
-    rows: DataFrame, idf: np.ndarray, rank: int, passes: int, seed: int
-) -> np.ndarray:
-    """The leading ``rank`` directions of the rows' TF-IDF, or fewer if the rows span fewer."""
+    texts: DataFrame, idf: np.ndarray, rank: int, passes: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``rank`` leading directions of the passages, and their singular values up to a factor.
+
+    ``texts`` has ``text`` and ``weight``. One pass finds the range of a random sketch, and each
+    further one is a power iteration.
+    """
     random = np.random.default_rng(seed)
     basis = random.standard_normal((len(idf), rank + OVERSAMPLING), np.float32)
     for _ in range(passes):
-        sketch = _gram_product(rows, idf, basis).astype(np.float64)
-        energies, axes = np.linalg.eigh(sketch.T @ sketch)
+        basis = _gram_product(texts, idf, basis)
+        gram = sum(slab.T @ slab.astype(np.float64) for slab in np.array_split(basis, 16))
+        energies, axes = np.linalg.eigh(gram)
         leading = np.flatnonzero(energies > 1e-10 * energies[-1])[::-1]
-        basis = (sketch @ (axes[:, leading] / np.sqrt(energies[leading]))).astype(np.float32)
-    return basis[:, :rank]
+        basis = basis @ (axes[:, leading] / np.sqrt(energies[leading])).astype(np.float32)
+    return basis[:, :rank], (energies[leading[:rank]] ** 0.25).astype(np.float32)
 
 
 def fit_term_vectors(
-    corpus: DataFrame,
-    queries: DataFrame,
-    rank: int = 128,
-    fit_passages: int = 10_000,
-    passes: int = 2,
-    seed: int = 0,
+    corpus: DataFrame, queries: DataFrame, rank: int = 160, passes: int = 1, seed: int = 0
 ) -> np.ndarray:
     """Each hashed term's latent vector times its IDF: ``TERMS`` by ``rank`` at any corpus size.
 
-    IDF covers every text. The SVD is fitted on at most ``fit_passages`` of the corpus and as many
-    of the queries. Both samples weigh the same in all, or the space would know nothing of the few
-    queries. At least one text must have a word.
+    IDF and SVD cover every passage of every text. Corpus and queries weigh the same in all, or the
+    space would know nothing of the few queries. At least one text must have a word.
     """
-    idf, strips = inverse_frequencies(corpus.select("text").union(queries.select("text")))
-    lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(strips))
-    with scratch_tables(corpus.sparkSession) as store:
-        weighted, total = [], 0
-        for texts in (corpus.where(lot < 2 * fit_passages), queries):
-            sample = store(_passage_sample(texts, fit_passages, seed))
-            total += (count := sample.count())
-            weighted.append(sample.withColumn("weight", F.lit(1 / max(count, 1))))
-        rows = weighted[0].union(weighted[1]).repartition(-(-total // TASK_PASSAGES))
-        return idf[:, None] * right_singular_vectors(rows, idf, rank, passes, seed)
+    counts = [term_counts(texts) for texts in (corpus, queries)]
+    strips = sum(counts)[PADDING]
+    idf = np.log((strips + 1) / (sum(counts) + 0.5)).astype(np.float32)
+    idf[PADDING] = 0
+    corpus, queries = (
+        texts.select("text", F.lit(1 / max(float(own[PADDING]), 1)).alias("weight"))
+        for texts, own in zip((corpus, queries), counts)
+    )
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    texts = corpus.union(queries).coalesce(max(cores, math.ceil(strips / TASK_STRIPS)))
+    directions, strengths = right_singular_vectors(texts, idf, rank, passes, seed)
+    # Undivided, the few directions of common words would make all passages look alike.
+    return idf[:, None] * directions / strengths

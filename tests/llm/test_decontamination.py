@@ -38,14 +38,16 @@ def test_the_bit_parallel_subsequence_equals_the_recursion(first, second):
 
 def test_the_distributed_svd_finds_the_exact_leading_directions(spark):
     draw = np.random.default_rng(0)
-    terms = draw.integers(10, size=(300, 48)) + 10 * draw.integers(6, size=(300, 1))
-    idf = draw.uniform(1, 2, 600).astype(np.float32)
-    matrix = np.array([np.bincount(row, minlength=600) for row in terms]) * idf
-    exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[2][:6]
-    rows = spark.createDataFrame(
-        [(row, 1.0) for row in terms.tolist()], "terms array<int>, weight double"
-    )
-    found = latent_space.right_singular_vectors(rows.repartition(3), idf, rank=6, passes=2, seed=0)
+    topics = draw.integers(10, size=(300, 60)) + 10 * draw.integers(6, size=(300, 1))
+    texts, weights = [" ".join(map(str, own)) for own in topics], draw.uniform(1, 2, 300)
+    terms = (split_terms(pa.array(texts)).hashes % latent_space.TERMS).astype(int).reshape(300, 60)
+    used, idf = np.unique(terms), draw.uniform(1, 2, latent_space.TERMS + 1).astype(np.float32)
+    idf[latent_space.PADDING] = 0
+    counts = [(terms[:, at : at + 48, None] == used).sum(axis=1) for at in (0, 24)]
+    scales = np.sqrt(weights / (np.array(counts) @ idf[used] ** 2))
+    exact = np.linalg.svd(np.vstack(counts * scales[..., None]) * idf[used])[2][:6]
+    rows = spark.createDataFrame(pa.table({"text": texts, "weight": weights})).repartition(3)
+    found = latent_space.right_singular_vectors(rows, idf, rank=6, passes=2, seed=0)[0][used]
     assert np.linalg.svd(exact @ found)[1] == pytest.approx(np.ones(6), abs=1e-3)
 
 

@@ -21,7 +21,7 @@ from gridcast.llm.arrays import from_lists, offsets_of, ranges
 from gridcast.llm.components import connected_components, merge_labels
 from gridcast.llm.grouping import one_row_per_id, one_text_per_id, with_group_value, without_ids
 from gridcast.llm.postings import repeated_keys
-from gridcast.llm.tiles import block_lists, compare_in_tiles, cut_blocks
+from gridcast.llm.tiles import block_lists, compare_in_tiles, cut_blocks, without_commonest
 from gridcast.llm.words import distinct_per_text, split_words, text_chunks
 from gridcast.llm.workspace import Store, keep, scratch_tables
 
@@ -183,20 +183,14 @@ def _links(sets: DataFrame, lists: DataFrame, hosts: DataFrame, percent: int) ->
 def _lists_by_component(
     postings: DataFrame, members: DataFrame, block_docs: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
-    """Block lists in which a large component has blocks of its own, and the hosts among them.
-
-    For each token, the component with the most such blocks hosts none, and so never meets itself.
-    """
+    """Block lists in which a large component has blocks of its own, and the hosts among them."""
     component = F.col("component_id")
     weighed = with_group_value(members, ["component_id"], "id", total=(F.sum, "load"))
     group = F.when(F.col("total") > block_docs, F.bitwise_not(component)).otherwise(F.col("hub"))
     blocks = cut_blocks(weighed, group, F.col("load"), block_docs)
     alike = F.when(F.min(component) == F.max(component), F.min(component)).alias("component_id")
-    lists = store(_lists(postings, blocks.join(members.select("id", component), "id"), alike))
-    counts = lists.where(component.isNotNull()).groupBy("key", component).count()
-    commonest = counts.groupBy("key").agg(F.max(F.struct("count", component)).alias("most"))
-    resting = commonest.select("key", "most.component_id")
-    return lists, lists.join(resting, resting.columns, "left_anti")
+    lists = store(_lists(postings, blocks, alike))
+    return lists, without_commonest(lists, "component_id")
 
 
 def _components(sets: DataFrame, percent: int, block_docs: int, store: Store) -> DataFrame:

@@ -16,6 +16,8 @@ from gridcast.llm.arrays import ranges
 
 MAX_CODEWORDS = 512
 MIN_BLOCK_WIDTH = 16
+# With how many unrelated vectors a vector should share a filter, on average.
+CHANCE_PARTNERS = 0.2
 
 
 @dataclass(frozen=True)
@@ -109,12 +111,13 @@ def design_code(
 ) -> ProductCode:
     """A code that finds ``recall`` of the pairs at ``cosine``, and closer pairs more often.
 
-    It has enough directions for a vector to share a filter with about one of ``vectors`` unrelated
+    It has so many directions that a vector rarely shares a filter with any of ``vectors`` unrelated
     ones. As the code is rotated at random, random pairs measure the recall for any data.
     """
     filters = 8
     while True:
-        code = random_code(max(dimension, 2), filters**2 * max(vectors, 100), filters, seed)
+        directions = math.ceil(filters**2 * max(vectors, 100) / CHANCE_PARTNERS)
+        code = random_code(max(dimension, 2), directions, filters, seed)
         if pair_recall(code, cosine, seed) >= recall:
             return code
         filters = math.ceil(filters * 1.4)

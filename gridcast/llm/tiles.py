@@ -20,10 +20,11 @@ def cut_blocks(members: DataFrame, group: Column, load: Column, block_load: int)
 
     ``lead`` marks one block of each group: all of a small group, a random part of a large one.
     """
-    grouped = members.select("id", group.alias("group"), load.alias("own"))
-    loaded = with_group_value(grouped, ["group"], "id", load=(F.sum, "own"))
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("load") / block_load))
-    return loaded.select("id", F.xxhash64("group", part).alias("block"), (part == 0).alias("lead"))
+    grouped = members.withColumn("_group", group)
+    loaded = with_group_value(grouped, ["_group"], "id", _load=(F.sum, load))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("_load") / block_load))
+    block, lead = F.xxhash64("_group", part).alias("block"), (part == 0).alias("lead")
+    return loaded.select(*members.columns, block, lead)
 
 
 def block_lists(postings: DataFrame, blocks: DataFrame, *summaries: Column) -> DataFrame:
@@ -32,6 +33,16 @@ def block_lists(postings: DataFrame, blocks: DataFrame, *summaries: Column) -> D
     return placed.agg(F.collect_list("id").alias("ids"), *summaries)
 
 
+def without_commonest(lists: DataFrame, kind: str) -> DataFrame:
+    """The ``block_lists`` less those with their key's commonest non-null value of ``kind``.
+
+    With the others as hosts, these still meet everyone else but never each other.
+    """
+    counts = lists.where(F.col(kind).isNotNull()).groupBy("key", kind).count()
+    commonest = counts.groupBy("key").agg(F.max(F.struct("count", kind))[kind].alias(kind))
+    return lists.join(commonest, ["key", kind], "left_anti")
+
+
 def compare_in_tiles(
     lists: DataFrame,
     hosts: DataFrame,

@@ -1,20 +1,21 @@
 """Near-duplicate embeddings: list-decode to spherical-cap filters, join on them, and verify."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.arrays import from_lists, scramble
 from gridcast.llm.components import connected_components, merge_labels
 from gridcast.llm.grouping import one_row_per_id, with_group_value
 from gridcast.llm.product_code import ProductCode, design_code
-from gridcast.llm.tiles import block_lists, compare_in_tiles, cut_blocks
+from gridcast.llm.tiles import block_lists, compare_in_tiles, cut_blocks, without_commonest
 from gridcast.llm.workspace import Store, keep, scratch_tables
-from gridcast.operators.skew import spread_over_cores
+from gridcast.operators.skew import lookup_join, spread_over_cores
 
 DECODE_ROWS = 1024
 
@@ -38,9 +39,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     directed = F.exists("embedding", lambda value: value != 0)
     digests = {f"digest_{n}": F.xxhash64(F.lit(n), "label", "embedding") for n in range(2)}
     marked = vectors.where(F.col("label").isNotNull() & finite & directed).withColumns(digests)
-    counted = with_group_value(
-        marked, [*digests], "id", first=(F.min, "id"), copies=(F.sum, F.lit(1))
-    )
+    values = {"first": (F.min, "id"), "copies": (F.sum, F.lit(1))}
+    counted = with_group_value(marked, list(digests), "id", **values)
     space = F.xxhash64("label", F.size("embedding")).alias("space")
     return counted.select("id", "first", "copies", space, "embedding")
 
@@ -73,17 +73,49 @@ def _verify_tile(cosine: float, tile: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "other": labels, "links": links}).filter(links > 0)
 
 
-def _tile_links(
+def _dot(first: Column | str, second: Column | str) -> Column:
+    products = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+
+
+def _cores(crowded: DataFrame, cosine: float, store: Store) -> DataFrame:
+    """The links among the vectors within half the threshold angle of their group's mean.
+
+    By the triangle inequality these all link with each other, so they need only be counted.
+    """
+    coordinates = crowded.select("hub", F.posexplode("embedding")).groupBy("hub", "pos")
+    means = coordinates.agg(F.avg("col").alias("mean")).groupBy("hub")
+    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    placed = crowded.join(store(means.agg(centre.alias("centre"))), "hub")
+    lengths = F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre"))
+    closeness = F.try_divide(_dot("embedding", "centre"), lengths)
+    inner = placed.where(closeness.between(math.sqrt((1 + cosine) / 2) + 1e-9, 2))
+    inner = store(inner.select("id", "hub", "copies"))
+    counted = with_group_value(inner, ["hub"], "id", other=(F.min, "id"), total=(F.sum, "copies"))
+    return counted.select("id", "other", (F.col("total") - F.col("copies")).alias("links"))
+
+
+def _links(
     vectors: DataFrame, code: ProductCode, cosine: float, block_vectors: int, store: Store
 ) -> DataFrame:
-    """Join on the filters, with each vector grouped under the least id that it shares one with."""
+    """Rows of ``id``, a number of its ``links``, and an ``other`` vector of its component.
+
+    Each vector is grouped under its hub, the least id that it shares a filter with.
+    """
     postings = store(_filter_postings(vectors, code))
     by_filter = with_group_value(postings, ["key"], "id", hub=(F.min, "id"), last=(F.max, "id"))
     shared = store(by_filter.where("hub < last").drop("last"))
-    members = shared.groupBy("id").agg(F.min("hub").alias("hub"))
-    lists = block_lists(shared, store(cut_blocks(members, F.col("hub"), F.lit(1), block_vectors)))
+    members = store(shared.groupBy("id").agg(F.min("hub").alias("hub")))
+    large = members.groupBy("hub").count().where(F.col("count") > block_vectors)
+    crowded = store(lookup_join(members, large, ["hub"], "left_semi").join(vectors, "id"))
+    cores = store(_cores(crowded, cosine, store))
+
+    members = members.join(cores.select("id", F.col("other").alias("core")), "id", "left")
+    blocks = cut_blocks(members, F.coalesce(F.bitwise_not("core"), "hub"), F.lit(1), block_vectors)
+    lists = store(block_lists(shared, blocks, F.max("core").alias("core")))
+    hosts, uncounted = without_commonest(lists, "core"), "coalesce(guest.core != host.core, true)"
     verify, schema = partial(_verify_tile, cosine), "id long, other long, links long"
-    return store(compare_in_tiles(lists, lists, vectors, verify, schema))
+    return cores.union(store(compare_in_tiles(lists, hosts, vectors, verify, schema, uncounted)))
 
 
 def cosine_components(
@@ -114,7 +146,7 @@ def cosine_components(
         spaces = distinct.groupBy("space", F.size("embedding").alias("length")).count()
         dimension, largest = spaces.agg(F.max("length"), F.max("count")).first()
         code = design_code(dimension or 0, largest or 0, cosine, recall, seed)
-        found = _tile_links(distinct, code, cosine, block_vectors, store)
+        found = _links(distinct, code, cosine, block_vectors, store)
 
         classes = found.groupBy("id").agg(F.sum("links").alias("links"))
         classes = classes.join(connected_components(found, store), "id", "left")

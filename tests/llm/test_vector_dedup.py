@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from gridcast.llm import product_code
+from gridcast.llm import product_code, vector_dedup
 from gridcast.llm.vector_dedup import cosine_components
 from tests.helpers import values
 from tests.llm.corpus import least_reachable, with_clashes
@@ -40,7 +40,7 @@ def test_list_decoding_finds_exactly_the_directions_that_are_exceeded():
     assert sorted(zip(*code.decode(units))) == sorted(zip(*np.nonzero(passed)))
 
 
-@pytest.mark.parametrize("vectors", [1000, 10**9])
+@pytest.mark.parametrize("vectors", [1000, 10**7])
 def test_a_designed_code_keeps_its_recall_and_parts_strangers(vectors):
     code = product_code.design_code(64, vectors, 0.93, 0.98, seed=0)
     assert product_code.pair_recall(code, 0.93, seed=5) > 0.96
@@ -62,7 +62,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 def test_links_and_groups_equal_brute_force_with_a_hot_cluster_in_many_blocks(spark):
     random = np.random.default_rng(2)
     lone = unit(random.normal(size=(300, 32)))
-    hot = at_cosine(np.tile(lone[0], (200, 1)), 0.99, random)
+    hot = at_cosine(np.tile(lone[0], (200, 1)), np.linspace(0.975, 0.999, 200)[:, None], random)
     arc = [np.cos(0.22 * n) * np.eye(32)[0] + np.sin(0.22 * n) * np.eye(32)[1] for n in range(12)]
     vectors = random.permutation(
         np.r_[lone, hot, 3 * hot[:20], hot[:9], np.tile(lone[1], (30, 1)), arc]
@@ -75,6 +75,17 @@ def test_links_and_groups_equal_brute_force_with_a_hot_cluster_in_many_blocks(sp
     assert values(found, RESULT) == [(n, linked[n].sum() - 1, c, n == c) for n, c in least.items()]
 
 
+def test_a_tight_cluster_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("No tile is needed.")
+
+    monkeypatch.setattr(vector_dedup, "_verify_tile", refuse)
+    cluster = at_cosine(np.tile(np.eye(32)[0], (500, 1)), 0.999, np.random.default_rng(3))
+    rows = [(n, vector, 0) for n, vector in enumerate(cluster.tolist())]
+    found = cosine_components(embeddings(spark, rows), block_vectors=20)
+    assert values(found, RESULT) == [(n, 499, 0, n == 0) for n in range(500)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd + odd)]

@@ -86,8 +86,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     marked = rows.withColumn("likeness", least_shingle("text"))
-    groups = spread_over_cores(marked, ["likeness", "toxic"]).groupBy("likeness", "toxic")
-    return groups.agg(F.max("text").alias("text"))
+    thinned = marked.groupBy("likeness", "toxic").agg(F.max("text").alias("text"))
+    return spread_over_cores(thinned, ["likeness"])
 
 
 def _telling_terms(sample: DataFrame, rows: int, toxic_rows: int, max_terms: int) -> np.ndarray:

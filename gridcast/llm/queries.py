@@ -114,8 +114,8 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's places in a mix that weighs sources by the square root of their size."""
-    return mix_sources(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source"))
+    """Each document at its places in a mix that weighs sources by the square root of their size."""
+    return mix_sources(read_corpus_table(spark, data_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ from gridcast.llm.words import split_words, text_chunks
 from gridcast.llm.workspace import keep, scratch_tables
 from gridcast.operators.skew import spread_over_cores
 
-_TOP_BIT = np.uint64(1 << 63)
+# The top two bits of a seed's key tell which of the seed widths it has.
+_KIND_SHIFT = 62
 _CHAINS = pa.schema({
     "doc_id": pa.int64(),
     "window": pa.list_(pa.int32()),
@@ -58,25 +59,27 @@ def minimizers(hashes: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarr
     return chosen[run_heads(chosen)]
 
 
-def _long_seed_words(min_words: int) -> int:
-    return min_words * 3 // 4
+def _seed_shapes(seed_words: int, min_words: int) -> list[tuple[int, int]]:
+    """The width and window of each kind of seed; any ``width + window - 1`` words hold one.
+
+    The middle kind fits into the shortest passage. The longest is a passage by itself, so its first
+    occurrence is never in a document that shares too little.
+    """
+    middle = min_words * 3 // 4
+    window = min_words - middle + 1
+    return [(seed_words, seed_words), (middle, window), (min_words, window)]
 
 
 def _find_seeds(
     seed_words: int, min_words: int, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A short seed in any ``2 * seed_words - 1`` words and a long one in any ``min_words``.
-
-    The top bit of a key tells which it is.
-    """
-    words, long = split_words(texts), _long_seed_words(min_words)
-    kinds = (seed_words, seed_words, 0), (long, min_words - long + 1, _TOP_BIT)
-    found = []
-    for width, window, mark in kinds:
+    words, found = split_words(texts), []
+    for kind, (width, window) in enumerate(_seed_shapes(seed_words, min_words)):
         hashes, offsets = words.shingles(width)
         chosen = minimizers(hashes, offsets, window)
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(chosen, offsets)))
-        found.append((hashes[chosen] & ~_TOP_BIT | mark, owners, chosen - offsets[owners]))
+        keys = hashes[chosen] % (1 << _KIND_SHIFT) | kind << _KIND_SHIFT
+        found.append((keys, owners, chosen - offsets[owners]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -108,7 +111,8 @@ def _chains(seeds: DataFrame, seed_words: int, min_words: int) -> DataFrame:
                     rows.append((doc_id, [x, x_end], source_id, [y, y_end], anchors))
             yield batch_of(rows, _CHAINS)
 
-    length = F.when(F.col("key") < 0, _long_seed_words(min_words)).otherwise(seed_words)
+    widths = F.lit([width for width, _ in _seed_shapes(seed_words, min_words)])
+    length = widths[F.shiftrightunsigned("key", _KIND_SHIFT)]
     span = F.max(F.col("position") + F.col("length")) - F.min("position")
     match = F.struct("position", "first_position", "length")
     matches = seeds.where("doc_id != first_doc").withColumn("length", length)
@@ -172,7 +176,9 @@ def find_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 5) ->
     ``source_start`` and ``source_end``; and the word ``edits`` between the two, always fewer than
     one in three words. Positions count code points from 0, the end exclusive. Words are the runs
     between ASCII white space, with A to Z in lower case. Passages from different sources can
-    overlap; repeats within one document are not reported. An exact repeat can escape only if its
+    overlap; repeats within one document are not reported.
+
+    An exact repeat of 1.3 times ``min_words`` is always reported. A shorter one escapes only if its
     seeds first occur in yet other documents, none of which holds ``min_words`` of it.
 
     Null and short texts have no passages, and long ones are searched whole. Rows without an id are

@@ -7,9 +7,11 @@ the same steps at every size and on every cluster. The blocks are an RDD because
 thousand passes, and planning a DataFrame query for each would take longer than the pass.
 """
 
+import gc
 import math
 import operator
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache, reduce
@@ -31,6 +33,7 @@ MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
 
 _FAN_IN = 32
+_MANY_OBJECTS = 20_000
 
 # A task that fits one TCP segment waits 40 ms for a delayed acknowledgement on its way to the
 # Python worker, which is longer than most passes take. One of this size gets there at once.
@@ -90,12 +93,24 @@ def add_up(parts: Iterable[Sequence | None], add: Addition = operator.add) -> Se
     return reduce(add_lists, parts, None)
 
 
+def _packed(total: Sequence | None) -> bytes:
+    """A total as it travels. Histograms shrink to a fraction."""
+    return zlib.compress(pickle.dumps(total), level=1)
+
+
+def _add_packed(numbered: Iterable[tuple[int, bytes]], add: Addition) -> Sequence | None:
+    return add_up((pickle.loads(zlib.decompress(part)) for _, part in sorted(numbered)), add)
+
+
 @lru_cache(maxsize=16)
 def _pickled_task(statistic: Statistic, add: Addition) -> bytes:
     """The code of a pass. It is the same for a whole fit, and slow to pickle."""
 
-    def own_total(blocks: Iterable, arguments: tuple) -> Sequence | None:
-        return add_up((statistic(block, *arguments) for block in blocks), add)
+    def own_total(blocks: Iterable, arguments: tuple) -> bytes:
+        # A worker collects garbage after every task, and need not walk its libraries each time.
+        if len(gc.get_objects(generation=2)) > _MANY_OBJECTS:
+            gc.freeze()
+        return _packed(add_up((statistic(block, *arguments) for block in blocks), add))
 
     return cloudpickle.dumps(own_total).ljust(_MIN_TASK_BYTES)
 
@@ -119,8 +134,8 @@ class Blocks:
         while width > _FAN_IN:
             width = math.ceil(width / _FAN_IN)
             groups = sums.groupBy(lambda part: part[0] // _FAN_IN, width, int)
-            sums = groups.mapValues(lambda parts: add_up((p for _, p in sorted(parts)), add))
-        return add_up((part for _, part in sums.collect()), add)
+            sums = groups.mapValues(lambda parts: _packed(_add_packed(parts, add)))
+        return _add_packed(sums.collect(), add)
 
     def changed(self, change: Callable[[Any], Any]) -> "Blocks":
         """A cached copy with every block changed."""

@@ -18,7 +18,7 @@ from gridcast.ml.trees import SLICE_CELLS, Trees, leaf_values, route
 
 # Cached scores catch up with the new trees this often. More rarely they are rebuilt from scratch,
 # which keeps their lineage short.
-_ROUNDS_PER_COPY = 4
+_ROUNDS_PER_COPY = 8
 _ROUNDS_PER_REBUILD = 64
 
 # Values are counted at this many significant bits, which bounds the number of distinct ones.

@@ -21,12 +21,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridcast.llm.arrays import batch_of, run_heads
 from gridcast.llm.chaining import Anchor, align_chain, best_chains
-from gridcast.llm.grouping import one_text_per_id
+from gridcast.llm.grouping import one_text_per_id, with_group_value
 from gridcast.llm.postings import repeated_keys
 from gridcast.llm.words import split_words, text_chunks
 from gridcast.llm.workspace import keep, scratch_tables
 from gridcast.operators.skew import spread_over_cores
 
+# About how many windows are cut out of one copy of a text.
+WINDOWS_PER_ROW = 1024
+
 # The top two bits of a seed's key tell which of the seed widths it has.
 _KIND_SHIFT = 62
 _CHAINS = pa.schema({
@@ -132,8 +135,20 @@ def _word_spans(text: str) -> np.ndarray:
     return np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2)
 
 
-def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
-    """The text of each distinct window and where it starts. Each document is fetched once."""
+def window_lists(chains: DataFrame, per_row: int = WINDOWS_PER_ROW) -> DataFrame:
+    """The distinct ``windows`` that the chains need of each ``doc_id``, about ``per_row`` a row.
+
+    Much of a corpus may quote different parts of one source, which then gets many rows.
+    """
+    sides = chains.select("doc_id", "window").union(chains.select("source_doc_id", "source_window"))
+    counted = with_group_value(sides.distinct(), ["doc_id"], "window", total=(F.sum, F.lit(1)))
+    share = F.pmod(F.xxhash64("window"), F.ceil(F.col("total") / per_row)).alias("share")
+    lists = counted.groupBy("doc_id", share).agg(F.collect_list("window").alias("windows"))
+    return lists.drop("share")
+
+
+def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of each wanted window and where it starts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -146,8 +161,6 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
             own = spans[slice(*window)]
             yield doc["doc_id"], window, own[0, 0], doc["text"][own[0, 0] : own[-1, 1]]
 
-    sides = chains.select("doc_id", "window").union(chains.select("source_doc_id", "source_window"))
-    wanted = sides.groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
     return texts.join(wanted, "doc_id").mapInArrow(cut, from_arrow_schema(_EXCERPTS))
 
 
@@ -191,7 +204,7 @@ def find_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 5) ->
     with scratch_tables(docs.sparkSession) as store:
         seeds = repeated_keys(texts, partial(_find_seeds, seed_words, min_words), store)
         chains = store(_chains(seeds, seed_words, min_words))
-        excerpts = store(_excerpts(texts, chains))
+        excerpts = store(_excerpts(texts, store(window_lists(chains))))
         sources = excerpts.toDF(*[f"source_{name}" for name in excerpts.columns])
         pairs = chains.join(excerpts, ["doc_id", "window"])
         pairs = pairs.join(sources, ["source_doc_id", "source_window"])

@@ -58,6 +58,15 @@ def test_training_rows_take_the_best_line_and_fill_from_matched_rows(spark):
     ]
 
 
+def test_a_skipped_file_may_share_its_result_file_with_a_used_one(spark):
+    listed = [*pair("Cup", PREDICTED, CLASSIFIED), (PREDICTION_FOLDER, "2024_Cup.csv", PREDICTED)]
+    files = frame(spark, "race_files", COLUMNS, listed)
+    skipped = race_files.skipped_files(files, race_files.matched_files(files))
+    assert values(skipped, "file_name result_file reason") == [
+        ("2024_Cup.csv", "2024_Cup_results.csv", "irregular_name")
+    ]
+
+
 def test_season_report_lists_skipped_files_and_needs_one_good_pair(spark, tmp_path):
     data, reports = tmp_path / "data", tmp_path / "evaluation"
     land(data, "race_files", records(COLUMNS, FAULTY))

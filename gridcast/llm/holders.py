@@ -1,0 +1,235 @@
+"""Matching the seeds that no passage covers yet with all their earlier holders.
+
+Pairing the holders of a frequent line one by one would cost the square of their number. But two
+stretches need only meet at the rarest seed that they share, and there only its *context* matters:
+the seeds nearby that are at least as frequent, and how far away they are. A frequent line has few
+different contexts, so those are compared instead. Holders that share the very same seeds at the
+same distances with a context give the same chain, and the earliest stands for them. Documents
+after a holder that shares those seeds and more take its longer chain instead.
+"""
+
+from collections.abc import Iterator
+from functools import lru_cache, partial
+from itertools import batched, groupby
+from operator import itemgetter
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from gridcast.llm.arrays import (
+    batch_of,
+    from_lists,
+    offsets_of,
+    ranges,
+    run_heads,
+    runs,
+    scramble,
+    to_lists,
+)
+from gridcast.llm.grouping import with_group_value
+from gridcast.llm.workspace import Store
+from gridcast.operators.skew import lookup_join, spread_over_cores
+
+# How many contexts of one seed make a block, and how many a task cuts out at once.
+BLOCK_CONTEXTS = 2048
+_CONTEXTS_AT_ONCE = 5_000
+_ABSENT = -(1 << 31) + 1
+
+_CONTEXTS = pa.schema({
+    "key": pa.int64(),
+    "doc_id": pa.int64(),
+    "position": pa.int32(),
+    "steps": pa.list_(pa.int32()),
+    "keys": pa.list_(pa.int64()),
+})
+_PARTNERS = pa.schema({
+    "context": pa.int64(),
+    "steps": pa.list_(pa.int32()),
+    "source_steps": pa.list_(pa.int32()),
+    "source_doc_id": pa.int64(),
+    "source_position": pa.int32(),
+    "since": pa.int64(),
+    "until": pa.int64(),
+})
+
+
+def _contexts(seeds: DataFrame, radius: int, apart: int, beside_marks: bool) -> DataFrame:
+    """The contexts with seeds ``apart``: of the ``marked`` seeds, or all that hold such a seed."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = batch["seeds"].flatten().flatten()
+            places, keys, counts, marked = (f.to_numpy(zero_copy_only=False) for f in fields)
+            owners = batch["seeds"].value_parent_indices().to_numpy()
+            along = (owners << 32) + places
+            chosen = np.arange(len(keys)) if beside_marks else np.flatnonzero(marked)
+            marks = offsets_of(marked)
+            for at in range(0, len(chosen), _CONTEXTS_AT_ONCE):
+                own = chosen[at : at + _CONTEXTS_AT_ONCE]
+                low, high = (np.searchsorted(along, along[own] + d) for d in (-radius, radius + 1))
+                sizes = (high - low) * (marks[high] > marks[low])
+                own, near = np.repeat(own, sizes), ranges(low, sizes)
+                tied = (counts[near] == counts[own]) & (keys[near] >= keys[own])
+                frequent = (counts[near] > counts[own]) | tied
+                own, near = own[frequent], near[frequent]
+                starts, sizes = runs(own)
+                kept = places[near[starts + sizes - 1]] - places[near[starts]] >= apart
+                kept &= np.logical_or.reduceat(marked[near], starts)
+                centres, members = own[starts[kept]], ranges(starts[kept], sizes[kept])
+                lists = (places[near] - places[own], keys[near])
+                columns = [keys[centres], batch["doc_id"].take(owners[centres]), places[centres]]
+                columns += [to_lists(values[members], offsets_of(sizes[kept])) for values in lists]
+                yield pa.record_batch(columns, schema=_CONTEXTS)
+
+    listed = F.sort_array(F.collect_list(F.struct("position", "key", "occurrences", "marked")))
+    return (
+        seeds.groupBy("doc_id")
+        .agg(listed.alias("seeds"), F.max("marked").alias("marked"))
+        .where("marked")
+        .mapInArrow(cut, from_arrow_schema(_CONTEXTS))
+        .withColumn("context", F.xxhash64("key", "steps", "keys"))
+    )
+
+
+def _mark_uncovered(seeds: DataFrame, passages: DataFrame, seed_words: int) -> DataFrame:
+    """The seeds, ``marked`` unless they lie within a passage."""
+    end = (F.col("first_word") + F.col("n_words")).alias("end")
+    spans = passages.select("doc_id", F.col("first_word").cast("int").alias("position"), end)
+    rows = spread_over_cores(seeds.unionByName(spans, allowMissingColumns=True), ["doc_id"])
+    covered = F.max("end").over(Window.partitionBy("doc_id").orderBy("position"))
+    marked = F.col("position") + seed_words > F.coalesce(covered, F.lit(0))
+    return rows.withColumn("marked", marked).where("key IS NOT NULL")
+
+
+def _blocks(contexts: DataFrame, name: str) -> DataFrame:
+    """Each seed's different contexts with their earliest place, in lists of bounded size."""
+    earliest = F.min(F.struct("doc_id", "position", "steps", "keys")).alias("earliest")
+    different = contexts.groupBy("key", "context").agg(earliest, F.max("doc_id").alias("last"))
+    counted = with_group_value(different, ["key"], "context", contexts=(F.sum, F.lit(1)))
+    block = F.pmod("context", F.ceil(F.col("contexts") / BLOCK_CONTEXTS)).alias(f"{name}_block")
+    listed = F.sort_array(F.collect_list(F.struct("earliest.*", "last", "context")))
+    return counted.groupBy("key", block).agg(listed.alias(name))
+
+
+def _with_reach(context: dict, drift: int) -> list[list[int]]:
+    """Each seed's step and key, and the least and greatest step at which a holder may have it.
+
+    The occurrences of one key divide the steps between them, so that a run of one word matches
+    another run along one diagonal and not along all.
+    """
+    seeds, latest = [], {}
+    for x, key in zip(context["steps"], context["keys"]):
+        low = x - drift
+        if before := latest.get(key):
+            before[3] = min(before[3], (before[0] + x) // 2)
+            low = max(low, before[3] + 1)
+        latest[key] = [x, key, low, x + drift]
+        seeds.append(latest[key])
+    return seeds
+
+
+def _compare(wanted: list[dict], held: pa.StructArray, apart: int, drift: int) -> Iterator[tuple]:
+    """Each wanted context's partners, and ``since`` and ``until`` which document they serve."""
+    docs, positions = (held.field(name).to_numpy() for name in ("doc_id", "position"))
+    (steps, offsets), (keys, _) = from_lists(held.field("steps")), from_lists(held.field("keys"))
+    order = np.argsort(keys, kind="stable")
+    owners = np.repeat(np.arange(len(docs)), np.diff(offsets))[order]
+    steps, keys = steps[order], keys[order]
+
+    @lru_cache(maxsize=2048)
+    def meetings(x: int, key: int, low: int, high: int) -> np.ndarray:
+        """Each holder's step from ``low`` to ``high`` that has this seed and is nearest ``x``."""
+        near = np.arange(keys.searchsorted(key), keys.searchsorted(key, "right"))
+        near = near[(low <= steps[near]) & (steps[near] <= high)]
+        near = near[np.lexsort((abs(steps[near] - x), owners[near]))]
+        near = near[run_heads(owners[near])]
+        nearest = np.full(len(docs), _ABSENT, np.int32)
+        nearest[owners[near]] = steps[near]
+        return nearest
+
+    for context in wanted:
+        own, earlier = np.array(context["steps"]), docs.searchsorted(context["last"])
+        table = np.array([meetings(*seed)[:earlier] for seed in _with_reach(context, drift)])
+        hashes = np.einsum("i,ij->j", scramble(2 * own + 1).view(np.int64), table)
+        firsts = np.flatnonzero(~pd.Index(hashes).duplicated())
+        present = table[:, firsts] != _ABSENT
+        spans = own[::-1][present[::-1].argmax(axis=0)] - own[present.argmax(axis=0)]
+        firsts, present = firsts[spans >= apart], present[:, spans >= apart]
+        table, until = table[:, firsts], np.full(len(firsts), context["last"])
+        for column in np.argsort(-present.sum(axis=0)).tolist():
+            number, last = firsts[column], until[column]
+            if docs[number] < last >= context["doc_id"]:
+                within = (~present | (table == table[:, column, None])).all(axis=0)
+                until[within] = np.minimum(until[within], docs[number])
+                shared = (side[present[:, column]].tolist() for side in (own, table[:, column]))
+                source = docs[number], positions[number]
+                yield context["context"], *shared, *source, context["doc_id"], last
+
+
+def _partners(apart: int, drift: int, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = (pair for batch in tiles for pair in zip(batch["wanted"], batch["held"]))
+    found = (row for a, b in pairs for row in _compare(a.as_py(), b.values, apart, drift))
+    return (batch_of(rows, _PARTNERS) for rows in batched(found, 4096))
+
+
+def _across_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Let the partners of different blocks, sorted by context and place, relieve each other."""
+
+    def relieve(partners: Iterator[dict]) -> Iterator[dict]:
+        kept = []
+        for row in sorted(partners, key=lambda row: -len(row["steps"])):
+            shared = set(zip(row["steps"], row["source_steps"]))
+            until = min([row["until"], *(doc for seeds, doc in kept if shared <= seeds)])
+            if row["source_doc_id"] < until >= row["since"]:
+                kept.append((shared, row["source_doc_id"]))
+                yield row | {"until": until}
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    found = (row for _, own in groupby(rows, itemgetter("context")) for row in relieve(own))
+    return (pa.RecordBatch.from_pylist(list(part), _PARTNERS) for part in batched(found, 4096))
+
+
+def other_matches(
+    seeds: DataFrame, passages: DataFrame, seed_words: int, min_words: int, store: Store
+) -> DataFrame:
+    """Matches with earlier documents around the ``seeds`` that lie outside the ``passages``.
+
+    A holder counts if it shares seeds that span half a passage, within ``min_words`` of the rarest
+    of them. The columns are ``doc_id``, ``position``, ``source_doc_id``, ``source_position`` and
+    ``length``.
+    """
+    apart = min_words // 2 - seed_words
+    columns = ["doc_id", "position", "key", "occurrences"]
+    later = seeds.where("doc_id != first_doc").select(columns)
+    wanted = store(_contexts(_mark_uncovered(later, passages, seed_words), min_words, apart, True))
+    asked = wanted.select("key").distinct().withColumn("marked", F.lit(True))
+    marked = lookup_join(seeds.select(columns), asked, ["key"]).fillna(False, "marked")
+    held = store(_contexts(spread_over_cores(marked, ["doc_id"]), min_words, apart, False))
+
+    tiles = _blocks(wanted, "wanted").join(_blocks(held, "held"), "key")
+    partners = (
+        spread_over_cores(tiles, ["key", "wanted_block", "held_block"])
+        .mapInArrow(partial(_partners, apart, min_words // 2), from_arrow_schema(_PARTNERS))
+        .transform(spread_over_cores, ["context"])
+        .sortWithinPartitions("context", "source_doc_id", "source_position")
+        .mapInArrow(_across_blocks, from_arrow_schema(_PARTNERS))
+        .withColumn("shared", F.arrays_zip("steps", "source_steps"))
+        .drop("steps", "source_steps")
+    )
+    return (
+        wanted.select("context", "doc_id", "position")
+        .join(partners, "context")
+        .where("source_doc_id < doc_id AND doc_id <= `until`")
+        .select("*", F.inline("shared"))
+        .select(
+            "doc_id",
+            (F.col("position") + F.col("steps")).alias("position"),
+            "source_doc_id",
+            (F.col("source_position") + F.col("source_steps")).alias("source_position"),
+            F.lit(seed_words).alias("length"),
+        )
+    )

@@ -7,8 +7,11 @@
    thus makes a million pairs of documents, not all pairs of them.
 3. The matches of a pair are chained in order, with a cost for gaps.
 4. Only the stretches around promising chains are cut out of the texts and aligned.
+5. The first occurrences of an edited passage's seeds can lie scattered over other documents. So the
+   seeds still outside any passage are matched with their other holders, chained and aligned too.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -22,9 +25,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gridcast.llm.arrays import batch_of, run_heads
 from gridcast.llm.chaining import Anchor, align_chain, best_chains
 from gridcast.llm.grouping import one_text_per_id
+from gridcast.llm.holders import other_matches
 from gridcast.llm.postings import repeated_keys
 from gridcast.llm.words import split_words, text_chunks
-from gridcast.llm.workspace import keep, scratch_tables
+from gridcast.llm.workspace import Store, keep, scratch_tables
 from gridcast.operators.skew import spread_over_cores
 
 # The top two bits of a seed's key tell which of the seed widths it has.
@@ -44,6 +48,7 @@ _PASSAGES = pa.schema(
         "doc_id start end n_words source_doc_id source_start source_end edits".split(), pa.int64()
     )
 )
+_ALIGNED = _PASSAGES.append(pa.field("first_word", pa.int64()))
 
 
 def minimizers(hashes: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
@@ -93,7 +98,19 @@ def _merged_anchors(x: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> list[A
     return list(map(Anchor, x[order[firsts]].tolist(), y[order[firsts]].tolist(), merged.tolist()))
 
 
-def _chains(seeds: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+def _first_matches(seeds: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """Each seed with its first occurrence, if that is in another document."""
+    widths = F.lit([width for width, _ in _seed_shapes(seed_words, min_words)])
+    return seeds.where("doc_id != first_doc").select(
+        "doc_id",
+        "position",
+        F.col("first_doc").alias("source_doc_id"),
+        F.col("first_position").alias("source_position"),
+        widths[F.shiftrightunsigned("key", _KIND_SHIFT)].alias("length"),
+    )
+
+
+def _chains(matches: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     """Chains that span half a passage, each with the windows of words that its alignment needs."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,25 +118,22 @@ def _chains(seeds: DataFrame, seed_words: int, min_words: int) -> DataFrame:
             fields = batch["seeds"].flatten().flatten()
             columns = [field.to_numpy().astype(np.int64) for field in fields]
             cuts = np.cumsum(batch["seeds"].value_lengths())[:-1]
-            ids = (batch[name].to_pylist() for name in ("doc_id", "first_doc"))
+            ids = (batch[name].to_pylist() for name in ("doc_id", "source_doc_id"))
             rows = []
-            for doc_id, source_id, *matches in zip(*ids, *(np.split(c, cuts) for c in columns)):
-                for found in best_chains(_merged_anchors(*matches), seed_words - 1, min_words // 2):
+            for doc_id, source_id, *seeds in zip(*ids, *(np.split(c, cuts) for c in columns)):
+                for found in best_chains(_merged_anchors(*seeds), seed_words - 1, min_words // 2):
                     x, y = (max(0, place - min_words) for place in found[0][:2])
                     x_end, y_end = (place + found[-1].length + min_words for place in found[-1][:2])
                     anchors = [[a.x - x, a.y - y, a.length] for a in found]
                     rows.append((doc_id, [x, x_end], source_id, [y, y_end], anchors))
             yield batch_of(rows, _CHAINS)
 
-    widths = F.lit([width for width, _ in _seed_shapes(seed_words, min_words)])
-    length = widths[F.shiftrightunsigned("key", _KIND_SHIFT)]
     span = F.max(F.col("position") + F.col("length")) - F.min("position")
-    match = F.struct("position", "first_position", "length")
-    matches = seeds.where("doc_id != first_doc").withColumn("length", length)
+    match = F.struct("position", "source_position", "length")
     return (
         spread_over_cores(matches, ["doc_id"])
-        .groupBy("doc_id", "first_doc")
-        .agg(F.collect_list(match).alias("seeds"), span.alias("span"))
+        .groupBy("doc_id", "source_doc_id")
+        .agg(F.collect_set(match).alias("seeds"), span.alias("span"))
         .where(F.col("span") >= min_words // 2)
         .mapInArrow(chain, from_arrow_schema(_CHAINS))
     )
@@ -164,9 +178,45 @@ def _aligned(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 if (n_words := found.x_end - found.x) >= min_words:
                     here = characters(pair["text"], pair["at"], found.x, found.x_end)
                     there = characters(pair["source_text"], pair["source_at"], found.y, found.y_end)
-                    source_id = pair["source_doc_id"]
-                    rows.append((pair["doc_id"], *here, n_words, source_id, *there, found.edits))
-        yield batch_of(rows, _PASSAGES)
+                    row = (pair["doc_id"], *here, n_words, pair["source_doc_id"], *there)
+                    rows.append((*row, found.edits, pair["window"][0] + found.x))
+        yield batch_of(rows, _ALIGNED)
+
+
+def _passages(
+    texts: DataFrame, matches: DataFrame, seed_words: int, min_words: int, store: Store
+) -> DataFrame:
+    """The passages along the chains of these matches, each with the place of its ``first_word``."""
+    chains = store(_chains(matches, seed_words, min_words))
+    excerpts = store(_excerpts(texts, chains))
+    sources = excerpts.toDF(*[f"source_{name}" for name in excerpts.columns])
+    pairs = chains.join(excerpts, ["doc_id", "window"])
+    pairs = pairs.join(sources, ["source_doc_id", "source_window"])
+    return store(pairs.mapInArrow(partial(_aligned, min_words), from_arrow_schema(_ALIGNED)))
+
+
+def _without_redundant(first: DataFrame, further: DataFrame) -> DataFrame:
+    """The passages that add a word: to those of their source, or if ``further``, to all."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = (row for batch in batches for own in batch["found"] for row in adding(own.as_py()))
+        return (batch_of(rows, _PASSAGES) for rows in batched(kept, 4096))
+
+    def adding(found: list[dict]) -> Iterator[tuple]:
+        covered, by_source = 0, defaultdict(int)
+        for row in found:
+            own = ((1 << row["n_words"]) - 1) << row["first_word"]
+            if own & ~(covered if row["further"] else by_source[row["source_doc_id"]]):
+                covered |= own
+                by_source[row["source_doc_id"]] |= own
+                yield tuple(row[name] for name in _PASSAGES.names)
+
+    both = first.withColumn("further", F.lit(False))
+    both = both.union(further.withColumn("further", F.lit(True)))
+    rank = F.struct(-F.col("n_words"), "edits").alias("rank")
+    best_first = F.sort_array(F.collect_list(F.struct("further", rank, *_ALIGNED.names)))
+    by_doc = both.groupBy("doc_id").agg(best_first.alias("found"))
+    return by_doc.mapInArrow(select, from_arrow_schema(_PASSAGES))
 
 
 def find_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 5) -> DataFrame:
@@ -178,8 +228,9 @@ def find_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 5) ->
     between ASCII white space, with A to Z in lower case. Passages from different sources can
     overlap; repeats within one document are not reported.
 
-    An exact repeat of 1.3 times ``min_words`` is always reported. A shorter one escapes only if its
-    seeds first occur in yet other documents, none of which holds ``min_words`` of it.
+    An exact repeat of 1.3 times ``min_words`` is always reported. A shorter or edited one needs
+    shared seeds that span half of ``min_words``. It can escape if a still earlier document shares
+    the very same seeds at the same distances, and yet does not hold the passage.
 
     Null and short texts have no passages, and long ones are searched whole. Rows without an id are
     left out, rows with the same id count once with their greatest text, other columns are ignored,
@@ -190,13 +241,12 @@ def find_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 5) ->
     texts = one_text_per_id(docs)
     with scratch_tables(docs.sparkSession) as store:
         seeds = repeated_keys(texts, partial(_find_seeds, seed_words, min_words), store)
-        chains = store(_chains(seeds, seed_words, min_words))
-        excerpts = store(_excerpts(texts, chains))
-        sources = excerpts.toDF(*[f"source_{name}" for name in excerpts.columns])
-        pairs = chains.join(excerpts, ["doc_id", "window"])
-        pairs = pairs.join(sources, ["source_doc_id", "source_window"])
-        found = pairs.mapInArrow(partial(_aligned, min_words), from_arrow_schema(_PASSAGES))
-        return keep(found.distinct(), "passages")
+        matches = _first_matches(seeds, seed_words, min_words)
+        first = _passages(texts, matches, seed_words, min_words, store)
+        short = seeds.where(F.shiftrightunsigned("key", _KIND_SHIFT) == 0)
+        matches = other_matches(short, first, seed_words, min_words, store)
+        further = _passages(texts, matches, seed_words, min_words, store)
+        return keep(_without_redundant(first, further), "passages")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -78,22 +78,35 @@ def chain_scores(anchors: Sequence[Anchor], overlap: int) -> tuple[list[float],
     return scores, previous
 
 
-def best_chains(anchors: Sequence[Anchor], overlap: int, min_span: int) -> Iterator[list[Anchor]]:
-    """Chains, best first, that each span ``min_span`` words of ``x`` which no better one spans."""
+def best_chains(anchors: Sequence[Anchor], overlap: int, min_words: int) -> Iterator[list[Anchor]]:
+    """Chains that span half of ``min_words`` in ``x``, unless all their words are settled.
+
+    Only an anchor of ``min_words`` settles its words, being a passage by itself. Shorter anchors
+    and gaps may come to nothing in the alignment, so other chains over them must get their turn.
+    """
     scores, previous = chain_scores(anchors, overlap)
-    used = [False] * len(anchors)
-    spanned = bytearray(max(anchor.x + anchor.length for anchor in anchors))
+    used, chains = [False] * len(anchors), []
     for link in sorted(range(len(anchors)), key=lambda n: (-scores[n], anchors[n])):
         chain = []
         while link >= 0 and not used[link]:
             used[link] = True
             chain.append(anchors[link])
             link = previous[link]
-        if chain:
-            start, end = chain[-1].x, chain[0].x + chain[0].length
-            if spanned.count(0, start, end) >= min_span:
-                spanned[start:end] = b"\1" * (end - start)
-                yield chain[::-1]
+        if chain and chain[0].x + chain[0].length - chain[-1].x >= min_words // 2:
+            chains.append(chain[::-1])
+
+    # Those that add much go first, which spares most chains of a text that repeats itself.
+    settled = bytearray(max(anchor.x + anchor.length for anchor in anchors))
+    for least_new in (min_words // 2, 1):
+        waiting, chains = chains, []
+        for chain in waiting:
+            if settled.count(0, chain[0].x, chain[-1].x + chain[-1].length) < least_new:
+                chains.append(chain)
+                continue
+            for x, _, length in chain:
+                if length >= min_words:
+                    settled[x : x + length] = b"\1" * length
+            yield chain
 
 
 def _fronts(own: Sequence[str], source: Sequence[str]) -> Iterator[tuple[float, int, int, int]]:

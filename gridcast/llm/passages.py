@@ -121,7 +121,7 @@ def _chains(matches: DataFrame, seed_words: int, min_words: int) -> DataFrame:
             ids = (batch[name].to_pylist() for name in ("doc_id", "source_doc_id"))
             rows = []
             for doc_id, source_id, *seeds in zip(*ids, *(np.split(c, cuts) for c in columns)):
-                for found in best_chains(_merged_anchors(*seeds), seed_words - 1, min_words // 2):
+                for found in best_chains(_merged_anchors(*seeds), seed_words - 1, min_words):
                     x, y = (max(0, place - min_words) for place in found[0][:2])
                     x_end, y_end = (place + found[-1].length + min_words for place in found[-1][:2])
                     anchors = [[a.x - x, a.y - y, a.length] for a in found]

@@ -5,18 +5,23 @@ of a source with weight ``w`` is released at slot ``floor(k / w)`` and due befor
 w)``, and each slot goes to the released block with the earliest deadline. Then, wherever the mix
 is cut, every source is less than one block away from its exact share.
 
-Weights are whole numbers of slots in a *period*, after which the schedule repeats. So one period
-is worked out slot by slot, and every document finds its place from that by arithmetic.
+The slots are cut into *periods*, which are scheduled side by side and together give the very
+schedule of one pass over all slots. For that, each must know which blocks the one before left:
+
+1. A trial schedules each period as if none were left. What misses its turn even so stays behind.
+2. Of its other blocks and those left to it, a period takes the most urgent. That is one step per
+   period and not per slot, and tells how many blocks of each source are done when the next begins.
+3. Each period is scheduled from there.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.workspace import keep
-from gridcast.operators.skew import running_totals
+from gridcast.operators.skew import running_totals, spread_over_cores
 
 PERIOD = 3600
 
@@ -34,60 +39,164 @@ def _weighted_sources(
     return counts.withColumn("weight", weight).where("weight > 0")
 
 
-def _apportion(sources: DataFrame, period: int) -> DataFrame:
-    """Number the sources from 0 and give each its ``share`` of a period, by largest remainder."""
-    everyone = Window.partitionBy()
-    quota = F.col("weight") / F.sum("weight").over(everyone) * period
-    whole = F.floor("quota")
-    by_remainder = Window.orderBy(whole - F.col("quota"), "source")
-    spare = F.row_number().over(by_remainder) <= period - F.sum(whole).over(everyone)
-    return (
-        sources.withColumn("quota", quota)
-        .select("source", "docs", (whole + spare.cast("long")).alias("share"))
-        .where("share > 0")
-        .withColumn("number", F.row_number().over(Window.orderBy("source")) - 1)
+def _whole_shares(sources: DataFrame) -> tuple[DataFrame, int]:
+    """The sources with a ``number`` and their weight as a whole ``share``, and the shares' total.
+
+    Weights are scaled by a power of two, which keeps their ratios, to a total of about 62 bits.
+    """
+    weight, slowest = sources.agg(F.sum("weight"), F.max(F.col("docs") / F.col("weight"))).first()
+    if weight and weight * slowest >= 2**56:
+        raise ValueError("A weight is so small that the positions of its documents would overflow.")
+    scale = math.ldexp(1, 62 - math.frexp(weight or 1)[1])
+    numbered = sources.select(
+        "source",
+        "docs",
+        F.ceil(F.col("weight") * scale).alias("share"),
+        F.row_number().over(Window.orderBy("source")).alias("number"),
     )
+    return numbered, numbered.agg(F.sum("share")).first()[0] or 1
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return _div(block * period, share)
+def _times(first: Column, second: Column | int) -> Column:
+    return first.cast("decimal(19, 0)") * second
+
+
+def _release(block: Column, share: Column, total: int) -> Column:
+    return _div(_times(block, total), share)
 
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _div((block + 1) * period + share - 1, share)
+def _deadline(block: Column, share: Column, total: int) -> Column:
+    return _div(_times(block + 1, total) + (share - 1), share)
 
 
-def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """The ``offset`` in a period of each source's each ``turn``; ties go to the lower number."""
-    shares = F.col("shares")
+def _released_before(slot: Column, share: Column, total: int) -> Column:
+    return _div(_times(slot, share) + (total - 1), total)
 
-    def fill(state: Column, slot: Column) -> Column:
-        def claim(done: Column, number: Column) -> Column:
-            due = F.struct(_deadline(done, shares[number], period), number.alias("number"))
-            return F.when(_release(done, shares[number], period) <= slot, due)
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _released(slot: Column, total: int) -> Column:
+    """How many blocks of each of the row's ``sources`` are released before a slot."""
+    return F.transform(
+        "sources", lambda own: F.least(_released_before(slot, own["share"], total), own["blocks"])
+    )
+
+
+def _run_period(done: Column, period: int, total: int) -> Column:
+    """Fill the slots from ``start`` on; ties go to the lower number.
+
+    The result has the ``order`` of the blocks taken, and each source's ``next`` block after that.
+    """
+    sources, end = F.col("sources"), F.col("start") + period
+
+    def claim(block: Column, index: Column) -> Column:
+        own = sources[index]
+        release = F.when(block < own["blocks"], _release(block, own["share"], total)).otherwise(end)
+        deadline = _deadline(block, own["share"], total)
+        fields = {"slot": release, "deadline": deadline, "number": own["number"], "block": block}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def fill(state: Column, _: Column) -> Column:
         def advance(winner: Column) -> Column:
-            done = F.transform(state["done"], lambda n, number: n + (number == winner).cast("long"))
-            longer = F.array_append(state["order"], winner)
-            return F.struct(done.alias("done"), longer.alias("order"))
-
-        earliest = F.array_min(F.transform(state["done"], claim))["number"]
-        return F.transform(F.array(earliest), advance)[0]
-
-    start = F.struct(F.array_repeat(F.lit(0), F.size(shares)), F.array())
-    start = start.cast("struct<done: array<long>, order: array<int>>")
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)["order"]
-    turn = F.row_number().over(Window.partitionBy("number").orderBy("offset")) - 1
-    by_number = F.sort_array(F.collect_list(F.struct("number", "share")))
-    return (
-        sources.agg(by_number["share"].alias("shares"))
-        .select(F.posexplode(order).alias("offset", "number"))
-        .withColumn("turn", turn.cast("long"))
+            def following(own: Column, index: Column) -> Column:
+                won = own["number"] == winner["number"]
+                return F.when(won, claim(own["block"] + 1, index)).otherwise(own)
+
+            after = F.struct(
+                (winner["slot"] + 1).alias("free"),
+                F.transform(state["next"], following).alias("next"),
+                F.concat(state["order"], F.array(winner)).alias("order"),
+            )
+            return F.when(winner["slot"] < end, after).otherwise(state)
+
+        def when_free(own: Column) -> Column:
+            return own.withField("slot", F.greatest(own["slot"], state["free"]))
+
+        return _let(F.array_min(F.transform(state["next"], when_free)), advance)
+
+    claims = "array<struct<slot: long, deadline: long, number: int, block: long>>"
+    start = F.struct("start", F.transform(done, claim), F.array())
+    start = start.cast(f"struct<free: long, next: {claims}, order: {claims}>")
+    steps = F.least(_sum(_released(end, total)) - _sum(done), F.lit(period))
+    return F.aggregate(F.array_repeat(F.lit(0), steps.cast("int")), start, fill)
+
+
+def _sum(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+
+
+def _carry(done: Column, trial: Column, period: int, total: int) -> Column:
+    """The blocks done after a period: all that are due, and the most urgent that the trial took."""
+    sources = F.col("sources")
+
+    def due(count: Column, own: Column) -> Column:
+        owed = _div(_times(trial["start"] + period, own["share"]), total)
+        return F.greatest(count, F.least(owed, own["blocks"]))
+
+    def top_up(counts: Column) -> Column:
+        def urgency(count: Column, index: Column) -> Column:
+            deadline = _deadline(count, sources[index]["share"], total).alias("deadline")
+            return F.when(count < trial["reached"][index], F.struct(deadline, index.alias("index")))
+
+        def up_to(last: Column) -> Column:
+            return F.transform(
+                counts, lambda n, index: F.when(urgency(n, index) <= last, n + 1).otherwise(n)
+            )
+
+        spare = (period + _sum(done) - _sum(counts)).cast("int")
+        taken = F.slice(F.sort_array(F.array_compact(F.transform(counts, urgency))), 1, spare)
+        return _let(F.array_max(taken), up_to)
+
+    return _let(F.zip_with(done, sources, due), top_up)
+
+
+def _busy_periods(sources: DataFrame, period: int, total: int) -> DataFrame:
+    """The ``start`` of each period in which a block can wait; adjoining ones share a ``spell``."""
+    share, last = F.col("share"), F.col("blocks") - 1
+    # Blocks so far apart are released at most a period apart.
+    stride = F.greatest(_div(_times(share, period), total), F.lit(1))
+    block = F.explode(F.array_append(F.sequence(F.lit(0).cast("long"), last, stride), last))
+    first = _div(_release(F.col("block"), share, total), period)
+    # Each source leaves at most one block waiting.
+    waiting = F.sequence(first, first + math.ceil(sources.count() / period))
+    numbers = sources.withColumn("block", block).select(F.explode(waiting).alias("n")).distinct()
+    spell = F.col("n") - F.row_number().over(Window.orderBy("n"))
+    return numbers.select((F.col("n") * period).alias("start"), spell.alias("spell"))
+
+
+def _schedule(sources: DataFrame, period: int, total: int) -> DataFrame:
+    """The ``slot`` of every ``block`` of each source's ``number``."""
+    listed = F.sort_array(F.collect_list(F.struct("number", "share", "blocks")))
+    everyone = F.broadcast(sources.agg(listed.alias("sources")))
+
+    def side_by_side(periods: DataFrame) -> DataFrame:
+        return spread_over_cores(periods, ["start"]).crossJoin(everyone)
+
+    def step(states: Column, trial: Column) -> Column:
+        return F.array_append(states, _carry(F.element_at(states, -1), trial, period, total))
+
+    reached = _run_period(_released(F.col("start"), total), period, total)["next"]["block"]
+    trials = F.col("trials")
+    first = F.array(_released(trials[0]["start"], total)).cast("array<array<long>>")
+    states = F.aggregate(trials, first, step).alias("done")
+    periods = (
+        side_by_side(_busy_periods(sources, period, total))
+        .withColumn("reached", reached)
+        .groupBy("spell")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "reached"))).alias("trials"))
+        .crossJoin(everyone)
+        .select(F.inline(F.arrays_zip(trials["start"].alias("start"), states)))
+        .where("start IS NOT NULL")
     )
+    order = _run_period(F.col("done"), period, total)["order"]
+    return side_by_side(periods).select(F.inline(order)).select("number", "block", "slot")
 
 
 def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
@@ -109,31 +218,33 @@ def mix_sources(
     """Place documents in a mix of ``length`` positions, by default as many as there are rows.
 
     ``weights`` are relative shares of documents by ``source``. Without them a source weighs its
-    size to the power ``1 / temperature``, which tames the largest. At most ``period`` sources can
-    have a weight, which bounds all that is broadcast. Only Spark expressions are used.
+    size to the power ``1 / temperature``, which tames the largest. The ``period`` says how many
+    slots are scheduled in one row, and never affects the result. Only Spark expressions are used.
 
     Adds ``target_weight``, ``epoch``, ``block``, ``release``, ``deadline``, ``slot``, ``position``
     and ``in_mix``, replacing columns of those names. The rows with ``in_mix`` have the positions 0
     to ``length - 1``. A source that is too small starts over, with a further row for each further
     ``epoch``. The rest of one that is too large lies beyond the end, so every row is returned.
 
-    A null source is a source like any other. Rows of a source without a weight, or with less than
-    a slot a period, have nulls and are not in the mix; the weight of an absent source goes to the
-    others. Texts are not looked at. Repeated rows and null ids each get their own position.
+    A null source is a source like any other. Rows of a source without a weight have nulls and are
+    not in the mix; the weight of an absent source goes to the others. Texts are not looked at.
+    Repeated rows and null ids each get their own position.
     """
     if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("Weights must be finite and not negative.")
+    if period < 1:
+        raise ValueError("A period must have at least one slot.")
     sources = keep(_weighted_sources(docs, weights, temperature), "mix-sources")
-    if sources.count() > period:
-        raise ValueError(f"More sources have a weight than a period of {period} has slots.")
-    sources = _apportion(sources, period)
+    sources, total = _whole_shares(sources)
     length = docs.count() if length is None else length
 
-    # A source gets the positions below the length that its slots of every period cover.
-    rounds, rest = divmod(length, period * block_docs)
-    covered = F.least(F.greatest(rest - F.col("offset") * block_docs, F.lit(0)), F.lit(block_docs))
-    slots = keep(_one_period(sources, period), "mix-period")
-    wanted = slots.groupBy("number").agg(F.sum(covered + rounds * block_docs).alias("wanted"))
+    # A source has blocks for all its documents, and for as long as the mix lasts.
+    in_time = _released_before(F.lit(-(-length // block_docs)), F.col("share"), total)
+    blocks = F.greatest(_div(F.col("docs") + block_docs - 1, block_docs), in_time)
+    sources = keep(sources.withColumn("blocks", blocks), "mix-shares")
+    slots = keep(_schedule(sources, period, total), "mix-slots")
+    covered = F.least(F.greatest(length - F.col("slot") * block_docs, F.lit(0)), F.lit(block_docs))
+    wanted = slots.groupBy("number").agg(F.sum(covered).alias("wanted"))
     sources = F.broadcast(sources.join(F.broadcast(wanted), "number"))
 
     rows = docs.select(F.struct("*").alias("row"))
@@ -145,18 +256,17 @@ def mix_sources(
         .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last_epoch)))
         .withColumn("draw", F.col("epoch") * F.col("docs") + F.col("rank") - 1)
         .withColumn("block", _div(F.col("draw"), block_docs))
-        .withColumn("turn", block % share)
-        .join(F.broadcast(slots), ["number", "turn"])
+        .join(slots, ["number", "block"])
         .unionByName(rows.join(sources, own_source, "left_anti"), allowMissingColumns=True)
     )
-    slot = _div(block, share) * period + F.col("offset")
+    slot = F.col("slot")
     position = slot * block_docs + F.col("draw") % block_docs
     added = {
-        "target_weight": F.coalesce(share / period, F.lit(0.0)),
+        "target_weight": F.coalesce(share / total, F.lit(0.0)),
         "epoch": F.col("epoch"),
         "block": block,
-        "release": _release(block, share, period),
-        "deadline": _deadline(block, share, period),
+        "release": _release(block, share, total),
+        "deadline": _deadline(block, share, total),
         "slot": slot,
         "position": position,
         "in_mix": F.coalesce(position < length, F.lit(False)),

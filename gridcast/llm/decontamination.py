@@ -3,7 +3,8 @@
 Every passage of every document is compared by cosine with the passages of a block of benchmark
 items. That ignores word order and forgives changed words, so it only names candidates. A candidate
 counts if the item's words follow each other in the document, with whatever between them, or if
-half of them do and the item's answer is there too.
+half of them do and the item's answer is there too. A part of an item is enough if it is one of its
+passages or a long unbroken run of its words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridcast.llm.arrays import batch_of, run_heads
+from gridcast.llm.arrays import batch_of, offsets_of, run_heads
 from gridcast.llm.grouping import without_ids
 from gridcast.llm.latent_space import STRIP_WORDS, Passages, fit_term_vectors
 from gridcast.llm.words import split_terms, text_chunks
@@ -45,7 +46,8 @@ class Thresholds:
     A candidate has at least ``cosine`` with a passage of the item, and reaches at least ``extent``
     of that passage's length in its direction, which a single rare word in common does not. It is a
     match if the longest common subsequence has ``lcs`` of the item's words, or ``lcs_with_answer``
-    with the answer nearby. Items of fewer than ``min_words`` occur by chance and are ignored.
+    with the answer nearby. It is also one with ``lcs`` of a whole passage of the item, or with
+    ``run_words`` of it in a row. Items of fewer than ``min_words`` occur by chance and are ignored.
     """
 
     cosine: float = 0.25
@@ -53,6 +55,7 @@ class Thresholds:
     lcs: float = 0.7
     lcs_with_answer: float = 0.5
     min_words: int = 8
+    run_words: int = STRIP_WORDS
 
 
 def common_subsequence_length(first: Sequence[int], second: Sequence[int]) -> int:
@@ -98,17 +101,36 @@ class ItemBlock:
             best = order[run_heads(*(column[order] for column in found))]
             yield from zip(*(column[best].tolist() for column in (*found, cosines)))
 
+    def _holds_part(self, wanted: np.ndarray, region: np.ndarray, start: int) -> bool:
+        """Whether the region has a long run or a passage of an item that would ``start`` there."""
+        run, size, text = self.limits.run_words, 2 * STRIP_WORDS, region.tobytes()
+        known = offsets_of(np.isin(wanted, region))
+        unbroken = np.flatnonzero(known[run:] - known[:-run] == run)
+        if any(wanted[at : at + run].tobytes() in text for at in unbroken):
+            return True
+        last = len(wanted) - size
+        for at in [*range(0, last, STRIP_WORDS), last] if last > 0 else []:
+            near = region[max(start + at - size, 0) : max(start + at + 2 * size, 0)]
+            common = common_subsequence_length(wanted[at : at + size].tolist(), near.tolist())
+            if common >= self.limits.lcs * size:
+                return True
+        return False
+
     def matches(self, docs: pa.RecordBatch) -> Iterator[tuple]:
         """The verified candidates among all passages of these documents."""
         words, doc_ids = split_terms(docs["text"]), docs["doc_id"].to_pylist()
+        least_part = min(self.limits.run_words, self.limits.lcs * 2 * STRIP_WORDS)
         for doc, item, start, cosine in self._candidates(Passages.of(words)):
             wanted, answer = self.words.of_text(item), self.answers.of_text(item)
             slack = 2 * STRIP_WORDS + len(wanted) // 4 + len(answer)
             region = words.of_text(doc)[max(start - slack, 0) : start + len(wanted) + slack]
-            share = common_subsequence_length(wanted.tolist(), region.tolist()) / len(wanted)
+            common = common_subsequence_length(wanted.tolist(), region.tolist())
+            share = common / len(wanted)
             answer = answer if len(answer) else wanted[-CLOSING_WORDS:]
             answered = answer.tobytes() in region.tobytes()
-            if share >= (self.limits.lcs_with_answer if answered else self.limits.lcs):
+            if share >= (self.limits.lcs_with_answer if answered else self.limits.lcs) or (
+                common >= least_part and self._holds_part(wanted, region, min(start, slack))
+            ):
                 yield doc_ids[doc], self.ids[item], share, answered, cosine
 
 

@@ -114,3 +114,15 @@ def test_without_benchmark_items_every_row_stays(spark):
     docs = documents(spark, [(1, "some text"), (None, None)])
     kept = drop_contaminated(docs, spark.createDataFrame([(1, None)], "item_id long, text string"))
     assert kept.columns == docs.columns and kept.count() == 2
+
+
+def test_a_long_part_of_an_item_is_a_leak_and_a_short_one_is_not(spark):
+    long, short = words(400, 1), words(59, 2)
+    reworded = [f"other{at}" if at % 6 == 0 else word for at, word in enumerate(long[150:250])]
+    parts = [long[:250], short[:35], reworded, long[205:235], long[:12], long[:250][::-1]]
+    texts = {n: " ".join([*words(70, 10 + n), *own, *words(70, 20)]) for n, own in enumerate(parts)}
+    texts |= {n: prose(200, n) for n in range(100, 150)}
+    items = [(1, " ".join(long)), (2, " ".join(short))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_contamination(documents(spark, texts.items()), benchmark)
+    assert values(found, "doc_id item_id") == [(0, 1), (1, 2), (2, 1), (3, 1)]

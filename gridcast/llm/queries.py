@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from gridcast.llm.archive_reader import locate_records, read_records, resolve_revisits
 from gridcast.llm.archive_writer import write_packages
 from gridcast.llm.decontamination import find_contamination
+from gridcast.llm.divergence import audit_sources
+from gridcast.llm.filter_audit import audit_filters, quality_filters
 from gridcast.llm.jaccard import jaccard_components
 from gridcast.llm.mixing import mix_sources
 from gridcast.llm.passages import find_passages
 from gridcast.llm.pseudonyms import pseudonymize
 from gridcast.llm.secret_scan import KINDS, find_secrets
+from gridcast.llm.syncmers import with_fingerprints
 from gridcast.llm.token_counts import count_tokens
 from gridcast.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from gridcast.llm.vector_dedup import cosine_components
@@ -134,3 +137,20 @@ def token_counts(
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counts = count_tokens(read_corpus_table(spark, data_dir, "documents"), path)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's syncmer ``anchors`` and its ``fingerprint``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return with_fingerprints(docs).select("doc_id", "anchors", "fingerprint")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what four quality filters and exact deduplication remove in every order."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels, quality_filters(docs["text"]), copies="E")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: how far each other source is, and the ten most overused terms."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))

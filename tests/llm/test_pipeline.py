@@ -75,6 +75,9 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
         queries.source_mix,
         queries.benchmark_leaks,
         queries.token_counts,
+        queries.document_fingerprints,
+        queries.filter_interactions,
+        queries.source_divergence,
     ],
 )
 def test_empty_tables_give_an_empty_result(spark, empty_dir, query):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Where a series keeps its files, and how they are named. The groups are season and event.
 PREDICTION_FOLDER = "predictions/csv"
 RESULT_FOLDER = "actual_results"
+FEATURE_FOLDER = "features"
 PREDICTION_FILE = r"(?s)\A([0-9]{4})_predicted_(.+)\.csv\z"
 RESULT_FILE = r"(?s)\A([0-9]{4})_(.+)_results\.csv\z"
 

@@ -102,6 +102,11 @@ def timing_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def live_records(sessions: DataFrame) -> DataFrame:
+    """The :func:`timing_rows` of the live polls among :func:`poll_sessions`."""
+    return timing_rows(with_records(live_only(sessions)))
+
+
 def record_text(record: Column | str) -> Column:
     """A record's non-null fields as 'name=value;...', sorted by name."""
     entries = F.sort_array(F.filter(F.map_entries(record), lambda it: it["value"].isNotNull()))

@@ -1,26 +1,47 @@
 """Reading only the part of a large table that a few rows are about."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """By column without nulls: whether a value lies between the least and greatest of ``rows``."""
+    bounds = [F.struct(F.min(name), F.max(name), F.count(name) == F.count("*")) for name in columns]
+    return {
+        name: F.col(name).between(F.lit(low), F.lit(high))
+        for name, (low, high, never_null) in zip(columns, rows.agg(*bounds).first())
+        if never_null
+    }
+
+
 def within_range_of(table: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The part of ``table`` that lies between the least and greatest values of ``rows``.
 
     The bounds are looked up at once and become literals, which unlike a join can skip partitions
     and files. A column that has nulls among ``rows`` does not narrow the table.
     """
-    bounds = [F.struct(F.min(name), F.max(name), F.count(name) == F.count("*")) for name in columns]
-    for name, (low, high, never_null) in zip(columns, rows.agg(*bounds).first()):
-        if never_null:
-            table = table.filter(F.col(name).between(F.lit(low), F.lit(high)))
+    for in_range in _ranges(rows, columns).values():
+        table = table.filter(in_range)
     return table
 
 
+def agreeing_with(rows: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """:func:`touched_by` for several tables, each by those of the ``columns`` that it has."""
+    ranges = _ranges(rows, columns)
+
+    def narrow(table: DataFrame) -> DataFrame:
+        shared = [name for name in columns if name in table.columns]
+        for name in ranges.keys() & shared:
+            table = table.filter(ranges[name])
+        keys = rows.select(*[F.col(name).alias(f"_{name}") for name in shared]).distinct()
+        agree = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in shared]
+        return table.join(keys, agree or F.lit(True), "left_semi")
+
+    return narrow
+
+
 def touched_by(table: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of ``table`` that agree with one of ``rows`` in ``columns``; nulls agree too."""
-    keys = rows.select(*[F.col(name).alias(f"_{name}") for name in columns]).distinct()
-    agree = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in columns]
-    return within_range_of(table, rows, columns).join(keys, agree, "left_semi")
+    return agreeing_with(rows, columns)(table)

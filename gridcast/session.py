@@ -3,13 +3,16 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.sources.folders import OwnFolders
+
 T = TypeVar("T")
 
 SESSION_DEFAULTS = {
@@ -61,6 +64,17 @@ def job_folder(spark: SparkSession, job: str, output: str | None) -> str:
     return f"{shared_folder(spark)}/gridcast/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[OwnFolders]:
+    """Room in the shared folder for working data, which is removed when the block ends."""
+    shared = OwnFolders(spark, f"{shared_folder(spark)}/gridcast")
+    name = f"scratch-{uuid.uuid4().hex}"
+    try:
+        yield OwnFolders(spark, shared.claim(name))
+    finally:
+        shared.remove(name)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
     spark = df.sparkSession

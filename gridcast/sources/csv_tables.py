@@ -66,6 +66,13 @@ def write_partitions_csv(
     )
 
 
+def append_partitions_csv(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add one CSV file to each partition that has rows, and mark the folder as complete."""
+    writer = spread_over_cores(exportable(df), partition_by).write.options(**_DIALECT)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.partitionBy(*partition_by).csv(path, mode="append")
+
+
 def write_race_tables(df: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Write one sorted CSV file per race."""
     write_partitions_csv(df, path, RACE, order)

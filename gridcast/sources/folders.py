@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,13 +17,45 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def write_committed(
-    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+    file_rows: int = 0,
 ) -> None:
-    """Write Parquet and mark the folder as complete, even where the cluster omits such marks."""
+    """Write Parquet and mark the folder as complete, even where the cluster omits such marks.
+
+    No file gets more than ``file_rows`` rows, unless that is 0.
+    """
     marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marked = marked.option("maxRecordsPerFile", file_rows)
     marked.parquet(path, mode=mode, partitionBy=list(partition_by))
 
 
+@dataclass
+class OwnFolders:
+    """The subfolders of ``parent`` that this object has made. It removes nothing else."""
+
+    spark: SparkSession
+    parent: str
+    names: set[str] = field(default_factory=set)
+
+    def claim(self, name: str) -> str:
+        """The path of a subfolder that does not exist yet, for the caller to fill."""
+        if matching_paths(self.spark, self.parent, name):
+            raise FileExistsError(f"{self.parent}/{name}")
+        self.names.add(name)
+        return f"{self.parent}/{name}"
+
+    def remove(self, name: str, part: str = "") -> None:
+        """Remove a subfolder, or a ``part`` of it, if it is one of these."""
+        if name in self.names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.parent}/{name}/{part}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            if not part:
+                self.names.remove(name)
+
+
 def committed_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The ascending numbers N of the subfolders ``PREFIX-N`` that are marked as complete."""
     markers = matching_paths(spark, folder, f"{prefix}-[0-9]*/_SUCCESS")

@@ -1,23 +1,19 @@
 """Upserts on plain Parquet."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridcast.operators.pruning import touched_by
-from gridcast.sources.folders import (
-    committed_numbers,
-    empty_table,
-    matching_paths,
-    unused_number,
-    write_committed,
-)
+from gridcast.operators.pruning import agreeing_with
+from gridcast.sources.folders import committed_numbers, empty_table, unused_number, write_committed
+from gridcast.sources.manifest import listed_files, manifest_schema, write_files
 
-BUCKETS = 16
+# The most rows in one file of an indexed table, and so the most that one small key costs to read.
+FILE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -29,8 +25,9 @@ class KeyedTable:
     ``merge_every`` loads are merged into one folder, and as many of those again, which keeps reads
     to a few folders and rewrites old rows ever more rarely. There may be one writer at a time.
 
-    With ``bucket_by``, a key column, each folder is split into ``BUCKETS`` by its hash. A lookup
-    then reads only the buckets of its own keys, however far apart these are.
+    With ``index_by``, some of the key columns, rows are clustered by those into files of at most
+    ``file_rows``, and a load's folder holds their manifest. A growing table or a hot key then gets
+    more files and not larger ones, and a lookup opens only the files that hold its own keys.
     """
 
     spark: SparkSession
@@ -38,7 +35,8 @@ class KeyedTable:
     key: Sequence[str]
     schema: StructType
     merge_every: int = 16
-    bucket_by: str | None = None
+    index_by: Sequence[str] = ()
+    file_rows: int = FILE_ROWS
 
     def exists(self) -> bool:
         """Whether anything has been loaded."""
@@ -50,23 +48,19 @@ class KeyedTable:
 
     def rows_for(self, changes: DataFrame, scope: Sequence[str]) -> DataFrame:
         """The current rows that agree with one of the ``changes`` in the key columns ``scope``."""
-        parts = self._parts()
-        buckets = "*"
-        if parts and self.bucket_by in scope:
-            touched = changes.select(self._bucket()).distinct().collect()
-            buckets = "{" + ",".join(str(bucket) for (bucket,) in touched) + "}"
-        stored = self._scan(parts, buckets)
-        return self._newest(touched_by(stored, changes, scope) if parts else stored, len(parts))
+        return self.rows_where(agreeing_with(changes, scope)) if self.exists() else self.read()
+
+    def rows_where(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``choose`` keeps by their key. It is applied to the manifest first."""
+        return self._read(self._parts(), choose)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Load ``rows`` and return them as read back."""
         load = unused_number(self.spark, self.folder)
-        path = f"{self.folder}/load-{load}"
-        self._write(rows, path)
+        path = self._write(rows, f"load-{load}")
         if load % self.merge_every == 0:
-            merged = self._read(self._parts(after=load - self._span(load)))
-            self._write(merged, f"{self.folder}/merged-{load}")
-        return self._read([path])
+            self._write(self._read(self._parts(after=load - self._span(load))), f"merged-{load}")
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def _span(self, load: int) -> int:
         """How many loads are merged once the given one has been written."""
@@ -86,32 +80,30 @@ class KeyedTable:
                 uncovered = load - (self._span(load) if load in merged else 1)
         return parts
 
-    def _bucket(self) -> Column:
-        value = F.col(self.bucket_by).cast(self.schema[self.bucket_by].dataType)
-        return F.pmod(F.hash(value), F.lit(BUCKETS)).alias("bucket")
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows, partition_by = rows.select(*self.schema.names), []
-        if self.bucket_by:
-            rows, partition_by = rows.select("*", self._bucket()), ["bucket"]
-        ordered = rows.sortWithinPartitions(*partition_by, *self.key)
-        write_committed(ordered, path, partition_by=partition_by)
-
-    def _read(self, parts: Sequence[str]) -> DataFrame:
-        return self._newest(self._scan(parts), len(parts))
-
-    def _scan(self, parts: Sequence[str], buckets: str = "*") -> DataFrame:
-        if self.bucket_by:
-            found = [matching_paths(self.spark, part, f"bucket={buckets}") for part in parts]
-            parts = [path for paths in found for path in paths]
-        if not parts:
-            return empty_table(self.spark, self.schema).withColumn("_load", F.lit(0))
-        load = F.regexp_extract("_metadata.file_path", r"-([0-9]+)/(bucket=[0-9]+/)?[^/]+\z", 1)
-        stored = self.spark.read.schema(self.schema).parquet(*parts)
-        return stored.withColumn("_load", load.cast("bigint"))
-
-    def _newest(self, rows: DataFrame, parts: int) -> DataFrame:
-        if parts > 1:
+    def _write(self, rows: DataFrame, name: str) -> str:
+        """Write a complete folder, and return where its rows are."""
+        rows, path = rows.select(*self.schema.names), f"{self.folder}/{name}"
+        if not self.index_by:
+            write_committed(rows.sortWithinPartitions(*self.key), path)
+            return path
+        files = f"{self.folder}/files-of-{name}"
+        write_committed(write_files(rows, files, self.index_by, self.key, self.file_rows), path)
+        return files
+
+    def _read(
+        self, parts: Sequence[str], choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        paths, loads = parts, len(parts)
+        if parts and self.index_by:
+            reader = self.spark.read.schema(manifest_schema(self.schema, self.index_by))
+            files = listed_files(choose(reader.parquet(*parts)))
+            paths = [f"{self.folder}/{file}" for file in files]
+            loads = len({file.partition("/")[0] for file in files})
+        if not paths:
+            return choose(empty_table(self.spark, self.schema))
+        load = F.regexp_extract("_metadata.file_path", r"-([0-9]+)/[^/]+\z", 1).cast("bigint")
+        rows = choose(self.spark.read.schema(self.schema).parquet(*paths).withColumn("_load", load))
+        if loads > 1:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_load")))
             rows = rows.withColumn("_load", age).filter(F.col("_load") == 1)
         return rows.drop("_load")

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from gridcast.sources.folders import matching_paths
 from gridcast.sources.schemas import LAP_DETAILS, SCHEMAS
 
 # By type, a value that no real row holds. It stands in where a file lacks a column.
@@ -20,41 +21,57 @@ _ABSENT = {
     "timestamp": "TIMESTAMP '1000-01-01 00:00:00Z'",
 }
 
+# The columns by which jobs choose their rows. Conditions on them must reach the scan.
+_CHOSEN_BY = ("series_id", "season", "round_no", "session_type", "folder")
+
 
 class MissingColumnsError(ValueError):
     """A landed table lacks columns that its declared schema needs."""
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Scan Parquet with a declared schema, refusing input whose columns would read as null."""
+    """Scan Parquet with a declared schema, refusing input whose columns would read as null.
+
+    A table whose first file lacks a column is refused at once. Any other such file fails the jobs
+    that use the column, and columns that a job does not use are still not read.
+    """
+    rows = read_checked(spark.read, path, schema, always=_CHOSEN_BY)
     landed = spark.read.parquet(path)
-    declared = spark.read.schema(schema).parquet(path)
-    missing = [name for name in declared.columns if name not in landed.columns]
+    missing = [name for name in rows.columns if name not in landed.columns]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}.")
-    return declared
+    return rows
 
 
-def read_checked(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
+def read_checked(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: str,
+    always: Sequence[str] | None = None,
+) -> DataFrame:
     """Scan Parquet, as a batch or a stream, and fail on any file that lacks a declared column.
 
     Such a column would read as null, just like one without values. So the reader is told to fill
-    it with a marker, and the tasks look out for that. This costs no pass of its own, but it reads
-    all declared columns; jobs that land data use it.
+    it with a marker, and the tasks look out for that, which costs no pass of its own. If ``always``
+    names some columns, the others are read and checked only where their values are used.
     """
-    declared = StructType.fromDDL(schema)
-    gaps = []
+    declared, markers = StructType.fromDDL(schema), {}
     for field in declared:
         if marker := _ABSENT.get(field.dataType.simpleString()):
-            field.metadata["EXISTS_DEFAULT"] = marker
-            gaps.append(F.when(F.col(field.name) == F.expr(marker), field.name))
-    lacking = F.coalesce(*gaps)
-    complaint = F.concat("_metadata.file_path", F.lit(" lacks the column "), lacking)
-    rows = reader.schema(declared).parquet(path)
-    rows = rows.filter(F.assert_true(lacking.isNull(), complaint).isNull())
-    for name in declared.names:
-        rows = rows.withMetadata(name, {})
-    return rows
+            field.metadata["EXISTS_DEFAULT"] = markers[field.name] = marker
+
+    def unless_absent(name: str, value: str) -> str:
+        complaint = f"raise_error(concat(_metadata.file_path, ' lacks the column {name}'))"
+        return f"IF({name} = {markers[name]}, {complaint}, {value})"
+
+    def checked(name: str) -> Column:
+        on_use = always is not None and name in markers.keys() - always
+        value = F.expr(unless_absent(name, name) if on_use else name)
+        return value.alias(name, metadata={"checked": True})
+
+    at_once = [unless_absent(name, "0") for name in markers if always is None or name in always]
+    rows = reader.schema(declared).parquet(path).filter(f"{' + '.join(at_once) or 0} = 0")
+    return rows.select(*map(checked, declared.names))
 
 
 def write_partitions(
@@ -76,6 +93,10 @@ class RaceTables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        """Whether the named table is there."""
+        return bool(matching_paths(self.spark, self.folder, f"{name}.parquet"))
+
     def scan(self, name: str) -> DataFrame:
         """The named table as a batch."""
         return read_table(self.spark, f"{self.folder}/{name}.parquet", SCHEMAS[name])

@@ -5,14 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.names import folder_label
 from gridcast.keys import LIVE_SESSION
 from gridcast.operators import polls
-from gridcast.operators.skew import lookup_join, spread_over_cores
-from gridcast.session import cut_lineage, job_folder
-from gridcast.sources.folders import read_parquet_or_empty
+from gridcast.session import job_folder
 from gridcast.sources.keyed_table import KeyedTable
 from gridcast.sources.tables import RaceTables, write_partitions
+from gridcast.streaming.meetings import MeetingLog
 from gridcast.streaming.runner import (
     CATCH_UP,
     Schedule,
@@ -21,13 +19,10 @@ from gridcast.streaming.runner import (
     merge_batch,
     store_updates,
 )
+from gridcast.streaming.timing_store import RECORD_COLUMNS, timing_store
 
 log = logging.getLogger(__name__)
 
-TIMING_SCHEMA = """
-    poll_id bigint, record_no int, polled_at timestamp, target string, record map<string, string>,
-    series_id bigint, table string, batch bigint"""
-
 _POLL = ["poll_id", "series_id", "polled_at"]
 
 
@@ -44,36 +39,22 @@ def _first_deliveries(sessions: DataFrame) -> DataFrame:
     return polls.with_records(sessions.dropDuplicates(["poll_id"]))
 
 
-def _live_records(sessions: DataFrame) -> DataFrame:
-    return polls.timing_rows(polls.with_records(polls.live_only(sessions)))
-
-
-def append_timing(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Add timing rows to the table of their series and target.
-
-    Each batch owns a folder within a table, so writing it again replaces only itself.
-    """
-    partitions = ["series_id", "table", "batch"]
-    rows = rows.select(*_POLL, "record_no", "target", "record").withColumns(
-        {"table": folder_label(F.col("target")), "batch": F.lit(batch_id)}
-    )
-    by_day = spread_over_cores(rows, ["series_id", "table", F.to_date("polled_at")])
-    write_partitions(by_day, path, partitions, ["polled_at", "poll_id", "record_no"])
-
-
 def track_live_timing(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = CATCH_UP, output: str | None = None
 ) -> DataFrame:
     """Append the records of live polls to one table per circuit, session and year.
 
     A record is stored as a map, so new fields need no change. Faulty polls are listed beside it.
+    The tables share their files, which are compacted as the job goes on; read one of them with
+    ``timing_store(spark, output).read(series_id=..., target=...)``.
     """
-    folder = f"{job_folder(spark, 'track_live_timing', output)}/live_timing"
+    output = job_folder(spark, "track_live_timing", output)
+    folder, store = f"{output}/live_timing", timing_store(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            append_timing(polls.timing_rows(batch), f"{folder}/tables", batch_id)
+            store.append_batch(polls.timing_rows(batch).select(*RECORD_COLUMNS, "record"), batch_id)
             faults = batch.filter(F.col("outcome").isin(polls.FAULTS)).select(*_POLL, "outcome")
             if count := faults.count():
                 listed = faults.withColumn("batch", F.lit(batch_id))
@@ -84,14 +65,7 @@ def track_live_timing(
 
     parsed = polls.with_outcome(_first_deliveries(_sessions(spark, data_dir, schedule)))
     follow(parsed, folder, handle, schedule)
-    return read_parquet_or_empty(spark, f"{folder}/tables", TIMING_SCHEMA).select(
-        "poll_id",
-        "record_no",
-        "series_id",
-        "polled_at",
-        "target",
-        polls.record_text("record").alias("record_text"),
-    )
+    return store.read().select(*RECORD_COLUMNS, polls.record_text("record").alias("record_text"))
 
 
 def stream_poll_outcomes(
@@ -159,12 +133,12 @@ def stream_timing_dedup(
     """Store each distinct record of a session once, with the time it was first seen."""
     folder = f"{job_folder(spark, 'stream_timing_dedup', output)}/distinct_timing"
     key = [*LIVE_SESSION, "record_text"]
-    sightings = _live_records(_sessions(spark, data_dir, schedule)).select(
+    sightings = polls.live_records(_sessions(spark, data_dir, schedule)).select(
         *LIVE_SESSION,
         polls.record_text("record").alias("record_text"),
         F.col("polled_at").alias("first_seen_at"),
     )
-    table = KeyedTable(spark, f"{folder}/table", key, sightings.schema, bucket_by="series_id")
+    table = KeyedTable(spark, f"{folder}/table", key, sightings.schema, index_by=LIVE_SESSION)
 
     def earliest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(F.min("first_seen_at").alias("first_seen_at"))
@@ -185,27 +159,10 @@ def stream_live_pace(
         combine=polls.latest_reports,
         group=polls.LIVE_CAR,
         summarize=polls.live_pace,
+        index_by=LIVE_SESSION,
     )
 
 
-def _retrace_meetings(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The previous meeting of the new polls and of the stored polls that they come before.
-
-    Of everything earlier only each series' last poll matters; when polls arrive in order, that is
-    the series' current meeting.
-    """
-    since = batch.groupBy("series_id").agg(F.min("polled_at").alias("since"))
-    known = lookup_join(stored, since, ["series_id"], "inner")
-    settled = F.col("polled_at") < F.col("since")
-    last_poll = F.max_by(F.struct(*batch.columns), F.struct("polled_at", "poll_id"))
-    current = known.filter(settled).groupBy("series_id").agg(last_poll.alias("poll"))
-    reopened = known.filter(~settled).select(*batch.columns).union(batch).distinct()
-    timeline = reopened.withColumn("revise", F.lit(True)).unionByName(
-        current.select("poll.*", F.lit(False).alias("revise"))
-    )
-    return polls.with_previous_meeting(cut_lineage(timeline)).filter("revise")
-
-
 def stream_meeting_changes(
     spark: SparkSession, data_dir: str, *, schedule: Schedule = CATCH_UP, output: str | None = None
 ) -> DataFrame:
@@ -214,16 +171,7 @@ def stream_meeting_changes(
     A late poll takes its place in time, which may add an announcement or withdraw one.
     """
     folder = f"{job_folder(spark, 'stream_meeting_changes', output)}/meetings"
-    names = ["circuit_short_name", "session_name"]
-    live = polls.live_only(_sessions(spark, data_dir, schedule))
-    live = live.select(*_POLL, "meeting_key", *names)
-    schema = live.withColumn("previous_meeting_key", F.col("meeting_key")).schema
-    key = ["series_id", "polled_at", "poll_id"]
-    table = KeyedTable(spark, f"{folder}/table", key, schema, bucket_by="series_id")
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(_retrace_meetings(table.rows_for(batch, ["series_id"]), batch))
-
-    follow(live, folder, handle, schedule)
-    changes = polls.meeting_changes(table.read())
-    return changes.select(*_POLL, "meeting_key", "previous_meeting_key", *names)
+    meetings, live = MeetingLog(spark, folder), polls.live_only(_sessions(spark, data_dir, schedule))
+    follow(live.drop("payload"), folder, lambda batch, _: meetings.add(batch), schedule)
+    about = ["meeting_key", "previous_meeting_key", "circuit_short_name", "session_name"]
+    return polls.meeting_changes(meetings.history.read()).select(*_POLL, *about)

@@ -34,10 +34,12 @@ def _progress(tables: RaceTables, races: DataFrame, results: DataFrame) -> DataF
     """Per edition of ``races``: the rows that can be learned, and the results still to come.
 
     A forecast driver is awaited only if qualifying knows them in that season, since no result
-    will ever come for a misspelt one.
+    will ever come for a misspelt one. Without a table of qualifying results, all are awaited.
     """
     sheets = latest_run(touched_by(tables.scan("forecasts"), races, RACE)).join(races, RACE)
-    entered = touched_by(tables.scan("quali_results"), races, SEASON)
+    entered = sheets
+    if tables.has("quali_results"):
+        entered = touched_by(tables.scan("quali_results"), races, SEASON)
     entered = entered.select(*SEASON, "driver", F.lit(True).alias("entered")).distinct()
     return (
         lookup_join(sheets, entered, [*SEASON, "driver"])
@@ -72,7 +74,7 @@ def stream_model_updates(
     folder = f"{job_folder(spark, 'stream_model_updates', output)}/live_updates"
     store, ledger = ModelStore(spark, f"{folder}/models"), f"{folder}/ledger"
     results = tables.stream("race_results", schedule.files_per_batch).select(*ENTRANT, FINISH)
-    arrived = KeyedTable(spark, f"{folder}/results", ENTRANT, results.schema, bucket_by="series_id")
+    arrived = KeyedTable(spark, f"{folder}/results", ENTRANT, results.schema, index_by=RACE)
     progress = KeyedTable(
         spark, f"{folder}/progress", EDITION, StructType.fromDDL(_PROGRESS_SCHEMA)
     )

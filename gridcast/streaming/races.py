@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast.feature_sets import FINISH, UPCOMING_FEATURES
 from gridcast.keys import ENTRANT, RACE, SEASON, TARGET_SEASON
 from gridcast.ml import fitting
-from gridcast.ml.scoring import score
+from gridcast.ml.scoring import with_scores
 from gridcast.ml.store import TREE, ModelStore
 from gridcast.ml.trees import Trees
 from gridcast.operators import evaluation, features, laps
@@ -33,6 +33,7 @@ def stream_lap_summary(
         combine=laps.distinct_laps,
         group=laps.CAR_SESSION,
         summarize=lambda rows: laps.lap_summary(rows, laps.CAR_SESSION),
+        index_by=RACE,
     ).select(*laps.CAR_SESSION, *measures)
 
 
@@ -54,6 +55,7 @@ def stream_race_evaluation(
         combine=lambda results: results.distinct(),
         group=RACE,
         summarize=evaluate,
+        index_by=RACE,
     )
     return evaluation.season_means(reports).select(*SEASON, "races", *evaluation.METRICS)
 
@@ -89,7 +91,7 @@ def stream_score_qualifying(
     def predict(qualifying: DataFrame) -> DataFrame:
         races = within_range_of(tables.scan("race_calendar"), qualifying, RACE)
         rows = features.upcoming_rows(races, qualifying, history, tables.tiers)
-        scored = rows.select(*ENTRANT, score(trees).alias("predicted_finish"))
+        scored = with_scores(rows, {"predicted_finish": trees}).select(*ENTRANT, "predicted_finish")
         as_qualified = qualifying.select(*ENTRANT, "grid_position")
         return predicted_rank(as_qualified.join(scored, ENTRANT), "predicted_finish")
 
@@ -101,4 +103,5 @@ def stream_score_qualifying(
         combine=lambda qualifying: qualifying.distinct(),
         group=RACE,
         summarize=predict,
+        index_by=RACE,
     )

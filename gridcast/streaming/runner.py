@@ -79,15 +79,17 @@ def maintain_summary(
     combine: Step,
     group: Sequence[str],
     summarize: Step,
+    index_by: Sequence[str],
 ) -> DataFrame:
     """Keep a summary per ``group`` current although facts may be repeated or corrected.
 
     ``combine`` reduces facts to one per ``key``. They are kept in Parquet and not in the state
     store, as they never expire. Each batch runs ``summarize``, a plain batch operator, over the
-    facts of just the groups that it touches, so the stream ends where a batch run would.
+    facts of just the groups that it touches, so the stream ends where a batch run would. Their
+    files are found by ``index_by``, the part of the group that a batch has few values of.
     """
     spark = facts.sparkSession
-    fact_table = KeyedTable(spark, f"{folder}/facts", key, facts.schema, bucket_by="series_id")
+    fact_table = KeyedTable(spark, f"{folder}/facts", key, facts.schema, index_by=index_by)
     summaries = KeyedTable(spark, f"{folder}/table", group, summarize(fact_table.read()).schema)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:

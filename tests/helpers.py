@@ -70,6 +70,11 @@ def values(df: DataFrame, columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def bytes_read(df: DataFrame) -> int:
+    """The size of all files that a frame scans."""
+    return sum(Path(name.removeprefix("file://")).stat().st_size for name in df.inputFiles())
+
+
 def run_sql(folder: str | Path, statement: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB over the tables of a data folder and any further named results."""
     with duckdb.connect() as database:

@@ -7,20 +7,17 @@ the same steps at every size and on every cluster. The blocks are an RDD because
 thousand passes, and planning a DataFrame query for each would take longer than the pass.
 """
 
-import gc
 import math
 import operator
-import pickle
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import lru_cache, reduce
+from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 ROW_HASH = "_row_hash"
@@ -32,12 +29,8 @@ NO_FOLD = -1
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
 
+# One task adds up the sums of about so many others.
 _FAN_IN = 32
-_MANY_OBJECTS = 20_000
-
-# A task that fits one TCP segment waits 40 ms for a delayed acknowledgement on its way to the
-# Python worker, which is longer than most passes take. One of this size gets there at once.
-_MIN_TASK_BYTES = 70_000
 
 
 class Block(NamedTuple):
@@ -93,49 +86,23 @@ def add_up(parts: Iterable[Sequence | None], add: Addition = operator.add) -> Se
     return reduce(add_lists, parts, None)
 
 
-def _packed(total: Sequence | None) -> bytes:
-    """A total as it travels. Histograms shrink to a fraction."""
-    return zlib.compress(pickle.dumps(total), level=1)
-
-
-def _add_packed(numbered: Iterable[tuple[int, bytes]], add: Addition) -> Sequence | None:
-    return add_up((pickle.loads(zlib.decompress(part)) for _, part in sorted(numbered)), add)
-
-
-@lru_cache(maxsize=16)
-def _pickled_task(statistic: Statistic, add: Addition) -> bytes:
-    """The code of a pass. It is the same for a whole fit, and slow to pickle."""
-
-    def own_total(blocks: Iterable, arguments: tuple) -> bytes:
-        # A worker collects garbage after every task, and need not walk its libraries each time.
-        if len(gc.get_objects(generation=2)) > _MANY_OBJECTS:
-            gc.freeze()
-        return _packed(add_up((statistic(block, *arguments) for block in blocks), add))
-
-    return cloudpickle.dumps(own_total).ljust(_MIN_TASK_BYTES)
-
-
 class Blocks:
     """Blocks cached across the cluster. Lost ones are rebuilt from their lineage."""
 
     def __init__(self, blocks: RDD):
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._partitions = blocks.getNumPartitions()
+        self._levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)))
 
     def total(
         self, statistic: Statistic, *arguments: object, add: Addition = operator.add
     ) -> Sequence[np.ndarray]:
-        """Add up a statistic as a tree of fixed shape, so that every rerun gives the same bits."""
-        task = _pickled_task(statistic, add)
-        sums = self._blocks.mapPartitionsWithIndex(
-            lambda index, blocks: [(index, pickle.loads(task)(blocks, arguments))]
+        """Add up a statistic of all blocks. The ``arguments`` are the model's latest changes."""
+        return self._blocks.treeAggregate(
+            None,
+            lambda total, block: add_up([total, statistic(block, *arguments)], add),
+            lambda total, other: add_up([total, other], add),
+            self._levels,
         )
-        width = self._partitions
-        while width > _FAN_IN:
-            width = math.ceil(width / _FAN_IN)
-            groups = sums.groupBy(lambda part: part[0] // _FAN_IN, width, int)
-            sums = groups.mapValues(lambda parts: _packed(_add_packed(parts, add)))
-        return _add_packed(sums.collect(), add)
 
     def changed(self, change: Callable[[Any], Any]) -> "Blocks":
         """A cached copy with every block changed."""
@@ -175,8 +142,13 @@ def training_blocks(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = tuple(as_block(batch, features, labels))
-            yield pa.record_batch({"arrays": [pickle.dumps(arrays)]})
+            arrays = as_block(batch, features, labels)._asdict()
+            yield pa.record_batch({name: [own.tobytes()] for name, own in arrays.items()})
+
+    def unpack(row: Row) -> Block:
+        fold, row_hash = np.frombuffer(row.fold, "i1"), np.frombuffer(row.row_hash, np.uint64)
+        matrices = [np.frombuffer(own).reshape(len(fold), -1) for own in (row.features, row.labels)]
+        return Block(*matrices, fold, row_hash)
 
     columns = dict.fromkeys([*features, *labels, *(["fold"] if validate else [])])
     packed = (
@@ -184,9 +156,9 @@ def training_blocks(
         .select(ROW_HASH, *columns)
         .repartition(partitions, ROW_HASH)
         .sortWithinPartitions(ROW_HASH)
-        .mapInArrow(pack, "arrays binary")
+        .mapInArrow(pack, ", ".join(f"{name} binary" for name in Block._fields))
     )
-    blocks = Blocks(packed.rdd.map(lambda row: Block(*pickle.loads(row["arrays"]))))
+    blocks = Blocks(packed.rdd.map(unpack))
     try:
         yield blocks
     finally:

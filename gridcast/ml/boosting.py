@@ -25,6 +25,8 @@ _ROUNDS_PER_REBUILD = 64
 _VALUE_BITS = 14
 # Sums of multiples of this are exact, so the order of adding them cannot tip a choice of split.
 _SUM_UNIT = 2.0**-24
+# Likewise for a model's leaves, so that NumPy and the JVM give a row the very same score.
+_LEAF_UNIT = 2.0**-40
 MIN_GAIN = 1e-9
 
 
@@ -82,9 +84,9 @@ class _Round:
 _Nodes = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def summable(values: np.ndarray) -> np.ndarray:
+def summable(values: np.ndarray, unit: float = _SUM_UNIT) -> np.ndarray:
     """The values rounded so that their sum is the same in any order."""
-    return np.rint(values / _SUM_UNIT) * _SUM_UNIT
+    return np.rint(values / unit) * unit
 
 
 def _held_out(block: Block, outputs: int) -> np.ndarray:
@@ -211,7 +213,7 @@ def _deepen(trees: _Round, histogram: np.ndarray, settings: Boosting) -> None:
     if trees.levels == settings.depth:
         chosen = (slice(None), *np.indices((outputs, nodes)), feature, cut)
         error, weight = np.stack([left[chosen], right[chosen]], axis=-1).reshape(2, outputs, -1)
-        trees.leaf = settings.rate * error / (weight + settings.l2)
+        trees.leaf = summable(settings.rate * error / (weight + settings.l2), _LEAF_UNIT)
 
 
 def early_stop(errors: np.ndarray, patience: int | None) -> tuple[int, int | None]:
@@ -263,7 +265,8 @@ def _fit_arrays(
     counted = blocks.total(_value_counts, add=_add_counts)
     edges = np.array([_bin_edges(*feature, settings.bins) for feature in counted])
     rows, train_rows, label_sums = blocks.total(partial(_overview, outputs=outputs))
-    base = np.zeros(outputs) if start or settings.softmax else label_sums / train_rows.clip(min=1)
+    means = summable(label_sums / train_rows.clip(min=1), _LEAF_UNIT)
+    base = np.zeros(outputs) if start or settings.softmax else means
     binned = blocks.changed(partial(_to_bins, edges=edges, base=base, start=start))
     finished, error_sums = _grow(binned, outputs, settings)
 

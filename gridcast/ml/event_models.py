@@ -1,170 +1,124 @@
 """Cross-validated boosted trees of their own for every event, kept as a table of models.
 
-Most events have some eighty rows, which bear no more than one split per tree, but one may hold a
-third of all. Every event takes the same three aggregations by event, none of which brings its rows
-together: the quantiles of its features, its rows by pairs of bins, and its errors by round.
+Most events have some eighty rows, but one may hold a third of all. All of them share the passes
+of :mod:`gridcast.ml.keyed`, and an event's five folds share each of its steps.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcast.feature_sets import FINISH
+from gridcast.functions.numbers import finite
 from gridcast.keys import ENTRANT, EVENT
-from gridcast.ml.blocks import as_matrix
-from gridcast.ml.boosting import Boosting, early_stop, summable
-from gridcast.ml.fitting import VALIDATED_TREES
+from gridcast.ml import keyed
+from gridcast.ml.forest import FOREST_SCHEMA, Forest, forest_score
+from gridcast.ml.leafwise import LeafwiseBoosting
 from gridcast.ml.scoring import assemble_features
-from gridcast.ml.store import arrow_schema
-from gridcast.ml.stumps import boost_stumps
-from gridcast.ml.trees import TREES_SCHEMA, Trees
-from gridcast.operators.skew import lookup_join, spread_over_cores
+from gridcast.operators.skew import lookup_join, running_totals, spread_over_cores
 from gridcast.operators.splits import FOLDS, with_folds
 from gridcast.session import cut_lineage
 from gridcast.sources.keyed_table import KeyedTable
 
-EVENT_TREES = replace(VALIDATED_TREES, depth=1, min_leaf_weight=5, bins=32)
+_FOLDS_SCHEMA = f"""
+    array<struct<best_round: int, fold_mae: double, mixed_trees: int, trees: {FOREST_SCHEMA}>>"""
+EVENT_MODELS_SCHEMA = f"""
+    series_id bigint, event_name string, features array<string>, cv_mae double,
+    folds {_FOLDS_SCHEMA}"""
 
-# An event's rows are validated and scored in slices of about this many.
-SLICE_ROWS = 20_000
 
-EVENT_MODELS_SCHEMA = f"""
-    series_id bigint, event_name string, cv_mae double, folds array<{TREES_SCHEMA}>"""
-_ERRORS_SCHEMA = "series_id bigint, event_name string, rows array<long>, sums array<array<double>>"
+@dataclass(frozen=True)
+class FoldTrees(LeafwiseBoosting):
+    """The learner of an event: model N is validated on fold N and trained on the others."""
 
+    model_schema = _FOLDS_SCHEMA
 
-def _together(
-    left: DataFrame,
-    right: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
-) -> DataFrame:
-    # Renaming tells the two sides apart when both come from the same table.
-    left, right = (spread_over_cores(side.toDF(*side.columns), key) for side in (left, right))
-    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(combine, schema)
+    def start(self, piece: pa.StructScalar) -> keyed.State:
+        values, labels, fold = (keyed.slice_column(piece, c) for c in ("values", FINISH, "fold"))
+        edges = [np.array(own) for own in piece["edges"].as_py()]
+        return self.begin(values, labels, edges, fold == np.arange(FOLDS)[:, None])
 
+    def model(self, state: keyed.State) -> list[dict]:
+        forests = [
+            Forest.constant(state.base[fold]).with_trees(self.kept_trees(state, fold))
+            for fold in range(FOLDS)
+        ]
+        return [
+            {
+                "best_round": state.best_round[fold],
+                "fold_mae": state.best_error[fold] / state.held_out_rows[fold],
+                "mixed_trees": forest.mixed_trees(),
+                "trees": forest._asdict(),
+            }
+            for fold, forest in enumerate(forests)
+        ]
 
-def _in_slices(
-    rows: DataFrame,
-    models: DataFrame,
-    apply: Callable[[pa.Table, dict], pa.Table],
-    schema: StructType | str,
-    slice_rows: int,
-) -> DataFrame:
-    """Apply a function to each slice of an event's rows and the record of the event's models."""
 
-    def on_slice(table: pa.Table, found: pa.Table) -> pa.Table:
-        return apply(table.drop_columns("_slice"), found.to_pylist()[0])
+EVENT_TREES = FoldTrees()
 
-    slices = rows.groupBy(*EVENT).agg(F.ceil(F.count("*") / slice_rows).alias("_slice"))
-    slices = slices.join(models, EVENT, "left_semi")
-    sliced = lookup_join(rows, slices, EVENT, "inner")
-    sliced = sliced.withColumn("_slice", F.pmod(F.xxhash64(*ENTRANT), "_slice"))
-    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_slice") - 1))
-    copies = models.join(slices, EVENT).withColumn("_slice", every_slice)
-    return _together(sliced, copies, [*EVENT, "_slice"], on_slice, schema)
+
+def _values(features: Sequence[str]) -> Column:
+    """The features as an array, with 0 for what is missing."""
+    return F.array(*[F.coalesce(finite(own), F.lit(0.0)) for own in assemble_features(features)])
 
 
 def _thresholds(rows: DataFrame, bins: int) -> DataFrame:
-    """Per event, each feature's ascending ``edges``: between its values, at their quantiles."""
-    own = Window.partitionBy(*EVENT, "feature")
-    ascending = own.orderBy("value")
-    reached, total = F.sum("count").over(ascending), F.sum("count").over(own)
-    ends_bin = F.floor(reached * bins / total) > F.floor((reached - F.col("count")) * bins / total)
-    between = F.col("value") / 2 + F.lead("value").over(ascending) / 2
+    """Per event, each feature's ascending ``edges``, halfway between neighbouring values.
+
+    They lie at the exact quantiles for so many ``bins``. With no more rows than that, this is
+    between every two values.
+    """
+    feature = [*EVENT, "feature"]
+    values = rows.select(*EVENT, F.posexplode("values").alias("feature", "value"))
+    counts = values.groupBy(*feature, "value").count()
+    chunk, totals = F.round("value", 1), {"reached": F.col("count")}
+    ranked = running_totals(counts, feature, ["value"], chunk, totals)
+    sizes = rows.groupBy(*EVENT).agg(F.count("*").alias("size"))
+    quantile = F.floor((F.col("reached") - F.col("count")) * bins / F.col("size"))
+
+    def between(own: Column, index: Column) -> Column:
+        return own["high"] / 2 + F.get("bins", index + 1)["low"] / 2
+
     return (
-        rows.select(*EVENT, F.posexplode("values").alias("feature", "value"))
-        .groupBy(*EVENT, "feature", F.round("value", 3).alias("value"))
-        .count()
-        .withColumn("edge", F.when(ends_bin, between))
-        .groupBy(*EVENT, "feature")
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+        lookup_join(ranked, sizes, EVENT, "inner")
+        .groupBy(*feature, quantile)
+        .agg(F.struct(F.min("value").alias("low"), F.max("value").alias("high")).alias("bin"))
+        .groupBy(*feature)
+        .agg(F.sort_array(F.collect_list("bin")).alias("bins"))
+        .withColumn("edges", F.array_compact(F.transform("bins", between)))
         .groupBy(*EVENT)
         .agg(F.sort_array(F.collect_list(F.struct("feature", "edges")))["edges"].alias("edges"))
     )
 
 
-def _boosted(rows: DataFrame, features: Sequence[str], settings: Boosting) -> DataFrame:
-    """Each event's fold models with all their rounds."""
-    schema = arrow_schema(EVENT_MODELS_SCHEMA)
-    bins, cells = settings.bins, len(features) * settings.bins
-
-    def fit(histogram: pa.Table, thresholds: pa.Table) -> pa.Table:
-        (event,) = thresholds.to_pylist()
-        fold, first, second = (histogram[name].to_numpy() for name in ("fold", "first", "second"))
-        counts, sums = np.zeros((FOLDS, cells, cells)), np.zeros((FOLDS, cells))
-        same = first == second
-        counts[fold, first, second] = counts[fold, second, first] = histogram["rows"].to_numpy()
-        sums[fold[same], first[same]] = histogram["labels"].to_numpy()[same]
-        edges = np.concatenate([own + [np.inf] * (bins - len(own)) for own in event["edges"]])
-        fitted = boost_stumps(counts.sum(axis=0) - counts, sums.sum(axis=0) - sums, settings)
-        event["folds"] = [
-            Trees(tuple(features), base, cuts[:, None] // bins, edges[cuts, None], leaf).to_record()
-            for base, cuts, leaf in zip(*fitted)
-        ]
-        return pa.Table.from_pylist([event], schema)
-
-    def cell(edges: Column, feature: Column) -> Column:
-        below = F.filter(edges, lambda edge: edge < F.col("values")[feature])
-        return feature * bins + F.size(below)
-
-    values = F.array(*assemble_features(features)).alias("values")
-    rows = rows.select(*EVENT, "fold", FINISH, values)
-    thresholds = cut_lineage(_thresholds(rows, bins))
-    histograms = (
-        lookup_join(rows, thresholds, EVENT, "inner")
-        .withColumn("cells", F.transform("edges", cell))
-        .select(*EVENT, "fold", FINISH, "cells", F.explode("cells").alias("first"))
-        .withColumn("second", F.explode("cells"))
-        .filter("first <= second")
-        .groupBy(*EVENT, "fold", "first", "second")
-        .agg(F.count("*").alias("rows"), F.sum(FINISH).alias("labels"))
-    )
-    return _together(histograms, thresholds, EVENT, fit, EVENT_MODELS_SCHEMA)
+def folded_rows(rows: DataFrame) -> DataFrame:
+    """The rows with a finish, each with its ``fold``, of the events that can fill five folds."""
+    return cut_lineage(with_folds(rows.dropna(subset=[FINISH]), EVENT).drop("group_rows"))
 
 
-def fit_event_models(
-    rows: DataFrame,
+def fit_fold_models(
+    folded: DataFrame,
     features: Sequence[str],
-    settings: Boosting = EVENT_TREES,
-    slice_rows: int = SLICE_ROWS,
+    settings: FoldTrees = EVENT_TREES,
+    slice_rows: int = keyed.SLICE_ROWS,
 ) -> DataFrame:
-    """One row per event with enough finishes for five folds: its models and their ``cv_mae``.
-
-    Each model is cut back to the round at which stopping early on its own fold would leave it.
-    """
-    errors_schema, models_schema = arrow_schema(_ERRORS_SCHEMA), arrow_schema(EVENT_MODELS_SCHEMA)
-
-    def validate(table: pa.Table, event: dict) -> pa.Table:
-        values, labels = as_matrix(table[name] for name in features), table[FINISH].to_numpy()
-        held_out = table["fold"].to_numpy() == np.arange(FOLDS)[:, None]
-        sums = [
-            summable(abs(Trees.from_record(record).by_round(values[own]) - labels[own])).sum(axis=1)
-            for record, own in zip(event["folds"], held_out)
-        ]
-        found = {**event, "rows": held_out.sum(axis=1), "sums": sums}
-        return pa.Table.from_pylist([found], errors_schema)
-
-    def stop_early(slices: pa.Table, models: pa.Table) -> pa.Table:
-        (event,) = models.to_pylist()
-        sums, counts = (np.sum(slices[name].to_pylist(), axis=0) for name in ("sums", "rows"))
-        curves = sums / counts[:, None]
-        best = np.array([early_stop(curve, settings.patience)[0] for curve in curves])
-        kept = [Trees.from_record(own).first(n).to_record() for own, n in zip(event["folds"], best)]
-        event |= {"folds": kept, "cv_mae": curves[np.arange(FOLDS), best - 1].mean()}
-        return pa.Table.from_pylist([event], models_schema)
-
-    labelled = rows.dropna(subset=[FINISH]).select(*ENTRANT, "event_name", *features, FINISH)
-    folded = cut_lineage(with_folds(labelled.fillna(0, subset=list(features)), EVENT))
-    models = cut_lineage(_boosted(folded, features, settings))
-    errors = _in_slices(folded, models, validate, _ERRORS_SCHEMA, slice_rows)
-    return _together(errors, models, EVENT, stop_early, EVENT_MODELS_SCHEMA)
+    """One row per event of :func:`folded_rows`: its ``folds`` and their mean error, ``cv_mae``."""
+    rows = folded.select(*ENTRANT, "event_name", "fold", FINISH, _values(features).alias("values"))
+    slices = keyed.cut_slices(rows, EVENT, ENTRANT, slice_rows)
+    slices = lookup_join(slices, _thresholds(rows, settings.bins), EVENT, "inner")
+    models = keyed.fit_by_key(spread_over_cores(slices, [*EVENT, "slice"]), EVENT, settings)
+    cv_mae = F.aggregate("model.fold_mae", F.lit(0.0), lambda total, own: total + own) / FOLDS
+    return models.select(
+        *EVENT,
+        F.lit(list(features)).alias("features"),
+        cv_mae.alias("cv_mae"),
+        F.col("model").alias("folds"),
+    )
 
 
 def event_model_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -172,18 +126,32 @@ def event_model_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, EVENT, StructType.fromDDL(EVENT_MODELS_SCHEMA))
 
 
-def fold_ensemble(rows: DataFrame, models: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def _beside_models(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
+    same_features = F.col("features") == F.lit(list(features))
+    complaint = F.concat(F.lit("The stored models need the features "), F.concat_ws(", ", "features"))
+    checked = models.filter(F.assert_true(same_features, complaint).isNull())
+    return lookup_join(rows, checked.drop("features"), EVENT, "inner")
+
+
+def held_out_scores(folded: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``predicted_finish`` by the model that held the row out, and that model's measures."""
+    own = F.col("folds")[F.col("fold")]
+    return _beside_models(folded, models, features).select(
+        *folded.columns,
+        forest_score(own["trees"], _values(features)).alias("predicted_finish"),
+        *[own[name].alias(name) for name in ("best_round", "fold_mae", "mixed_trees")],
+    )
+
+
+def fold_ensemble(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the mean score of the event's fold models as ``predicted_finish``, and its ``cv_mae``.
 
-    Null features count as 0, and rows of events without models are left out.
+    Missing features count as 0, and rows of events without models are left out.
     """
-    schema = rows.withColumns({"predicted_finish": F.lit(0.0), "cv_mae": F.lit(0.0)}).schema
 
-    def predict(table: pa.Table, event: dict) -> pa.Table:
-        folds = [Trees.from_record(record) for record in event["folds"]]
-        values = np.nan_to_num(as_matrix(table[name] for name in folds[0].features))
-        scores = sum(trees.predict(values) for trees in folds) / len(folds)
-        scored = table.append_column("predicted_finish", pa.array(scores))
-        return scored.append_column("cv_mae", pa.repeat(event["cv_mae"], len(table)))
+    def add_fold(total: Column, fold: Column) -> Column:
+        return total + forest_score(fold["trees"], _values(features))
 
-    return _in_slices(rows, models, predict, schema, slice_rows)
+    mean = F.aggregate("folds", F.lit(0.0), add_fold) / F.size("folds")
+    scored = _beside_models(rows, models, features)
+    return scored.select(*rows.columns, mean.alias("predicted_finish"), "cv_mae")

@@ -18,7 +18,7 @@ from gridcast.ml.blocks import NotTrainableError, training_blocks
 from gridcast.ml.boosting import Boosted, Boosting, boost
 from gridcast.ml.network import Network, Training, new_network, train
 from gridcast.ml.scaling import Scaling, fit_scaling
-from gridcast.ml.scoring import Model, score
+from gridcast.ml.scoring import Model, with_scores
 from gridcast.ml.trees import Trees
 from gridcast.operators.evaluation import FIELD_SIZE, mae
 from gridcast.operators.splits import FOLDS
@@ -111,7 +111,7 @@ def _with_targets(
         f"_target_{index}": blend_target(F.col("_before"), F.col(label), alpha)
         for index, alpha in enumerate(alphas)
     }
-    return rows.withColumn("_before", score(model)).withColumns(targets), list(targets)
+    return with_scores(rows, {"_before": model}).withColumns(targets), list(targets)
 
 
 def sweep_gbt_updates(

@@ -120,7 +120,12 @@ def _slices(rows: int) -> list[slice]:
     return [slice(start, start + _SLICE_ROWS) for start in range(0, rows, _SLICE_ROWS)]
 
 
-def _adam_step(state: list, gradient: np.ndarray, rate: float) -> list:
+def fresh_adam(weights: np.ndarray) -> list:
+    """The state of an optimiser that has taken no step yet."""
+    return [weights, np.zeros_like(weights), np.zeros_like(weights), 0]
+
+
+def adam_step(state: list, gradient: np.ndarray, rate: float) -> list:
     """The state, which is weights, both moments and the step count, after one more step."""
     weights, mean, square, steps = state
     (fast, slow), steps = _ADAM_DECAYS, steps + 1
@@ -157,21 +162,26 @@ def _batch_sums(
     return [len(members), gradient, *(_error_sums(block, weights) if measure else [])]
 
 
-def new_network(blocks: Blocks, scaling: Scaling, seed: int = SEED) -> Network:
-    """Small random weights whose output starts near the mean label."""
+def random_weights(inputs: int, output: float, seed: int = SEED) -> np.ndarray:
+    """Small random weights of a network that starts near the given ``output``."""
     random = np.random.default_rng(seed)
-    sizes = pairwise((len(scaling.features), *HIDDEN_UNITS, 1))
+    sizes = pairwise((inputs, *HIDDEN_UNITS, 1))
     weights = np.concatenate([random.uniform(-1, 1, (n + 1) * m) / np.sqrt(n) for n, m in sizes])
+    weights[-1] = output
+    return weights
+
+
+def new_network(blocks: Blocks, scaling: Scaling, seed: int = SEED) -> Network:
+    """An untrained network whose output starts near the mean label."""
     rows, label_sum = blocks.total(lambda block: [len(block.labels), block.labels.sum()])
-    weights[-1] = label_sum / rows
-    return Network(scaling, weights)
+    return Network(scaling, random_weights(len(scaling.features), label_sum / rows, seed))
 
 
 def train(blocks: Blocks, start: Network, settings: Training, curve: bool = False) -> Trained:
     """Continue a network with a fresh optimiser and its own scaling."""
     scaling = start.scaling
     scaled = blocks.changed(lambda block: block._replace(features=_scaled(block.features, scaling)))
-    state = [start.weights, np.zeros_like(start.weights), np.zeros_like(start.weights), 0]
+    state = fresh_adam(start.weights)
     batch_sums, measured = partial(_batch_sums, settings=settings), []
     try:
         for epoch, batch in product(range(settings.epochs), range(settings.batches)):
@@ -180,7 +190,7 @@ def train(blocks: Blocks, start: Network, settings: Training, curve: bool = Fals
             if measure:
                 measured.append(errors)
             if rows:
-                state = _adam_step(state, gradient / rows, settings.rate)
+                state = adam_step(state, gradient / rows, settings.rate)
         if curve:
             measured.append(scaled.total(partial(_error_sums, weights=state[0])))
     finally:

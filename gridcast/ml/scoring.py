@@ -1,16 +1,20 @@
-"""Applying fitted models to DataFrames, one Arrow batch at a time."""
+"""Applying fitted models to DataFrames: trees in the JVM, a network one Arrow batch at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions.documents import once
 from gridcast.ml.blocks import as_matrix
-from gridcast.ml.boosting import softmax
+from gridcast.ml.mllib_trees import as_mllib_model
 from gridcast.ml.network import Network
 from gridcast.ml.trees import Trees
+from gridcast.operators.cleaning import all_finite
 
 Model = Trees | Network
 
@@ -20,11 +24,13 @@ def assemble_features(features: Sequence[str]) -> list[Column]:
     return [F.col(name).cast("double") for name in features]
 
 
-def score(model: Model | None) -> Column:
-    """A model's score, null where a feature is not finite. An absent model scores 0."""
-    if model is None:
-        return F.lit(0.0)
+def feature_vector(features: Sequence[str]) -> Column:
+    """A model's inputs as an MLlib vector, with NaN for null."""
+    known = [F.coalesce(value, F.lit(np.nan)) for value in assemble_features(features)]
+    return array_to_vector(F.array(*known))
 
+
+def _network_score(model: Network) -> Column:
     @F.arrow_udf("double")
     def predict(*columns: pa.Array) -> pa.Array:
         values = as_matrix(columns)
@@ -34,14 +40,48 @@ def score(model: Model | None) -> Column:
     return predict(*assemble_features(model.features))
 
 
-def class_probabilities(classes: Sequence[Trees]) -> Column:
-    """An array with the probability of each class, for rows whose features are all finite."""
+def _through_trees(rows: DataFrame, trees: Trees, score: str = "", leaves: str = "") -> DataFrame:
+    """Add the sum of the trees as ``score``, or the leaf reached in each as ``leaves``."""
+    model = as_mllib_model(rows.sparkSession, trees).setFeaturesCol("_features")
+    model = model.setPredictionCol(score).setLeafCol(leaves)
+    vectors = rows.withColumn("_features", feature_vector(trees.features))
+    return model.transform(vectors).drop("_features")
 
-    @F.arrow_udf("array<double>")
-    def predict(*columns: pa.Array) -> pa.Array:
-        values = as_matrix(columns)
-        chances = softmax(np.array([trees.predict(values) for trees in classes])).T
-        offsets = np.arange(0, chances.size + 1, len(classes), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, chances.ravel())
 
-    return predict(*assemble_features(classes[0].features))
+def with_scores(rows: DataFrame, models: Mapping[str, Model | None]) -> DataFrame:
+    """Add each model's score under its name, null where a feature is not finite.
+
+    An absent model scores 0.
+    """
+    for name, model in models.items():
+        if isinstance(model, Trees):
+            known = F.when(all_finite(model.features), F.col("_score"))
+            rows = _through_trees(rows, model, score="_score").withColumn(name, known).drop("_score")
+        else:
+            rows = rows.withColumn(name, _network_score(model) if model else F.lit(0.0))
+    return rows
+
+
+def with_class_probabilities(rows: DataFrame, classes: Sequence[Trees], name: str) -> DataFrame:
+    """Add an array with the probability of each class, for rows whose features are all finite."""
+    together, rounds = reduce(Trees.followed_by, classes), classes[0].size
+    leaves = F.split(F.lit(" ".join(map(repr, together.leaf.ravel().tolist()))), " ")
+    leaves = leaves.cast("array<double>")
+
+    def class_score(base: Column, number: Column) -> Column:
+        def add_tree(score: Column, tree: Column) -> Column:
+            return score + leaves[tree * 2**together.depth + F.col("_reached")[tree].cast("int")]
+
+        return F.aggregate(F.sequence(number * rounds, (number + 1) * rounds - 1), base, add_tree)
+
+    scores = F.transform(F.lit([trees.base for trees in classes]), class_score)
+    weights = F.transform(scores, lambda score: F.exp(score))
+    total = F.aggregate("_weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    return (
+        _through_trees(rows, together, leaves="_reached")
+        .withColumn("_reached", once(vector_to_array(F.col("_reached"))))
+        .withColumn("_weights", once(weights))
+        .withColumn("_total", once(total))
+        .withColumn(name, F.transform("_weights", lambda weight: weight / F.col("_total")))
+        .drop("_reached", "_weights", "_total")
+    )

@@ -70,11 +70,6 @@ class Trees:
         sums = [leaf_values(part.T.copy(), *nodes).T.copy().sum(axis=1) for part in slices]
         return self.base + np.concatenate(sums)
 
-    def by_round(self, values: np.ndarray) -> np.ndarray:
-        """The scores of the rows after one tree, after two, and so on."""
-        leaves = leaf_values(values.T.copy(), self.split_feature, self.threshold, self.leaf)
-        return self.base + leaves.cumsum(axis=0)
-
     def first(self, count: int) -> "Trees":
         """The model of just so many trees."""
         parts = self.split_feature, self.threshold, self.leaf

@@ -15,9 +15,8 @@ from gridcast.ml import blocks, fitting, network
 from gridcast.ml.blocks import NO_FOLD, Block, Blocks, NotTrainableError
 from gridcast.ml.boosting import Boosting, boost, early_stop, softmax
 from gridcast.ml.scaling import fit_scaling, no_scaling
-from gridcast.ml.scoring import score
+from gridcast.ml.scoring import with_class_probabilities, with_scores
 from gridcast.ml.store import ModelStore, load_scaling, save_scaling
-from gridcast.ml.stumps import boost_stumps
 from gridcast.operators.evaluation import mae
 from tests.helpers import InProcessBlocks, frame, values
 
@@ -67,18 +66,6 @@ def test_boosting_is_the_textbook_algorithm():
     np.testing.assert_allclose(fitted.trees.predict(inputs), expected)
 
 
-def test_stumps_from_pair_counts_are_the_textbook_algorithm():
-    inputs, labels = made_up()
-    expected = np.full(len(labels), labels.mean())
-    for _ in range(60):
-        expected += 0.1 * textbook_tree(inputs, labels - expected, 1)
-    in_cell = np.hstack([column[:, None] == np.arange(12) for column in inputs.T]).astype(float)
-    histograms = (in_cell.T @ in_cell)[None], (labels @ in_cell)[None]
-    (base,), (cuts,), (leaves,) = boost_stumps(*histograms, Boosting(rounds=60, bins=12))
-    goes_right = inputs[:, cuts // 12] > cuts % 12
-    np.testing.assert_allclose(base + np.where(goes_right, *leaves.T[::-1]).sum(axis=1), expected)
-
-
 def test_the_curve_is_that_of_the_model_and_never_rises():
     inputs, labels = made_up()
     (fitted,) = boost(one_block(inputs, labels), FEATURES, Boosting(rounds=40))
@@ -229,7 +216,7 @@ def test_the_trees_are_as_accurate_as_those_of_mllib(spark, quick_passes):
     booster = GBTRegressor(labelCol="y", maxIter=20, maxDepth=4)
     theirs = booster.fit(assembler.transform(training)).transform(assembler.transform(unseen))
     ours = fitting.fit_gbt(training, FEATURES, "y", key=["id"])
-    errors = theirs.withColumn("own", score(ours)).agg(mae("own", "y"), mae("prediction", "y"))
+    errors = with_scores(theirs, {"own": ours}).agg(mae("own", "y"), mae("prediction", "y"))
     own_error, their_error = errors.first()
     assert own_error < 1.02 * their_error
 
@@ -273,6 +260,21 @@ def test_stored_models_score_as_before_and_skip_incomplete_rows(spark, tmp_path)
 
     expected = {name: [None, None, *model.predict(inputs)[2:]] for name, model in models.items()}
     inputs[0, 1], inputs[1, 2] = np.nan, np.inf
-    scores = {name: score(model) for name, model in store.load().items()}
-    scored = as_frame(spark, inputs, labels).withColumns(scores)
+    scored = with_scores(as_frame(spark, inputs, labels), store.load())
     assert values(scored, "id tree net") == list(zip(range(30), *expected.values()))
+
+
+def test_trees_and_classes_are_scored_in_the_jvm_as_in_numpy(spark):
+    inputs, labels = made_up()
+    trees = boost(one_block(inputs, labels), FEATURES, Boosting())[0].trees
+    fits = boost(one_block(inputs, inputs[:, 0] // 3), FEATURES, fitting.POSITION_TREES, outputs=4)
+    classes = [fitted.trees for fitted in fits]
+    on_thresholds = inputs + 0.5
+    scored = with_scores(as_frame(spark, on_thresholds, labels), {"score": trees})
+    scored = with_class_probabilities(scored, classes, "chances")
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
+
+    _, scores, chances = zip(*values(scored, "id score chances"))
+    assert list(scores) == trees.predict(on_thresholds).tolist()
+    expected = softmax(np.array([own.predict(on_thresholds) for own in classes])).T
+    np.testing.assert_allclose(chances, expected, rtol=1e-12)

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+TILE_ROWS = 2048
+
 
 def spread_over_cores(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Partition rows by ``by`` for work that costs time per group and not per byte.
@@ -30,6 +32,36 @@ def lookup_join(
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def in_tiles(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a many-to-many join cut into *tiles*, and the columns that name a tile.
+
+    Each side of a key is cut into slices of about ``tile_rows``, and every two slices make a tile.
+    So two rows of one key meet in exactly one tile, and a hot key becomes many small tasks.
+    """
+    sides = left.select(*on, F.lit(True).alias("is_left"))
+    slices = (
+        sides.union(right.select(*on, F.lit(False)))
+        .groupBy(*on)
+        .agg(
+            F.ceil(F.count_if("is_left") / tile_rows).alias("_left"),
+            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right"),
+        )
+        .filter("_left > 0 AND _right > 0")
+    )
+    tile = [*on, "_left", "_right"]
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
+        own_slice = F.pmod(F.xxhash64(*side.columns), own).alias(own)
+        copies = lookup_join(side, slices, on, "inner").select(*side.columns, own_slice, every_other)
+        # Renaming tells the two sides apart when both come from the same table.
+        return spread_over_cores(copies.toDF(*copies.columns), tile)
+
+    return tiled(left, "_left", "_right"), tiled(right, "_right", "_left"), tile
+
+
 def running_totals(
     rows: DataFrame,
     group: Sequence[str],

@@ -10,14 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gridcast.functions.patterns import is_valid_pattern, required_by, required_texts
 from gridcast.keys import HISTORY_SEASONS
 from gridcast.operators import circuits, events, requests
-from gridcast.operators.text_search import (
-    containment_join,
-    is_valid_pattern,
-    most_similar,
-    required_texts,
-)
+from gridcast.operators.similarity import best_matches, most_similar
+from gridcast.operators.skew import in_tiles
+from gridcast.operators.text_search import containment_join
 from gridcast.plans import lookups
 from gridcast.sources.tables import RaceTables
 from tests.helpers import frame, sample, values
@@ -96,6 +94,55 @@ def test_a_season_cut_into_tiles_gives_the_same_events(spark):
     ]
 
 
+def misspelt_names(count, typos):
+    """Made-up names with common endings, and a tenth of them with up to so many typing errors."""
+    draw, letters = random.Random(count), "abcdefghijklmnopqrstuvwxyz"
+    places = ["".join(draw.choices(letters, k=draw.randrange(6, 14))) for _ in range(count)]
+    names = sorted({f"{place} {draw.choice(['Grand Prix', 'Cup'])}" for place in places})
+    texts = set()
+    for text in names[::10]:
+        for at in draw.sample(range(len(text)), draw.randint(1, typos)):
+            text = text[:at] + draw.choice(["", "é", "zz", text[at : at + 1] * 2]) + text[at + 1 :]
+        texts.add(text)
+    return sorted(texts), names
+
+
+def matched(spark, texts, names, tile_rows):
+    typed = frame(spark, "season int, text string", "text", zip(texts))
+    known = frame(spark, "season int, name string", "name", zip(names))
+    found = best_matches(typed, known, ["season"], 0.3, tile_rows)
+    return values(found, "text similarity name compared")
+
+
+def test_both_phases_lose_no_best_name(spark):
+    texts, names = misspelt_names(500, typos=6)
+    names = sorted({*names, *random_texts(7, 200, 16), *(text[1:] + "x" for text in texts[::2])})
+    texts = sorted({*texts, *random_texts(8, 40, 16)[1:], "Grnd Prx", "§", "a" * 500})
+    best = [(text, *max((similarity(name, text), name) for name in names)) for text in texts]
+    found = matched(spark, texts, names, tile_rows=64)
+    assert [row[:3] for row in found] == [row for row in best if row[1] >= 0.3]
+
+
+def test_a_misspelt_name_is_compared_with_few_of_many_like_names(spark):
+    texts, names = misspelt_names(4000, typos=1)
+    assert sum(row[3] for row in matched(spark, texts, names, 256)) < len(texts) * len(names) / 50
+
+
+def test_comparisons_grow_with_the_texts_and_not_with_unlike_names(spark):
+    """The season is multiplied in other letters, and some texts are like no name at all."""
+    texts, names = misspelt_names(200, typos=6)
+
+    def comparisons(copies):
+        def multiplied(words):
+            shifts = range(0x4E00, 0x4E00 + 256 * copies, 256)
+            return ["".join(chr(ord(c) + shift) for c in word) for word in words for shift in shifts]
+
+        typed = multiplied([*texts, *(text[::-1] for text in texts)])
+        return sum(row[3] for row in matched(spark, typed, multiplied(names), 256))
+
+    assert comparisons(40) < 2 * 4 * comparisons(10)
+
+
 def test_patterns_equal_brute_force(spark, awkward_dir):
     def first_match(text, races):
         try:
@@ -120,7 +167,8 @@ def test_patterns_equal_brute_force(spark, awkward_dir):
 def test_required_texts_lose_no_match_of_random_patterns(spark):
     draw = random.Random(5)
     parts = "a a b b ab c ? * + | . ^ $ {0} {2} (a|c) (b)? [ab] [|] \\| \\b (?!a)".split()
-    patterns = {"".join(draw.choices(parts, k=draw.randrange(1, 7))) for _ in range(1500)}
+    parts += r"( ( ) ) (?: (?<=b) [^a] [a-c] []a] \x61 \w \1 {1,} {0,2} (?i) (ab|c+) \Qa|".split()
+    patterns = {"".join(draw.choices(parts, k=draw.randrange(1, 7))) for _ in range(6000)}
     names = F.explode(F.lit(random_texts(6, 80, 7, "abc|")))
     valid = frame(spark, "pattern string", "pattern", zip(patterns))
     valid = valid.filter(is_valid_pattern(F.col("pattern"))).withColumn("name", names)
@@ -132,6 +180,35 @@ def test_required_texts_lose_no_match_of_random_patterns(spark):
     assert sum("" not in required for _, required in found) > 1000
 
 
+@pytest.mark.parametrize(
+    ("pattern", "required"),
+    [
+        (r"\bcup", ["cup"]),
+        ("(grand) prix", ["grand prix"]),
+        ("^gr[ae]y (cup|trophy)$", ["gray cup", "gray trophy", "grey cup", "grey trophy"]),
+        (r"harbou?r\s+\d+", ["harbor", "harbour"]),
+        (r"(?!old)(?:st\. )+\x41", ["st. "]),
+        *[(pattern, [""]) for pattern in (r"\d+", "cup|.", "(cup)*", "(?x)c u p")],
+    ],
+)
+def test_groups_classes_and_escapes_give_anchors(pattern, required):
+    assert required_by(pattern) == required
+
+
+def test_patterns_without_a_literal_meet_all_names_in_small_tiles(spark):
+    patterns = [f"^.{{{length}}}$" for length in range(40)]
+    names = random_texts(9, 60, 30)
+    typed = frame(spark, "race_requests", "request_id event_text", list(enumerate(patterns)))
+    calendar = frame(spark, "race_calendar", "round_no event_name", list(enumerate(names)))
+    found = events.resolve_by_pattern(typed, calendar, [2024], tile_rows=8)
+    assert values(found, "request_id event_name") == [
+        (length, next((name for name in names if len(name) == length), None)) for length in range(40)
+    ]
+    left, right, tile = in_tiles(typed, calendar, ["series_id"], 8)
+    pairs = [count for (count,) in values(left.join(right, tile).groupBy(*tile).count(), "count")]
+    assert sum(pairs) == len(patterns) * len(names) and max(pairs) < 4 * 8 * 8
+
+
 def test_patterns_are_of_the_perl_style(spark):
     typed = frame(
         spark, "race_requests", "request_id event_text", [(1, r"cup\z"), (2, "(?<n>cup)")]

@@ -7,8 +7,8 @@
    thus makes a million pairs of documents, not all pairs of them.
 3. The matches of a pair are chained in order, with a cost for gaps.
 4. Only the stretches around promising chains are cut out of the texts and aligned.
-5. The first occurrences of an edited passage's seeds can lie scattered over other documents. So the
-   seeds still outside any passage are matched with their other holders, chained and aligned too.
+5. The first occurrences of an edited passage's seeds can lie scattered over other documents. So
+   pairs of seeds are joined to their first common occurrence, and chained and aligned in turn.
 """
 
 from collections import defaultdict
@@ -24,13 +24,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridcast.llm.arrays import batch_of, run_heads
 from gridcast.llm.chaining import Anchor, align_chain, best_chains
-from gridcast.llm.grouping import one_text_per_id
-from gridcast.llm.holders import other_matches
+from gridcast.llm.grouping import one_text_per_id, with_group_value
 from gridcast.llm.postings import repeated_keys
+from gridcast.llm.seed_pairs import pair_matches
 from gridcast.llm.words import split_words, text_chunks
 from gridcast.llm.workspace import Store, keep, scratch_tables
 from gridcast.operators.skew import spread_over_cores
 
+# A document is fetched once for about so many of the windows that are wanted of it.
+WINDOWS_PER_FETCH = 4096
+
 # The top two bits of a seed's key tell which of the seed widths it has.
 _KIND_SHIFT = 62
 _CHAINS = pa.schema({
@@ -147,7 +150,7 @@ def _word_spans(text: str) -> np.ndarray:
 
 
 def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
-    """The text of each distinct window and where it starts. Each document is fetched once."""
+    """The text of each distinct window and where it starts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -161,8 +164,15 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
             yield doc["doc_id"], window, own[0, 0], doc["text"][own[0, 0] : own[-1, 1]]
 
     sides = chains.select("doc_id", "window").union(chains.select("source_doc_id", "source_window"))
-    wanted = sides.groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
-    return texts.join(wanted, "doc_id").mapInArrow(cut, from_arrow_schema(_EXCERPTS))
+    counted = with_group_value(sides.distinct(), ["doc_id"], "window", windows=(F.sum, F.lit(1)))
+    fetch = F.pmod(F.xxhash64("window"), F.ceil(F.col("windows") / WINDOWS_PER_FETCH)).alias("fetch")
+    wanted = counted.groupBy("doc_id", fetch).agg(F.collect_list("window").alias("windows"))
+    return texts.join(_shuffled(wanted), "doc_id").mapInArrow(cut, from_arrow_schema(_EXCERPTS))
+
+
+def _shuffled(side: DataFrame) -> DataFrame:
+    """A side of a join that grows with the corpus, and is far larger than its files suggest."""
+    return side.hint("shuffle_merge")
 
 
 def _aligned(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,12 +197,13 @@ def _passages(
     texts: DataFrame, matches: DataFrame, seed_words: int, min_words: int, store: Store
 ) -> DataFrame:
     """The passages along the chains of these matches, each with the place of its ``first_word``."""
-    chains = store(_chains(matches, seed_words, min_words))
-    excerpts = store(_excerpts(texts, chains))
-    sources = excerpts.toDF(*[f"source_{name}" for name in excerpts.columns])
-    pairs = chains.join(excerpts, ["doc_id", "window"])
-    pairs = pairs.join(sources, ["source_doc_id", "source_window"])
-    return store(pairs.mapInArrow(partial(_aligned, min_words), from_arrow_schema(_ALIGNED)))
+    with scratch_tables(texts.sparkSession) as for_now:
+        chains = for_now(_chains(matches, seed_words, min_words))
+        excerpts = for_now(_excerpts(texts, chains))
+        sources = excerpts.toDF(*[f"source_{name}" for name in excerpts.columns])
+        pairs = chains.join(_shuffled(excerpts), ["doc_id", "window"])
+        pairs = pairs.join(_shuffled(sources), ["source_doc_id", "source_window"])
+        return store(pairs.mapInArrow(partial(_aligned, min_words), from_arrow_schema(_ALIGNED)))
 
 
 def _without_redundant(first: DataFrame, further: DataFrame) -> DataFrame:
@@ -229,8 +240,8 @@ def find_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 5) ->
     overlap; repeats within one document are not reported.
 
     An exact repeat of 1.3 times ``min_words`` is always reported. A shorter or edited one needs
-    shared seeds that span half of ``min_words``. It can escape if a still earlier document shares
-    the very same seeds at the same distances, and yet does not hold the passage.
+    shared seeds that span half of ``min_words``. It can escape if every two of them that lie about
+    that far apart also do so in a still earlier document, which does not hold the passage.
 
     Null and short texts have no passages, and long ones are searched whole. Rows without an id are
     left out, rows with the same id count once with their greatest text, other columns are ignored,
@@ -244,7 +255,7 @@ def find_passages(docs: DataFrame, min_words: int = 50, seed_words: int = 5) ->
         matches = _first_matches(seeds, seed_words, min_words)
         first = _passages(texts, matches, seed_words, min_words, store)
         short = seeds.where(F.shiftrightunsigned("key", _KIND_SHIFT) == 0)
-        matches = other_matches(short, first, seed_words, min_words, store)
+        matches = pair_matches(short, first, seed_words, min_words, store)
         further = _passages(texts, matches, seed_words, min_words, store)
         return keep(_without_redundant(first, further), "passages")
 

@@ -19,6 +19,8 @@ from gridcast.operators.skew import spread_over_cores
 
 # From texts to the unsigned 64-bit key, the index of the text and the position of each occurrence.
 KeyFinder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# The same with the document's id in place of the index.
+Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 BUCKET_TEXT_BYTES = 6 << 20
 LIST_LENGTH = 4096
@@ -94,14 +96,28 @@ def repeated_keys(texts: DataFrame, find_keys: KeyFinder, store: Store) -> DataF
     number and not in size, and a key sends its bucket one entry per chunk however hot it is.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = text_bytes // BUCKET_TEXT_BYTES + texts.sparkSession.sparkContext.defaultParallelism
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
         for chunk in text_chunks(batches):
             keys, owners, positions = find_keys(chunk["text"])
-            yield _pack(keys, chunk["doc_id"].to_numpy()[owners], positions, buckets)
+            yield keys, chunk["doc_id"].to_numpy()[owners], positions
+
+    return repeated_occurrences(texts, occurrences, text_bytes // BUCKET_TEXT_BYTES, store)
+
+
+def repeated_occurrences(
+    rows: DataFrame,
+    occurrences: Callable[[Iterator[pa.RecordBatch]], Iterator[Occurrences]],
+    buckets: int,
+    store: Store,
+) -> DataFrame:
+    """:func:`repeated_keys` for keys that are found in any rows, in at least so many buckets."""
+    buckets += rows.sparkSession.sparkContext.defaultParallelism
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack(*chunk, buckets) for chunk in occurrences(batches))
 
-    packed = texts.mapInArrow(deal, ", ".join(["bucket long", *[f"{n} binary" for n in _PACKED]]))
+    packed = rows.mapInArrow(deal, ", ".join(["bucket long", *[f"{n} binary" for n in _PACKED]]))
     by_bucket = spread_over_cores(packed, ["bucket"]).groupBy("bucket")
     lists = store(by_bucket.applyInArrow(_posting_lists, _LISTS))
 

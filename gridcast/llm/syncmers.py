@@ -8,8 +8,9 @@ share an anchor. Anchors keep their positions, which tells where two texts agree
 An *anchor* is one long: 32 bits of the k-mer's hash above the number of its first byte.
 """
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,29 +51,71 @@ class Syncmers:
         if not (0 < self.s < self.k <= self.s + 64 and self.segment > 0):
             raise ValueError("Syncmers need 0 < s < k <= s + 64 and a positive segment.")
 
-    def _is_closed(self, smers: Column, start: Column) -> Column:
-        last = self.k - self.s
+    @property
+    def _block(self) -> int:
+        """So many s-mers that a k-mer always covers the whole block beside either of its edges."""
+        return (self.k - self.s + 1) // 2
 
-        def is_least(edge: Column, others: range) -> Column:
-            # Nested to the right, so that the first lower hash ends the test.
-            tests = [edge <= smers[start + step] for step in others]
-            return reduce(lambda later, test: test & later, reversed(tests))
+    def _smer_blocks(self, data: Column) -> Column:
+        """The hashes of all s-mers in blocks. The last block is filled up with shorter ones."""
 
-        opens = is_least(smers[start], range(1, last + 1))
-        return opens | is_least(smers[start + last], range(last))
+        def hashes(piece: Column) -> Column:
+            smers = [F.substring(piece, start + 1, self.s) for start in range(self._block)]
+            return F.array(*map(F.xxhash64, smers))
 
-    def _in_segment(self, data: Column, offset: Column) -> Column:
-        def starts(width: int) -> Column:
-            return F.sequence(F.lit(0), F.length(data) - width)
+        starts = F.sequence(F.lit(1), F.length(data) - self.s + 1, F.lit(self._block))
+        width = self._block + self.s - 1
+        return F.transform(F.transform(starts, lambda at: F.substring(data, at, width)), hashes)
+
+    def _least_edges(self, blocks: Column, minima: Column, side: int) -> Column:
+        """The starts of the k-mers whose first (``side`` 1) or last (-1) s-mer is their least.
+
+        Few s-mers beat the minimum of the block beside them, and only those need a closer look.
+        """
+        size, reach = self._block, self.k - self.s
+
+        def in_block(block: Column, number: Column) -> Column:
+            def beaten_nearby(at: Column, low: Column) -> Column:
+                inward = operator.gt if side > 0 else operator.lt
+                return F.exists(low, lambda other: inward(other, at) & (block[other] < block[at]))
+
+            def beaten_far_off(at: Column) -> Column:
+                far, slack = number + 2 * side, 2 * size - reach
+
+                def beats(other: Column, place: Column) -> Column:
+                    covered = place <= at - slack if side > 0 else place >= at + slack
+                    return (other < block[at]) & covered
+
+                has_lower = (F.get(minima, far) < block[at]).eqNullSafe(True)
+                return has_lower & (F.size(F.filter(blocks[far], beats)) > 0)
+
+            def starts(low: Column) -> Column:
+                least = F.filter(low, lambda at: ~(beaten_nearby(at, low) | beaten_far_off(at)))
+                return F.transform(least, lambda at: number * size + at + min(side, 0) * reach)
+
+            def not_above(bar: Column) -> Column:
+                return F.filter(F.lit(list(range(size))), lambda at: block[at] <= bar)
+
+            def beside(bar: Column) -> Column:
+                return F.when(minima[number] <= bar, let(not_above(bar), starts))
 
-        def run(start: Column, width: int) -> Column:
-            return F.substring(data, start + 1, width)
+            return F.coalesce(let(F.get(minima, number + side), beside), F.array())
 
-        chosen = let(
-            F.transform(starts(self.s), lambda start: F.xxhash64(run(start, self.s))),
-            lambda smers: F.filter(starts(self.k), lambda start: self._is_closed(smers, start)),
-        )
-        return F.transform(chosen, lambda start: _anchor(run(start, self.k), offset + start))
+        return F.flatten(F.transform(blocks, in_block))
+
+    def _closed_starts(self, blocks: Column) -> Column:
+        def either_edge(minima: Column) -> Column:
+            return F.array_union(*[self._least_edges(blocks, minima, side) for side in (1, -1)])
+
+        return F.sort_array(let(F.transform(blocks, F.array_min), either_edge))
+
+    def _in_segment(self, data: Column, offset: Column) -> Column:
+        def anchor(start: Column) -> Column:
+            return _anchor(F.substring(data, start + 1, self.k), offset + start)
+
+        starts = let(self._smer_blocks(data), self._closed_starts)
+        inside = F.filter(starts, lambda start: start.between(0, F.length(data) - self.k))
+        return F.transform(inside, anchor)
 
     def _in_bytes(self, data: Column) -> Column:
         def segment(offset: Column) -> Column:
@@ -106,30 +149,32 @@ def fingerprint(anchors: Column) -> Column:
     return F.replace(F.base64(packed), F.lit("\r\n"), F.lit(""))
 
 
-def _repeats_kmer(ordered: Column, index: Column) -> Column:
-    return kmer_of(ordered[index]).eqNullSafe(kmer_of(F.get(ordered, index - 1)))
+def _same_kmer(anchor: Column, other: Column) -> Column:
+    return kmer_of(anchor.bitwiseXOR(other)).eqNullSafe(0)
 
 
 def _first_occurrences(anchors: Column) -> Column:
-    return let(
-        F.sort_array(anchors),
-        lambda ordered: F.filter(ordered, lambda _, index: ~_repeats_kmer(ordered, index)),
-    )
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, index: ~_same_kmer(own, F.get(ordered, index - 1)))
+
+    return let(F.sort_array(anchors), firsts)
 
 
 def _merged(first: Column, second: Column) -> Column:
     """Each text's distinct k-mers by hash, so that the two anchors of a shared one adjoin."""
-    marked = F.transform(_first_occurrences(second), lambda anchor: anchor + _SECOND_TEXT)
+    marked = F.transform(_first_occurrences(second), lambda own: own.bitwiseOR(_SECOND_TEXT))
     return F.sort_array(F.concat(_first_occurrences(first), marked))
 
 
-def _adjoining(merged: Column) -> Column:
-    def match(index: Column) -> Column:
-        here, there = position_of(merged[index - 1]), position_of(merged[index])
-        return F.struct(here.alias("position"), (there - here).alias("shift"))
+def _adjoining(merged: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """What ``describe`` makes of the two positions of each shared k-mer."""
+
+    def match(anchor: Column, index: Column) -> Column:
+        before = F.get(merged, index - 1)
+        described = describe(position_of(before), position_of(anchor))
+        return F.when(_same_kmer(anchor, before), described)
 
-    indexes = F.transform(merged, lambda _, index: index)
-    return F.transform(F.filter(indexes, lambda index: _repeats_kmer(merged, index)), match)
+    return F.array_compact(F.transform(merged, match))
 
 
 def matches(first: Column, second: Column) -> Column:
@@ -138,7 +183,11 @@ def matches(first: Column, second: Column) -> Column:
     A match has its ``position`` in the first text and the ``shift`` to that in the second. The
     matches of a passage that both texts hold have one shift.
     """
-    return F.sort_array(let(_merged(first, second), _adjoining))
+
+    def match(here: Column, there: Column) -> Column:
+        return F.struct(here.alias("position"), (there - here).alias("shift"))
+
+    return F.sort_array(let(_merged(first, second), lambda merged: _adjoining(merged, match)))
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -156,7 +205,7 @@ def likeness(first: Column, second: Column) -> Column:
         return F.size(F.filter(shifts, backed))
 
     def share(merged: Column) -> Column:
-        matched = let(F.sort_array(_adjoining(merged)["shift"]), in_line)
+        matched = let(F.sort_array(_adjoining(merged, operator.sub)), in_line)
         return F.when(F.size(merged) > 0, 2 * matched / F.size(merged)).otherwise(1.0)
 
     return let(_merged(first, second), share)

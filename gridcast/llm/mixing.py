@@ -15,15 +15,23 @@ schedule of one pass over all slots. For that, each must know which blocks the o
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.workspace import keep
-from gridcast.operators.skew import running_totals, spread_over_cores
+from gridcast.llm.expressions import let, or_empty, whole_quotient, wide_product
+from gridcast.llm.workspace import Store, keep, scratch_tables
+from gridcast.operators.skew import lookup_join, running_totals, spread_over_cores
 
 PERIOD = 3600
+# Every period is scheduled from one row that lists all sources.
+MAX_SOURCES = 100_000
+# One row carries blocks through so many periods times sources at most.
+CARRY_CELLS = 200_000
+# A source's documents are shuffled in lots of about this many.
+LOT_DOCS = 256
 
 
 def _weighted_sources(
@@ -57,29 +65,16 @@ def _whole_shares(sources: DataFrame) -> tuple[DataFrame, int]:
     return numbered, numbered.agg(F.sum("share")).first()[0] or 1
 
 
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def _times(first: Column, second: Column | int) -> Column:
-    return first.cast("decimal(19, 0)") * second
-
-
 def _release(block: Column, share: Column, total: int) -> Column:
-    return _div(_times(block, total), share)
+    return whole_quotient(wide_product(block, total), share)
 
 
 def _deadline(block: Column, share: Column, total: int) -> Column:
-    return _div(_times(block + 1, total) + (share - 1), share)
+    return whole_quotient(wide_product(block + 1, total) + (share - 1), share)
 
 
 def _released_before(slot: Column, share: Column, total: int) -> Column:
-    return _div(_times(slot, share) + (total - 1), total)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often it is used."""
-    return F.transform(F.array(value), body)[0]
+    return whole_quotient(wide_product(slot, share) + (total - 1), total)
 
 
 def _released(slot: Column, total: int) -> Column:
@@ -119,7 +114,7 @@ def _run_period(done: Column, period: int, total: int) -> Column:
         def when_free(own: Column) -> Column:
             return own.withField("slot", F.greatest(own["slot"], state["free"]))
 
-        return _let(F.array_min(F.transform(state["next"], when_free)), advance)
+        return let(F.array_min(F.transform(state["next"], when_free)), advance)
 
     claims = "array<struct<slot: long, deadline: long, number: int, block: long>>"
     start = F.struct("start", F.transform(done, claim), F.array())
@@ -137,7 +132,7 @@ def _carry(done: Column, trial: Column, period: int, total: int) -> Column:
     sources = F.col("sources")
 
     def due(count: Column, own: Column) -> Column:
-        owed = _div(_times(trial["start"] + period, own["share"]), total)
+        owed = whole_quotient(wide_product(trial["start"] + period, own["share"]), total)
         return F.greatest(count, F.least(owed, own["blocks"]))
 
     def top_up(counts: Column) -> Column:
@@ -152,58 +147,100 @@ def _carry(done: Column, trial: Column, period: int, total: int) -> Column:
 
         spare = (period + _sum(done) - _sum(counts)).cast("int")
         taken = F.slice(F.sort_array(F.array_compact(F.transform(counts, urgency))), 1, spare)
-        return _let(F.array_max(taken), up_to)
+        return let(F.array_max(taken), up_to)
 
-    return _let(F.zip_with(done, sources, due), top_up)
+    return let(F.zip_with(done, sources, due), top_up)
 
 
 def _busy_periods(sources: DataFrame, period: int, total: int) -> DataFrame:
-    """The ``start`` of each period in which a block can wait; adjoining ones share a ``spell``."""
+    """The ``start`` of each period in which a block can wait.
+
+    Adjoining periods share a ``spell``, which is cut into ``leg``s of bounded length.
+    """
+    if (count := sources.count()) > MAX_SOURCES:
+        raise ValueError(f"A mix can have {MAX_SOURCES} sources at most; group them more coarsely.")
     share, last = F.col("share"), F.col("blocks") - 1
     # Blocks so far apart are released at most a period apart.
-    stride = F.greatest(_div(_times(share, period), total), F.lit(1))
+    stride = F.greatest(whole_quotient(wide_product(share, period), total), F.lit(1))
     block = F.explode(F.array_append(F.sequence(F.lit(0).cast("long"), last, stride), last))
-    first = _div(_release(F.col("block"), share, total), period)
+    first = whole_quotient(_release(F.col("block"), share, total), period)
     # Each source leaves at most one block waiting.
-    waiting = F.sequence(first, first + math.ceil(sources.count() / period))
+    waiting = F.sequence(first, first + math.ceil(count / period))
     numbers = sources.withColumn("block", block).select(F.explode(waiting).alias("n")).distinct()
     spell = F.col("n") - F.row_number().over(Window.orderBy("n"))
-    return numbers.select((F.col("n") * period).alias("start"), spell.alias("spell"))
+    into_spell = F.col("n") - F.min("n").over(Window.partitionBy("spell"))
+    leg = whole_quotient(into_spell, max(CARRY_CELLS // max(count, 16), 1)).alias("leg")
+    start = (F.col("n") * period).alias("start")
+    return numbers.withColumn("spell", spell).select(start, "spell", leg)
 
 
-def _schedule(sources: DataFrame, period: int, total: int) -> DataFrame:
-    """The ``slot`` of every ``block`` of each source's ``number``."""
-    listed = F.sort_array(F.collect_list(F.struct("number", "share", "blocks")))
-    everyone = F.broadcast(sources.agg(listed.alias("sources")))
+def _with_sources(periods: DataFrame, sources: DataFrame) -> DataFrame:
+    listed = sources.agg(F.sort_array(F.collect_list(F.struct("number", "share", "blocks"))))
+    return periods.withColumn("sources", F.explode(F.array(listed.scalar())))
 
-    def side_by_side(periods: DataFrame) -> DataFrame:
-        return spread_over_cores(periods, ["start"]).crossJoin(everyone)
+
+def _done_at_start(
+    trials: DataFrame, sources: DataFrame, period: int, total: int, store: Store
+) -> DataFrame:
+    """The blocks ``done`` before each period. A spell is carried leg by leg, all spells at once."""
 
     def step(states: Column, trial: Column) -> Column:
         return F.array_append(states, _carry(F.element_at(states, -1), trial, period, total))
 
+    listed = F.sort_array(F.collect_list(F.struct("start", "reached"))).alias("trials")
+    first = F.array(F.coalesce("carried", _released(F.col("trials")[0]["start"], total)))
+    states = F.aggregate("trials", first.cast("array<array<long>>"), step).alias("done")
+    carried, legs = trials.select("spell", F.col("reached").alias("carried")).limit(0), []
+    for leg in range(1 + (trials.agg(F.max("leg")).first()[0] or 0)):
+        spells = trials.where(F.col("leg") == leg).groupBy("spell").agg(listed)
+        spells = _with_sources(spells.join(carried, "spell", "left"), sources)
+        legs.append(store(spells.select("spell", "trials.start", states)))
+        carried = legs[-1].select("spell", F.element_at("done", -1).alias("carried"))
+    periods = reduce(DataFrame.union, legs).select(F.inline(F.arrays_zip("start", "done")))
+    return periods.where("start IS NOT NULL")
+
+
+def _schedule(sources: DataFrame, period: int, total: int, store: Store) -> DataFrame:
+    """The ``slot`` of every ``block`` of each source's ``number``."""
+
+    def side_by_side(periods: DataFrame) -> DataFrame:
+        return _with_sources(spread_over_cores(periods, ["start"]), sources)
+
     reached = _run_period(_released(F.col("start"), total), period, total)["next"]["block"]
-    trials = F.col("trials")
-    first = F.array(_released(trials[0]["start"], total)).cast("array<array<long>>")
-    states = F.aggregate(trials, first, step).alias("done")
-    periods = (
-        side_by_side(_busy_periods(sources, period, total))
-        .withColumn("reached", reached)
-        .groupBy("spell")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "reached"))).alias("trials"))
-        .crossJoin(everyone)
-        .select(F.inline(F.arrays_zip(trials["start"].alias("start"), states)))
-        .where("start IS NOT NULL")
-    )
+    trials = side_by_side(_busy_periods(sources, period, total)).withColumn("reached", reached)
+    periods = _done_at_start(store(trials.drop("sources")), sources, period, total, store)
     order = _run_period(F.col("done"), period, total)["order"]
     return side_by_side(periods).select(F.inline(order)).select("number", "block", "slot")
 
 
-def _shuffled_ranks(rows: DataFrame, seed: int) -> DataFrame:
-    """Number each source's rows from 1 in a random order, in parts so that no task has all."""
-    lot = F.xxhash64(F.lit(seed), "row.doc_id")
-    part = F.pmod(lot, F.ceil(F.sqrt("docs")))
-    return running_totals(rows, ["number"], [lot, "row.doc_id"], part, {"rank": F.lit(1)})
+def _origin(source: str) -> Column:
+    """The source as a key that is never null, so that rows need no further shuffle to join on it."""
+    return or_empty(F.concat(F.lit("="), source)).alias("origin")
+
+
+def _lot_slots(
+    rows: DataFrame, sources: DataFrame, slots: DataFrame, length: int, block_docs: int
+) -> DataFrame:
+    """Per lot and ``epoch``: the source's ``first`` draw that it fills, and its blocks' ``slots``."""
+    covered = F.least(F.greatest(length - F.col("slot") * block_docs, F.lit(0)), F.lit(block_docs))
+    wanted = slots.groupBy("number").agg(F.sum(covered).alias("wanted"))
+    sources = sources.join(wanted, "number").select(_origin("source"), "*")
+    sizes = rows.groupBy("origin", "lot").count()
+    lots = running_totals(sizes, ["origin"], ["lot"], F.shiftright("lot", 12), {"end": F.col("count")})
+
+    start = F.col("end") - F.col("count")
+    last_epoch = whole_quotient(F.greatest(F.col("wanted") - start - 1, F.lit(0)), F.col("docs"))
+    first = F.col("first")
+    blocks = [whole_quotient(draw, block_docs) for draw in (first, first + F.col("count") - 1)]
+    return (
+        lookup_join(lots, sources, ["origin"], "inner")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last_epoch)))
+        .withColumn("first", F.col("epoch") * F.col("docs") + start)
+        .withColumn("block", F.explode(F.sequence(*blocks)))
+        .join(slots, ["number", "block"])
+        .groupBy("origin", "lot", "epoch", "first", "share", "wanted")
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    )
 
 
 def mix_sources(
@@ -227,8 +264,9 @@ def mix_sources(
     ``epoch``. The rest of one that is too large lies beyond the end, so every row is returned.
 
     A null source is a source like any other. Rows of a source without a weight have nulls and are
-    not in the mix; the weight of an absent source goes to the others. Texts are not looked at.
-    Repeated rows and null ids each get their own position.
+    not in the mix; the weight of an absent source goes to the others. Equal deadlines go to the
+    lower source. Texts of any length are not looked at and are shuffled once. Repeated rows and
+    null ids each get their own position, and an empty table gives an empty mix.
     """
     if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("Weights must be finite and not negative.")
@@ -240,26 +278,26 @@ def mix_sources(
 
     # A source has blocks for all its documents, and for as long as the mix lasts.
     in_time = _released_before(F.lit(-(-length // block_docs)), F.col("share"), total)
-    blocks = F.greatest(_div(F.col("docs") + block_docs - 1, block_docs), in_time)
+    blocks = F.greatest(whole_quotient(F.col("docs") + block_docs - 1, block_docs), in_time)
     sources = keep(sources.withColumn("blocks", blocks), "mix-shares")
-    slots = keep(_schedule(sources, period, total), "mix-slots")
-    covered = F.least(F.greatest(length - F.col("slot") * block_docs, F.lit(0)), F.lit(block_docs))
-    wanted = slots.groupBy("number").agg(F.sum(covered).alias("wanted"))
-    sources = F.broadcast(sources.join(F.broadcast(wanted), "number"))
-
-    rows = docs.select(F.struct("*").alias("row"))
-    own_source = F.col("row.source").eqNullSafe(F.col("source"))
-    last_epoch = _div(F.greatest(F.col("wanted") - F.col("rank"), F.lit(0)), F.col("docs"))
-    block, share = F.col("block"), F.col("share")
+    largest = sources.agg(F.max("docs")).first()[0] or 0
+    ticket = F.xxhash64(F.lit(seed), "row.doc_id")
+    lot = F.pmod(ticket, F.lit(largest // LOT_DOCS + 1)).alias("lot")
+    rows = docs.select(F.struct("*").alias("row")).select("row", _origin("row.source"), lot)
+    with scratch_tables(docs.sparkSession) as store:
+        slots = store(_schedule(sources, period, total, store))
+        lots = keep(_lot_slots(rows, sources, slots, length, block_docs), "mix-lots")
+
+    # Whole rows are shuffled only here. The join finds them where the numbering has put them.
+    within_lot = Window.partitionBy("origin", "lot").orderBy(ticket, "row.doc_id")
     draws = (
-        _shuffled_ranks(rows.join(sources, own_source), seed)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last_epoch)))
-        .withColumn("draw", F.col("epoch") * F.col("docs") + F.col("rank") - 1)
-        .withColumn("block", _div(F.col("draw"), block_docs))
-        .join(slots, ["number", "block"])
-        .unionByName(rows.join(sources, own_source, "left_anti"), allowMissingColumns=True)
+        rows.withColumn("place", F.row_number().over(within_lot) - 1)
+        .join(lots.hint("shuffle_merge"), ["origin", "lot"], "left")
+        .withColumn("draw", F.col("first") + F.col("place"))
+        .where("epoch IS NULL OR epoch = 0 OR draw < wanted")
     )
-    slot = F.col("slot")
+    block, share = whole_quotient(F.col("draw"), block_docs), F.col("share")
+    slot = F.col("slots")[block - whole_quotient(F.col("first"), block_docs)]
     position = slot * block_docs + F.col("draw") % block_docs
     added = {
         "target_weight": F.coalesce(share / total, F.lit(0.0)),

@@ -30,6 +30,7 @@ class FactorizationMachine:
 def fit_machine(
     present: np.ndarray,
     labels: np.ndarray,
+    row_weights: np.ndarray,
     rank: int,
     seed: int,
     steps: int = 1500,
@@ -37,14 +38,14 @@ def fit_machine(
     rate: float = 0.5,
     sparsity: float = 0.5,
 ) -> FactorizationMachine:
-    """Fit by AdaGrad on random batches; ``rank`` 0 gives the additive model.
+    """Fit by AdaGrad on batches drawn by weight; ``rank`` 0 gives the additive model.
 
     Each parameter costs ``sparsity`` times its size in total log loss, so that features which
     explain nothing stay at zero and do not add up in long texts.
     """
     random = np.random.default_rng(seed)
-    rows, features = present.shape
-    odds = (labels.sum() + 0.5) / (rows - labels.sum() + 0.5)
+    rows, features, ones = row_weights.sum(), present.shape[1], row_weights @ labels
+    odds = (ones + 0.5) / (rows - ones + 0.5)
     parameters = [
         np.array([np.log(odds)], np.float32),
         np.zeros(features, np.float32),
@@ -53,8 +54,7 @@ def fit_machine(
     machine = FactorizationMachine(*parameters)
     squares = [np.full_like(values, 1e-4) for values in parameters]
     rates, penalties = (rate, rate, rate / 10), (0, sparsity / rows, sparsity / rows)
-    for _ in range(steps):
-        batch = random.integers(rows, size=batch_rows)
+    for batch in random.choice(len(labels), (steps, batch_rows), p=row_weights / rows):
         gradients = machine.gradients(present[batch].astype(np.float32), labels[batch])
         for values, gradient, seen, own_rate, penalty in zip(
             parameters, gradients, squares, rates, penalties

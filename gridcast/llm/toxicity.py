@@ -3,6 +3,10 @@
 Additive weights cannot say that an insult matters more beside the mention of a group; a product
 of two terms' factors can. A text's *terms* are its words and their first four, five and six
 bytes, so that a stem is recognised under endings that training never saw.
+
+Every term can get parameters, but nearly all stay at zero. So the machine is fitted on a *working
+set*, which grows in turns: Spark finds the terms that go with the errors left so far, alone or in a
+pair, and the machine is fitted again with them, until no term outside the set does so.
 """
 
 from collections.abc import Iterator
@@ -11,17 +15,29 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridcast.llm.factorization import FactorizationMachine, fit_machine
+from gridcast.llm.interactions import interacting_features
 from gridcast.llm.words import Words, distinct_per_text, split_terms, text_chunks
 from gridcast.llm.workspace import scratch_tables
+from gridcast.ml.boosting import summable
 from gridcast.operators.skew import spread_over_cores
 
 STEM_LENGTHS = (4, 5, 6)
 THRESHOLD = 0.3
 CHUNK_ROWS = 2048
+# The working set takes in so many single terms a turn, and pairs are sought in blocks of rows.
+TERMS_PER_TURN = 1024
+PAIR_BLOCK_ROWS = 2048
+# The evidence that one term in a million has by chance. After the first turn, a term needs more.
+BEYOND_CHANCE = 24
+
+_TERM_SUMS = pa.schema(
+    {"term": pa.int64(), **dict.fromkeys(("texts", "weight", "toxic", "expected"), pa.float64())}
+)
 
 
 def _term_families(words: Words) -> Iterator[np.ndarray]:
@@ -47,26 +63,26 @@ class ToxicityModel:
     terms: np.ndarray
     machine: FactorizationMachine
 
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The scores of some texts, within a task."""
+        scores = [
+            self.machine.probabilities(_presence(chunk["text"], self.terms).astype(float))
+            for chunk in text_chunks([pa.record_batch({"text": texts})], max_rows=CHUNK_ROWS)
+        ]
+        return np.concatenate([[], *scores])
+
     def score(self, text: Column) -> Column:
         """From 0 to 1, how likely the whole text is toxic. Null scores as an empty text."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            scores = [
-                self.machine.probabilities(_presence(chunk["text"], self.terms).astype(float))
-                for chunk in text_chunks([pa.record_batch({"text": texts})], max_rows=CHUNK_ROWS)
-            ]
-            return pa.array(np.concatenate([[], *scores]))
+            return pa.array(self.probabilities(texts))
 
         return toxicity(text)
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """Texts and labels of at most ``max_rows`` ids, thinned so that copies count as one.
-
-    Near copies mostly agree in their least shingle hash. Left in, a large group of them would
-    make each of its words look like evidence.
-    """
+    """The distinct texts and labels of at most ``max_rows`` ids, and their least shingle hashes."""
 
     @F.arrow_udf("long")
     def least_shingle(texts: pa.Array) -> pa.Array:
@@ -85,88 +101,122 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
         .limit(max_rows)
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    marked = rows.withColumn("likeness", least_shingle("text"))
-    thinned = marked.groupBy("likeness", "toxic").agg(F.max("text").alias("text"))
-    return spread_over_cores(thinned, ["likeness"])
+    marked = rows.select("text", "toxic", F.xxhash64("text", "toxic").alias("row"))
+    distinct = spread_over_cores(marked, ["row"]).dropDuplicates(["row"])
+    return distinct.withColumn("likeness", least_shingle("text"))
 
 
-def _telling_terms(sample: DataFrame, rows: int, toxic_rows: int, max_terms: int) -> np.ndarray:
-    """The terms that say most about the label by a G-test, and an eighth of most frequent ones.
+def _weighted(sample: DataFrame) -> DataFrame:
+    """Let near copies, which mostly agree in their least shingle hash, share a ``weight`` of 1.
 
-    The frequent terms give a chance to pairs of which neither term says anything alone.
+    Otherwise a large group of them would make each of its words look like evidence.
     """
+    weight = 1 / F.count("*").over(Window.partitionBy("likeness", "toxic"))
+    return sample.join(F.broadcast(sample.select("row", weight.alias("weight"))), "row")
+
+
+def _distinct_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    words = split_terms(texts)
+    return (distinct_per_text(family, words.offsets) for family in _term_families(words))
+
+
+def _single_evidence(sample: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each ``term`` of two texts or more, with a G-test of their labels against their scores."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, 8 << 20):
-            words, toxic = split_terms(chunk["text"]), chunk["toxic"].to_numpy()
-            for family in _term_families(words):
-                terms, owners = distinct_per_text(family, words.offsets)
+            weight = chunk["weight"].to_numpy()
+            amounts = {
+                "texts": np.ones(len(chunk)),
+                "weight": weight,
+                "toxic": weight * chunk["toxic"].to_numpy(),
+                "expected": weight * model.probabilities(chunk["text"]),
+            }
+            for terms, owners in _distinct_terms(chunk["text"]):
                 codes, distinct = pd.factorize(terms)
-                yield pa.record_batch({
-                    "term": distinct.view(np.int64),
-                    "texts": np.bincount(codes),
-                    "toxic": np.bincount(codes[toxic[owners] == 1], minlength=len(distinct)),
-                })
-
-    def fit(hits: Column, total: Column) -> Column:
-        """The log-likelihood of ``hits`` among ``total`` at their own rate."""
-        cells = [F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (hits, total - hits)]
-        return cells[0] + cells[1]
-
-    texts, toxic = F.col("texts"), F.col("toxic")
-    counts = (
-        sample.mapInArrow(count, "term long, texts long, toxic long")
+                sums = [np.bincount(codes, summable(own)[owners]) for own in amounts.values()]
+                found = pa.record_batch([distinct.view(np.int64), *sums], ["term", *amounts])
+                yield found.filter(~np.isin(distinct, model.terms))
+
+    def misfit(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, 2 * seen * F.log(seen / (expected + 1e-6))).otherwise(0)
+
+    weight, toxic, expected = map(F.col, ("weight", "toxic", "expected"))
+    return (
+        sample.mapInArrow(count, from_arrow_schema(_TERM_SUMS))
         .groupBy("term")
-        .agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
-        .where(texts > 1)
-        .withColumn("evidence", fit(toxic, texts) + fit(toxic_rows - toxic, rows - texts))
+        .agg(*[F.sum(name).alias(name) for name in _TERM_SUMS.names[1:]])
+        .where("texts > 1")
+        .withColumn("evidence", misfit(toxic, expected) + misfit(weight - toxic, weight - expected))
     )
-    frequent = counts.orderBy(texts.desc(), "term").limit(max_terms // 8)
-    telling = counts.orderBy(F.desc("evidence"), "term").limit(max_terms - max_terms // 8)
-    return np.unique(frequent.union(telling).toArrow()["term"].to_numpy().view(np.uint64))
 
 
-def _training_matrix(sample: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sample's term matrix and labels, in an order that does not depend on partitions."""
+def _paired_terms(sample: DataFrame, model: ToxicityModel, rows: int) -> DataFrame:
+    """Each ``term`` that goes with the errors together with another, in some block of the rows."""
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("row")
+        texts = block["text"].combine_chunks()
+        terms, owners = map(np.concatenate, zip(*_distinct_terms(texts)))
+        errors = model.probabilities(texts) - block["toxic"].to_numpy()
+        codes, distinct = pd.factorize(terms)
+        found = interacting_features(owners, codes, errors * block["weight"].to_numpy())
+        return pa.table({"term": distinct[found].view(np.int64)})
+
+    blocks = sample.withColumn("block", F.pmod("row", F.lit(-(-rows // PAIR_BLOCK_ROWS))))
+    return spread_over_cores(blocks, ["block"]).groupBy("block").applyInArrow(search, "term long")
+
+
+def _refit(sample: DataFrame, terms: np.ndarray, rank: int, seed: int) -> ToxicityModel:
+    """The machine over these terms. The order of its rows does not depend on partitions."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, max_rows=CHUNK_ROWS):
             bits = np.packbits(_presence(chunk["text"], terms), axis=1)
             packed = pa.array([row.tobytes() for row in bits], pa.binary())
-            yield chunk.select(["likeness", "toxic"]).append_column("bits", packed)
+            yield chunk.select(["row", "toxic", "weight"]).append_column("bits", packed)
 
-    rows = sample.mapInArrow(encode, "likeness long, toxic int, bits binary").toArrow()
-    rows = rows.sort_by([("likeness", "ascending"), ("toxic", "ascending")])
+    rows = sample.mapInArrow(encode, "row long, toxic int, weight double, bits binary")
+    rows = rows.toArrow().sort_by("row")
     bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8)
-    present = np.unpackbits(bits.reshape(len(rows), -(-len(terms) // 8)), 1, count=len(terms))
-    return present, rows["toxic"].to_numpy().astype(np.float32)
+    present = np.unpackbits(bits.reshape(len(rows), -1), 1, count=len(terms))
+    labels, weights = rows["toxic"].to_numpy().astype(np.float32), rows["weight"].to_numpy()
+    return ToxicityModel(terms, fit_machine(present, labels, weights, rank, seed))
+
+
+def _constant_model(log_odds: float) -> ToxicityModel:
+    machine = FactorizationMachine(np.array([log_odds]), np.zeros(0), np.zeros((0, 0)))
+    return ToxicityModel(np.zeros(0, np.uint64), machine)
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 30_000,
-    max_terms: int = 1024,
-    rank: int = 8,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, rank: int = 8, seed: int = 0
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` of ``doc_id`` and ``toxic`` mark as 0 or 1.
 
-    The model is fitted on a sample of at most ``max_rows`` labelled documents, chosen by hash, and
-    has parameters for at most ``max_terms`` terms. Spark reads the whole texts and counts their
-    terms; only the bit matrix of those two bounds is collected. Nothing but text enters a score.
+    The model is fitted on a sample of at most ``max_rows`` labelled documents, chosen by hash.
+    Spark reads their whole texts and weighs all their terms; only a bit per row and term of the
+    working set is collected. Nothing but text enters a score.
 
     Null ids and labels are ignored, an id with both labels counts as toxic, and repeated texts
     count once. Without any labelled document, the model scores every text 0.
     """
     with scratch_tables(docs.sparkSession) as store:
-        sample = store(_training_sample(docs, labels, max_rows, seed))
-        rows, toxic_rows = sample.agg(F.count("*"), F.sum("toxic")).first()
+        sample = _weighted(store(_training_sample(docs, labels, max_rows, seed)))
+        by_label = [F.round(F.sum(F.expr(f"weight * int(toxic = {n})")), 6) for n in (0, 1)]
+        rows, clean, toxic = sample.agg(F.count("*"), *by_label).first()
         if not rows:
-            silent = FactorizationMachine(np.array([-np.inf]), np.zeros(0), np.zeros((0, rank)))
-            return ToxicityModel(np.zeros(0, np.uint64), silent)
-        terms = _telling_terms(sample, rows, toxic_rows, max_terms)
-        return ToxicityModel(terms, fit_machine(*_training_matrix(sample, terms), rank, seed))
+            return _constant_model(-np.inf)
+        model, least_evidence = _constant_model(np.log((toxic + 0.5) / (clean + 0.5))), 0
+        while True:
+            singles = _single_evidence(sample, model).where(F.col("evidence") > least_evidence)
+            singles = singles.orderBy(F.desc("evidence"), "term").limit(TERMS_PER_TURN)
+            found = singles.select("term").union(_paired_terms(sample, model, rows))
+            new_terms = store(found).toArrow()["term"].to_numpy().view(np.uint64)
+            terms = np.union1d(model.terms, new_terms)
+            if len(terms) == len(model.terms):
+                return model
+            model, least_evidence = _refit(sample, terms, rank, seed), BEYOND_CHANCE
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

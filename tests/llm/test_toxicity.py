@@ -5,12 +5,14 @@ from dataclasses import astuple
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm import queries
+from gridcast.llm import queries, toxicity
 from gridcast.llm.factorization import FactorizationMachine
 from gridcast.llm.toxicity import drop_toxic, fit_toxicity
+from gridcast.llm.words import split_terms
 from tests.helpers import assert_same_rows, land, sample, values
 from tests.llm.corpus import documents, prose, words
 
@@ -38,12 +40,14 @@ def test_the_machine_sums_over_all_pairs_and_knows_its_gradient():
     assert (up - down) / 2 == pytest.approx(expected, rel=1e-5)
 
 
-def test_pairs_are_learned_that_additive_weights_cannot_express(spark):
+@pytest.mark.parametrize(("vocabulary", "common"), [(60, 0), (5000, 130)])
+def test_pairs_are_learned_that_additive_weights_cannot_express(spark, vocabulary, common):
     """Each insult is toxic beside one of two groups only, so no word says anything alone."""
     draw, rows, labels = random.Random(0), [], []
     for doc_id in range(1600):
         insult, group = draw.randrange(2), draw.randrange(2)
-        own = [*words(12, doc_id, 60), ["blorp", "snarg"][insult], ["zintons", "quelves"][group]]
+        own = [*words(12, doc_id, vocabulary), *(f"c{n}" for n in draw.sample(range(160), common))]
+        own += [["blorp", "snarg"][insult], ["zintons", "quelves"][group]]
         rows.append((doc_id, " ".join(draw.sample(own, len(own)))))
         labels.append((doc_id, int(insult == group)))
     docs, known = documents(spark, rows), labels_of(spark, labels[:1200])
@@ -56,6 +60,23 @@ def test_pairs_are_learned_that_additive_weights_cannot_express(spark):
     assert accuracy(8) > 0.98 and accuracy(0) < 0.8
 
 
+def test_a_large_lexicon_is_learned_in_turns_and_scores_equal_plain_python(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TERMS_PER_TURN", 16)
+    rows = [(n, f"{prose(6, n)} {'xy'[n % 4 == 0]}{n // 4 % 30}") for n in range(2400)]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, labels_of(spark, [(n, int(n % 4 == 0)) for n, _ in rows]))
+    _, scores = zip(*values(docs.withColumn("score", model.score(docs["text"])), "doc_id score"))
+    assert [score > 0.5 for score in scores] == [n % 4 == 0 for n, _ in rows]
+
+    bias, weights, factors = astuple(model.machine)
+    for (_, text), score in zip(rows[:40], scores):
+        own = split_terms(pa.array([text]))
+        held = np.flatnonzero(np.isin(model.terms, [own.hashes, *map(own.stems, (4, 5, 6))]))
+        pairs = sum(factors[a] @ factors[b] for a, b in combinations(held, 2))
+        odds = bias[0] + sum(weights[held]) + pairs
+        assert score == pytest.approx(1 / (1 + np.exp(-odds)))
+
+
 def test_odd_rows_get_defined_scores_and_the_end_of_a_long_text_counts(spark):
     rows = [(n, prose(20, n) + f" Blorpish{n}!" * (n % 4 == 0)) for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [

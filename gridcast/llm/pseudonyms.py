@@ -7,21 +7,41 @@ pseudonyms in every document, different values never do, and the key's holder ca
 """
 
 import operator
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.expressions import let
+
 ROUNDS = 10
 FIRST_DATE = "1900-01-01"
 # The 73,049 days of the years 1900 to 2099, as a product.
 DATE_RADICES = (17, 4297)
 
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+# The first and last characters of the alphabets within which a mailbox name is permuted.
+ALPHABETS = ("09", "AZ", "az", "ÀÖ", "Øß", "àö", "øÿ", "Āſ", "ΑΡ", "ΣΩ", "άώ", "ЀЯ", "аџ")
+
+# The countries whose bank account numbers have each length, from the IBAN registry.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 
 def _all(text: Column, pattern: str) -> Column:
@@ -67,7 +87,7 @@ class Format:
 
 
 class Card(Format):
-    """A number that passes the Luhn check. Its first digit stays and its last is recomputed."""
+    """A number that passes the Luhn check. Two digits stay in front and the last is recomputed."""
 
     @staticmethod
     def _check_digit(body: Column) -> Column:
@@ -80,10 +100,10 @@ class Card(Format):
         return self._check_digit(F.slice(digits, 1, F.size(digits) - 1)) == F.element_at(digits, -1)
 
     def symbols(self, value: Column) -> Column:
-        return _digits(F.substr(value, F.lit(2), F.length(value) - 2))
+        return _digits(F.substr(value, F.lit(3), F.length(value) - 3))
 
     def write(self, value: Column, symbols: Column) -> Column:
-        body = F.concat(F.slice(_digits(value), 1, 1), symbols)
+        body = F.concat(F.slice(_digits(value), 1, 2), symbols)
         return _refill(value, "[0-9]", F.array_append(body, self._check_digit(body)))
 
 
@@ -106,7 +126,7 @@ class Iban(Format):
 
     def write(self, value: Column, symbols: Column) -> Column:
         unchecked = _refill(value, "[0-9]", F.concat(F.lit([0, 0]), symbols))
-        return _let(unchecked, lambda new: F.overlay(new, self._check(new), 3))
+        return let(unchecked, lambda new: F.overlay(new, self._check(new), 3))
 
 
 class Phone(Format):
@@ -158,12 +178,15 @@ class Address(Format):
 
 
 class Date(Format):
-    """A day of the years 1900 to 2099, written 1999-12-31, 31.12.1999 or 12/31/1999."""
+    """A day of the years 1900 to 2099, written 1999-12-31, 31.12.1999 or 12/31/1999.
+
+    In the last two, day and month may lack their leading zeros, and then so do the new ones.
+    """
 
     @staticmethod
     def _day(value: Column) -> Column:
-        iso = F.regexp_replace(value, r"(..)\.(..)\.(....)", "$3-$2-$1")
-        iso = F.regexp_replace(iso, "(..)/(..)/(....)", "$3-$1-$2")
+        iso = F.regexp_replace(value, r"(..?)\.(..?)\.(....)", "$3-$2-$1")
+        iso = F.regexp_replace(iso, "(..?)/(..?)/(....)", "$3-$1-$2")
         return F.datediff(iso.try_cast("date"), F.lit(FIRST_DATE))
 
     def valid(self, value: Column) -> Column:
@@ -171,7 +194,7 @@ class Date(Format):
 
     def symbols(self, value: Column) -> Column:
         low = DATE_RADICES[1]
-        return _let(self._day(value), lambda day: F.array((day / low).cast("int"), day % low))
+        return let(self._day(value), lambda day: F.array((day / low).cast("int"), day % low))
 
     def radices(self, value: Column) -> Column:
         return F.lit(list(DATE_RADICES))
@@ -179,53 +202,89 @@ class Date(Format):
     def write(self, value: Column, symbols: Column) -> Column:
         day = F.date_add(F.lit(FIRST_DATE), symbols[0] * DATE_RADICES[1] + symbols[1])
         layout = F.when(value.contains("."), "$3.$2.$1").when(value.contains("/"), "$2/$3/$1")
-        return F.regexp_replace(day.cast("string"), "(....)-(..)-(..)", layout.otherwise("$0"))
+        unpadded = F.when(value.rlike(r"\b\d\b"), r"(....)-0?(\d+)-0?(\d+)")
+        parts = unpadded.otherwise("(....)-(..)-(..)")
+        return F.regexp_replace(day.cast("string"), parts, layout.otherwise("$0"))
+
+
+_LETTERS = "".join(f"{first}-{last}" for first, last in ALPHABETS)
 
 
 class Email(Format):
-    """An e-mail address. Before the @, letters become letters of the same case, digits digits."""
+    """An e-mail address. Before the @, each letter or digit becomes one of its own alphabet."""
 
     @staticmethod
     def _characters(value: Column) -> Column:
-        return _all(F.substring_index(value, "@", 1), "[A-Za-z0-9]")
+        return _all(F.substring_index(value, "@", 1), f"[{_LETTERS}]")
 
     @staticmethod
-    def _zero(character: Column) -> Column:
-        """The code of 0, A or a: the first character of this one's alphabet."""
-        letter = F.when(character >= "a", ord("a")).when(character >= "A", ord("A"))
-        return letter.otherwise(ord("0"))
+    def _end_of_alphabet(character: Column, end: int) -> Column:
+        """The code of the first (``end`` 0) or last (1) character of this one's alphabet."""
+        return F.coalesce(*[F.when(character <= own[1], ord(own[end])) for own in ALPHABETS])
 
     def symbols(self, value: Column) -> Column:
-        return F.transform(self._characters(value), lambda c: F.ascii(c) - self._zero(c))
+        characters = self._characters(value)
+        return F.transform(characters, lambda own: F.ascii(own) - self._end_of_alphabet(own, 0))
 
     def radices(self, value: Column) -> Column:
-        return F.transform(self._characters(value), lambda c: F.when(c >= "A", 26).otherwise(10))
+        def size(character: Column) -> Column:
+            return self._end_of_alphabet(character, 1) - self._end_of_alphabet(character, 0) + 1
+
+        return F.transform(self._characters(value), size)
 
     def write(self, value: Column, symbols: Column) -> Column:
-        fills = F.zip_with(self._characters(value), symbols, lambda c, s: F.char(self._zero(c) + s))
-        mailbox = _refill(F.substring_index(value, "@", 1), "[A-Za-z0-9]", fills)
+        def character(old: Column, symbol: Column) -> Column:
+            code = F.format_string("%04x", self._end_of_alphabet(old, 0) + symbol)
+            return F.decode(F.unhex(code), "UTF-16BE")
+
+        fills = F.zip_with(self._characters(value), symbols, character)
+        mailbox = _refill(F.substring_index(value, "@", 1), f"[{_LETTERS}]", fills)
         return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
 
 
-EMAIL = Email("email", r"[\w.%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}")
+def _iban_pattern() -> str:
+    """In one piece, or in groups of four up to its country's length, if that is known."""
+
+    def in_groups(countries: str, length: int) -> str:
+        groups, rest = divmod(length - 4, 4)
+        tail = f" [A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z0-9]{{4}}){{{groups}}}{tail}"
+
+    known = "|".join(in_groups(countries, length) for length, countries in IBAN_LENGTHS.items())
+    other = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{known}|{other})"
+
+
+EMAIL = Email(
+    "email", rf"[{_LETTERS}_.%+-]{{1,64}}+@[{_LETTERS}-]++(?:\.[{_LETTERS}-]++){{1,8}}"
+)
 NUMBERS = (
-    Date("date", r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"),
-    Card("card", r"\d{14,19}|4\d{12}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
+    Date("date", r"\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}"),
+    # Before four more groups, a year is taken for a year. Hyphens bind more than spaces.
+    Card(
+        "card",
+        r"\d{14,19}|4\d{12}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+        r"|(?!(?:19|20)\d\d(?:[ -]\d{4}){4})"
+        r"(?:\d{4}(?:-\d{4}){3}|(?<!\d{4}-)\d{4}(?:[ -]\d{4}){3}(?!-\d{4}))",
+    ),
     SocialSecurity("ssn", r"\d{3}-\d\d-\d{4}"),
     Address("ipv4", r"(?:0|[1-9]\d{0,2})(?:\.(?:0|[1-9]\d{0,2})){3}"),
+    # With a plus, the first space after eleven digits ends a number. Three regions have only ten.
     Phone(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ -]?\d){7,14}",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+        r"|\+(?:45|47|65)(?:[ -]?\d){8}|\+[1-9](?:[ -]?\d){7,10}(?:-?\d){0,4}",
     ),
-    Iban("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"),
+    Iban("iban", _iban_pattern()),
 )
 FORMATS = (EMAIL, *NUMBERS)
 
 # A number counts only when it is not part of a longer word or number; a time may follow a date.
+# The match is the empty text before a candidate, its first group, so that candidates can overlap.
 _ANY_NUMBER = "|".join(kind.pattern for kind in NUMBERS)
 CANDIDATE = (
-    rf"(?<![A-Za-z0-9])(?:{EMAIL.pattern}"
-    rf"|(?=[0-9A-Z+(])(?<!\d\.)(?:{_ANY_NUMBER})(?:(?=T\d\d)|(?![A-Za-z0-9]|\.\d)))"
+    rf"(?<![A-Za-z0-9])(?=((?<![{_LETTERS}])(?=[^ @]{{1,64}}+@){EMAIL.pattern}"
+    rf"|(?=[0-9A-Z+(])(?<!\d\.)(?:{_ANY_NUMBER})(?:(?=T\d\d)|(?![A-Za-z0-9]|\.\d))))"
 )
 
 
@@ -264,15 +323,15 @@ def _pseudonym(value: Column, key: str, backward: bool) -> Column:
 
     def rewrite(parts: Column) -> Column:
         own_key = F.sha2(F.concat_ws(":", parts["kind"], F.lit(key)), 256)
-        permuted = _let(own_key, lambda k: feistel(parts["symbols"], parts["radices"], k, backward))
-        return _let(
+        permuted = let(own_key, lambda k: feistel(parts["symbols"], parts["radices"], k, backward))
+        return let(
             permuted,
             lambda new: F.coalesce(
                 *[F.when(parts["kind"] == kind.name, kind.write(value, new)) for kind in FORMATS]
             ),
         )
 
-    return _let(F.coalesce(*map(read, FORMATS)), rewrite)
+    return let(F.coalesce(*map(read, FORMATS)), rewrite)
 
 
 def _change(text: Column, key: str, backward: bool) -> Column:
@@ -280,17 +339,41 @@ def _change(text: Column, key: str, backward: bool) -> Column:
     if not key:
         raise ValueError("Pseudonyms need a key.")
 
-    def rewritten(found: Column, pseudonyms: Column) -> Column:
-        fills = F.zip_with(pseudonyms, found, lambda new, old: F.coalesce(new, old))
-        count = F.size(F.filter(pseudonyms, lambda new: new.isNotNull()))
-        both = F.struct(_refill(text, CANDIDATE, fills).alias("text"), count.alias("count"))
-        return F.when(count > 0, both)
+    def state(pieces: Column, covered: Column, count: Column) -> Column:
+        return F.struct(pieces.alias("pieces"), covered.alias("covered"), count.alias("count"))
+
+    def take(so_far: Column, found: Column) -> Column:
+        """Go on to the next candidate. One that starts within a replaced value is not tried."""
 
-    def replaced(found: Column) -> Column:
-        pseudonyms = F.transform(found, lambda value: _pseudonym(value, key, backward))
-        return _let(pseudonyms, lambda new: rewritten(found, new))
+        def written(new: Column) -> Column:
+            covered = F.when(new.isNull(), so_far["covered"]).otherwise(F.length(found["value"]))
+            piece = F.concat_ws("", new, F.substr(found["piece"], covered + 1))
+            return state(
+                F.array_append(so_far["pieces"], piece),
+                F.greatest(covered - F.length(found["piece"]), F.lit(0)),
+                so_far["count"] + new.isNotNull().cast("int"),
+            )
 
-    return _let(F.when(text.rlike("[0-9@]"), _all(text, CANDIDATE)), replaced)
+        is_free = so_far["covered"] == 0
+        return let(F.when(is_free, _pseudonym(found["value"], key, backward)), written)
+
+    def joined(done: Column) -> Column:
+        new_text = F.substr(F.array_join(done["pieces"], ""), F.lit(2))
+        return F.struct(new_text.alias("text"), done["count"].alias("count"))
+
+    def replaced(values: Column, pieces: Column) -> Column:
+        later = F.slice(pieces, 2, F.size(values))
+        found = F.zip_with(values, later, lambda a, b: F.struct(a.alias("value"), b.alias("piece")))
+        start = state(F.array(F.get(pieces, 0)), F.lit(0), F.lit(0))
+        return F.aggregate(found, start, take, joined)
+
+    def if_any(values: Column) -> Column:
+        # The blank in front gives a candidate at the very start a piece before it, like any other.
+        pieces = F.split(F.concat(F.lit(" "), text), CANDIDATE)
+        return F.when(F.array_size(values) > 0, let(pieces, lambda own: replaced(values, own)))
+
+    candidates = F.regexp_extract_all(text, F.lit(CANDIDATE), 1)
+    return let(F.when(text.rlike("[0-9@]"), candidates), if_any)
 
 
 def pseudonymous_text(text: Column, key: str, restore: bool = False) -> Column:
@@ -299,6 +382,10 @@ def pseudonymous_text(text: Column, key: str, restore: bool = False) -> Column:
     This covers e-mail addresses, dates, IPv4 addresses and card, social security, telephone and
     bank account numbers. Candidates that fail their format's check stay, and null stays null. The
     key is part of the plan: hide it from logged plans with ``spark.sql.redaction.string.regex``.
+
+    Of valid values that overlap, the leftmost is replaced. Restoring is exact but for two cases: a
+    date may gain leading zeros, and a card number stays wrong if four digits stand before it which
+    happen to make a valid number with the start of its pseudonym.
     """
     return F.coalesce(_change(text, key, restore)["text"], text)
 
@@ -307,7 +394,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace ``text`` by its ``pseudonymous_text``, and count the changes in ``n_pseudonyms``.
 
     Every row is treated on its own and whole, so repeated rows stay and nothing is shuffled. A null
-    or empty text has a count of 0. Other columns pass through, except one called ``n_pseudonyms``.
+    or empty text has a count of 0, and an empty table stays empty. Other columns pass through,
+    except one called ``n_pseudonyms``.
     """
     change = _change(docs["text"], key, backward=False)
     changed = docs.select(F.struct("*").alias("row"), change.alias("new"))

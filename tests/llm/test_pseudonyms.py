@@ -2,6 +2,7 @@
 
 import hashlib
 import ipaddress
+import random
 import re
 from datetime import date, datetime
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.llm import queries
-from gridcast.llm.pseudonyms import ROUNDS, feistel, pseudonymize, pseudonymous_text
+from gridcast.llm.pseudonyms import FORMATS, ROUNDS, feistel, pseudonymize, pseudonymous_text
 from tests.helpers import values
 from tests.llm.corpus import documents
 
@@ -86,6 +87,66 @@ def test_odd_rows_and_the_text_around_values_survive(spark, new):
         assert (values(back, "doc_id text") == rows) == restores
 
 
+def changed(spark, texts, restore=False):
+    docs = documents(spark, enumerate(texts))
+    rows = docs.withColumn("text", pseudonymous_text(docs["text"], KEY, restore))
+    return [text for _, text in values(rows, "doc_id text")]
+
+
+def test_a_neighbour_neither_hides_a_value_nor_changes_its_pseudonym(spark):
+    cases = [
+        ("2024 {}", CARDS[1]),
+        ("7002 {} 0001", CARDS[1]),
+        ("{0} {0}", CARDS[1]),
+        ("{} BANK", "BE68 5390 0754 7034"),
+        ("{} 12 euro", "BE68 5390 0754 7034"),
+        ("{} 24 hours", PHONES[2]),
+        ("{} 24 hours", "+45 32 12 34 56"),
+        ("联系{}", "josé@example.com"),
+        ("({})", "Пётр.Ω@пример.example"),
+    ]
+    texts = [around.format(value) for around, value in cases]
+    alone = changed(spark, [value for _, value in cases])
+    assert not set(alone) & {value for _, value in cases}
+    assert re.fullmatch("[a-z]{3}[à-ö]@example.com", alone[-2])
+    within = changed(spark, texts)
+    assert within == [around.format(value) for (around, _), value in zip(cases, alone)]
+    assert changed(spark, within, restore=True) == texts
+
+
+def test_dates_without_leading_zeros_stay_linked_and_without_them(spark):
+    iso, slashed, dotted = changed(spark, ["1984-02-09", "2/9/1984", "9.2.1984"])
+    day = date.fromisoformat(iso)
+    assert slashed == f"{day.month}/{day.day}/{day.year}"
+    assert dotted == f"{day.day}.{day.month}.{day.year}"
+
+
+def test_random_texts_equal_a_scanner_that_tries_every_start(spark):
+    draw = random.Random(1)
+    parts = [*VALID, *INVALID, "BANK", "euro"]
+    parts += [str(draw.randrange(3000, 9999)) for _ in range(30)]
+    texts = [" ".join(draw.choices(parts, k=12)) for _ in range(150)]
+
+    def longest_by_start(text):
+        starts = [at.start() for at in re.finditer(r"(?<![A-Za-z0-9])(?<!\d\.)", text)]
+        ends = [at.start() for at in re.finditer(r"(?![A-Za-z0-9]|\.\d)", text)]
+        runs = ((at, text[at:end]) for at in starts for end in ends if 0 < end - at < 40)
+        return {at: run for at, run in runs if any(re.fullmatch(f.pattern, run) for f in FORMATS)}
+
+    tried = list({run for text in texts for run in longest_by_start(text).values()})
+    alone = pseudonymize(documents(spark, enumerate(tried)), KEY).where("n_pseudonyms = 1")
+    pseudonyms = {tried[number]: text for number, text in values(alone, "doc_id text")}
+
+    def scanned(text):
+        done, end = "", 0
+        for start, run in longest_by_start(text).items():
+            if start >= end and run in pseudonyms:
+                done, end = done + text[end:start] + pseudonyms[run], start + len(run)
+        return done + text[end:]
+
+    assert changed(spark, texts) == list(map(scanned, texts))
+
+
 def test_the_network_is_the_permutation_that_plain_python_computes(spark):
     radices = [3, 10, 7]
 

@@ -85,7 +85,7 @@ def _repeated(part: _Part, quantifier: str) -> _Part:
 
 
 def required_by(pattern: str) -> list[str]:
-    """Literal texts of which every match of a valid pattern contains one; at worst the empty one."""
+    """Texts of which every match of a valid pattern contains one; at worst the empty text."""
     tokens = deque(_TOKEN.finditer(pattern))
     if pattern.count("(") > _MAX_NESTING or any(token["unknown"] for token in tokens):
         return [""]
@@ -98,7 +98,8 @@ def required_texts(pattern: Column) -> Column:
 
     @F.arrow_udf("array<string>")
     def required(patterns: pa.Array) -> pa.Array:
-        return pa.array([required_by(own or "") for own in patterns.to_pylist()], pa.list_(pa.string()))
+        texts = [required_by(own or "") for own in patterns.to_pylist()]
+        return pa.array(texts, pa.list_(pa.string()))
 
     return required(pattern)
 

@@ -128,7 +128,7 @@ def event_model_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def _beside_models(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
     same_features = F.col("features") == F.lit(list(features))
-    complaint = F.concat(F.lit("The stored models need the features "), F.concat_ws(", ", "features"))
+    complaint = F.format_string("The models need the features %s", F.concat_ws(", ", "features"))
     checked = models.filter(F.assert_true(same_features, complaint).isNull())
     return lookup_join(rows, checked.drop("features"), EVENT, "inner")
 

@@ -35,7 +35,9 @@ def _nodes(spark: SparkSession, trees: Trees) -> DataFrame:
         'leftChild', IF(id < {inner}, 2 * id + 1, -1),
         'rightChild', IF(id < {inner}, 2 * id + 2, -1),
         'split', named_struct(
-            'featureIndex', feature, 'leftCategoriesOrThreshold', array(number), 'numCategories', -1))"""
+            'featureIndex', feature,
+            'leftCategoriesOrThreshold', array(number),
+            'numCategories', -1))"""
     return flat.coalesce(1).select(F.col("tree").alias("treeID"), F.expr(node).alias("nodeData"))
 
 

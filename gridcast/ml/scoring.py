@@ -56,7 +56,8 @@ def with_scores(rows: DataFrame, models: Mapping[str, Model | None]) -> DataFram
     for name, model in models.items():
         if isinstance(model, Trees):
             known = F.when(all_finite(model.features), F.col("_score"))
-            rows = _through_trees(rows, model, score="_score").withColumn(name, known).drop("_score")
+            scored = _through_trees(rows, model, score="_score")
+            rows = scored.withColumn(name, known).drop("_score")
         else:
             rows = rows.withColumn(name, _network_score(model) if model else F.lit(0.0))
     return rows

@@ -29,6 +29,8 @@ FLOOR_GRAMS = 3
 
 _LETTER_BUCKETS = 128
 _ROUNDING = 1e-9
+# Sending a text to one more tile costs about as much as comparing it with so many names.
+_VISIT_COST = 16
 # The band of a gram whose names fit one tile, whatever their lengths.
 _ANY_LENGTH = -1
 
@@ -50,7 +52,8 @@ def most_similar(
     """
     letters = _letter_counts(names)
     lengths = letters.sum(axis=0)
-    for text, own, floor in zip(texts, _letter_counts(texts).T, np.broadcast_to(floors, len(texts))):
+    floors = np.broadcast_to(floors, len(texts))
+    for text, own, floor in zip(texts, _letter_counts(texts).T, floors):
         shared = np.minimum(letters[own > 0], own[own > 0, None]).sum(axis=0)
         bounds = 2.0 * shared / (lengths + len(text))
         possible = np.flatnonzero(bounds >= floor)
@@ -95,7 +98,9 @@ def _needed(grams: str, size: int) -> Column:
     return F.when(lost < F.size(grams), F.array_distinct(F.slice(grams, 1, lost + 1)))
 
 
-def _ranked_grams(texts: DataFrame, lists: DataFrame, on: Sequence[str], cutoff: float) -> DataFrame:
+def _ranked_grams(
+    texts: DataFrame, lists: DataFrame, on: Sequence[str], cutoff: float
+) -> DataFrame:
     """Each text's ``grams`` from the rarest on, unless its length rules out every name."""
     everyone = lists.filter("gram = ''").select(*on, "lengths")
     possible = F.exists("lengths", lambda length: _can_reach(length, cutoff))
@@ -145,11 +150,14 @@ def _band(length: Column, tile_rows: int) -> Column:
 
 
 def _cheapest(*choices: Column) -> Column:
-    """Of some lists of grams and the empty gram, that with the fewest holders in all."""
+    """Of some lists of grams and the empty gram, that whose holders take least work to visit."""
+
+    def add_visit(so_far: Column, names: Column) -> Column:
+        return so_far + F.when(names > 0, names + _VISIT_COST).otherwise(0)
 
     def priced(grams: Column) -> Column:
-        holders = F.aggregate(grams["names"], F.lit(0).cast("bigint"), lambda rest, own: rest + own)
-        return F.when(grams.isNotNull(), F.struct(holders.alias("holders"), grams.alias("grams")))
+        work = F.aggregate(grams["names"], F.lit(0).cast("bigint"), add_visit)
+        return F.when(grams.isNotNull(), F.struct(work.alias("work"), grams.alias("grams")))
 
     return F.least(*map(priced, [F.col("everyone"), *choices]))["grams"]
 

@@ -55,7 +55,8 @@ def in_tiles(
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         every_other = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
         own_slice = F.pmod(F.xxhash64(*side.columns), own).alias(own)
-        copies = lookup_join(side, slices, on, "inner").select(*side.columns, own_slice, every_other)
+        copies = lookup_join(side, slices, on, "inner")
+        copies = copies.select(*side.columns, own_slice, every_other)
         # Renaming tells the two sides apart when both come from the same table.
         return spread_over_cores(copies.toDF(*copies.columns), tile)
 

@@ -23,7 +23,8 @@ from gridcast.sources.tables import RaceTables
 
 def _feature_names(headers: Sequence[str]) -> dict[str, str]:
     """Each header under a column name, by which a stored model knows the feature again."""
-    return {f"feature_{n}_{re.sub(r'[^A-Za-z0-9]', '_', own)}": own for n, own in enumerate(headers)}
+    plain = [re.sub("[^A-Za-z0-9]", "_", header) for header in headers]
+    return {f"feature_{number}_{plain[number]}": own for number, own in enumerate(headers)}
 
 
 def _with_status(calls: DataFrame, rows: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ class AppendStore:
         """Add rows to their tables."""
         self._commit("added", self._write(rows), self._batches())
 
-    def append_batch(self, rows: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    def append_batch(
+        self, rows: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY
+    ) -> None:
         """Add a stream's micro-batch unless that has been done, and compact now and then."""
         if batch_id >= self._batches():
             self._commit("added", self._write(rows), batch_id + 1)
@@ -108,7 +110,7 @@ class AppendStore:
         return rewritten
 
     def leftovers(self) -> list[str]:
-        """The data files that are not part of the store: replaced ones, and those of stopped runs."""
+        """The data files outside the store: replaced ones, and those of stopped runs."""
         listed = set(listed_files(self.manifest()))
         return sorted(
             path
@@ -120,14 +122,14 @@ class AppendStore:
     def _compaction_plan(self, half_file: int) -> DataFrame | None:
         """The new file of each table's *piece* in a file worth rewriting, if any is."""
         file, table = Window.partitionBy("file"), Window.partitionBy(*self.table_by)
-        size = F.col("bytes")
+        size, share_of_file = F.col("bytes"), F.col("rows") / F.sum("rows").over(file)
         is_scattered = (size < half_file) & (F.count_if(size < half_file).over(table) > 1)
         is_small = F.col("file_bytes") < half_file / 2
         age = F.regexp_extract("file", "[0-9]+", 0).cast("bigint")
         within_table = F.sum(size).over(table.orderBy(age, "file")) - size
         pieces = (
             self.manifest()
-            .withColumn("bytes", F.ceil(F.col("file_bytes") * F.col("rows") / F.sum("rows").over(file)))
+            .withColumn("bytes", F.ceil(F.col("file_bytes") * share_of_file))
             .withColumn("loose", is_scattered | is_small)
             .withColumn("loose", F.bool_or("loose").over(file))
             .filter("loose")

@@ -18,7 +18,8 @@ def parse_poll_lines(lines: DataFrame) -> DataFrame:
     last two columns are null unless a line gives no poll. Spark's JSON source would let half a
     line pass, and would call a valid one corrupt if its payload is no array.
     """
-    schema, line, fields = StructType.fromDDL(SCHEMAS["timing_polls"]), F.col("value"), F.col("fields")
+    schema = StructType.fromDDL(SCHEMAS["timing_polls"])
+    line, fields = F.col("value"), F.col("fields")
     keys = [
         fields[name].try_cast(schema[name].dataType).alias(name)
         for name in ("poll_id", "series_id", "polled_at")

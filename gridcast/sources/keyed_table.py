@@ -51,7 +51,7 @@ class KeyedTable:
         return self.rows_where(agreeing_with(changes, scope)) if self.exists() else self.read()
 
     def rows_where(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that ``choose`` keeps by their key. It is applied to the manifest first."""
+        """The current rows that ``choose`` keeps by key. It is first applied to the manifest."""
         return self._read(self._parts(), choose)
 
     def upsert(self, rows: DataFrame) -> DataFrame:

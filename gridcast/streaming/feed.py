@@ -171,7 +171,8 @@ def stream_meeting_changes(
     A late poll takes its place in time, which may add an announcement or withdraw one.
     """
     folder = f"{job_folder(spark, 'stream_meeting_changes', output)}/meetings"
-    meetings, live = MeetingLog(spark, folder), polls.live_only(_sessions(spark, data_dir, schedule))
+    meetings = MeetingLog(spark, folder)
+    live = polls.live_only(_sessions(spark, data_dir, schedule))
     follow(live.drop("payload"), folder, lambda batch, _: meetings.add(batch), schedule)
     about = ["meeting_key", "previous_meeting_key", "circuit_short_name", "session_name"]
     return polls.meeting_changes(meetings.history.read()).select(*_POLL, *about)

@@ -85,10 +85,10 @@ def track_json_feed(
             batch.unpersist()
 
     lines = stream_json_polls(spark, f"{data_dir}/timing_polls.json", schedule.files_per_batch)
-    first_deliveries = lines.withColumn("digest", F.sha2("line", 256))
-    follow(first_deliveries.dropDuplicates(["poll_id", "digest"]), f"{output}/json_feed", handle, schedule)
+    lines = lines.withColumn("digest", F.sha2("line", 256))
+    follow(lines.dropDuplicates(["poll_id", "digest"]), f"{output}/json_feed", handle, schedule)
 
     stored = tables.read()
-    unseen = {name: F.lit(None).cast("string") for name in USUAL_FIELDS if name not in stored.columns}
+    unseen = dict.fromkeys(set(USUAL_FIELDS) - set(stored.columns), F.lit(None).cast("string"))
     broken = F.lit(aside.read(fault=BROKEN).count()).cast("bigint").alias("broken_lines")
     return stored.withColumns(unseen).select(*RECORD_COLUMNS, *USUAL_FIELDS, broken)

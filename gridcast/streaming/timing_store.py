@@ -13,7 +13,8 @@ log = logging.getLogger(__name__)
 
 TABLE = ["series_id", "target"]
 RECORD_COLUMNS = ["poll_id", "record_no", "series_id", "polled_at", "target"]
-RECORD_SCHEMA = "poll_id bigint, record_no int, series_id bigint, polled_at timestamp, target string"
+RECORD_SCHEMA = """
+    poll_id bigint, record_no int, series_id bigint, polled_at timestamp, target string"""
 RECORD_ORDER = ["polled_at", "poll_id", "record_no"]
 
 
@@ -24,7 +25,7 @@ def timing_store(spark: SparkSession, output: str) -> AppendStore:
 
 
 def compact_and_report(store: AppendStore, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Compact a :func:`timing_store`. Per table: what it holds then, and its files before and after."""
+    """Compact a :func:`timing_store`. Per table: its contents, and its files before and after."""
 
     def file_counts(name: str) -> DataFrame:
         return store.manifest().groupBy(*TABLE).agg(F.count("*").alias(name))

@@ -8,9 +8,9 @@ from gridcast.sources import append_store
 from gridcast.sources.append_store import AppendStore
 from gridcast.sources.manifest import listed_files
 from gridcast.streaming import feed, feed_sql
-from gridcast.streaming.runner import Schedule
 from gridcast.streaming.timing_store import compact_timing_store, timing_store
 from tests.helpers import assert_same_rows, land, run_sql, sample, values
+from tests.test_streaming import FILE_BY_FILE
 
 
 def store_in(spark, folder):
@@ -18,7 +18,8 @@ def store_in(spark, folder):
 
 
 def rows_of(spark, start, end, name="string(id % 3)"):
-    return spark.range(start, end, 1, 1).selectExpr(f"{name} AS name", "id", "md5(string(id)) AS noise")
+    ids = spark.range(start, end, 1, 1)
+    return ids.selectExpr(f"{name} AS name", "id", "md5(string(id)) AS noise")
 
 
 def files_in(folder):
@@ -87,7 +88,7 @@ def test_the_tracker_goes_on_after_its_store_was_compacted(spark, tiny_dir, tmp_
     polls, data = sample(tiny_dir, "timing_polls"), tmp_path / "data"
     for part in (polls[::3], polls[1::3]):
         land(data, "timing_polls", part)
-    tracked = feed.track_live_timing(spark, data, schedule=Schedule(files_per_batch=1), output=tmp_path)
+    tracked = feed.track_live_timing(spark, data, schedule=FILE_BY_FILE, output=tmp_path)
     records = tracked.count()
 
     report = compact_timing_store(spark, tmp_path).toPandas()

@@ -155,7 +155,9 @@ def test_past_entrants_are_scored_by_the_model_that_held_them_out(spark, awkward
         SELECT series_id, event_name, fold, fold_mae, mixed_trees, best_round, count(*) AS size,
             avg(abs(predicted_finish - finish_position)) AS mae,
             avg(abs(mean - finish_position)) AS mae_of_mean, any_value(others) AS trained_on
-        FROM (SELECT *, avg(finish_position) OVER rest AS mean, count(*) OVER rest AS others FROM scored
+        FROM (
+            SELECT *, avg(finish_position) OVER rest AS mean, count(*) OVER rest AS others
+            FROM scored
             WINDOW rest AS (PARTITION BY series_id, event_name ORDER BY fold
                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP))
         GROUP BY ALL"""

@@ -27,8 +27,11 @@ def test_each_file_gets_the_first_status_that_applies(spark, tmp_path):
         "X Y_Z": (SHEET, RESULT),
         "X_Y_Z": (SHEET, None),
     }
-    files = [("predictions/csv", f"2024_predicted_{name}.csv", own[0]) for name, own in events.items()]
-    files += [("actual_results", f"2024_{n}_results.csv", own[1]) for n, own in events.items() if own[1]]
+    files = []
+    for name, (sheet, result) in events.items():
+        files.append(("predictions/csv", f"2024_predicted_{name}.csv", sheet))
+        if result:
+            files.append(("actual_results", f"2024_{name}_results.csv", result))
     land(tmp_path, "race_files", records("folder file_name csv_text", files))
     land(tmp_path, "update_ledger", records("event_name model_type", [("Logged", "net")]))
 
@@ -61,20 +64,23 @@ def test_landed_files_are_learned_and_logged_once(spark, awkward_dir, tmp_path):
     assert again.count() == len(answers) and again.filter("status = 'learned'").isEmpty()
     assert store.latest_version() == learned.season.nunique()
     np.testing.assert_array_equal(store.load()["tree"].leaf[:300], store.load(1)["tree"].leaf)
-    ledger, seed = CsvLedger(spark, f"{tmp_path}/file_updates/ledger"), RaceTables(spark, awkward_dir).ledger
+    ledger = CsvLedger(spark, f"{tmp_path}/file_updates/ledger")
+    seed = RaceTables(spark, awkward_dir).ledger
     assert seed.exceptAll(ledger.read()).isEmpty()
     assert ledger.read().count() == seed.count() + len(learned)
 
 
 def test_one_event_is_learned_from_three_files_of_the_caller(spark, tmp_path):
-    texts = {"prediction": "Driver,PredictedPosition\nA,4", "feature": "Form %,Driver\n1,A\n2,B\n,C"}
+    texts = {"prediction": "Driver,PredictedPosition\nA,4"}
+    texts["feature"] = "Form %,Driver\n1,A\n2,B\n,C"
     for kind, text in (texts | {"result": RESULT}).items():
         (tmp_path / f"{kind}.csv").write_text(text)
     paths = {f"{kind}_csv": f"{tmp_path}/{kind}.csv" for kind in (*texts, "result")}
     call = {"series_id": 3, "season": 2024, "features": ["Form %"], "model_type": "net", **paths}
 
     def answer(event, **options):
-        answers = update_from_csv_files(spark, tmp_path, event=event, output=tmp_path, **call | options)
+        options = call | options | {"event": event}
+        answers = update_from_csv_files(spark, tmp_path, output=tmp_path, **options)
         return values(answers, "file_name event_name status train_rows mae_before")
 
     assert answer("A_B, Cup") == [("prediction.csv", "A_B, Cup", "learned", 2, 3)]

@@ -135,7 +135,7 @@ def test_comparisons_grow_with_the_texts_and_not_with_unlike_names(spark):
     def comparisons(copies):
         def multiplied(words):
             shifts = range(0x4E00, 0x4E00 + 256 * copies, 256)
-            return ["".join(chr(ord(c) + shift) for c in word) for word in words for shift in shifts]
+            return ["".join(chr(ord(c) + by) for c in word) for word in words for by in shifts]
 
         typed = multiplied([*texts, *(text[::-1] for text in texts)])
         return sum(row[3] for row in matched(spark, typed, multiplied(names), 256))
@@ -202,7 +202,7 @@ def test_patterns_without_a_literal_meet_all_names_in_small_tiles(spark):
     calendar = frame(spark, "race_calendar", "round_no event_name", list(enumerate(names)))
     found = events.resolve_by_pattern(typed, calendar, [2024], tile_rows=8)
     assert values(found, "request_id event_name") == [
-        (length, next((name for name in names if len(name) == length), None)) for length in range(40)
+        (size, next((name for name in names if len(name) == size), None)) for size in range(40)
     ]
     left, right, tile = in_tiles(typed, calendar, ["series_id"], 8)
     pairs = [count for (count,) in values(left.join(right, tile).groupBy(*tile).count(), "count")]

@@ -50,8 +50,8 @@ def test_a_grid_search_picks_trees_that_plain_mllib_can_load(spark, tmp_path):
     rows, trees = as_frame(spark, inputs, labels), TreeRegressor(**COLUMNS, maxIter=20)
     grid = ParamGridBuilder().addGrid(trees.maxDepth, [1, 4]).build()
     errors = RegressionEvaluator(labelCol="y", metricName="mae")
-    search = TrainValidationSplit(estimator=trees, estimatorParamMaps=grid, evaluator=errors, seed=1)
-    best = search.fit(rows).bestModel.fitted
+    search = TrainValidationSplit(estimator=trees, estimatorParamMaps=grid, evaluator=errors)
+    best = search.setSeed(1).fit(rows).bestModel.fitted
     assert best.depth == 4
 
     export_trees(spark, best, f"{tmp_path}/trees")

@@ -1,9 +1,12 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, pseudonymise, mix.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
+    spark-submit --conf spark.checkpoint.dir=SHARED --conf spark.gridcast.pseudonyms.secret=KEY \\
+        corpus_pipeline.py DATA OUT
 
-Each stage takes all that the one before it kept. A document with a null or empty text is judged
-like any other and normally stays; extra columns pass through; and an empty table stays empty.
+Each stage takes all that the one before it kept, and reads every text whole, however long. A
+document with a null or empty text is judged like any other and normally stays. Repeated rows share
+their fate, except that the near-duplicate stage keeps one of them. An empty table stays empty.
+Extra columns pass through, but the last stage replaces those that ``mix_sources`` adds.
 """
 
 import argparse
@@ -15,7 +18,7 @@ from gridcast.llm.decontamination import drop_contaminated
 from gridcast.llm.jaccard import drop_near_duplicates
 from gridcast.llm.mixing import mix_sources
 from gridcast.llm.pseudonyms import pseudonymous_text
-from gridcast.llm.queries import pseudonym_key, read_corpus_table, toxicity_model
+from gridcast.llm.queries import KEY_SETTING, pseudonym_key, read_corpus_table, toxicity_model
 from gridcast.llm.toxicity import drop_toxic
 from gridcast.llm.workspace import keep, scratch_tables
 from gridcast.session import build_session
@@ -71,4 +74,7 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
     parser.add_argument("output", help="a new Parquet folder for the mix")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).orderBy("position").write.parquet(arguments.output)
+    session = build_session()
+    if not session.conf.get(KEY_SETTING, None):
+        parser.error(f"Set {KEY_SETTING}, or anybody could undo the pseudonyms.")
+    run(session, arguments.data_dir).orderBy("position").write.parquet(arguments.output)

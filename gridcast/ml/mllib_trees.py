@@ -41,13 +41,13 @@ def _nodes(spark: SparkSession, trees: Trees) -> DataFrame:
     return flat.coalesce(1).select(F.col("tree").alias("treeID"), F.expr(node).alias("nodeData"))
 
 
-def _metadata(spark: SparkSession, model_class: str, **facts: int) -> str:
+def _metadata(spark: SparkSession, model_class: str, **facts: object) -> str:
     return json.dumps({
         "class": f"org.apache.spark.ml.regression.{model_class}",
         "timestamp": 0,
         "sparkVersion": spark.version,
         "uid": "gridcast_trees",
-        "paramMap": {"impurity": "variance"},
+        "paramMap": {},
         "defaultParamMap": {},
         **facts,
     })
@@ -56,7 +56,8 @@ def _metadata(spark: SparkSession, model_class: str, **facts: int) -> str:
 def export_trees(spark: SparkSession, trees: Trees, path: str) -> None:
     """Write the trees to a new folder that ``GBTRegressionModel.load`` reads."""
     sizes = {"numFeatures": len(trees.features), "numTrees": trees.size}
-    about = spark.range(0, 1, 1, 1).select(F.lit(_metadata(spark, "GBTRegressionModel", **sizes)))
+    metadata = _metadata(spark, "GBTRegressionModel", paramMap={"impurity": "variance"}, **sizes)
+    about = spark.range(0, 1, 1, 1).select(F.lit(metadata))
     members = spark.range(0, trees.size, 1, 1).select(
         F.col("id").cast("int").alias("treeID"),
         F.lit(_metadata(spark, "DecisionTreeRegressionModel")).alias("metadata"),

@@ -62,15 +62,16 @@ def read_checked(
 
     def unless_absent(name: str, value: str) -> str:
         complaint = f"raise_error(concat(_metadata.file_path, ' lacks the column {name}'))"
-        return f"IF({name} = {markers[name]}, {complaint}, {value})"
+        # Written as an equality, this would be optimised away beside a job's own equality.
+        return f"IF(array_contains(array({markers[name]}), {name}), {complaint}, {value})"
 
     def checked(name: str) -> Column:
         on_use = always is not None and name in markers.keys() - always
         value = F.expr(unless_absent(name, name) if on_use else name)
         return value.alias(name, metadata={"checked": True})
 
-    at_once = [unless_absent(name, "0") for name in markers if always is None or name in always]
-    rows = reader.schema(declared).parquet(path).filter(f"{' + '.join(at_once) or 0} = 0")
+    at_once = [unless_absent(name, "true") for name in markers if always is None or name in always]
+    rows = reader.schema(declared).parquet(path).filter(" AND ".join(["true", *at_once]))
     return rows.select(*map(checked, declared.names))
 
 

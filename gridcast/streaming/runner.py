@@ -9,6 +9,8 @@ from gridcast.sources.keyed_table import KeyedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -33,7 +35,19 @@ def follow(
 
     After a stop the last batch may come again under the same id, which must change nothing.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    is_adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        """A stateful stream turns adaptive execution off in its own session. A batch needs it."""
+        settings = batch.sparkSession.conf
+        of_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, is_adaptive)
+        try:
+            handle(batch, batch_id)
+        finally:
+            settings.set(_ADAPTIVE, of_stream)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_adaptively)
     if schedule.continuous:
         writer = writer.trigger(processingTime=f"{schedule.interval_seconds} seconds")
     else:

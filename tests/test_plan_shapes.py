@@ -62,7 +62,7 @@ def test_laps_are_reduced_before_they_are_shuffled(explain, query):
 
 def test_documents_are_parsed_once(explain):
     assert explain(lookups.flatten_standings).count('{"document":') == 1
-    assert explain(files.read_prediction_files).count("regexp_replace(coalesce(if ((csv_text") == 1
+    assert explain(files.read_prediction_files).count("regexp_extract_all(regexp_replace(") == 1
 
 
 def test_the_top_ten_is_cut_before_it_is_ranked(explain):

@@ -3,8 +3,10 @@
 Places count words: ``x`` in the later text and ``y`` in the earlier one, its *source*.
 """
 
+import operator
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
@@ -133,7 +135,17 @@ def _fronts(own: Sequence[str], source: Sequence[str]) -> Iterator[tuple[float,
 
 
 def _extend(own: Sequence[str], source: Sequence[str]) -> tuple[int, int, int]:
-    """The edits and the words of each text of the best alignment of two beginnings."""
+    """The edits and the words of each text of the best alignment of two beginnings.
+
+    An edit pays off only before ``EDIT_COST`` equal words in a row. Most beginnings share no such
+    run after their first difference, which spares the search.
+    """
+    equal = sum(takewhile(bool, map(operator.eq, own, source)))
+    own_runs, source_runs = (
+        zip(*(words[equal + step :] for step in range(EDIT_COST))) for words in (own, source)
+    )
+    if set(own_runs).isdisjoint(source_runs):
+        return 0, equal, equal
     return max(_fronts(own, source), key=lambda reached: reached[0])[1:]
 
 

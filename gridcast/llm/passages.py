@@ -13,7 +13,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import batched
 
 import numpy as np
@@ -165,7 +165,8 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
 
     sides = chains.select("doc_id", "window").union(chains.select("source_doc_id", "source_window"))
     counted = with_group_value(sides.distinct(), ["doc_id"], "window", windows=(F.sum, F.lit(1)))
-    fetch = F.pmod(F.xxhash64("window"), F.ceil(F.col("windows") / WINDOWS_PER_FETCH)).alias("fetch")
+    fetches = F.ceil(F.col("windows") / WINDOWS_PER_FETCH)
+    fetch = F.pmod(F.xxhash64("window"), fetches).alias("fetch")
     wanted = counted.groupBy("doc_id", fetch).agg(F.collect_list("window").alias("windows"))
     return texts.join(_shuffled(wanted), "doc_id").mapInArrow(cut, from_arrow_schema(_EXCERPTS))
 
@@ -176,8 +177,11 @@ def _shuffled(side: DataFrame) -> DataFrame:
 
 
 def _aligned(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Pairs arrive by source, and one excerpt can hold many alignments.
+    word_spans = lru_cache(maxsize=2)(_word_spans)
+
     def characters(excerpt: str, at: int, first: int, end: int) -> tuple[int, int]:
-        spans = _word_spans(excerpt)
+        spans = word_spans(excerpt)
         return at + spans[first, 0], at + spans[end - 1, 1]
 
     for chunk in text_chunks(batches):

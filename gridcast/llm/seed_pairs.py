@@ -43,7 +43,7 @@ def _pairs(docs: pa.RecordBatch, gaps: range, seed_words: int) -> Occurrences:
     covered_until = np.maximum.accumulate((owners << 32) + ends)
     seeds = np.flatnonzero(ends == 0)
     along = (owners << 32) + places
-    low, high = (np.searchsorted(along[seeds], along[seeds] + gap) for gap in (gaps.start, gaps.stop))
+    low, high = (along[seeds].searchsorted(along[seeds] + gap) for gap in (gaps.start, gaps.stop))
     own, other = np.repeat(seeds, high - low), seeds[ranges(low, high - low)]
     new = (firsts[own] != firsts[other]) & (along[other] + seed_words > covered_until[own])
     own, other = own[new], other[new]

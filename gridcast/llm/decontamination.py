@@ -5,13 +5,18 @@ items. That ignores word order and forgives changed words, so it only names cand
 counts if the item's words follow each other in the document, with whatever between them, or if
 half of them do and the item's answer is there too. A part of an item is enough if it is one of its
 passages or a long unbroken run of its words.
+
+An item of just a few words hardly moves a passage's vector, and with gaps allowed it would occur
+everywhere. Such an item is looked up by the hash of its words instead, and must be there unbroken.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +25,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gridcast.llm.arrays import batch_of, offsets_of, run_heads
 from gridcast.llm.grouping import without_ids
 from gridcast.llm.latent_space import STRIP_WORDS, Passages, fit_term_vectors
-from gridcast.llm.words import split_terms, text_chunks
+from gridcast.llm.words import Words, split_terms, text_chunks
 from gridcast.llm.workspace import keep, scratch_tables
 from gridcast.operators.skew import running_totals
 from gridcast.sources.folders import empty_table
 
 # Where an item has no answer of its own, so many of its last words stand in for one.
 CLOSING_WORDS = 5
+# A shorter item is as likely a common phrase as a leak, so by default no document goes for it.
+TELLING_WORDS = 6
 # How many cosines a task holds at once.
 COSINES_AT_ONCE = 2_000_000
 
@@ -36,6 +43,7 @@ _MATCHES = pa.schema({
     "lcs_share": pa.float64(),
     "answer_found": pa.bool_(),
     "cosine": pa.float64(),
+    "item_words": pa.int64(),
 })
 
 
@@ -47,7 +55,7 @@ class Thresholds:
     of that passage's length in its direction, which a single rare word in common does not. It is a
     match if the longest common subsequence has ``lcs`` of the item's words, or ``lcs_with_answer``
     with the answer nearby. It is also one with ``lcs`` of a whole passage of the item, or with
-    ``run_words`` of it in a row. Items of fewer than ``min_words`` occur by chance and are ignored.
+    ``run_words`` of it in a row. Items of fewer than ``min_words`` count only word for word.
     """
 
     cosine: float = 0.25
@@ -83,6 +91,23 @@ class ItemBlock:
         usable = (lengths > 0) & (self.words.sizes[passages.owners] >= limits.min_words)
         self.owners, self.starts = passages.owners[usable], passages.starts[usable]
         self.lengths, self.directions = lengths[usable], vectors[usable].T / lengths[usable]
+        self.short = defaultdict(list)
+        for item in np.flatnonzero((0 < self.words.sizes) & (self.words.sizes < limits.min_words)):
+            self.short[self.words.of_text(item).tobytes()].append(item)
+        first = np.array([items[0] for items in self.short.values()], int)
+        self.short_sizes = np.unique(self.words.sizes[first]).tolist()
+        spans = self.words.offsets[first], self.words.sizes[first]
+        self.short_hashes = self.words.span_hashes(*spans)
+
+    def _verbatim(self, words: Words) -> set[tuple[int, int]]:
+        """Each text with the short items that it holds word for word."""
+        found, owners = set(), words.owners
+        for size in self.short_sizes:
+            starts = np.flatnonzero(np.arange(len(owners)) + size <= words.offsets[owners + 1])
+            for at in starts[pd.Index(words.span_hashes(starts, size)).isin(self.short_hashes)]:
+                items = self.short.get(words.hashes[at : at + size].tobytes(), [])
+                found.update((owners[at], item) for item in items)
+        return found
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
         """A text, an item, about where in the text the item would start, and their best cosine."""
@@ -131,7 +156,10 @@ class ItemBlock:
             if share >= (self.limits.lcs_with_answer if answered else self.limits.lcs) or (
                 common >= least_part and self._holds_part(wanted, region, min(start, slack))
             ):
-                yield doc_ids[doc], self.ids[item], share, answered, cosine
+                yield doc_ids[doc], self.ids[item], share, answered, cosine, len(wanted)
+        for doc, item in self._verbatim(words):
+            answered = self.answers.of_text(item).tobytes() in words.of_text(doc).tobytes()
+            yield doc_ids[doc], self.ids[item], 1.0, answered, None, self.words.sizes[item]
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
@@ -172,13 +200,15 @@ def find_contamination(
     """One row per document and benchmark item in it; clean documents have none.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. The result has ``doc_id``,
-    ``item_id`` and, for the best place, ``lcs_share``, ``answer_found`` and ``cosine``. The corpus
-    is never shuffled. It is read for the IDF, for each of the ``passes`` of the SVD, and for each
-    ``block_bytes`` of benchmark text, which is broadcast.
-
-    Null and empty texts and items match nothing, and neither does an empty table. Documents
-    without an id are left out; an item without one is reported with null. Repeated rows count
-    once, and other columns are ignored.
+    ``item_id``, ``item_words`` and, for the best place, ``lcs_share``, ``answer_found`` and
+    ``cosine``, which is null for a short item. The corpus is never shuffled. It is read for the
+    IDF, for each of the ``passes`` of the SVD, and for each ``block_bytes`` of benchmark text,
+    which is broadcast.
+
+    Texts and items of any length are searched whole. Null and empty ones match nothing, and
+    neither does an empty table. Of places with equal shares, one with the answer and then the
+    higher cosine is best. Documents without an id are left out; an item without one is reported
+    with null. Repeated rows count once, and other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
@@ -193,11 +223,15 @@ def find_contamination(
             block = items.where(F.col("block") == number).toArrow().combine_chunks()
             for batch in block.to_batches():
                 found.append(store(_search(texts, batch, term_vectors, thresholds)))
-        best = F.max(F.struct("lcs_share", "answer_found", F.round("cosine", 3).alias("cosine")))
+        cosine = F.round("cosine", 3).alias("cosine")
+        best = F.max(F.struct("lcs_share", "answer_found", cosine, "item_words"))
         pairs = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best.alias("best"))
         return keep(pairs.select("doc_id", "item_id", "best.*"), "contamination")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows, with all their columns, of the ids in which no benchmark item is found."""
-    return without_ids(docs, find_contamination(docs, benchmark))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, telling_words: int = TELLING_WORDS
+) -> DataFrame:
+    """The rows, with all their columns, of the ids without an item of ``telling_words`` or more."""
+    leaks = find_contamination(docs, benchmark)
+    return without_ids(docs, leaks.where(F.col("item_words") >= telling_words))

@@ -84,6 +84,7 @@ def test_copies_paraphrases_and_answers_are_told_from_shared_words(spark):
         (11, 1, 0.8, False),
         (12, 2, 0.6, True),
         (16, 6, 0.8, False),
+        (17, 7, 1.0, True),
     ]
 
 
@@ -126,3 +127,17 @@ def test_a_long_part_of_an_item_is_a_leak_and_a_short_one_is_not(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = find_contamination(documents(spark, texts.items()), benchmark)
     assert values(found, "doc_id item_id") == [(0, 1), (1, 2), (2, 1), (3, 1)]
+
+
+def test_short_items_count_word_for_word_and_the_shortest_drop_no_document(spark):
+    items = {size: words(size, size) for size in range(1, 8)}
+    texts = {n: f"{prose(90, 20)} {', '.join(own)} {prose(n - 1, 21)}" for n, own in items.items()}
+    texts |= {10: " x ".join(items[7]), 11: " ".join(items[6][:3]), 12: " ".join(items[6][3:])}
+    listed = [(size, " ".join(own)) for size, own in items.items()]
+    benchmark = spark.createDataFrame([*listed, (9, listed[2][1])], "item_id long, text string")
+    docs = documents(spark, texts.items(), partitions=1)
+    assert values(find_contamination(docs, benchmark), "doc_id item_id item_words") == sorted(
+        [(3, 9, 3), *((size, size, size) for size in items)]
+    )
+    kept = {doc_id for (doc_id,) in values(drop_contaminated(docs, benchmark), "doc_id")}
+    assert texts.keys() - kept == {6, 7}

@@ -260,11 +260,12 @@ EMAIL = Email(
 )
 NUMBERS = (
     Date("date", r"\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}"),
-    # Before four more groups, a year is taken for a year. Hyphens bind more than spaces.
+    # Before four more groups, one that opens no issuer's numbers, such as a year, is passed over.
+    # Hyphens bind more than spaces.
     Card(
         "card",
         r"\d{14,19}|4\d{12}|\d{4}[ -]\d{6}[ -]\d{4,5}"
-        r"|(?!(?:19|20)\d\d(?:[ -]\d{4}){4})"
+        r"|(?!(?:[017]\d|2[0189])\d\d(?:[ -]\d{4}){4})"
         r"(?:\d{4}(?:-\d{4}){3}|(?<!\d{4}-)\d{4}(?:[ -]\d{4}){3}(?!-\d{4}))",
     ),
     SocialSecurity("ssn", r"\d{3}-\d\d-\d{4}"),

@@ -129,9 +129,9 @@ def test_random_texts_equal_a_scanner_that_tries_every_start(spark):
 
     def longest_by_start(text):
         starts = [at.start() for at in re.finditer(r"(?<![A-Za-z0-9])(?<!\d\.)", text)]
-        ends = [at.start() for at in re.finditer(r"(?![A-Za-z0-9]|\.\d)", text)]
-        runs = ((at, text[at:end]) for at in starts for end in ends if 0 < end - at < 40)
-        return {at: run for at, run in runs if any(re.fullmatch(f.pattern, run) for f in FORMATS)}
+        whole = [re.compile(rf"(?:{kind.pattern})(?![A-Za-z0-9]|\.\d)") for kind in FORMATS]
+        runs = {at: [run[0] for own in whole if (run := own.match(text, at))] for at in starts}
+        return {at: max(found, key=len) for at, found in runs.items() if found}
 
     tried = list({run for text in texts for run in longest_by_start(text).values()})
     alone = pseudonymize(documents(spark, enumerate(tried)), KEY).where("n_pseudonyms = 1")

@@ -214,19 +214,20 @@ def _schedule(sources: DataFrame, period: int, total: int, store: Store) -> Data
 
 
 def _origin(source: str) -> Column:
-    """The source as a key that is never null, so that rows need no further shuffle to join on it."""
+    """The source as a key that is never null, which a join can use without a further shuffle."""
     return or_empty(F.concat(F.lit("="), source)).alias("origin")
 
 
 def _lot_slots(
     rows: DataFrame, sources: DataFrame, slots: DataFrame, length: int, block_docs: int
 ) -> DataFrame:
-    """Per lot and ``epoch``: the source's ``first`` draw that it fills, and its blocks' ``slots``."""
+    """Per lot and ``epoch``: the ``first`` of the source's draws in it, and their ``slots``."""
     covered = F.least(F.greatest(length - F.col("slot") * block_docs, F.lit(0)), F.lit(block_docs))
     wanted = slots.groupBy("number").agg(F.sum(covered).alias("wanted"))
     sources = sources.join(wanted, "number").select(_origin("source"), "*")
     sizes = rows.groupBy("origin", "lot").count()
-    lots = running_totals(sizes, ["origin"], ["lot"], F.shiftright("lot", 12), {"end": F.col("count")})
+    chunk = F.shiftright("lot", 12)
+    lots = running_totals(sizes, ["origin"], ["lot"], chunk, {"end": F.col("count")})
 
     start = F.col("end") - F.col("count")
     last_epoch = whole_quotient(F.greatest(F.col("wanted") - start - 1, F.lit(0)), F.col("docs"))

@@ -6,7 +6,8 @@ bytes, so that a stem is recognised under endings that training never saw.
 
 Every term can get parameters, but nearly all stay at zero. So the machine is fitted on a *working
 set*, which grows in turns: Spark finds the terms that go with the errors left so far, alone or in a
-pair, and the machine is fitted again with them, until no term outside the set does so.
+pair, and the machine is fitted again with them. That ends when no term outside the set does so, or
+when the new terms lower the log loss by no more than their number (Akaike, 1974).
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from gridcast.llm.words import Words, distinct_per_text, split_terms, text_chunk
 from gridcast.llm.workspace import scratch_tables
 from gridcast.ml.boosting import summable
 from gridcast.operators.skew import spread_over_cores
+from gridcast.session import side_by_side
 
 STEM_LENGTHS = (4, 5, 6)
 THRESHOLD = 0.3
@@ -167,8 +169,20 @@ def _paired_terms(sample: DataFrame, model: ToxicityModel, rows: int) -> DataFra
     return spread_over_cores(blocks, ["block"]).groupBy("block").applyInArrow(search, "term long")
 
 
-def _refit(sample: DataFrame, terms: np.ndarray, rank: int, seed: int) -> ToxicityModel:
-    """The machine over these terms. The order of its rows does not depend on partitions."""
+def _wider_terms(sample: DataFrame, model: ToxicityModel, rows: int) -> np.ndarray:
+    """The model's terms, and the next that go with its errors."""
+    least_evidence = BEYOND_CHANCE if len(model.terms) else 0
+    singles = _single_evidence(sample, model).where(F.col("evidence") > least_evidence)
+    singles = singles.orderBy(F.desc("evidence"), "term").limit(TERMS_PER_TURN).select("term")
+    searches = singles.collect, _paired_terms(sample, model, rows).collect
+    found = [term for terms in side_by_side(sample.sparkSession, *searches) for (term,) in terms]
+    return np.union1d(model.terms, np.array(found, np.int64).view(np.uint64))
+
+
+def _refit(
+    sample: DataFrame, terms: np.ndarray, rank: int, seed: int
+) -> tuple[ToxicityModel, float]:
+    """The machine over these terms and its total log loss. Neither depends on partitions."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, max_rows=CHUNK_ROWS):
@@ -181,7 +195,10 @@ def _refit(sample: DataFrame, terms: np.ndarray, rank: int, seed: int) -> Toxici
     bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8)
     present = np.unpackbits(bits.reshape(len(rows), -1), 1, count=len(terms))
     labels, weights = rows["toxic"].to_numpy().astype(np.float32), rows["weight"].to_numpy()
-    return ToxicityModel(terms, fit_machine(present, labels, weights, rank, seed))
+    machine = fit_machine(present, labels, weights, rank, seed)
+    chunks = np.array_split(present, len(present) // CHUNK_ROWS + 1)
+    scores = np.concatenate([machine.probabilities(chunk.astype(float)) for chunk in chunks])
+    return ToxicityModel(terms, machine), -weights @ np.log1p(1e-12 - np.abs(labels - scores))
 
 
 def _constant_model(log_odds: float) -> ToxicityModel:
@@ -207,16 +224,13 @@ def fit_toxicity(
         rows, clean, toxic = sample.agg(F.count("*"), *by_label).first()
         if not rows:
             return _constant_model(-np.inf)
-        model, least_evidence = _constant_model(np.log((toxic + 0.5) / (clean + 0.5))), 0
-        while True:
-            singles = _single_evidence(sample, model).where(F.col("evidence") > least_evidence)
-            singles = singles.orderBy(F.desc("evidence"), "term").limit(TERMS_PER_TURN)
-            found = singles.select("term").union(_paired_terms(sample, model, rows))
-            new_terms = store(found).toArrow()["term"].to_numpy().view(np.uint64)
-            terms = np.union1d(model.terms, new_terms)
-            if len(terms) == len(model.terms):
-                return model
-            model, least_evidence = _refit(sample, terms, rank, seed), BEYOND_CHANCE
+        model, loss = _constant_model(np.log((toxic + 0.5) / (clean + 0.5))), np.inf
+        while len(terms := _wider_terms(sample, model, rows)) > len(model.terms):
+            worthwhile = loss - (len(terms) - len(model.terms))
+            model, loss = _refit(sample, terms, rank, seed)
+            if loss >= worthwhile:
+                break
+        return model
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

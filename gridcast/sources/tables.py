@@ -68,6 +68,7 @@ def read_checked(
     def checked(name: str) -> Column:
         on_use = always is not None and name in markers.keys() - always
         value = F.expr(unless_absent(name, name) if on_use else name)
+        # New metadata keeps the marker out of the tables that are written from these rows.
         return value.alias(name, metadata={"checked": True})
 
     at_once = [unless_absent(name, "true") for name in markers if always is None or name in always]

@@ -98,12 +98,8 @@ def _needed(grams: str, size: int) -> Column:
     return F.when(lost < F.size(grams), F.array_distinct(F.slice(grams, 1, lost + 1)))
 
 
-def _ranked_grams(
-    texts: DataFrame, lists: DataFrame, on: Sequence[str], cutoff: float
-) -> DataFrame:
-    """Each text's ``grams`` from the rarest on, unless its length rules out every name."""
-    everyone = lists.filter("gram = ''").select(*on, "lengths")
-    possible = F.exists("lengths", lambda length: _can_reach(length, cutoff))
+def _ranked_grams(texts: DataFrame, lists: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each text's ``grams`` and ``letters`` from the rarest on, and the empty gram."""
     entry = F.struct(F.coalesce("names", F.lit(0)).alias("names"), "gram", "lengths")
     sizes = {"grams": GRAM, "letters": 1, "everyone": 0}
 
@@ -111,9 +107,7 @@ def _ranked_grams(
         return F.sort_array(F.collect_list(F.when(F.length("gram") == size, entry)))
 
     return (
-        lookup_join(texts, everyone, on, "inner")
-        .filter(possible)
-        .select(*on, "text", F.explode(_grams("text")).alias("gram"))
+        texts.select(*on, "text", F.explode(_grams("text")).alias("gram"))
         .transform(lookup_join, lists, [*on, "gram"])
         .groupBy(*on, "text")
         .agg(*[of_size(size).alias(name) for name, size in sizes.items()])
@@ -131,6 +125,21 @@ def _search_tile(texts: pa.Table, names: pa.Table) -> pa.Table:
     )
 
 
+def _compare(
+    probes: DataFrame, names: DataFrame, on: Sequence[str], by: Sequence[str], tile_rows: int
+) -> DataFrame:
+    left, right, tile = in_tiles(probes, names, [*on, *by], tile_rows)
+    found = StructType.fromDDL("similarity double, name string, compared bigint")
+    schema = StructType([*probes.select(*on, "text").schema, *found]).toNullable()
+    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(_search_tile, schema)
+
+
+def _best(found: DataFrame, on: Sequence[str]) -> DataFrame:
+    winner = F.max(F.struct("similarity", "name")).alias("best")
+    summed = found.groupBy(*on, "text").agg(winner, F.sum("compared").alias("compared"))
+    return summed.select(*on, "text", "best.*", "compared")
+
+
 def _search(
     texts: DataFrame, grams: Column, postings: DataFrame, on: Sequence[str], tile_rows: int
 ) -> DataFrame:
@@ -139,10 +148,7 @@ def _search(
     bands = F.array_distinct(F.transform(in_reach, lambda length: _band(length, tile_rows)))
     probes = texts.select(*on, "text", "floor", F.inline(F.array_distinct(grams)))
     probes = probes.select(*on, "text", "floor", "gram", F.explode(bands).alias("band"))
-    left, right, tile = in_tiles(probes, postings, [*on, "gram", "band"], tile_rows)
-    found = StructType.fromDDL("similarity double, name string, compared bigint")
-    schema = StructType([*texts.select(*on, "text").schema, *found]).toNullable()
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(_search_tile, schema)
+    return _compare(probes, postings, on, ["gram", "band"], tile_rows)
 
 
 def _band(length: Column, tile_rows: int) -> Column:
@@ -162,19 +168,15 @@ def _cheapest(*choices: Column) -> Column:
     return F.least(*map(priced, [F.col("everyone"), *choices]))["grams"]
 
 
-def best_matches(
-    texts: DataFrame, names: DataFrame, on: Sequence[str], cutoff: float, tile_rows: int = TILE_ROWS
+def _in_two_phases(
+    texts: DataFrame, names: DataFrame, on: Sequence[str], cutoff: float, tile_rows: int
 ) -> DataFrame:
-    """For each distinct, non-empty ``text``: the most similar ``name`` that shares ``on`` with it.
-
-    Adds the ``similarity`` and how many names were ``compared``. Ties go to the greatest name, and
-    a text without a name at or above the ``cutoff`` has no row.
-    """
+    """What each phase finds for each text."""
     postings = names.select(*on, "name", F.explode(F.array_distinct(_grams("name"))).alias("gram"))
     lengths = F.sort_array(F.collect_set(F.length("name"))).alias("lengths")
     lists = postings.groupBy(*on, "gram").agg(F.count("*").alias("names"), lengths)
     held = F.slice(F.filter("grams", lambda own: own["names"] > 0), 1, FLOOR_GRAMS)
-    ranked = _ranked_grams(texts, lists, on, cutoff).withColumn("rarest", _cheapest(held))
+    ranked = _ranked_grams(texts, lists, on).withColumn("rarest", _cheapest(held))
     ranked = cut_lineage(ranked)
     asked = ranked.select(*on, F.inline(F.concat("grams", "letters", "everyone")))
     asked = asked.drop("lengths").distinct()
@@ -182,17 +184,33 @@ def best_matches(
     band = _band(F.length("name"), tile_rows).alias("band")
     postings = cut_lineage(postings.select(*on, "name", "gram", band))
 
-    def best(found: DataFrame) -> DataFrame:
-        winner = F.max(F.struct("similarity", "name")).alias("best")
-        summed = found.groupBy(*on, "text").agg(winner, F.sum("compared").alias("compared"))
-        return summed.select(*on, "text", "best.*", "compared")
-
     rarest = F.col("rarest")
     first = _search(ranked.withColumn("floor", F.lit(cutoff)), rarest, postings, on, tile_rows)
-    first = cut_lineage(best(first))
+    first = cut_lineage(_best(first, on))
 
     floors = ranked.join(first, [*on, "text"], "left").filter(rarest != F.col("everyone"))
     floors = floors.withColumn("floor", F.coalesce("similarity", F.lit(cutoff)))
     needed = _cheapest(_needed("grams", GRAM), _needed("letters", 1))
-    second = _search(floors, F.array_except(needed, rarest), postings, on, tile_rows)
-    return best(first.union(second)).dropna(subset=["name"])
+    return first.union(_search(floors, F.array_except(needed, rarest), postings, on, tile_rows))
+
+
+def best_matches(
+    texts: DataFrame, names: DataFrame, on: Sequence[str], cutoff: float, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """For each distinct, non-empty ``text``: the most similar ``name`` that shares ``on`` with it.
+
+    Adds the ``similarity`` and how many names were ``compared``. Ties go to the greatest name, and
+    a text without a name at or above the ``cutoff`` has no row. Names are indexed only where texts
+    ask for them, and where they are more than the first phase alone would cost.
+    """
+    lengths = F.collect_set(F.length("name")).alias("lengths")
+    many = (F.count("*") > FLOOR_GRAMS * _VISIT_COST).alias("many")
+    texts = lookup_join(texts, names.groupBy(*on).agg(many, lengths), on, "inner")
+    texts = texts.filter(F.exists("lengths", lambda length: _can_reach(length, cutoff)))
+    texts = cut_lineage(texts.select(*on, "text", F.lit(cutoff).alias("floor"), "many"))
+    found = _compare(texts.filter("NOT many"), names, on, [], tile_rows)
+    among_many = texts.filter("many")
+    if not among_many.isEmpty():
+        indexed = lookup_join(names, among_many.select(*on).distinct(), on, "left_semi")
+        found = found.union(_in_two_phases(among_many, indexed, on, cutoff, tile_rows))
+    return _best(found, on).dropna(subset=["name"])

@@ -44,7 +44,7 @@ def quality_filters(text: Column) -> dict[str, Column]:
     }
 
 
-def _verdicts(docs: DataFrame, filters: Sequence[Column], part: str) -> DataFrame:
+def _outcomes(docs: DataFrame, filters: Sequence[Column], part: str) -> DataFrame:
     """Without the texts: each document's part, digest, and a bit for every filter that it fails."""
     bits = [F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(filters)]
     return docs.where(docs["doc_id"].isNotNull()).select(
@@ -55,22 +55,22 @@ def _verdicts(docs: DataFrame, filters: Sequence[Column], part: str) -> DataFram
     )
 
 
-def _with_copies(verdicts: DataFrame, bit: int) -> DataFrame:
-    first = with_group_value(verdicts, ["digest"], "doc_id", first=(F.min, "doc_id"))
+def _with_copies(outcomes: DataFrame, bit: int) -> DataFrame:
+    first = with_group_value(outcomes, ["digest"], "doc_id", first=(F.min, "doc_id"))
     is_copy = F.when(F.col("first") < F.col("doc_id"), 1 << bit).otherwise(0)
     return first.withColumn("failed", F.col("failed") + is_copy)
 
 
-def _with_labels(verdicts: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_labels(outcomes: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.groupBy("doc_id").agg(
         F.bool_or(F.col("quality").cast("int") == 1).alias("good"),
         F.bool_or(F.col("toxic").cast("int") == 1).alias("toxic"),
     )
-    rows = verdicts.select("doc_id", "part", "failed")
+    rows = outcomes.select("doc_id", "part", "failed")
     return rows.join(marks, "doc_id", "left").fillna(False, ["good", "toxic"])
 
 
-def _survivors(verdicts: DataFrame, filters: int) -> DataFrame:
+def _survivors(outcomes: DataFrame, filters: int) -> DataFrame:
     """Per part and set of ``applied`` filters, given as bits: how many of each population pass."""
 
     def in_range(rows: pa.RecordBatch) -> Iterator[tuple]:
@@ -91,7 +91,7 @@ def _survivors(verdicts: DataFrame, filters: int) -> DataFrame:
 
     # Once sorted, each Arrow batch is a range of ids, however large its part or sparse its ids.
     return (
-        verdicts.repartitionByRange("part", "doc_id")
+        outcomes.repartitionByRange("part", "doc_id")
         .sortWithinPartitions("part", "doc_id")
         .mapInArrow(merge, from_arrow_schema(_SURVIVORS))
         .groupBy("part", "applied")
@@ -162,9 +162,9 @@ def audit_filters(
     if not 0 < len(letters) == len(set(letters)) <= MAX_FILTERS:
         raise ValueError(f"An audit takes from 1 to {MAX_FILTERS} filters with different letters.")
     with scratch_tables(docs.sparkSession) as store:
-        verdicts = store(_verdicts(docs, list(filters.values()), part))
-        verdicts = one_row_per_id(verdicts, by=["digest", "part", "failed"])
+        outcomes = store(_outcomes(docs, list(filters.values()), part))
+        outcomes = one_row_per_id(outcomes, by=["digest", "part", "failed"])
         if copies:
-            verdicts = _with_copies(verdicts, len(filters))
-        survivors = _survivors(store(_with_labels(verdicts, labels)), len(letters))
+            outcomes = _with_copies(outcomes, len(filters))
+        survivors = _survivors(store(_with_labels(outcomes, labels)), len(letters))
         return _steps(keep(survivors, "filter-survivors"), "".join(letters))

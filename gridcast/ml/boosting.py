@@ -3,6 +3,10 @@
 MLlib's booster cannot continue a stored model, wait out a plateau before it stops, or learn more
 than two classes, and the jobs need all three. Here a tree takes one pass per level, and several
 outputs, such as folds or classes, share each pass. Thresholds come from counts over all rows.
+
+A tree's first pass already measures both sides of the root split that the tree before it makes
+likely. The two add up to the root's own histogram, which alone decides the split. So a right guess
+saves a pass over all rows, and a wrong one neither costs a pass nor changes the model.
 """
 
 from collections.abc import Sequence
@@ -216,6 +220,43 @@ def _deepen(trees: _Round, histogram: np.ndarray, settings: Boosting) -> None:
         trees.leaf = summable(settings.rate * error / (weight + settings.l2), _LEAF_UNIT)
 
 
+def _unsplit(number: int, outputs: int, settings: Boosting) -> _Round:
+    return _Round(number, *np.zeros((2, outputs, 2**settings.depth - 1), np.intp))
+
+
+def _likely_roots(trees: _Round, histogram: np.ndarray, settings: Boosting) -> _Round:
+    """The next round with guessed root splits, from the last ``histogram`` of finished trees.
+
+    A bin's errors shrink by the leaves that its rows reach. These are known for the feature that
+    their node splits on, and for the others the node's mean leaf stands in. A tree of one split
+    has no level to gain.
+    """
+    error, weight = histogram
+    outputs, nodes, width, bins = error.shape
+    guess = _unsplit(trees.number + 1, outputs, settings)
+    if settings.depth == 1:
+        return guess
+    feature, cut = (part[:, nodes - 1 :, None, None] for part in (trees.feature, trees.cut))
+    left, right = (trees.leaf[:, side::2, None, None] for side in (0, 1))
+    leaves, is_known = np.where(np.arange(bins) > cut, right, left), np.c_[:width] == feature
+    moved, rows = (
+        (part * is_known).sum(axis=(2, 3), keepdims=True) for part in (weight * leaves, weight)
+    )
+    left_over = error - weight * np.where(is_known, leaves, moved / rows.clip(min=_SUM_UNIT))
+    _deepen(guess, np.array([left_over, weight]).sum(axis=2, keepdims=True), settings)
+    return guess
+
+
+def _split_roots(guess: _Round, histogram: np.ndarray, settings: Boosting) -> _Round:
+    """The round with its true root splits and, if all were guessed, the level below them."""
+    trees = _unsplit(guess.number, len(guess.cut), settings)
+    _deepen(trees, histogram.sum(axis=2, keepdims=True), settings)
+    as_guessed = np.array_equal([trees.feature, trees.cut], [guess.feature, guess.cut])
+    if guess.levels and as_guessed:
+        _deepen(trees, histogram, settings)
+    return trees
+
+
 def early_stop(errors: np.ndarray, patience: int | None) -> tuple[int, int | None]:
     """The round to keep and, if patience has run out, the round at which it did; both from 1."""
     if patience is None or len(errors) == 0:
@@ -232,15 +273,14 @@ def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Nodes
     measure = partial(_measure, settings=settings)
     finished: list[_Nodes] = []
     errors = np.zeros((settings.rounds + 1, 2, outputs))
-    scored, applied = binned, 0
+    scored, applied, guess = binned, 0, _unsplit(0, outputs, settings)
     try:
         while True:
             done, stale = len(finished), scored
             if done - applied >= _ROUNDS_PER_COPY:
                 source, first = (scored, applied) if done % _ROUNDS_PER_REBUILD else (binned, 0)
                 scored, applied = source.changed(partial(_apply, rounds=finished[first:])), done
-            trees = _Round(done, *np.zeros((2, outputs, 2**settings.depth - 1), np.intp))
-            errors[done], histogram = scored.total(measure, finished[applied:], vars(trees))
+            errors[done], histogram = scored.total(measure, finished[applied:], vars(guess))
             if stale not in (scored, binned):
                 stale.release()
 
@@ -248,11 +288,12 @@ def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Nodes
             stalled = all(early_stop(own, settings.patience)[1] for own in curves[:, 1].T)
             if stalled or done == settings.rounds:
                 return finished, curves
-            _deepen(trees, histogram, settings)
+            trees = _split_roots(guess, histogram, settings)
             while trees.leaf is None:
                 _, histogram = scored.total(measure, finished[applied:], vars(trees))
                 _deepen(trees, histogram, settings)
             finished.append((trees.feature, trees.cut, trees.leaf))
+            guess = _likely_roots(trees, histogram, settings)
     finally:
         scored.release()
         binned.release()

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import count, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
-from gridcast.ml import blocks, fitting, network
+from gridcast.ml import blocks, boosting, fitting, network
 from gridcast.ml.blocks import NO_FOLD, Block, Blocks, NotTrainableError
 from gridcast.ml.boosting import Boosting, boost, early_stop, softmax
 from gridcast.ml.scaling import fit_scaling, no_scaling
@@ -66,6 +67,38 @@ def test_boosting_is_the_textbook_algorithm():
     np.testing.assert_allclose(fitted.trees.predict(inputs), expected)
 
 
+def counted_fit(rows, plan, outputs):
+    """The records of the fitted models, and the number of passes that they took."""
+    plain = InProcessBlocks.total
+    with patch.object(InProcessBlocks, "total", autospec=True, side_effect=plain) as total:
+        fits = boost(rows, FEATURES, plan, outputs)
+    return [fitted.trees.to_record() for fitted in fits], total.call_count
+
+
+@pytest.mark.parametrize(
+    ("plan", "outputs", "share_of_passes"),
+    [
+        (Boosting(rounds=60), 1, 0.85),
+        (Boosting(rounds=20, depth=1), 1, 1),
+        (Boosting(rounds=20, depth=2, patience=3), 3, 0.85),
+        (fitting.POSITION_TREES, 4, 1),
+    ],
+)
+def test_guessed_roots_save_passes_and_change_no_tree(monkeypatch, plan, outputs, share_of_passes):
+    inputs, labels = made_up()
+    folds = np.arange(len(labels)) % outputs if plan.patience else None
+    rows = one_block(inputs, labels // 4 if plan.softmax else labels, folds)
+    with_guesses, passes = counted_fit(rows, plan, outputs)
+
+    def no_guess(trees, *_):
+        return boosting._unsplit(trees.number + 1, outputs, plan)
+
+    monkeypatch.setattr(boosting, "_likely_roots", no_guess)
+    level_by_level, all_passes = counted_fit(rows, plan, outputs)
+    assert with_guesses == level_by_level
+    assert passes <= share_of_passes * all_passes
+
+
 def test_the_curve_is_that_of_the_model_and_never_rises():
     inputs, labels = made_up()
     (fitted,) = boost(one_block(inputs, labels), FEATURES, Boosting(rounds=40))

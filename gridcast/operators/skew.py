@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 TILE_ROWS = 2048
 
 
-def spread_over_cores(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+def spread_over_cores(rows: DataFrame, by: Sequence[Column | str], tasks: int = 0) -> DataFrame:
     """Partition rows by ``by`` for work that costs time per group and not per byte.
 
-    Adaptive execution would fold many small files to write, or models to fit, into one task.
+    Adaptive execution would fold many small files to write, or models to fit, into one task. A
+    caller that knows the size of its work may ask for more ``tasks`` than the session would give.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism, tasks), *by)
 
 
 def lookup_join(

@@ -143,6 +143,17 @@ def test_a_hot_event_gets_the_very_same_models_in_many_slices(spark, monkeypatch
         event_models.fold_ensemble(rows, sliced, FEATURES[::-1]).collect()
 
 
+@pytest.mark.parametrize("join", ["BroadcastHashJoin", "SortMergeJoin"])
+def test_totals_are_broadcast_to_the_slices_only_while_they_are_small(spark, join):
+    slices = [("Hot", n, b"rows", np.array([1.0, n]).tobytes(), None) for n in range(5)]
+    schema = "event string, slice long, state binary, sums binary, model int"
+    total_bytes = keyed.BROADCAST_BYTES + (join == "SortMergeJoin")
+    met = keyed._with_totals(spark.createDataFrame(slices, schema), ["event"], 5, total_bytes)
+    totals = {row.slice: np.frombuffer(row.sums).tolist() for row in met.collect()}
+    assert totals == dict.fromkeys(range(5), [5, 10])
+    assert join in met._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 def test_past_entrants_are_scored_by_the_model_that_held_them_out(spark, awkward_dir, tmp_path):
     scored = predict.fit_event_models(spark, awkward_dir, output=tmp_path).toArrow()
     shared = [*ENTRANT, "event_name", "finish_position"]

@@ -1,10 +1,18 @@
 """Reading only the part of a large table that a few rows are about."""
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A scan is told at most so many keys by name.
+NAMED_KEYS = 200
+# Parquet looks for each value of a list this short, but only for the range of a longer one.
+_SHORT_LIST = 10
+
 
 def _ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """By column without nulls: whether a value lies between the least and greatest of ``rows``."""
@@ -27,6 +35,23 @@ def within_range_of(table: DataFrame, rows: DataFrame, columns: Sequence[str]) -
     return table
 
 
+def may_be_among(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A condition in literals that holds for every row that agrees with one of ``rows``.
+
+    It lets a scan of sorted files skip the pages between scattered keys, which their range would
+    include. Beyond :data:`NAMED_KEYS` different keys it is simply true.
+    """
+
+    def is_listed(column: Column, values: Sequence[object]) -> Column:
+        lists = batched(sorted(set(values) - {None}), _SHORT_LIST)
+        or_null = column.isNull() if None in values else F.lit(False)
+        return reduce(operator.or_, [column.isin(*some) for some in lists], or_null)
+
+    keys = rows.select(*columns).distinct().take(NAMED_KEYS + 1) if columns else []
+    by_column = zip(*keys) if len(keys) <= NAMED_KEYS else []
+    return reduce(operator.and_, map(is_listed, map(F.col, columns), by_column), F.lit(True))
+
+
 def agreeing_with(rows: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """:func:`touched_by` for several tables, each by those of the ``columns`` that it has."""
     ranges = _ranges(rows, columns)

@@ -22,13 +22,16 @@ def write_committed(
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     file_rows: int = 0,
+    page_rows: int = 0,
 ) -> None:
     """Write Parquet and mark the folder as complete, even where the cluster omits such marks.
 
-    No file gets more than ``file_rows`` rows, unless that is 0.
+    No file gets more than ``file_rows`` rows, and no page more than ``page_rows``; 0 is no limit.
     """
     marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     marked = marked.option("maxRecordsPerFile", file_rows)
+    if page_rows:
+        marked = marked.option("parquet.page.row.count.limit", page_rows)
     marked.parquet(path, mode=mode, partitionBy=list(partition_by))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridcast.operators.pruning import agreeing_with
+from gridcast.operators.pruning import agreeing_with, may_be_among
 from gridcast.sources.folders import committed_numbers, empty_table, unused_number, write_committed
-from gridcast.sources.manifest import listed_files, manifest_schema, write_files
+from gridcast.sources.manifest import listed_files, manifest_schema, write_files, write_manifest
 
 # The most rows in one file of an indexed table, and so the most that one small key costs to read.
 FILE_ROWS = 100_000
@@ -27,7 +27,8 @@ class KeyedTable:
 
     With ``index_by``, some of the key columns, rows are clustered by those into files of at most
     ``file_rows``, and a load's folder holds their manifest. A growing table or a hot key then gets
-    more files and not larger ones, and a lookup opens only the files that hold its own keys.
+    more files and not larger ones, and a lookup opens only the files that hold its own keys. Of
+    these, and of the manifest, a lookup of few keys reads only the pages that they are on.
     """
 
     spark: SparkSession
@@ -48,7 +49,11 @@ class KeyedTable:
 
     def rows_for(self, changes: DataFrame, scope: Sequence[str]) -> DataFrame:
         """The current rows that agree with one of the ``changes`` in the key columns ``scope``."""
-        return self.rows_where(agreeing_with(changes, scope)) if self.exists() else self.read()
+        if not self.exists():
+            return self.read()
+        named = may_be_among(changes, [name for name in self.index_by if name in scope])
+        agreeing = agreeing_with(changes, scope)
+        return self.rows_where(lambda rows: agreeing(rows.filter(named)))
 
     def rows_where(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows that ``choose`` keeps by key. It is first applied to the manifest."""
@@ -87,7 +92,8 @@ class KeyedTable:
             write_committed(rows.sortWithinPartitions(*self.key), path)
             return path
         files = f"{self.folder}/files-of-{name}"
-        write_committed(write_files(rows, files, self.index_by, self.key, self.file_rows), path)
+        manifest = write_files(rows, files, self.index_by, self.key, self.file_rows)
+        write_manifest(manifest, path, self.index_by)
         return files
 
     def _read(

@@ -2,6 +2,7 @@
 
 A manifest is an ordinary table with a row per key and file. Finding the files of some keys is thus
 a join that opens none of them, and writing a manifest is what makes its files part of a store.
+Both kinds of files are sorted by key and have small pages, whose ranges Parquet keeps in an index.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from gridcast.sources.folders import write_committed
 
+PAGE_ROWS = 2048
+
 
 def manifest_schema(schema: StructType, key: Sequence[str]) -> StructType:
     """The key, a ``file`` relative to the store, that file's size, and the key's ``rows`` in it."""
@@ -34,7 +37,7 @@ def write_files(
     """
     together = rows.repartition(*file_by) if file_by else rows.hint("rebalance", *key)
     ordered = together.sortWithinPartitions(*file_by, *key, *order)
-    write_committed(ordered, path, partition_by=file_by, file_rows=file_rows)
+    write_committed(ordered, path, partition_by=file_by, file_rows=file_rows, page_rows=PAGE_ROWS)
     written = rows.sparkSession.read.schema(rows.select(*key).schema).parquet(path)
     file = F.substring_index("_metadata.file_path", "/", -2 - len(file_by)).alias("file")
     size = F.col("_metadata.file_size").alias("file_bytes")
@@ -43,6 +46,11 @@ def write_files(
     )
 
 
+def write_manifest(manifest: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Commit a manifest in key order, so that a key is on one page however many there are."""
+    write_committed(manifest.orderBy(*key, "file"), path, page_rows=PAGE_ROWS)
+
+
 def listed_files(manifest: DataFrame) -> list[str]:
     """The names of a manifest's files, which Spark needs on the driver to scan them."""
     return sorted(file for (file,) in manifest.select("file").distinct().collect())

@@ -28,6 +28,8 @@ from gridcast.llm.workspace import Store, keep, scratch_tables
 # In a block, a set of more tokens than this counts as several documents.
 DOC_TOKENS = 8192
 SUFFIX_PARTS = 8
+# Every word starts a shingle, so this much text fills a bucket with about 10 MB of entries.
+BUCKET_BYTES = 2 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,7 @@ def _token_sets(
     token = F.shiftleft(frequency, 56) + F.shiftrightunsigned("key", 8)
     least_overlap = F.expr(f"(size * {percent} + 99) div 100")
     return (
-        repeated_keys(texts, find_shingles, store)
+        repeated_keys(texts, find_shingles, store, BUCKET_BYTES)
         .select(F.col("doc_id").alias("id"), token.alias("token"))
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
@@ -225,9 +227,10 @@ def jaccard_components(
     Words are the runs between ASCII white space, with A to Z in lower case, and shingles are
     compared by hash. ``block_docs`` bounds a task's memory and does not change the result.
 
-    A text with fewer words than ``width`` is one shingle. A null or blank text has none and links
-    with nothing. Rows without an id are left out, rows with the same id count once with their
-    greatest text, other columns are ignored, and an empty table gives no rows.
+    A text of any length is read whole, and one with fewer words than ``width`` is one shingle. A
+    null or blank text has none and links with nothing. A similarity of exactly ``percent`` links.
+    Rows without an id are left out, rows with the same id count once with their greatest text,
+    other columns are ignored, and an empty table gives no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent between 1 and 100.")

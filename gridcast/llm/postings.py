@@ -2,18 +2,23 @@
 
 A corpus has about as many such keys as words, too many to shuffle as a row each. They travel as
 packed arrays, one row per chunk of text and hash bucket, and only repeated keys become rows.
+
+Buckets grow in number with the corpus and chunks do not grow in size, so at some point a row would
+hold a single key again. A chunk is therefore dealt to at most ``FAN_OUT`` buckets, and each one is
+dealt on in the same way, like the digits of a radix sort. Two rounds reach 268 million buckets.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridcast.llm.arrays import offsets_of, runs, scramble, to_lists
-from gridcast.llm.words import text_chunks
+from gridcast.llm.words import text_chunks, utf8_bytes
 from gridcast.llm.workspace import Store
 from gridcast.operators.skew import spread_over_cores
 
@@ -24,7 +29,10 @@ Occurrences = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 BUCKET_TEXT_BYTES = 6 << 20
 LIST_LENGTH = 4096
-_PACKED = {"keys": np.uint64, "docs": np.int64, "positions": np.int32, "weights": np.int32}
+FAN_OUT = 1 << 14
+TASK_BUCKETS = 16
+_PACKED = {"keys": np.uint64, "docs": np.int64, "positions": np.int32, "weights": np.int64}
+_ROWS = ", ".join(["bucket long", *[f"{name} binary" for name in _PACKED]])
 _LISTS = (
     "key long, occurrences long, first_doc long, first_position int, awaited boolean,"
     " doc_id array<long>, position array<int>"
@@ -37,25 +45,33 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
 
 
 def _pack(
-    keys: np.ndarray, docs: np.ndarray, positions: np.ndarray, buckets: int
+    keys: np.ndarray,
+    docs: np.ndarray,
+    positions: np.ndarray,
+    fan: int,
+    lanes: int = 1,
+    weights: np.ndarray | int = 1,
+    first_bucket: int = 0,
 ) -> pa.RecordBatch:
-    """Deal a chunk's occurrences to buckets, aggregating the keys that repeat within it.
+    """Deal a chunk's occurrences to ``fan`` buckets, aggregating the keys that repeat within it.
 
     Only such a key's first occurrence goes to the key's own bucket, weighted for all of them. The
-    others weigh nothing and wait in a bucket that differs from chunk to chunk.
+    others weigh nothing and wait in a bucket that differs from chunk to chunk. Where more rounds
+    follow, a key has ``lanes`` adjoining buckets, and each chunk draws one of them.
     """
-    again = np.flatnonzero(_repeated(keys))
+    weights = np.broadcast_to(weights, len(keys)).astype(np.int64)
+    again = np.flatnonzero(_repeated(keys) | (weights == 0))
     again = again[np.lexsort((positions[again], docs[again], keys[again]))]
     starts, counts = runs(keys[again])
-    first = again[starts]
-    weights, route = np.ones(len(keys), np.int32), keys.copy()
+    first, totals, route = again[starts], np.add.reduceat(weights[again], starts), keys.copy()
     weights[again], route[again] = 0, np.repeat(keys[first] ^ scramble(~docs[first]), counts)
-    weights[first], route[first] = counts, keys[first]
+    weights[first], route[first] = totals, np.where(totals > 0, keys[first], route[first])
 
-    bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    lane = int(scramble(docs).sum()) % lanes
+    bucket = (route // np.uint64(lanes) % np.uint64(fan)).astype(np.min_scalar_type(fan))
     order = np.argsort(bucket, kind="stable")
     starts, counts = runs(bucket[order])
-    packed = {"bucket": bucket[order[starts]].astype(np.int64)}
+    packed = {"bucket": first_bucket + lanes * bucket[order[starts]].astype(np.int64) + lane}
     for (name, dtype), column in zip(_PACKED.items(), (keys, docs, positions, weights)):
         values = column.astype(dtype, copy=False)[order]
         cuts = (offsets_of(counts) * values.itemsize).astype(np.int32)
@@ -64,11 +80,32 @@ def _pack(
     return pa.record_batch(packed)
 
 
+def _unpack(bucket: pa.Table) -> list[np.ndarray]:
+    """The keys, documents, positions and weights of all rows of a bucket."""
+    return [
+        np.concatenate([utf8_bytes(rows)[0] for rows in bucket[name].chunks]).view(dtype)
+        for name, dtype in _PACKED.items()
+    ]
+
+
+def _by_bucket(packed: DataFrame, buckets: int) -> GroupedData:
+    return spread_over_cores(packed, ["bucket"], buckets // TASK_BUCKETS).groupBy("bucket")
+
+
+def _dealt_on(buckets: GroupedData, fan: int, lanes: int) -> DataFrame:
+    """One more round, after which a key's weight lies in just ``lanes`` buckets."""
+
+    def deal(bucket: pa.Table) -> pa.Table:
+        *entries, weights = _unpack(bucket)
+        first_bucket = bucket["bucket"][0].as_py() // (fan * lanes) * fan * lanes
+        return pa.Table.from_batches([_pack(*entries, fan, lanes, weights, first_bucket)])
+
+    return buckets.applyInArrow(deal, _ROWS)
+
+
 def _posting_lists(bucket: pa.Table) -> pa.Table:
     """A bucket's repeated keys with their occurrences. Those that wait have 0 ``occurrences``."""
-    keys, docs, positions, weights = (
-        np.frombuffer(b"".join(bucket[name].to_pylist()), dtype) for name, dtype in _PACKED.items()
-    )
+    keys, docs, positions, weights = _unpack(bucket)
     kept = np.flatnonzero(_repeated(keys) | (weights != 1))
     kept = kept[np.lexsort((positions[kept], docs[kept], keys[kept], weights[kept] == 0))]
     keys, docs, positions, weights = keys[kept], docs[kept], positions[kept], weights[kept]
@@ -88,12 +125,14 @@ def _posting_lists(bucket: pa.Table) -> pa.Table:
     })
 
 
-def repeated_keys(texts: DataFrame, find_keys: KeyFinder, store: Store) -> DataFrame:
+def repeated_keys(
+    texts: DataFrame, find_keys: KeyFinder, store: Store, bucket_bytes: int = BUCKET_TEXT_BYTES
+) -> DataFrame:
     """One row for each occurrence of every key that occurs more than once in the corpus.
 
     The columns are ``key``, ``doc_id`` and ``position``, the key's exact number of
-    ``occurrences``, and the least of them as ``first_doc`` and ``first_position``. Buckets grow in
-    number and not in size, and a key sends its bucket one entry per chunk however hot it is.
+    ``occurrences``, and the least of them as ``first_doc`` and ``first_position``. A bucket has
+    the keys of ``bucket_bytes`` of text, and gets one entry per chunk from a key however hot.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
@@ -102,7 +141,7 @@ def repeated_keys(texts: DataFrame, find_keys: KeyFinder, store: Store) -> DataF
             keys, owners, positions = find_keys(chunk["text"])
             yield keys, chunk["doc_id"].to_numpy()[owners], positions
 
-    return repeated_occurrences(texts, occurrences, text_bytes // BUCKET_TEXT_BYTES, store)
+    return repeated_occurrences(texts, occurrences, text_bytes // bucket_bytes, store)
 
 
 def repeated_occurrences(
@@ -113,12 +152,16 @@ def repeated_occurrences(
 ) -> DataFrame:
     """:func:`repeated_keys` for keys that are found in any rows, in at least so many buckets."""
     buckets += rows.sparkSession.sparkContext.defaultParallelism
+    rounds = max(math.ceil(math.log(buckets, FAN_OUT)), 1)
+    fan = math.ceil(buckets ** (1 / rounds))
+    first_lanes, *later_lanes = (fan**left for left in reversed(range(rounds)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack(*chunk, buckets) for chunk in occurrences(batches))
+        return (_pack(*chunk, fan, first_lanes) for chunk in occurrences(batches))
 
-    packed = rows.mapInArrow(deal, ", ".join(["bucket long", *[f"{n} binary" for n in _PACKED]]))
-    by_bucket = spread_over_cores(packed, ["bucket"]).groupBy("bucket")
+    by_bucket = _by_bucket(rows.mapInArrow(deal, _ROWS), buckets)
+    for lanes in later_lanes:
+        by_bucket = _by_bucket(_dealt_on(by_bucket, fan, lanes), buckets)
     lists = store(by_bucket.applyInArrow(_posting_lists, _LISTS))
 
     facts = ["key", "occurrences", "first_doc", "first_position"]

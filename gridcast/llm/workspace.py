@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder, which outlive any executor."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,18 +11,34 @@ from gridcast.session import job_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Per session, the value that each write in progress found. Only the first is the owner's.
+_found: dict[SparkSession, list[str]] = {}
+_guard = threading.Lock()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have queries release their shuffle files as they end. Blocks of several threads may overlap.
+
+    The session gets its own setting back when the last of them ends.
+    """
+    with _guard:
+        _found.setdefault(spark, []).append(spark.conf.get(RELEASE_SHUFFLES))
+        spark.conf.set(RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        with _guard:
+            earlier = _found[spark] if len(_found[spark]) > 1 else _found.pop(spark)
+            spark.conf.set(RELEASE_SHUFFLES, earlier.pop())
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     """Write a table and read it back. The shuffle files behind it are released at once."""
-    settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, True)
-    try:
+    with releasing_shuffles(df.sparkSession):
         df.write.parquet(path)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

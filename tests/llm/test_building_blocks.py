@@ -2,15 +2,17 @@
 
 import random
 from collections import defaultdict
+from contextlib import ExitStack
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridcast.llm import postings
+from gridcast.llm import postings, workspace
 from gridcast.llm.components import connected_components
 from gridcast.llm.words import split_terms, split_words, text_chunks
 from gridcast.llm.workspace import keep, scratch_tables
@@ -42,7 +44,11 @@ def test_chunks_hold_every_text_whole():
     assert [text for chunk in chunks for text in chunk["text"].to_pylist()] == texts
 
 
-def test_repeated_keys_are_counted_exactly_although_one_is_a_third_of_all(spark):
+@pytest.mark.parametrize("fan_out", [postings.FAN_OUT, 7, 4], ids=["once", "twice", "thrice"])
+def test_repeated_keys_are_counted_exactly_although_one_is_a_third_of_all(
+    spark, monkeypatch, fan_out
+):
+    monkeypatch.setattr(postings, "FAN_OUT", fan_out)
     texts = {n: words(20, n, vocabulary=9000) + ["hot"] * 10 for n in range(-5, 600)}
     places = defaultdict(list)
     for doc_id, own in texts.items():
@@ -58,7 +64,7 @@ def test_repeated_keys_are_counted_exactly_although_one_is_a_third_of_all(spark)
 
     docs = documents(spark, [(doc_id, " ".join(own)) for doc_id, own in texts.items()])
     with scratch_tables(spark) as store:
-        found = postings.repeated_keys(docs.select("doc_id", "text"), each_word, store)
+        found = postings.repeated_keys(docs.select("doc_id", "text"), each_word, store, 3000)
         assert values(
             found, "doc_id position occurrences first_doc first_position"
         ) == sorted(expected)
@@ -73,6 +79,26 @@ def test_a_hot_key_sends_its_bucket_one_entry_per_chunk():
     assert load[7] == 50 and max(load.values()) < 400 and sum(load.values()) == 5000
 
 
+def test_a_second_round_keeps_rows_full_and_sums_a_hot_key_on_the_way():
+    def dealt(chunks, lanes):
+        packed = pa.Table.from_batches([
+            postings._pack(*chunk, 16, lanes, weights, first) for *chunk, weights, first in chunks
+        ])
+        assert len(packed) <= 16 * len(chunks)
+        numbers = packed["bucket"].to_numpy()
+        return {int(n): postings._unpack(packed.filter(numbers == n)) for n in np.unique(numbers)}
+
+    keys = np.random.default_rng(0).integers(2**64, size=(2048, 90), dtype=np.uint64)
+    keys[:, :30] = 7
+    docs = np.arange(keys.size).reshape(keys.shape)
+    middle = dealt([(own, ids, 0 * ids, 1, 0) for own, ids in zip(keys, docs)], lanes=16)
+    final = dealt([(*entries, n // 16 * 16) for n, entries in middle.items()], lanes=1)
+    for number, (found, _, _, weights) in final.items():
+        assert (found[weights > 0] % 256 == number).all() and len(found) < 5 * keys.size / 256
+    found, _, _, weights = final[7]
+    assert weights[found == 7].sum() == 30 * 2048 and np.count_nonzero(weights[found == 7]) <= 16
+
+
 def test_components_of_a_long_path_a_star_and_repeated_links(spark):
     path = random.Random(1).sample(range(-20, 20), 40)
     links = [
@@ -94,3 +120,13 @@ def test_scratch_tables_go_and_kept_ones_stay(spark):
     assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in files)
     assert files and not any(path.exists() for path in files)
     assert kept.count() == 3
+
+
+def test_writes_that_overlap_leave_the_session_as_they_found_it(spark):
+    before = spark.conf.get(workspace.RELEASE_SHUFFLES)
+    with ExitStack() as first, ExitStack() as second:
+        for write in (first, second):
+            write.enter_context(workspace.releasing_shuffles(spark))
+        first.close()
+        assert spark.conf.get(workspace.RELEASE_SHUFFLES) == "true"
+    assert spark.conf.get(workspace.RELEASE_SHUFFLES) == before

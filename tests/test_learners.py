@@ -227,8 +227,8 @@ def test_models_depend_neither_on_partitions_nor_on_batch_sizes(spark, monkeypat
 
 def test_losing_every_cached_block_changes_nothing(spark, monkeypatch):
     inputs, labels = made_up()
-    rows, twelve = as_frame(spark, inputs, labels), Boosting(rounds=12, depth=2)
-    undisturbed = fitting.fit_gbt(rows, FEATURES, "y", twelve, ["id"])
+    rows, plan = as_frame(spark, inputs, labels), Boosting(rounds=24, depth=2)
+    undisturbed = fitting.fit_gbt(rows, FEATURES, "y", plan, ["id"])
     total, passes = Blocks.total, count()
 
     def total_after_loss(self, *arguments, **options):
@@ -238,7 +238,7 @@ def test_losing_every_cached_block_changes_nothing(spark, monkeypatch):
         return total(self, *arguments, **options)
 
     monkeypatch.setattr(Blocks, "total", total_after_loss)
-    disturbed = fitting.fit_gbt(rows, FEATURES, "y", twelve, ["id"])
+    disturbed = fitting.fit_gbt(rows, FEATURES, "y", plan, ["id"])
     assert next(passes) > 22
     np.testing.assert_allclose(disturbed.predict(inputs), undisturbed.predict(inputs))
 

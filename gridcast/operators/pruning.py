@@ -38,8 +38,9 @@ def within_range_of(table: DataFrame, rows: DataFrame, columns: Sequence[str]) -
 def may_be_among(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A condition in literals that holds for every row that agrees with one of ``rows``.
 
-    It lets a scan of sorted files skip the pages between scattered keys, which their range would
-    include. Beyond :data:`NAMED_KEYS` different keys it is simply true.
+    It lets a scan of files sorted by ``columns`` skip the pages between scattered keys, which their
+    range would include. Beyond :data:`NAMED_KEYS` different keys it names only as many leading
+    columns as stay within that number, and without any it is simply true.
     """
 
     def is_listed(column: Column, values: Sequence[object]) -> Column:
@@ -48,8 +49,9 @@ def may_be_among(rows: DataFrame, columns: Sequence[str]) -> Column:
         return reduce(operator.or_, [column.isin(*some) for some in lists], or_null)
 
     keys = rows.select(*columns).distinct().take(NAMED_KEYS + 1) if columns else []
-    by_column = zip(*keys) if len(keys) <= NAMED_KEYS else []
-    return reduce(operator.and_, map(is_listed, map(F.col, columns), by_column), F.lit(True))
+    if len(keys) > NAMED_KEYS:
+        return may_be_among(rows, columns[:-1])
+    return reduce(operator.and_, map(is_listed, map(F.col, columns), zip(*keys)), F.lit(True))
 
 
 def agreeing_with(rows: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

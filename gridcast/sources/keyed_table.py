@@ -10,7 +10,13 @@ from pyspark.sql.types import StructType
 
 from gridcast.operators.pruning import agreeing_with, may_be_among
 from gridcast.sources.folders import committed_numbers, empty_table, unused_number, write_committed
-from gridcast.sources.manifest import listed_files, manifest_schema, write_files, write_manifest
+from gridcast.sources.manifest import (
+    PAGE_ROWS,
+    listed_files,
+    manifest_schema,
+    write_files,
+    write_manifest,
+)
 
 # The most rows in one file of an indexed table, and so the most that one small key costs to read.
 FILE_ROWS = 100_000
@@ -27,8 +33,8 @@ class KeyedTable:
 
     With ``index_by``, some of the key columns, rows are clustered by those into files of at most
     ``file_rows``, and a load's folder holds their manifest. A growing table or a hot key then gets
-    more files and not larger ones, and a lookup opens only the files that hold its own keys. Of
-    these, and of the manifest, a lookup of few keys reads only the pages that they are on.
+    more files and not larger ones, and a lookup opens only the files that hold its own keys. With
+    or without an index, a lookup of few keys reads only the pages that they are on.
     """
 
     spark: SparkSession
@@ -51,7 +57,8 @@ class KeyedTable:
         """The current rows that agree with one of the ``changes`` in the key columns ``scope``."""
         if not self.exists():
             return self.read()
-        named = may_be_among(changes, [name for name in self.index_by if name in scope])
+        sorted_by = self.index_by or self.key[:1]
+        named = may_be_among(changes, [name for name in sorted_by if name in scope])
         agreeing = agreeing_with(changes, scope)
         return self.rows_where(lambda rows: agreeing(rows.filter(named)))
 
@@ -89,7 +96,7 @@ class KeyedTable:
         """Write a complete folder, and return where its rows are."""
         rows, path = rows.select(*self.schema.names), f"{self.folder}/{name}"
         if not self.index_by:
-            write_committed(rows.sortWithinPartitions(*self.key), path)
+            write_committed(rows.sortWithinPartitions(*self.key), path, page_rows=PAGE_ROWS)
             return path
         files = f"{self.folder}/files-of-{name}"
         manifest = write_files(rows, files, self.index_by, self.key, self.file_rows)

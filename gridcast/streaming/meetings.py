@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcast.operators.polls import with_previous_meeting
+from gridcast.operators.pruning import may_be_among
 from gridcast.operators.skew import lookup_join
 from gridcast.session import cut_lineage
 from gridcast.sources.keyed_table import KeyedTable
@@ -25,6 +26,12 @@ def _day(time: str) -> Column:
     return F.floor(F.unix_seconds(time) / 86_400)
 
 
+def may_be_reopened(late: DataFrame) -> Column:
+    """A condition in literals that lets a scan of the history skip other series and older days."""
+    first_day = late.agg(F.min(_day("since.polled_at"))).first()[0]
+    return may_be_among(late, _SERIES) & (F.col("day") >= first_day)
+
+
 class MeetingLog:
     """Every live poll with its previous meeting, and as keyed state each series' ``current`` one.
 
@@ -64,8 +71,10 @@ class MeetingLog:
         self.current.upsert(traced.groupBy(*_SERIES).agg(last).select("last.*"))
 
     def _from_then_on(self, late: DataFrame) -> DataFrame:
+        in_reach = may_be_reopened(late)
+
         def of_later_days(rows: DataFrame) -> DataFrame:
-            beside = lookup_join(rows, late, _SERIES, "inner")
+            beside = lookup_join(rows.filter(in_reach), late, _SERIES, "inner")
             return beside.filter(F.col("day") >= _day("since.polled_at"))
 
         return self.history.rows_where(of_later_days).filter(_place() >= F.col("since"))

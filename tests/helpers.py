@@ -75,6 +75,23 @@ def bytes_read(df: DataFrame) -> int:
     return sum(Path(name.removeprefix("file://")).stat().st_size for name in df.inputFiles())
 
 
+def parquet_rows_scanned(df: DataFrame) -> int:
+    """How many rows the Parquet scans of a frame hand over, after skipping what they can."""
+
+    def scanned(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(plan.plan())
+        return sum(scanned(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    df.collect()
+    return scanned(df._jdf.queryExecution().executedPlan())
+
+
 def run_sql(folder: str | Path, statement: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB over the tables of a data folder and any further named results."""
     with duckdb.connect() as database:

@@ -6,8 +6,9 @@ import pytest
 
 from gridcast.sources import keyed_table
 from gridcast.sources.keyed_table import KeyedTable
+from gridcast.sources.manifest import PAGE_ROWS
 from gridcast.streaming.meetings import MeetingLog
-from tests.helpers import frame, values
+from tests.helpers import frame, parquet_rows_scanned, values
 
 POLL = """
     series_id bigint, polled_at timestamp, poll_id bigint, meeting_key bigint,
@@ -64,3 +65,34 @@ def test_a_stop_between_history_and_state_changes_nothing(spark, tmp_path, monke
         log.add(polls(spark, second))
     log.add(polls(spark, second))
     assert_traced(log, first | second)
+
+
+def test_a_late_poll_reads_a_few_pages_of_a_long_history(spark, tmp_path, monkeypatch):
+    """Series 1 has a third of the history: a poll on each of the 20,000 days up to the late one."""
+    scanned, listed_files = [], keyed_table.listed_files
+
+    def counting(manifest):
+        scanned.append(parquet_rows_scanned(manifest))
+        return listed_files(manifest)
+
+    log, last_day = MeetingLog(spark, str(tmp_path)), 19_844
+    history = spark.range(60_000).selectExpr(
+        "IF(id < 20000, 1, id) AS series_id",
+        f"{last_day} - id % 20000 AS day",
+        "timestamp_seconds(day * 86400) AS polled_at",
+        "id + 5 AS poll_id",
+        "2L AS meeting_key",
+        "2L AS previous_meeting_key",
+        "'' AS circuit_short_name",
+        "'' AS session_name",
+    )
+    log.history.upsert(history)
+    log.current.upsert(history.filter(f"series_id > 1 OR day = {last_day}"))
+    late = polls(spark, {4: 9})
+    assert 0 < parquet_rows_scanned(log.current.rows_for(late, ["series_id"])) <= PAGE_ROWS
+
+    monkeypatch.setattr(keyed_table, "listed_files", counting)
+    log.add(late)
+    assert len(scanned) == 1 and 0 < scanned[0] <= 2 * PAGE_ROWS
+    traced = log.history.read().filter("poll_id < 7")
+    assert values(traced, "poll_id previous_meeting_key") == [(4, 2), (5, 9), (6, 2)]

@@ -2,6 +2,7 @@
 
 import re
 from collections import deque
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,21 +13,25 @@ from pyspark.sql import functions as F
 _MAX_SPELLINGS = 16
 _MAX_NESTING = 50
 
-# The syntax that is understood. A pattern with any other, such as flags, requires nothing.
+# The syntax that is understood. A pattern with any other, such as comments, requires nothing.
 _TOKEN = re.compile(
     r"""(?P<literal> [^\\\[(){|?*+.^$] | \\[^A-Za-z0-9] )
       | (?P<code> \\x[0-9a-fA-F]{2} | \\u[0-9a-cA-CeEfF][0-9a-fA-F]{3} )
       | (?P<boundary> [\^$] | \\[bBAzZG] )
-      | (?P<members> \[ [^\[\]\\^&-]+ \] )
+      | (?P<members> \[ (?: [^\[\]\\^&-] (?: -[^\[\]\\^&-] )? )+ \] )
+      | (?P<reference> \\[1-9][0-9]* | \\k<\w+> )
+      | (?P<flags> \(\?[dims-]*\) )
       | (?P<any> \. | \\[dDsSwWhHvVRXtnrfae] | \\[pP]\{\w+\} | \[\^?+ (?:[^\[\]\\]|\\[^Qc])+ \] )
       | (?P<look> \(\?<?[=!] )
-      | (?P<group> \( (?: \?[:>] | \?<\w+> | (?!\?) ) )
+      | (?P<group> \( (?: \?[dims-]*: | \?> | \?<\w+> | (?!\?) ) )
       | (?P<close> \) )
       | (?P<otherwise> \| )
       | (?P<repeat> (?: [?*+] | \{[0-9]+(?:,[0-9]*)?\} ) [?+]? )
       | (?P<unknown> . )""",
     re.VERBOSE | re.DOTALL,
 )
+_MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
+_IGNORING_CASE = re.compile(r"\(\?[dms]*i")
 
 Texts = frozenset[str]
 _NOTHING: Texts = frozenset([""])
@@ -39,22 +44,53 @@ class _Part(NamedTuple):
     spelt: bool = False
 
 
-def _choice(tokens: deque[re.Match]) -> _Part:
+class _Token(NamedTuple):
+    """A piece of syntax and, if it matches one of a few characters, these ``letters``."""
+
+    kind: str
+    text: str
+    letters: Texts
+
+
+def _letters(kind: str, text: str) -> Texts:
+    match kind:
+        case "literal":
+            return frozenset(text[-1])
+        case "code":
+            return frozenset(chr(int(text[2:], 16)))
+        case "members":
+            members = _MEMBER.findall(text[1:-1])
+            spans = [range(ord(low), ord(high or low) + 1) for low, high in members]
+            if all(len(span) <= _MAX_SPELLINGS for span in spans):
+                return frozenset(chr(code) for span in spans for code in span)
+    return frozenset()
+
+
+def _tokens(pattern: str) -> Iterator[_Token]:
+    """If any part of the pattern ignores case, all its ASCII letters stand for both cases."""
+    any_case = _IGNORING_CASE.search(pattern)
+    for found in _TOKEN.finditer(pattern):
+        letters = _letters(found.lastgroup, found[0])
+        others = {letter.swapcase() for letter in letters if any_case and letter.isascii()}
+        yield _Token(found.lastgroup, found[0], letters | others)
+
+
+def _choice(tokens: deque[_Token]) -> _Part:
     """Alternatives up to the end of their group."""
     branches = [_sequence(tokens)]
-    while tokens and tokens.popleft().lastgroup == "otherwise":
+    while tokens and tokens.popleft().kind == "otherwise":
         branches.append(_sequence(tokens))
     texts = frozenset().union(*(branch.texts for branch in branches))
     return _Part(texts, all(branch.spelt for branch in branches))
 
 
-def _sequence(tokens: deque[re.Match]) -> _Part:
+def _sequence(tokens: deque[_Token]) -> _Part:
     """Adjoining parts that are spelt out form one run. The run of the longest texts tells most."""
     runs = [_NOTHING]
-    while tokens and tokens[0].lastgroup not in ("otherwise", "close"):
+    while tokens and tokens[0].kind not in ("otherwise", "close"):
         part = _atom(tokens)
-        while tokens and tokens[0].lastgroup == "repeat":
-            part = _repeated(part, tokens.popleft()[0])
+        while tokens and tokens[0].kind == "repeat":
+            part = _repeated(part, tokens.popleft().text)
         if part.spelt and len(runs[-1]) * len(part.texts) <= _MAX_SPELLINGS:
             runs[-1] = frozenset(start + end for start in runs[-1] for end in part.texts)
         else:
@@ -62,20 +98,15 @@ def _sequence(tokens: deque[re.Match]) -> _Part:
     return _Part(max(runs, key=lambda run: (min(map(len, run)), -len(run))), len(runs) == 1)
 
 
-def _atom(tokens: deque[re.Match]) -> _Part:
+def _atom(tokens: deque[_Token]) -> _Part:
     token = tokens.popleft()
-    match token.lastgroup:
-        case "literal":
-            return _Part(frozenset(token[0][-1]), True)
-        case "code":
-            return _Part(frozenset(chr(int(token[0][2:], 16))), True)
-        case "members":
-            return _Part(frozenset(token[0][1:-1]), True)
-        case "group":
-            return _choice(tokens)
-        case "look":
-            _choice(tokens)
-    return _Part(spelt=token.lastgroup in ("look", "boundary"))
+    if token.letters:
+        return _Part(token.letters, True)
+    if token.kind == "group":
+        return _choice(tokens)
+    if token.kind == "look":
+        _choice(tokens)
+    return _Part(spelt=token.kind in ("look", "boundary", "flags"))
 
 
 def _repeated(part: _Part, quantifier: str) -> _Part:
@@ -86,8 +117,8 @@ def _repeated(part: _Part, quantifier: str) -> _Part:
 
 def required_by(pattern: str) -> list[str]:
     """Texts of which every match of a valid pattern contains one; at worst the empty text."""
-    tokens = deque(_TOKEN.finditer(pattern))
-    if pattern.count("(") > _MAX_NESTING or any(token["unknown"] for token in tokens):
+    tokens = deque(_tokens(pattern))
+    if pattern.count("(") > _MAX_NESTING or any(token.kind == "unknown" for token in tokens):
         return [""]
     texts = _choice(tokens).texts
     return [""] if "" in texts else sorted(texts)

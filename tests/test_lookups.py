@@ -180,6 +180,21 @@ def test_required_texts_lose_no_match_of_random_patterns(spark):
     assert sum("" not in required for _, required in found) > 1000
 
 
+def test_flags_ranges_and_back_references_lose_no_match_in_either_case(spark):
+    draw = random.Random(7)
+    parts = r"a b A é \x42 [a-b] [A-Bé] [@-B] (a|B) (?<n>.) \1 \11 \k<n> ? * + {2} | ( ) )".split()
+    parts += "(?i) (?i) (?-i) (?si) (?s-i) (?i: (?-i: (?i:a) (?iu) (?)".split()
+    patterns = {"".join(draw.choices(parts, k=draw.randrange(1, 7))) for _ in range(6000)}
+    valid = frame(spark, "pattern string", "pattern", zip(patterns))
+    valid = valid.filter(is_valid_pattern(F.col("pattern")))
+    tried = valid.withColumn("name", F.explode(F.lit(random_texts(8, 80, 7, "abABéÉ1"))))
+    found = values(tried.filter(F.regexp_like("name", "pattern")), "pattern name")
+    required = {pattern: required_by(pattern) for pattern in dict(found)}
+    assert all(any(text in name for text in required[pattern]) for pattern, name in found)
+    for syntax in ("(?i)", r"\1", "[a-b]"):
+        assert sum(syntax in own and "" not in texts for own, texts in required.items()) > 10
+
+
 @pytest.mark.parametrize(
     ("pattern", "required"),
     [
@@ -188,7 +203,13 @@ def test_required_texts_lose_no_match_of_random_patterns(spark):
         ("^gr[ae]y (cup|trophy)$", ["gray cup", "gray trophy", "grey cup", "grey trophy"]),
         (r"harbou?r\s+\d+", ["harbor", "harbour"]),
         (r"(?!old)(?:st\. )+\x41", ["st. "]),
-        *[(pattern, [""]) for pattern in (r"\d+", "cup|.", "(cup)*", "(?x)c u p")],
+        ("(?s)grand(?m) (?d-i:prix)", ["grand prix"]),
+        ("(?i)é 5k", ["é 5K", "é 5k"]),
+        (r"(\w+) \1 cup", [" cup"]),
+        (r"(?<n>o)\k<n>val", ["val"]),
+        ("race [1-3x]", ["race 1", "race 2", "race 3", "race x"]),
+        ("[a-z]cup", ["cup"]),
+        *[(pattern, [""]) for pattern in (r"\d+", "cup|.", "(cup)*", "(?x)c u p", "(?iu)k")],
     ],
 )
 def test_groups_classes_and_escapes_give_anchors(pattern, required):

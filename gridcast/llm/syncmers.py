@@ -149,6 +149,37 @@ def fingerprint(anchors: Column) -> Column:
     return F.replace(F.base64(packed), F.lit("\r\n"), F.lit(""))
 
 
+def _running_sums(steps: Column) -> Column:
+    """Prefix sums by doubling, since appending to an array would copy it for every item."""
+
+    def doubled(sums: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    powers = F.sequence(F.lit(0), F.length(F.bin(F.size(steps))) - 1)
+    return F.aggregate(powers, steps, doubled)
+
+
+def anchors_of(stored: Column) -> Column:
+    """The inverse of :func:`fingerprint`, so that texts can be compared after they are gone.
+
+    A null or empty fingerprint has no anchors.
+    """
+
+    def entries_in(data: Column) -> Column:
+        def entry(_: Column, number: Column) -> Column:
+            return F.conv(F.hex(F.substring(data, 5 * number + 1, 5)), 16, 10).cast("long")
+
+        return F.transform(F.array_repeat(F.lit(0), (F.length(data) / 5).cast("int")), entry)
+
+    def placed(entries: Column) -> Column:
+        positions = _running_sums(F.transform(entries, lambda entry: entry % 256))
+        kmers = F.transform(entries, lambda entry: F.shiftleft(F.shiftright(entry, 8), 32))
+        return F.zip_with(kmers, positions, lambda kmer, position: kmer + position)
+
+    return let(let(F.unbase64(or_empty(stored)), entries_in), placed)
+
+
 def _same_kmer(anchor: Column, other: Column) -> Column:
     return kmer_of(anchor.bitwiseXOR(other)).eqNullSafe(0)
 
@@ -190,6 +221,35 @@ def matches(first: Column, second: Column) -> Column:
     return F.sort_array(let(_merged(first, second), lambda merged: _adjoining(merged, match)))
 
 
+def shared_spans(first: Column, second: Column, scheme: Syncmers = Syncmers()) -> Column:
+    """Where two texts agree: bytes ``start`` to ``end`` of the first, ``shift`` on in the second.
+
+    A span is a run of :func:`matches` with one shift whose k-mers overlap or adjoin, and its end
+    is exclusive. A shared passage whose k-mers occur nowhere earlier lacks under ``k - s`` bytes at
+    either edge. A text that is its own only anchor counts as ``k`` bytes long.
+    """
+
+    def spans(ordered: Column) -> Column:
+        def edges(side: int) -> Column:
+            def is_edge(match: Column, index: Column) -> Column:
+                beside = F.get(ordered, index + side)
+                near = F.abs(beside["position"] - match["position"]) <= scheme.k
+                return ~(near & (beside["shift"] == match["shift"])).eqNullSafe(True)
+
+            return F.filter(ordered, is_edge)
+
+        def span(head: Column, tail: Column) -> Column:
+            start, end = head["position"], tail["position"] + scheme.k
+            return F.struct(start.alias("start"), end.alias("end"), head["shift"].alias("shift"))
+
+        return F.sort_array(F.zip_with(edges(-1), edges(1), span))
+
+    def by_shift(match: Column) -> Column:
+        return F.struct(match["shift"].alias("shift"), match["position"].alias("position"))
+
+    return let(F.sort_array(F.transform(matches(first, second), by_shift)), spans)
+
+
 def likeness(first: Column, second: Column) -> Column:
     """From 0 to 1, the share of two texts' distinct anchors that match in position.
 

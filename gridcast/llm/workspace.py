@@ -3,7 +3,7 @@
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,27 +12,34 @@ from gridcast.session import job_folder
 Store = Callable[[DataFrame], DataFrame]
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# Per session, the value that each write in progress found. Only the first is the owner's.
-_found: dict[SparkSession, list[str]] = {}
+# Per session and setting, the value that each open block found. Only the first is the owner's.
+_found: dict[tuple[SparkSession, str], list[str]] = {}
 _guard = threading.Lock()
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have queries release their shuffle files as they end. Blocks of several threads may overlap.
+def session_setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
+    """Change a setting for the length of a block. Blocks of several threads may overlap.
 
-    The session gets its own setting back when the last of them ends.
+    The session gets its own value back when the last of them ends.
     """
+    key = spark, name
     with _guard:
-        _found.setdefault(spark, []).append(spark.conf.get(RELEASE_SHUFFLES))
-        spark.conf.set(RELEASE_SHUFFLES, True)
+        _found.setdefault(key, []).append(spark.conf.get(name))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
         with _guard:
-            earlier = _found[spark] if len(_found[spark]) > 1 else _found.pop(spark)
-            spark.conf.set(RELEASE_SHUFFLES, earlier.pop())
+            earlier = _found[key] if len(_found[key]) > 1 else _found.pop(key)
+            spark.conf.set(name, earlier.pop())
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which queries release their shuffle files as they end."""
+    return session_setting(spark, RELEASE_SHUFFLES, True)
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:

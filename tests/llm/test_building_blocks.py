@@ -130,3 +130,13 @@ def test_writes_that_overlap_leave_the_session_as_they_found_it(spark):
         first.close()
         assert spark.conf.get(workspace.RELEASE_SHUFFLES) == "true"
     assert spark.conf.get(workspace.RELEASE_SHUFFLES) == before
+
+
+def test_each_setting_is_given_back_by_its_own_block_even_after_an_error(spark):
+    names = workspace.BATCH_BYTES, workspace.RELEASE_SHUFFLES
+    before = [spark.conf.get(name) for name in names]
+    with pytest.raises(InterruptedError), workspace.session_setting(spark, names[0], 4096):
+        workspace.keep(spark.range(1), "one-row")
+        assert [spark.conf.get(name) for name in names] == ["4096", before[1]]
+        raise InterruptedError
+    assert [spark.conf.get(name) for name in names] == before

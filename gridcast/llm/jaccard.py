@@ -22,8 +22,8 @@ from gridcast.llm.components import connected_components, merge_labels
 from gridcast.llm.grouping import one_row_per_id, one_text_per_id, with_group_value, without_ids
 from gridcast.llm.postings import repeated_keys
 from gridcast.llm.tiles import block_lists, compare_in_tiles, cut_blocks, without_commonest
-from gridcast.llm.words import distinct_per_text, split_words, text_chunks
-from gridcast.llm.workspace import Store, keep, scratch_tables
+from gridcast.llm.words import CHUNK_BYTES, distinct_per_text, split_words, text_chunks
+from gridcast.llm.workspace import BATCH_BYTES, Store, keep, scratch_tables, session_setting
 
 # In a block, a set of more tokens than this counts as several documents.
 DOC_TOKENS = 8192
@@ -234,8 +234,9 @@ def jaccard_components(
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent between 1 and 100.")
-    texts = one_text_per_id(docs)
-    with scratch_tables(docs.sparkSession) as store:
+    spark, texts = docs.sparkSession, one_text_per_id(docs)
+    # A batch is held twice outside the JVM's heap and once in Python, which works chunk by chunk.
+    with scratch_tables(spark) as store, session_setting(spark, BATCH_BYTES, 2 * CHUNK_BYTES):
         sizes = store(_set_sizes(texts, width))
         sets = store(_token_sets(texts, sizes, width, percent, store))
         components = _components(sets, percent, block_docs, store)

@@ -1,4 +1,8 @@
-"""Tying the live feed, which knows circuits and times but no rounds, to the landed races."""
+"""Tying the live feed, which knows circuits and times but no rounds, to the landed races.
+
+The planner takes parsed polls to be smaller than their compressed files, and would broadcast them.
+So the joins here either merge, or can broadcast only a list of races.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,20 +48,21 @@ def races_of_polls(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
         (F.unix_micros("polled_at") + F.col("race.earliness")).between(0, _DAY_MICROS),
         F.col("event_name").startswith(F.col("circuit_short_name")),
     ]
-    candidates = sessions.select(*poll).distinct().join(races, belongs, "left")
+    candidates = sessions.select(*poll).distinct().join(races.hint("shuffle_merge"), belongs, "left")
     chosen = candidates.groupBy(*poll).agg(F.min("race").alias("race"))
     return chosen.select(*poll, "race.season", "race.round_no")
 
 
 def live_laps(sessions: DataFrame, placed: DataFrame) -> DataFrame:
     """The last report of every lap of the races that :func:`races_of_polls` has found."""
-    races = placed.select("poll_id", "season", "round_no").dropna()
+    races = placed.select("poll_id", "season", "round_no").dropna().hint("shuffle_merge")
     return polls.latest_reports(polls.reported_laps(sessions).join(races, "poll_id"), _RACE_LAP)
 
 
 def compare_laps(live: DataFrame, laps: DataFrame) -> DataFrame:
     """Per car of a race with live laps: the laps on both sides or one, and where they disagree."""
-    covered = session_laps(laps, RACE_SESSION).join(live.select(*RACE).distinct(), RACE)
+    races = live.select(*RACE).distinct()
+    covered = session_laps(laps, RACE_SESSION).join(races, RACE, "left_semi")
     stopped = F.col("pit_in_ms").isNotNull().alias("stopped")
     landed = covered.select(*_RACE_LAP, F.col("lap_ms").alias("landed_ms"), stopped)
     is_live, is_landed = F.col("poll_id").isNotNull(), F.col("stopped").isNotNull()

@@ -1,6 +1,7 @@
 """Tables that grow with the input are neither broadcast nor sorted by a few tasks."""
 
 from gridcast.operators import live_races
+from gridcast.plans import files
 from gridcast.session import cut_lineage
 from gridcast.sources.tables import RaceTables
 
@@ -17,3 +18,7 @@ def test_neither_reported_nor_landed_laps_are_broadcast(spark, tiny_dir):
     assert "Broadcast" not in plan_of(placed) + plan_of(live)
     compared = plan_of(live_races.compare_laps(cut_lineage(live), tables.laps))
     assert "BuildLeft" not in compared
+
+
+def test_official_results_are_not_broadcast_to_the_result_files(spark, tiny_dir):
+    assert "Broadcast" not in plan_of(files.result_file_discrepancies(spark, tiny_dir))

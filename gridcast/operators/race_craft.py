@@ -11,6 +11,7 @@ from gridcast.functions.text import normalize_key
 from gridcast.functions.times import millis_to_seconds
 from gridcast.keys import CAR, RACE
 from gridcast.operators.laps import RACE_SESSION, distinct_laps, session_laps
+from gridcast.operators.skew import spread_over_cores
 
 # How an unknown compound is written, after cleaning.
 UNKNOWN_COMPOUND = "NAN"
@@ -18,6 +19,9 @@ UNKNOWN_COMPOUND = "NAN"
 # A lap above this percentage of its stint's best was held up by something other than the tyres.
 RACING_PACE_PERCENT = 115
 
+# A task sorts about so many laps at most.
+TASK_LAPS = 1_000_000
+
 
 def _race_laps(laps: DataFrame, *columns: str) -> DataFrame:
     pit_in = F.col("pit_in_ms").isNotNull().alias("pit_in")
@@ -55,20 +59,23 @@ def stint_summary(laps: DataFrame) -> DataFrame:
     )
 
 
-def places_gained(laps: DataFrame) -> DataFrame:
+def places_gained(laps: DataFrame, task_laps: int = TASK_LAPS) -> DataFrame:
     """Per race: the ``places_gained`` by cars from one lap to the next, over ``compared_laps``.
 
     Only the cars that ran both laps with a position and without a stop are ranked, among
     themselves. So a rival's pit stop or retirement gains nobody a place.
+
+    The laps are counted at once to size the tasks, as their shuffled bytes understate the sorts.
     """
     by_lap = Window.partitionBy(*CAR).orderBy("lap_number")
+    # Only the first copy of a lap follows the lap before, so the others drop out.
     follows = F.lag("lap_number").over(by_lap) + 1 == F.col("lap_number")
     runners = Window.partitionBy(*RACE, "lap_number")
     before, now = (F.rank().over(runners.orderBy(name)) for name in ("earlier", "track_position"))
     on_track = laps.filter(F.col("track_position").isNotNull() & F.col("pit_in_ms").isNull())
+    raced = session_laps(on_track, RACE_SESSION).select(*CAR, "lap_number", "track_position")
     return (
-        _race_laps(on_track, "track_position")
-        .repartition(*RACE)
+        spread_over_cores(raced, RACE, -(-raced.count() // task_laps))
         .withColumn("earlier", F.when(follows, F.lag("track_position").over(by_lap)))
         .dropna(subset=["earlier"])
         .withColumn("gained", F.greatest(before - now, F.lit(0)))

@@ -1,9 +1,10 @@
 """Tables that grow with the input are neither broadcast nor sorted by a few tasks."""
 
-from gridcast.operators import live_races
+from gridcast.operators import live_races, race_craft
 from gridcast.plans import files
 from gridcast.session import cut_lineage
 from gridcast.sources.tables import RaceTables
+from tests.helpers import assert_same_rows
 
 
 def plan_of(df):
@@ -22,3 +23,10 @@ def test_neither_reported_nor_landed_laps_are_broadcast(spark, tiny_dir):
 
 def test_official_results_are_not_broadcast_to_the_result_files(spark, tiny_dir):
     assert "Broadcast" not in plan_of(files.result_file_discrepancies(spark, tiny_dir))
+
+
+def test_more_laps_are_ranked_by_more_tasks(spark, tiny_dir):
+    laps = RaceTables(spark, tiny_dir).detailed_laps
+    once, twice = (race_craft.places_gained(own, 500) for own in (laps, laps.union(laps)))
+    assert twice.rdd.getNumPartitions() >= 2 * once.rdd.getNumPartitions() - 1 > 8
+    assert_same_rows(twice, once)

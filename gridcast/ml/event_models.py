@@ -4,8 +4,9 @@ Most events have some eighty rows, but one may hold a third of all. All of them
 of :mod:`gridcast.ml.keyed`, and an event's five folds share each of its steps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from gridcast.feature_sets import FINISH
 from gridcast.functions.numbers import finite
 from gridcast.keys import ENTRANT, EVENT
-from gridcast.ml import keyed
+from gridcast.ml import keyed, small_fits
 from gridcast.ml.forest import FOREST_SCHEMA, Forest, forest_score
 from gridcast.ml.leafwise import LeafwiseBoosting
 from gridcast.ml.scoring import assemble_features
@@ -31,6 +32,18 @@ EVENT_MODELS_SCHEMA = f"""
     series_id bigint, event_name string, features array<string>, cv_mae double,
     folds {_FOLDS_SCHEMA}"""
 
+# The histograms of so many small events stay in the processor's cache.
+_EVENTS_TOGETHER = 32
+
+
+def _fold_record(forest: Forest, mae: float) -> dict:
+    return {
+        "best_round": len(forest.roots),
+        "fold_mae": mae,
+        "mixed_trees": forest.mixed_trees(),
+        "trees": forest._asdict(),
+    }
+
 
 @dataclass(frozen=True)
 class FoldTrees(LeafwiseBoosting):
@@ -48,15 +61,16 @@ class FoldTrees(LeafwiseBoosting):
             Forest.constant(state.base[fold]).with_trees(self.kept_trees(state, fold))
             for fold in range(FOLDS)
         ]
-        return [
-            {
-                "best_round": state.best_round[fold],
-                "fold_mae": state.best_error[fold] / state.held_out_rows[fold],
-                "mixed_trees": forest.mixed_trees(),
-                "trees": forest._asdict(),
-            }
-            for fold, forest in enumerate(forests)
-        ]
+        return list(map(_fold_record, forests, state.best_error / state.held_out_rows))
+
+    def finish_together(self, pieces: Mapping[int, pa.StructScalar]) -> dict[int, list[dict]]:
+        small = [index for index in pieces if small_fits.is_small(self, len(pieces[index]["rows"]))]
+        states, models = {index: self.start(pieces[index]) for index in small}, {}
+        for some in batched(sorted(small, key=lambda index: states[index].width), _EVENTS_TOGETHER):
+            fits = small_fits.fit_together(self, [states[index] for index in some])
+            for index, folds in zip(some, fits):
+                models[index] = [_fold_record(*fold) for fold in folds]
+        return models
 
 
 EVENT_TREES = FoldTrees()

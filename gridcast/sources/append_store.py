@@ -21,6 +21,10 @@ from gridcast.sources.manifest import listed_files, manifest_schema, write_files
 FILE_BYTES = 128 << 20
 COMPACT_EVERY = 16
 
+# One task sorts a new file's rows, which take many times their compressed size. So no further
+# table joins a file that has this many.
+SHARED_FILE_ROWS = 1_000_000
+
 # The column, and so the subfolder, that names the file into which compaction puts a row.
 _BIN = "new-file"
 
@@ -105,7 +109,8 @@ class AppendStore:
             targets = plan.select(*self.table_by, F.col("file").alias("_file"), _BIN)
             rows = lookup_join(rows, targets, [*self.table_by, "_file"], "inner").drop("_file")
             kept = self.manifest().join(plan.select("file"), "file", "left_anti")
-            self._replace(kept.unionByName(self._write(rows, [_BIN])), replaced)
+            files = plan.agg(F.max(_BIN)).first()[0] + 1
+            self._replace(kept.unionByName(self._write(rows, [_BIN], files)), replaced)
             rewritten = True
         return rewritten
 
@@ -124,9 +129,13 @@ class AppendStore:
         file, table = Window.partitionBy("file"), Window.partitionBy(*self.table_by)
         size, share_of_file = F.col("bytes"), F.col("rows") / F.sum("rows").over(file)
         is_scattered = (size < half_file) & (F.count_if(size < half_file).over(table) > 1)
-        is_small = F.col("file_bytes") < half_file / 2
+        has_few_rows = F.sum("rows").over(file) < SHARED_FILE_ROWS / 2
+        is_small = (F.col("file_bytes") < half_file / 2) & has_few_rows
         age = F.regexp_extract("file", "[0-9]+", 0).cast("bigint")
         within_table = F.sum(size).over(table.orderBy(age, "file")) - size
+        # A piece with many rows for its bytes takes the room of its rows.
+        room = F.greatest(size, F.ceil(F.col("rows") * (half_file / SHARED_FILE_ROWS)))
+        part = Window.partitionBy(*self.table_by, F.floor(F.col("offset") / half_file))
         pieces = (
             self.manifest()
             .withColumn("bytes", F.ceil(F.col("file_bytes") * share_of_file))
@@ -134,11 +143,12 @@ class AppendStore:
             .withColumn("loose", F.bool_or("loose").over(file))
             .filter("loose")
             .withColumn("offset", within_table)
+            .withColumn("padding", F.sum(room - size).over(part.orderBy("offset")))
         )
         # Tables are laid end to end, and only a large one is cut, so that none gets more pieces.
         chunk = F.pmod(F.hash(*self.table_by), F.lit(1024))
-        laid = running_totals(pieces, [], [*self.table_by, "offset"], chunk, {"end": size})
-        start = F.col("end") - size - F.col("offset") % half_file
+        laid = running_totals(pieces, [], [*self.table_by, "offset"], chunk, {"end": room})
+        start = F.col("end") - F.col("padding") - size - F.col("offset") % half_file
         plan = cut_lineage(laid.withColumn(_BIN, F.floor(start / half_file)))
         before = F.count("*") + F.count_distinct("file")
         after = F.count_distinct(*self.table_by, _BIN) + F.count_distinct(_BIN)
@@ -155,9 +165,9 @@ class AppendStore:
     def _batches(self) -> int:
         return max((commit.batches for commit in self._commits()), default=0)
 
-    def _write(self, rows: DataFrame, file_by: Sequence[str] = ()) -> DataFrame:
+    def _write(self, rows: DataFrame, file_by: Sequence[str] = (), files: int = 1) -> DataFrame:
         path = self._own.claim(f"files-{unused_number(self.spark, self.folder)}")
-        return write_files(rows, path, self.table_by, self.order, file_by=file_by)
+        return write_files(rows, path, self.table_by, self.order, file_by=file_by, files=files)
 
     def _commit(self, kind: str, manifest: DataFrame, batches: int) -> str:
         name = _Commit(unused_number(self.spark, self.folder), kind, batches).name

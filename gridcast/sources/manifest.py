@@ -29,13 +29,18 @@ def write_files(
     order: Sequence[str],
     file_rows: int = 0,
     file_by: Sequence[str] = (),
+    files: int = 1,
 ) -> DataFrame:
     """Write sorted files into a new subfolder of a store, and return their manifest.
 
     The rows of a ``key`` stay together, unless they are too many for one task or for ``file_rows``.
-    With ``file_by``, each value of those columns gets exactly one file instead.
+    With ``file_by``, each value of those columns gets exactly one file instead. The first of them
+    is a number below ``files``, and each number has a task of its own.
     """
-    together = rows.repartition(*file_by) if file_by else rows.hint("rebalance", *key)
+    if file_by:
+        together = rows.repartitionById(files, F.col(file_by[0]).cast("int"))
+    else:
+        together = rows.hint("rebalance", *key)
     ordered = together.sortWithinPartitions(*file_by, *key, *order)
     write_committed(ordered, path, partition_by=file_by, file_rows=file_rows, page_rows=PAGE_ROWS)
     written = rows.sparkSession.read.schema(rows.select(*key).schema).parquet(path)

@@ -55,6 +55,21 @@ def test_small_tables_stay_whole_and_a_hot_one_is_cut_to_size(spark, tmp_path):
     assert store.leftovers() == []
 
 
+def test_tables_that_compress_well_do_not_all_share_one_sort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(append_store, "SHARED_FILE_ROWS", 1000)
+    store = store_in(spark, tmp_path)
+    everything = rows_of(spark, 0, 6000, "IF(id % 3 = 0, 'hot', string(id % 40))")
+    for part in range(3):
+        store.append(everything.filter(f"id div 2000 = {part}"))
+    assert store.compact()
+
+    assert store.manifest().count() == 41
+    shared = values(store.manifest().filter("name != 'hot'").groupBy("file").sum(), "sum(rows)")
+    assert len(shared) >= 4 and max(shared) <= (1100,)
+    assert_same_rows(store.read(), everything)
+    assert not store.compact()
+
+
 @pytest.mark.parametrize("is_complete", [False, True])
 def test_a_stop_during_compaction_loses_and_doubles_nothing(
     spark, tmp_path, monkeypatch, is_complete

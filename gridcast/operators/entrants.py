@@ -37,8 +37,11 @@ def normalize_results(results: DataFrame) -> DataFrame:
 
 
 def finishes(results: DataFrame, position: str = FINISH) -> DataFrame:
-    """One row per classified driver with the finish, or another position, which may be null."""
-    return results.groupBy(*ENTRANT).agg(F.min(position).alias(position))
+    """One row per classified driver with the finish, or another position, which may be null.
+
+    Joins merge with it. Results compress so well that the planner would broadcast millions of them.
+    """
+    return results.groupBy(*ENTRANT).agg(F.min(position).alias(position)).hint("shuffle_merge")
 
 
 def join_quali_race(qualifiers: DataFrame, laps: DataFrame) -> DataFrame:

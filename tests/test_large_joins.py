@@ -1,7 +1,7 @@
 """Tables that grow with the input are neither broadcast nor sorted by a few tasks."""
 
 from gridcast.operators import live_races, race_craft
-from gridcast.plans import files
+from gridcast.plans import files, forecasts
 from gridcast.session import cut_lineage
 from gridcast.sources.tables import RaceTables
 from tests.helpers import assert_same_rows
@@ -30,3 +30,7 @@ def test_more_laps_are_ranked_by_more_tasks(spark, tiny_dir):
     once, twice = (race_craft.places_gained(own, 500) for own in (laps, laps.union(laps)))
     assert twice.rdd.getNumPartitions() >= 2 * once.rdd.getNumPartitions() - 1 > 8
     assert_same_rows(twice, once)
+
+
+def test_labelling_broadcasts_neither_sheets_nor_finishes(spark, tiny_dir):
+    assert "Broadcast" not in plan_of(forecasts.labelled_update_rows(spark, tiny_dir))

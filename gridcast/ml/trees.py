@@ -12,6 +12,22 @@ TREES_SCHEMA = """
 # Arrays of up to this many cells stay in the processor's cache.
 SLICE_CELLS = 16_000
 
+# Up to this depth, testing bytes at every node is faster than looking up each row's own node.
+_SHALLOW_LEVELS = 6
+
+
+def _route_bytes(
+    bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int
+) -> np.ndarray:
+    node = np.zeros((len(feature), bins.shape[1]), np.uint8)
+    for level in range(levels):
+        at = slice(2**level - 1, 2 ** (level + 1) - 1)
+        goes_right = bins[feature[:, at]] > cut[:, at, None].astype(np.uint8)
+        goes_right &= node[:, None] == np.arange(2**level, dtype=np.uint8)[:, None]
+        node += node
+        node += goes_right.any(axis=1).view(np.uint8)
+    return node.astype(np.intp)
+
 
 def route(
     columns: np.ndarray, feature: np.ndarray, threshold: np.ndarray, levels: int
@@ -20,6 +36,8 @@ def route(
 
     ``columns`` holds one feature per array row, so that all inner loops run over many rows.
     """
+    if columns.dtype == np.uint8 and threshold.dtype.kind == "i" and levels <= _SHALLOW_LEVELS:
+        return _route_bytes(columns, feature, threshold, levels)
     (trees, nodes), rows = feature.shape, np.arange(columns.shape[1])
     tree_start, column_start = np.arange(trees)[:, None] * nodes, feature * len(rows)
     node = np.zeros((trees, len(rows)), np.intp)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
+from gridcast.ml import trees
 from gridcast.ml.blocks import Blocks
 from gridcast.ml.boosting import summable
 
@@ -35,3 +36,12 @@ def test_sums_reach_the_driver_packed_and_large_ones_only_once(spark, received,
         np.testing.assert_array_equal(blocks.total(list), parts.sum(axis=0))
         blocks.release()
     assert received[-1] < sums_sent * parts[0].nbytes
+
+
+@pytest.mark.parametrize("levels", range(7))
+def test_binned_rows_reach_the_nodes_of_their_values(levels):
+    random = np.random.default_rng(levels)
+    bins = random.integers(256, size=(5, 300), dtype=np.uint8)
+    feature, cut = (random.integers(limit, size=(3, 63)) for limit in (5, 256))
+    expected = trees.route(bins.astype(float), feature, cut, levels)
+    np.testing.assert_array_equal(trees._route_bytes(bins, feature, cut, levels), expected)

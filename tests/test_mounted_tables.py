@@ -1,6 +1,7 @@
 """Tables that tasks write and read themselves are those of Spark's own CSV source."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from gridcast.sources import csv_tables, mounted_tables
@@ -56,3 +57,14 @@ def test_a_table_of_several_files_is_replaced_as_a_whole(spark, tmp_path):
     for rows in (awkward_rows(spark), awkward_rows(spark).filter("place = 0")):
         csv_tables.write_partitions_csv(rows, f"{tmp_path}/all", ["season"], file_by=["place"])
         assert_same_rows(csv_tables.read_table_csv(spark, f"{tmp_path}/all", rows.schema), rows)
+
+
+def test_race_tables_are_read_back_without_a_listing_on_the_driver(spark, tmp_path):
+    rows = awkward_rows(spark)
+    for written in (rows.limit(0), rows):
+        csv_tables.write_race_tables(written, f"{tmp_path}/races", ["place"])
+        read = csv_tables.read_race_tables(spark, f"{tmp_path}/races", rows.schema)
+        assert read.inputFiles() == []
+        assert_same_rows(read, written)
+    with pytest.raises(PySparkException, match="another layout"):
+        csv_tables.read_race_tables(spark, f"{tmp_path}/races", rows.drop("score").schema).collect()

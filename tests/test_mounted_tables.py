@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
-from gridcast.sources import csv_tables, mounted_tables
+from gridcast.sources import csv_tables, mounted_tables, race_folders
 from tests.helpers import assert_same_rows, frame, values
 
 SCHEMA = "series_id bigint, season int, round_no int, place int, score double, driver string"
@@ -68,3 +68,12 @@ def test_race_tables_are_read_back_without_a_listing_on_the_driver(spark, tmp_pa
         assert_same_rows(read, written)
     with pytest.raises(PySparkException, match="another layout"):
         csv_tables.read_race_tables(spark, f"{tmp_path}/races", rows.drop("score").schema).collect()
+
+
+def test_published_files_are_opened_once_for_all_later_steps(spark, tmp_path):
+    rows = awkward_rows(spark).dropna(subset=["round_no"])
+    csv_tables.write_race_tables(rows, f"{tmp_path}/results", ["place"])
+    files = race_folders.scan_published_files(spark, str(tmp_path))
+    expected, kept = files.toArrow(), race_folders.read_once(files)
+    csv_tables.write_race_tables(rows.filter("place = 0"), f"{tmp_path}/results", ["place"])
+    assert_same_rows(kept, expected)

@@ -7,11 +7,16 @@ outputs, such as folds or classes, share each pass. Thresholds come from counts
 A tree's first pass already measures both sides of the root split that the tree before it makes
 likely. The two add up to the root's own histogram, which alone decides the split. So a right guess
 saves a pass over all rows, and a wrong one neither costs a pass nor changes the model.
+
+Every later pass measures only the lighter child of each split, and its sibling is what remains of
+the parent (Ke et al., 2017). Sums are exact, so this skips most rows and halves what tasks send
+without changing a tree.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +30,9 @@ from gridcast.ml.trees import SLICE_CELLS, Trees, leaf_values, route
 _ROUNDS_PER_COPY = 8
 _ROUNDS_PER_REBUILD = 64
 
+# Rows go down about so many trees in the same array operations.
+_TREES_AT_ONCE = 8
+
 # Values are counted at this many significant bits, which bounds the number of distinct ones.
 _VALUE_BITS = 14
 # Sums of multiples of this are exact, so the order of adding them cannot tip a choice of split.
@@ -75,12 +83,16 @@ class _Binned(NamedTuple):
 
 @dataclass
 class _Round:
-    """The trees of one round, one per output, with bin numbers for thresholds."""
+    """The trees of one round, one per output, with bin numbers for thresholds.
+
+    ``lighter`` tells for each node of the deepest level whether it weighs less than its sibling.
+    """
 
     number: int
     feature: np.ndarray
     cut: np.ndarray
     levels: int = 0
+    lighter: np.ndarray | None = None
     leaf: np.ndarray | None = None
 
 
@@ -136,8 +148,10 @@ def _to_bins(block: Block, edges: np.ndarray, base: np.ndarray, start: Trees | N
 
 def _apply(block: _Binned, rounds: Sequence[_Nodes]) -> _Binned:
     scores = block.scores.copy()
-    for nodes in rounds:
-        scores += leaf_values(block.bins, *nodes)
+    for some in batched(rounds, max(1, _TREES_AT_ONCE // len(scores))):
+        leaves = leaf_values(block.bins, *map(np.concatenate, zip(*some)))
+        for own in leaves.reshape(len(some), *scores.shape):
+            scores += own
     return block._replace(scores=scores)
 
 
@@ -159,37 +173,70 @@ def _histograms(
     offsets = first_cell + np.arange(at_once)[:, None, None] * cells
     weights = [None if amount is None else np.tile(amount.ravel(), at_once) for amount in amounts]
     sums = []
-    for some in bins.reshape(-1, at_once, 1, bins.shape[1]):
+    for some in bins.reshape(len(bins) // at_once, at_once, 1, bins.shape[1]):
         cell = (offsets + some).ravel()
         sums.append([np.bincount(cell, weight, at_once * cells) for weight in weights])
     return np.swapaxes(sums, 0, 1).reshape(len(amounts), len(bins), cells)
 
 
-def _measure(
-    block: _Binned, unapplied: Sequence[_Nodes], growing: dict, settings: Boosting
+def _errors(block: _Binned, settings: Boosting) -> tuple[np.ndarray, np.ndarray | None]:
+    """Per output and row, the error and its weight, which is None if every row counts once."""
+    if not settings.softmax:
+        return block.labels - block.scores, None
+    chance, output = softmax(block.scores), np.arange(len(block.scores))[:, None]
+    return (block.labels == output) - chance, summable(2 * chance * (1 - chance))
+
+
+def _left_out(block: _Binned, number: int, settings: Boosting) -> np.ndarray:
+    """Per output, the rows that do not train the round of this number."""
+    if settings.row_share >= 1:
+        return block.held_out
+    return block.held_out | (row_draws(block.row_hash, settings.seed, number) >= settings.row_share)
+
+
+def _node_sums(
+    block: _Binned, node: np.ndarray, nodes: int, left_out: np.ndarray, settings: Boosting
+) -> np.ndarray:
+    """The errors and the weights by output, node, feature and bin."""
+    (error, weight), outputs = _errors(block, settings), len(node)
+    # Rows that are left out go to a spare node, which is cut off afterwards.
+    spare = outputs * nodes * settings.bins
+    first_cell = (node + np.arange(outputs)[:, None] * nodes) * settings.bins
+    first_cell = np.where(left_out, spare, first_cell)
+    sums = _histograms(block.bins, first_cell, spare + settings.bins, [summable(error), weight])
+    by_node = sums[..., :spare].reshape(2, len(block.bins), outputs, nodes, -1)
+    return by_node.transpose(0, 2, 3, 1, 4)
+
+
+def _measure_roots(
+    block: _Binned, unapplied: Sequence[_Nodes], guess: dict, settings: Boosting
 ) -> list[np.ndarray]:
-    """Each output's two error sums, and the histograms of the open nodes of the growing round."""
-    bins, labels, held_out, scores, row_hash = _apply(block, unapplied)
-    output = np.arange(len(scores))[:, None]
-    if settings.softmax:
-        chance = softmax(scores)
-        error, curvature = (labels == output) - chance, summable(2 * chance * (1 - chance))
-    else:
-        error, curvature = labels - scores, None
+    """Each output's two error sums, and the histograms of the open nodes of a new round."""
+    block = _apply(block, unapplied)
+    (error, _), held_out = _errors(block, settings), block.held_out
     error_sums = summable(np.array([error**2 * ~held_out, np.abs(error) * held_out])).sum(axis=2)
+    node = route(block.bins, guess["feature"], guess["cut"], guess["levels"])
+    left_out = _left_out(block, guess["number"], settings)
+    return [error_sums, _node_sums(block, node, 2 ** guess["levels"], left_out, settings)]
 
-    left_out = held_out
-    if settings.row_share < 1:
-        draws = row_draws(row_hash, settings.seed, growing["number"])
-        left_out = held_out | (draws >= settings.row_share)
-    nodes = 2 ** growing["levels"]
-    node = route(bins, growing["feature"], growing["cut"], growing["levels"]) + output * nodes
-    # Rows that are left out go to a spare node, which is cut off afterwards.
-    spare = len(scores) * nodes * settings.bins
-    first_cell = np.where(left_out, spare, node * settings.bins)
-    sums = _histograms(bins, first_cell, spare + settings.bins, [summable(error), curvature])
-    by_node = sums[..., :spare].reshape(2, len(bins), len(scores), nodes, -1)
-    return [error_sums, by_node.transpose(0, 2, 3, 1, 4)]
+
+def _measure_lighter(
+    block: _Binned, unapplied: Sequence[_Nodes], growing: dict, settings: Boosting
+) -> list[np.ndarray]:
+    """The histogram of the lighter child of each of the growing round's latest splits."""
+    node = route(block.bins, growing["feature"], growing["cut"], growing["levels"])
+    wanted = np.array([lighter.take(own) for lighter, own in zip(growing["lighter"], node)])
+    wanted &= ~_left_out(block, growing["number"], settings)
+    rows = np.flatnonzero(wanted.any(axis=0))
+    node, wanted, *arrays = (own.take(rows, axis=-1) for own in (node, wanted, *block))
+    parents = 2 ** (growing["levels"] - 1)
+    return [_node_sums(_apply(_Binned(*arrays), unapplied), node >> 1, parents, ~wanted, settings)]
+
+
+def _with_siblings(trees: _Round, parents: np.ndarray, lighter: np.ndarray) -> np.ndarray:
+    """The histograms of all open nodes, from those of their parents and of the lighter ones."""
+    sides = (own.repeat(2, axis=2) for own in (lighter, parents - lighter))
+    return np.where(trees.lighter[..., None, None], *sides)
 
 
 def _deepen(trees: _Round, histogram: np.ndarray, settings: Boosting) -> None:
@@ -214,9 +261,11 @@ def _deepen(trees: _Round, histogram: np.ndarray, settings: Boosting) -> None:
     level = slice(nodes - 1, 2 * nodes - 1)
     trees.feature[:, level], trees.cut[:, level] = feature, cut
     trees.levels += 1
+    chosen = (slice(None), *np.indices((outputs, nodes)), feature, cut)
+    error, weight = np.stack([left[chosen], right[chosen]], axis=-1).reshape(2, outputs, -1)
+    lighter_side = weight.reshape(outputs, nodes, 2).argmin(axis=-1, keepdims=True)
+    trees.lighter = (lighter_side == np.arange(2)).reshape(outputs, -1)
     if trees.levels == settings.depth:
-        chosen = (slice(None), *np.indices((outputs, nodes)), feature, cut)
-        error, weight = np.stack([left[chosen], right[chosen]], axis=-1).reshape(2, outputs, -1)
         trees.leaf = summable(settings.rate * error / (weight + settings.l2), _LEAF_UNIT)
 
 
@@ -247,14 +296,20 @@ def _likely_roots(trees: _Round, histogram: np.ndarray, settings: Boosting) -> _
     return guess
 
 
-def _split_roots(guess: _Round, histogram: np.ndarray, settings: Boosting) -> _Round:
-    """The round with its true root splits and, if all were guessed, the level below them."""
-    trees = _unsplit(guess.number, len(guess.cut), settings)
-    _deepen(trees, histogram.sum(axis=2, keepdims=True), settings)
+def _split_roots(
+    guess: _Round, histogram: np.ndarray, settings: Boosting
+) -> tuple[_Round, np.ndarray]:
+    """The round with its true root splits and, if all were guessed, the level below them.
+
+    Also returns the histograms of the nodes that were split last.
+    """
+    trees, roots = _unsplit(guess.number, len(guess.cut), settings), histogram.sum(2, keepdims=True)
+    _deepen(trees, roots, settings)
     as_guessed = np.array_equal([trees.feature, trees.cut], [guess.feature, guess.cut])
-    if guess.levels and as_guessed:
-        _deepen(trees, histogram, settings)
-    return trees
+    if not (guess.levels and as_guessed):
+        return trees, roots
+    _deepen(trees, histogram, settings)
+    return trees, histogram
 
 
 def early_stop(errors: np.ndarray, patience: int | None) -> tuple[int, int | None]:
@@ -270,7 +325,9 @@ def early_stop(errors: np.ndarray, patience: int | None) -> tuple[int, int | Non
 
 def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Nodes], np.ndarray]:
     """Run the passes. Returns the finished rounds and both error sums after each of them."""
-    measure = partial(_measure, settings=settings)
+    measure = partial(_measure_roots, settings=settings)
+    # Each level is a statistic of its own, as the size of its sums decides where they are added.
+    below = {n: partial(_measure_lighter, settings=settings) for n in range(1, settings.depth)}
     finished: list[_Nodes] = []
     errors = np.zeros((settings.rounds + 1, 2, outputs))
     scored, applied, guess = binned, 0, _unsplit(0, outputs, settings)
@@ -288,9 +345,10 @@ def _grow(binned: Blocks, outputs: int, settings: Boosting) -> tuple[list[_Nodes
             stalled = all(early_stop(own, settings.patience)[1] for own in curves[:, 1].T)
             if stalled or done == settings.rounds:
                 return finished, curves
-            trees = _split_roots(guess, histogram, settings)
+            trees, histogram = _split_roots(guess, histogram, settings)
             while trees.leaf is None:
-                _, histogram = scored.total(measure, finished[applied:], vars(trees))
+                (lighter,) = scored.total(below[trees.levels], finished[applied:], vars(trees))
+                histogram = _with_siblings(trees, histogram, lighter)
                 _deepen(trees, histogram, settings)
             finished.append((trees.feature, trees.cut, trees.leaf))
             guess = _likely_roots(trees, histogram, settings)

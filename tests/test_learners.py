@@ -99,6 +99,28 @@ def test_guessed_roots_save_passes_and_change_no_tree(monkeypatch, plan, outputs
     assert passes <= share_of_passes * all_passes
 
 
+def test_only_the_first_pass_of_a_tree_bins_more_than_half_of_the_rows():
+    with patch.object(boosting, "_histograms", wraps=boosting._histograms) as histograms:
+        boost(one_block(*made_up(400)), FEATURES, Boosting(rounds=10))
+    rows = [call.args[0].shape[1] for call in histograms.call_args_list]
+    assert len(rows) > 30
+    assert [own for own in rows if own > 200] == [400] * 11
+
+
+@pytest.mark.parametrize("plan", [Boosting(rounds=12), fitting.POSITION_TREES])
+def test_what_remains_of_a_parent_is_the_measured_histogram_of_the_sibling(monkeypatch, plan):
+    inputs, labels = made_up()
+    rows = one_block(inputs, labels // 4 if plan.softmax else labels, np.arange(len(labels)) % 4)
+    from_lighter, deepen = counted_fit(rows, plan, 4), boosting._deepen
+
+    def choose_heavier(trees, *arguments):
+        deepen(trees, *arguments)
+        trees.lighter = ~trees.lighter
+
+    monkeypatch.setattr(boosting, "_deepen", choose_heavier)
+    assert counted_fit(rows, plan, 4) == from_lighter
+
+
 def test_the_curve_is_that_of_the_model_and_never_rises():
     inputs, labels = made_up()
     (fitted,) = boost(one_block(inputs, labels), FEATURES, Boosting(rounds=40))

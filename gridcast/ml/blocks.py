@@ -31,6 +31,9 @@ NO_FOLD = -1
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
 
+# A row costs a tree far less than a network, so it takes so many to outweigh sending a histogram.
+TREE_PARTITION_ROWS = 200_000
+
 # One task adds up the sums of about so many others.
 _FAN_IN = 32
 
@@ -146,9 +149,9 @@ class NotTrainableError(ValueError):
     """The rows do not allow fitting a model."""
 
 
-def partition_count(rows: int, cores: int) -> int:
+def partition_count(rows: int, cores: int, task_rows: float = MIN_PARTITION_ROWS) -> int:
     """How many tasks share a pass. It affects the speed of a fit and never its result."""
-    busy = min(cores, math.ceil(rows / MIN_PARTITION_ROWS))
+    busy = min(cores, math.ceil(rows / task_rows))
     return max(2, busy, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
@@ -159,15 +162,19 @@ def training_blocks(
     labels: Sequence[str],
     key: Sequence[str],
     validate: bool = False,
+    trees: int = 0,
 ) -> Iterator[Blocks]:
     """Shuffle rows evenly by a hash of their ``key`` and cache them for the length of a fit.
 
-    The rows' ``fold`` is kept if a model is to ``validate`` on it.
+    The rows' ``fold`` is kept if a model is to ``validate`` on it. A fit that grows some
+    ``trees`` side by side names their number, and gets no more tasks than they keep busy.
     """
     count = rows.count()
     if count == 0:
         raise NotTrainableError("There are no rows to train on.")
-    partitions = partition_count(count, rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    task_rows = max(MIN_PARTITION_ROWS, TREE_PARTITION_ROWS / trees if trees else 0)
+    partitions = partition_count(count, cores, task_rows)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -51,7 +51,7 @@ def fit_gbt(
     """Fit boosted regression trees. Unless allowed, refuses rows without two distinct labels."""
     if not allow_constant and not rows.agg(F.min(label) < F.max(label)).first()[0]:
         raise NotTrainableError(f"Trees need two distinct values of {label}.")
-    with training_blocks(rows, features, [label], key) as blocks:
+    with training_blocks(rows, features, [label], key, trees=1) as blocks:
         return boost(blocks, features, settings)[0].trees
 
 
@@ -64,7 +64,7 @@ def fit_gbt_cv(
     folds: int = FOLDS,
 ) -> list[Boosted]:
     """Fit one model per value of the rows' ``fold`` from 0, stopping early on that fold."""
-    with training_blocks(rows, features, [label], key, validate=True) as blocks:
+    with training_blocks(rows, features, [label], key, validate=True, trees=folds) as blocks:
         return boost(blocks, features, settings, outputs=folds)
 
 
@@ -83,7 +83,7 @@ def fit_position_classifier(
 ) -> list[Trees]:
     """Fit softmax trees for labels from 1 to ``positions``, giving one model per position."""
     classes = rows.withColumn("_class", F.col(label) - 1)
-    with training_blocks(classes, features, ["_class"], key) as blocks:
+    with training_blocks(classes, features, ["_class"], key, trees=positions) as blocks:
         return [fitted.trees for fitted in boost(blocks, features, settings, outputs=positions)]
 
 
@@ -125,7 +125,7 @@ def sweep_gbt_updates(
     """One :func:`update_gbt` per blend factor, all in the same passes over the rows."""
     rows, targets = _with_targets(rows, model, label, alphas)
     settings = replace(settings, depth=model.depth)
-    with training_blocks(rows, model.features, targets, key) as blocks:
+    with training_blocks(rows, model.features, targets, key, trees=len(alphas)) as blocks:
         return [new.trees for new in boost(blocks, model.features, settings, len(alphas), model)]
 
 

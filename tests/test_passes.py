@@ -5,10 +5,11 @@ import pickle
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
-from gridcast.ml import trees
+from gridcast.ml import fitting, trees
 from gridcast.ml.blocks import Blocks
-from gridcast.ml.boosting import summable
+from gridcast.ml.boosting import Boosting, summable
 
 
 @pytest.fixture
@@ -38,6 +39,19 @@ def test_sums_reach_the_driver_packed_and_large_ones_only_once(spark, received,
     assert received[-1] < sums_sent * parts[0].nbytes
 
 
+def test_ten_times_the_rows_do_not_multiply_what_a_tree_fit_sends(spark, received):
+    columns = {name: F.rand(seed) for seed, name in enumerate("abcy")}
+
+    def sent(rows):
+        received.clear()
+        table = spark.range(rows).withColumns(columns)
+        fitting.fit_gbt(table, list("abc"), "y", Boosting(rounds=4), ["id"])
+        _value_counts, *passes = received
+        return sum(passes) / len(passes)
+
+    assert sent(150_000) < 1.5 * sent(15_000)
+
+
 @pytest.mark.parametrize("levels", range(7))
 def test_binned_rows_reach_the_nodes_of_their_values(levels):
     random = np.random.default_rng(levels)

@@ -45,6 +45,13 @@ def _fold_record(forest: Forest, mae: float) -> dict:
     }
 
 
+def _edges(column: np.ndarray, bins: int) -> np.ndarray:
+    """What :func:`_thresholds` gives a feature of an event whose rows are all in one slice."""
+    values, counts = np.unique(column, return_counts=True)
+    highest = np.flatnonzero(np.diff((counts.cumsum() - counts) * bins // len(column)))
+    return values[highest] / 2 + values[highest + 1] / 2
+
+
 @dataclass(frozen=True)
 class FoldTrees(LeafwiseBoosting):
     """The learner of an event: model N is validated on fold N and trained on the others."""
@@ -53,7 +60,10 @@ class FoldTrees(LeafwiseBoosting):
 
     def start(self, piece: pa.StructScalar) -> keyed.State:
         values, labels, fold = (keyed.slice_column(piece, c) for c in ("values", FINISH, "fold"))
-        edges = [np.array(own) for own in piece["edges"].as_py()]
+        if "edges" in piece and piece["edges"].is_valid:
+            edges = [np.array(own) for own in piece["edges"].as_py()]
+        else:
+            edges = [_edges(column, self.bins) for column in values.T]
         return self.begin(values, labels, edges, fold == np.arange(FOLDS)[:, None])
 
     def model(self, state: keyed.State) -> list[dict]:
@@ -124,7 +134,11 @@ def fit_fold_models(
     """One row per event of :func:`folded_rows`: its ``folds`` and their mean error, ``cv_mae``."""
     rows = folded.select(*ENTRANT, "event_name", "fold", FINISH, _values(features).alias("values"))
     slices = keyed.cut_slices(rows, EVENT, ENTRANT, slice_rows)
-    slices = lookup_join(slices, _thresholds(rows, settings.bins), EVENT, "inner")
+    # Only the slices of an event that has several need to be told their common thresholds.
+    large = rows.groupBy(*EVENT).count().filter(F.col("count") > slice_rows)
+    if not large.isEmpty():
+        shared = _thresholds(lookup_join(rows, large, EVENT, "left_semi"), settings.bins)
+        slices = lookup_join(slices, shared, EVENT)
     models = keyed.fit_by_key(spread_over_cores(slices, [*EVENT, "slice"]), EVENT, settings)
     cv_mae = F.aggregate("model.fold_mae", F.lit(0.0), lambda total, own: total + own) / FOLDS
     return models.select(

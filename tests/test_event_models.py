@@ -143,6 +143,22 @@ def test_a_hot_event_gets_the_very_same_models_in_many_slices(spark, monkeypatch
         event_models.fold_ensemble(rows, sliced, FEATURES[::-1]).collect()
 
 
+def test_events_of_one_slice_find_their_thresholds_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(event_models, "_thresholds", lambda *_: pytest.fail("Values are shuffled."))
+    rows = event_rows(spark, {"Cup": 90, "Classic": 60})
+    assert event_models.fit_fold_models(rows, FEATURES, FoldTrees(rounds=2)).count() == 2
+
+
+@pytest.mark.parametrize("bins", [7, 255])
+def test_a_task_finds_the_very_thresholds_that_spark_does(spark, bins):
+    random = np.random.default_rng(bins)
+    inputs = np.c_[random.normal(size=400), random.normal(size=400).round(), np.ones(400)]
+    schema = "series_id bigint, event_name string, values array<double>"
+    rows = spark.createDataFrame([(1, "Cup", own) for own in inputs.tolist()], schema)
+    in_task = [event_models._edges(column, bins).tolist() for column in inputs.T]
+    assert event_models._thresholds(rows, bins).first()["edges"] == in_task
+
+
 @pytest.mark.parametrize("join", ["BroadcastHashJoin", "SortMergeJoin"])
 def test_totals_are_broadcast_to_the_slices_only_while_they_are_small(spark, join):
     slices = [("Hot", n, b"rows", np.array([1.0, n]).tobytes(), None) for n in range(5)]

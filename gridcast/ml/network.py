@@ -6,7 +6,7 @@ A row's batch and its dropout follow from its hash and the epoch, wherever the r
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -96,23 +96,36 @@ def loss_gradient(
 ) -> np.ndarray:
     """The gradient of the summed loss. ``keep`` multiplies the first hidden layer."""
     (first, first_bias), (second, second_bias), (last, last_bias) = _layers(weights, len(inputs.T))
-    wide = np.maximum(inputs @ first + first_bias, 0) * keep
-    narrow = np.maximum(wide @ second + second_bias, 0)
+    wide = inputs @ first
+    wide += first_bias
+    passed = (wide > 0) * keep
+    wide *= passed
+    narrow = wide @ second
+    narrow += second_bias
+    at_narrow = (narrow > 0).astype(np.float64)
+    narrow *= at_narrow
     error = narrow @ last + last_bias - labels
 
     at_output = np.sign(error) if absolute else 2 * error
-    at_narrow = (at_output * last.T) * (narrow > 0)
-    at_wide = (at_narrow @ second.T) * (wide > 0) * keep
+    at_narrow *= at_output * last.T
+    at_wide = at_narrow @ second.T
+    at_wide *= passed
     parts = [(inputs, at_wide), (wide, at_narrow), (narrow, at_output)]
     return np.concatenate([g for x, d in parts for g in ((x.T @ d).ravel(), d.sum(axis=0))])
 
 
+@lru_cache(maxsize=4)
+def _dropout_masks(epoch: int, seed: int, share: float) -> np.ndarray:
+    """An epoch's multipliers for the first hidden layer, drawn once for all blocks of a task."""
+    draws = np.random.default_rng([epoch, seed]).random((_DROPOUT_MASKS, HIDDEN_UNITS[0]))
+    return (draws >= share) / (1 - share)
+
+
 def _dropout(block: Block, epoch: int, settings: Training) -> tuple[np.ndarray, np.ndarray]:
     """The epoch's set of multipliers for the first hidden layer, and which one each row draws."""
     if not settings.dropout:
         return np.ones((1, 1)), np.zeros(len(block.features), np.intp)
-    draws = np.random.default_rng([epoch, settings.seed]).random((_DROPOUT_MASKS, HIDDEN_UNITS[0]))
-    masks = (draws >= settings.dropout) / (1 - settings.dropout)
+    masks = _dropout_masks(epoch, settings.seed, settings.dropout)
     return masks, (row_draws(block.row_hash, settings.seed, epoch) * len(masks)).astype(np.intp)
 
 
@@ -156,8 +169,9 @@ def _batch_sums(
     members = np.flatnonzero(dealt.astype(np.intp) == batch)
     masks, drawn = _dropout(block, epoch, settings)
     gradient = np.zeros_like(weights)
-    for some in (members[part] for part in _slices(len(members))):
-        rows = block.features[some], block.labels[some], masks[drawn[some]]
+    inputs, labels, drawn = (own.take(members, 0) for own in (block.features, block.labels, drawn))
+    for part in _slices(len(members)):
+        rows = inputs[part], labels[part], masks.take(drawn[part], 0) if settings.dropout else 1.0
         gradient += loss_gradient(weights, *rows, settings.absolute_error)
     return [len(members), gradient, *(_error_sums(block, weights) if measure else [])]
 

@@ -32,8 +32,8 @@ EVENT_MODELS_SCHEMA = f"""
     series_id bigint, event_name string, features array<string>, cv_mae double,
     folds {_FOLDS_SCHEMA}"""
 
-# The histograms of so many small events stay in the processor's cache.
-_EVENTS_TOGETHER = 32
+# The rows of so many small events stay in the processor's cache.
+_EVENTS_TOGETHER = 128
 
 
 def _fold_record(forest: Forest, mae: float) -> dict:
@@ -76,7 +76,8 @@ class FoldTrees(LeafwiseBoosting):
     def finish_together(self, pieces: Mapping[int, pa.StructScalar]) -> dict[int, list[dict]]:
         small = [index for index in pieces if small_fits.is_small(self, len(pieces[index]["rows"]))]
         states, models = {index: self.start(pieces[index]) for index in small}, {}
-        for some in batched(sorted(small, key=lambda index: states[index].width), _EVENTS_TOGETHER):
+        small.sort(key=lambda index: len(states[index].labels))
+        for some in batched(small, _EVENTS_TOGETHER):
             fits = small_fits.fit_together(self, [states[index] for index in some])
             for index, folds in zip(some, fits):
                 models[index] = [_fold_record(*fold) for fold in folds]

@@ -3,6 +3,9 @@
 A step on some eighty rows costs hardly more than its calls, so such fits are laid end to end. Their
 rows cannot fill more leaves than a tree may have. A best-first tree then takes every split that
 gains, and growing it level by level gives the very model of :mod:`gridcast.ml.leafwise`.
+
+Such a fit has about as many bins as rows, so histograms would save nothing. Its rows are sorted by
+each feature once, and a round tries only the few places that leave enough rows on both sides.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +19,9 @@ from gridcast.ml.forest import Forest
 from gridcast.ml.keyed import State
 from gridcast.ml.leafwise import LeafwiseBoosting
 
+# The rows of finished models are dropped once no more than this share of the models still grows.
+_GROWING_SHARE = 0.85
+
 
 class Fitted(NamedTuple):
     """One output's trees up to its best round, and their mean error on its held-out rows."""
@@ -29,47 +35,94 @@ def is_small(settings: LeafwiseBoosting, rows: int) -> bool:
     return rows // settings.min_leaf_rows <= settings.leaves
 
 
+def _cuts(bins: np.ndarray, order: np.ndarray, node: np.ndarray, min_rows: int) -> State:
+    """The places at which some nodes may be split, each of which has rows for two leaves.
+
+    Per feature, ``order`` lists their training rows node by node, and within a node by bin.
+    """
+    nodes = node[order[0]]
+    starts = np.flatnonzero(np.diff(nodes, prepend=-1))
+    sizes = np.diff(starts, append=len(nodes))
+    places = sizes - 2 * min_rows + 1
+    first, owner = places.cumsum() - places, np.arange(len(starts)).repeat(places)
+    left_rows = np.arange(len(owner)) - first[owner] + min_rows
+    last_row = starts[owner] + left_rows - 1
+    last_bin, next_bin = (np.take_along_axis(bins, order.take(last_row + n, 1), 1) for n in (0, 1))
+    return State(
+        order=order,
+        nodes=nodes[starts],
+        first=first,
+        owner=owner,
+        last_row=last_row,
+        last_bin=last_bin,
+        allowed=last_bin < next_bin,
+        left_rows=left_rows.astype(np.float64),
+    )
+
+
 def _best_splits(
-    bins: np.ndarray, errors: np.ndarray, node: np.ndarray, width: int, min_rows: int
+    cuts: State, errors: np.ndarray, sums: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """For each node of the training rows: whether a split gains, and its feature and last bin."""
-    shape = node.max() + 1, len(bins), width
-    cell = ((node * len(bins) + np.arange(len(bins))[:, None]) * width + bins).ravel()
-    sums, rows = (
-        np.bincount(cell, amount, np.prod(shape)).reshape(shape).cumsum(-1).reshape(shape[0], -1)
-        for amount in (np.tile(errors, len(bins)), None)
-    )
-    whole = sums[:, -1:], rows[:, -1:]
-    right = whole[0] - sums, whole[1] - rows
-    fit = [total**2 / np.maximum(size, 1) for total, size in ((sums, rows), right, whole)]
-    gains = (fit[0] + fit[1] - fit[2]) * (np.minimum(rows, right[1]) >= min_rows)
-    return gains.max(axis=1) > MIN_GAIN, *np.divmod(gains.argmax(axis=1), width)
+    """The nodes whose split gains, with its feature, last bin, and left error sum and rows."""
+    sums, sizes, owner = sums[cuts.nodes], sizes[cuts.nodes], cuts.owner
+    left = errors.take(cuts.order).cumsum(axis=1).take(cuts.last_row, 1)
+    left -= (sums.cumsum() - sums)[owner]
+    gains = left**2 / cuts.left_rows
+    gains += (sums[owner] - left) ** 2 / (sizes[owner] - cuts.left_rows)
+    gains -= (sums**2 / sizes)[owner]
+    gains *= cuts.allowed
+    most = np.maximum.reduceat(gains.max(axis=0), cuts.first)
+    # Of equal gains, the first feature wins, and then the first place.
+    best = np.flatnonzero(gains == np.where(most > MIN_GAIN, most, np.inf)[owner])
+    gaining, earliest = np.unique(owner[best % len(owner)], return_index=True)
+    feature, place = chosen = np.divmod(best[earliest], len(owner))
+    return cuts.nodes[gaining], feature, cuts.last_bin[chosen], left[chosen], cuts.left_rows[place]
+
+
+def _roots(rows: State, order: np.ndarray, min_rows: int) -> State:
+    """What all rounds share: the rows' models, each row's root, and the roots' sizes and cuts."""
+    is_first = np.diff(rows.model, prepend=-1) > 0
+    node = is_first.cumsum() - 1
+    sizes, cuts = np.bincount(node, ~rows.held_out), _cuts(rows.bins, order, node, min_rows)
+    return State(model=rows.model[is_first], node=node, sizes=sizes, cuts=cuts)
 
 
 def _grow(
-    settings: LeafwiseBoosting, rows: State, errors: np.ndarray, width: int
+    settings: LeafwiseBoosting, rows: State, roots: State, errors: np.ndarray, sums: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Add a tree to the scores of each model of the rows, and yield the nodes level by level."""
-    (model, node), at = np.unique(rows.model, return_inverse=True), np.arange(len(errors))
+    """Add a tree to the scores of each model of the rows, and yield the nodes level by level.
+
+    ``sums`` are the training errors of the models. Nodes are numbered on through the levels.
+    """
+    model, node, sizes, cuts = roots.model, roots.node.copy(), roots.sizes, roots.cuts
+    values, features = np.zeros(0), len(rows.bins)
     for depth in count():
-        trains = ~rows.held_out[at]
-        sums, sizes = (np.bincount(node, own, len(model)) for own in (errors[at] * trains, trains))
-        is_open = (sizes >= 2 * settings.min_leaf_rows) & (depth != settings.depth)
         splits, (feature, cut) = np.zeros(len(model), bool), np.zeros((2, len(model)), np.intp)
-        if is_open.any():
-            used = trains & is_open[node]
-            slot = (is_open.cumsum() - 1)[node[used]]
-            splits[is_open], feature[is_open], cut[is_open] = _best_splits(
-                rows.bins.take(at[used], 1), errors[at[used]], slot, width, settings.min_leaf_rows
-            )
+        left = np.zeros((2, len(model)))
+        if len(cuts.nodes):
+            at, *found = _best_splits(cuts, errors, sums, sizes)
+            splits[at], (feature[at], cut[at], left[0, at], left[1, at]) = True, found
         value = np.where(splits, 0.0, summable(settings.rate * sums / sizes))
-        rows.scores[at] += value[node]
-        yield model, np.full(len(model), depth), splits, feature * splits, cut, value
+        above, values = len(values), np.append(values, value)
+        yield model, np.full(len(model), depth), splits, feature, cut, value
         if not splits.any():
+            rows.scores += values.take(node)
             return
-        at, node = at[splits[node]], node[splits[node]]
-        node = 2 * (splits.cumsum() - 1)[node] + (rows.bins[feature[node], at] > cut[node])
-        model = model[splits].repeat(2)
+
+        at = np.flatnonzero(np.append(np.zeros(above, bool), splits).take(node))
+        parent = node.take(at) - above
+        goes_right = rows.bins.take((feature * len(node)).take(parent) + at) > cut.take(parent)
+        node[at] = (len(values) + 2 * (splits.cumsum() - 1)).take(parent) + goes_right
+        children = np.stack([left, [sums, sizes] - left], axis=-1)[:, splits]
+        (sums, sizes), model = children.reshape(2, -1), model[splits].repeat(2)
+
+        is_open = (sizes >= 2 * settings.min_leaf_rows) & (depth + 1 != settings.depth)
+        side = np.full(len(values) + len(model), -1, np.int8)
+        side[len(values) :][is_open] = np.flatnonzero(is_open) % 2
+        order = cuts.order.ravel() if is_open.any() else np.zeros(0, np.intp)
+        side = side.take(node).take(order)
+        order = np.hstack([order.compress(side == own).reshape(features, -1) for own in (0, 1)])
+        cuts = _cuts(rows.bins, order, node - len(values), settings.min_leaf_rows)
 
 
 def _forest(base: float, edges: np.ndarray, nodes: Sequence[np.ndarray]) -> Forest:
@@ -78,6 +131,7 @@ def _forest(base: float, edges: np.ndarray, nodes: Sequence[np.ndarray]) -> Fore
     first_child = (depth == 0).cumsum() + 2 * (splits.cumsum() - 1)
     left = np.where(splits, first_child, np.arange(len(splits)))
     threshold, roots = np.where(splits, edges[feature, cut], np.inf), np.flatnonzero(depth == 0)
+    roots, feature, left = (own.astype(np.int32) for own in (roots, feature, left))
     return Forest(base, int(depth.max()), roots, feature, threshold, left, value)
 
 
@@ -91,25 +145,30 @@ def fit_together(settings: LeafwiseBoosting, states: Sequence[State]) -> Iterato
         labels=np.hstack([np.tile(state.labels, outputs) for state in states]),
         held_out=np.hstack([state.held_out.ravel() for state in states]),
     )
-
-    def total(amount: np.ndarray) -> np.ndarray:
-        return np.bincount(rows.model, amount, models)
-
-    base = total(~rows.held_out * summable(rows.labels)) / total(~rows.held_out)
-    rows.scores, held_out_rows = base[rows.model], total(rows.held_out)
+    train_rows, held_out_rows = (np.bincount(rows.model, rows.held_out == n) for n in (0, 1))
+    base = np.bincount(rows.model, ~rows.held_out * summable(rows.labels)) / train_rows
+    rows.scores, min_rows = base[rows.model], settings.min_leaf_rows
+    used = np.flatnonzero(~rows.held_out & (train_rows >= 2 * min_rows)[rows.model])
+    order = used[(rows.model[used] * width + rows.bins.take(used, 1)).argsort(axis=1)]
+    roots, starts = _roots(rows, order, min_rows), rows.model.searchsorted(np.arange(models))
     best_round, best_error = np.zeros(models, int), np.full(models, np.inf)
-    growing, levels = np.ones(models, bool), []
+    growing, error, levels = np.ones(models, bool), np.zeros(models), []
     for done in count():
+        if growing[roots.model].mean() <= _GROWING_SHARE:
+            stays = growing[rows.model]
+            rows = State(**{name: own.compress(stays, -1) for name, own in vars(rows).items()})
+            order = (stays.cumsum() - 1).take(order.compress(stays[order[0]], 1))
+            roots = _roots(rows, order, min_rows)
+            starts = rows.model.searchsorted(roots.model)
         errors = summable(rows.labels - rows.scores)
-        error = total(np.abs(errors) * rows.held_out)
+        error[roots.model] = np.add.reduceat(np.abs(errors) * rows.held_out, starts)
         better = growing & ((settings.patience is None) | (done > 0) & (error < best_error))
         best_round[better], best_error[better] = done, error[better]
         growing &= done - best_round != settings.patience
         if done == settings.rounds or not growing.any():
             break
-        stays = growing[rows.model]
-        rows = State(**{name: own.compress(stays, -1) for name, own in vars(rows).items()})
-        for level in _grow(settings, rows, errors[stays], width):
+        sums = np.add.reduceat(errors * ~rows.held_out, starts)
+        for level in _grow(settings, rows, roots, errors, sums):
             levels.append((np.full(len(level[0]), done), *level))
 
     rounds, model, *nodes = map(np.concatenate, zip(*levels))

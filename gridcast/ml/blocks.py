@@ -13,6 +13,7 @@ import pickle
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -40,6 +41,11 @@ _FAN_IN = 32
 # If the sums of a pass are larger than this, the executors add them up, which takes one more stage.
 _DRIVER_BYTES = 384 << 10
 
+# Small sums mount up over a thousand passes. Once a fit has sent the driver this much, the
+# executors add up those too, unless they come from so few tasks that it would save little.
+_FIT_BYTES = 32 << 20
+_FEW_TASKS = 4
+
 
 class Block(NamedTuple):
     """One Arrow batch of training rows."""
@@ -106,14 +112,33 @@ def _unpacked(packed: bytes) -> Sequence | None:
     return pickle.loads(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T.tobytes())
 
 
+@dataclass
+class _Traffic:
+    """What a fit has sent to the driver: all bytes, and each statistic's largest packed sum."""
+
+    received: int = 0
+    largest: dict[Statistic, int] = field(default_factory=dict)
+
+    def admits(self, statistic: Statistic, tasks: int) -> bool:
+        """Whether so many tasks may each send their own sum."""
+        most_tasks = _FAN_IN if self.received < _FIT_BYTES else _FEW_TASKS
+        is_small = tasks * self.largest.get(statistic, 0) <= _DRIVER_BYTES
+        return tasks == 1 or (tasks <= most_tasks and is_small)
+
+    def record(self, statistic: Statistic, sizes: Sequence[int]) -> None:
+        """Count the sums that a pass has sent."""
+        self.received += sum(sizes)
+        self.largest[statistic] = max(self.largest.get(statistic, 0), *sizes)
+
+
 class Blocks:
     """Blocks cached across the cluster. Lost ones are rebuilt from their lineage."""
 
-    def __init__(self, blocks: RDD, sum_bytes: dict[Statistic, int] | None = None):
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, blocks: RDD, traffic: _Traffic | None = None):
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._partitions = blocks.getNumPartitions()
-        # The largest packed sum that each statistic has given, also on earlier copies.
-        self._sum_bytes = {} if sum_bytes is None else sum_bytes
+        # Shared with all earlier and later copies.
+        self._traffic = traffic or _Traffic()
 
     def total(
         self, statistic: Statistic, *arguments: object, add: Addition = operator.add
@@ -127,18 +152,17 @@ class Blocks:
             return add_up((_unpacked(part) for _, part in sorted(parts)), add)
 
         sums, tasks = self._blocks.mapPartitionsWithIndex(measure), self._partitions
-        size = self._sum_bytes.get(statistic, 0)
-        while tasks > _FAN_IN or (tasks > 1 and tasks * size > _DRIVER_BYTES):
+        while not self._traffic.admits(statistic, tasks):
             tasks = math.ceil(tasks / _FAN_IN)
             sums = sums.partitionBy(tasks, lambda task: task // _FAN_IN)
             sums = sums.mapPartitionsWithIndex(lambda task, own: [(task, _packed(merged(own)))])
         parts = sums.collect()
-        self._sum_bytes[statistic] = max(size, *(len(part) for _, part in parts))
+        self._traffic.record(statistic, [len(part) for _, part in parts])
         return merged(parts)
 
     def changed(self, change: Callable[[Any], Any]) -> "Blocks":
         """A cached copy with every block changed."""
-        return Blocks(self._blocks.map(change), self._sum_bytes)
+        return Blocks(self._blocks.map(change), self._traffic)
 
     def release(self) -> None:
         """Give the cache back."""

@@ -59,3 +59,16 @@ def test_binned_rows_reach_the_nodes_of_their_values(levels):
     feature, cut = (random.integers(limit, size=(3, 63)) for limit in (5, 256))
     expected = trees.route(bins.astype(float), feature, cut, levels)
     np.testing.assert_array_equal(trees._route_bytes(bins, feature, cut, levels), expected)
+
+
+def test_a_long_fit_goes_over_to_sending_one_sum_a_pass(spark, received, monkeypatch):
+    parts = np.random.default_rng(0).normal(size=(6, 1, 1_000))
+    monkeypatch.setattr("gridcast.ml.blocks._FIT_BYTES", 2 * parts.nbytes, raising=False)
+    spread = Blocks(spark.sparkContext.parallelize(list(parts), len(parts)))
+    copy = spread.changed(lambda block: block)
+    for blocks in [spread] * 4 + [copy]:
+        np.testing.assert_array_equal(blocks.total(list), sum(parts))
+    spread.release()
+    copy.release()
+    assert received[1] > 5 * parts[0].nbytes
+    assert received[-1] < 1.2 * parts[0].nbytes

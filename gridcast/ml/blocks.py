@@ -23,6 +23,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gridcast.session import allow_checkpoints
+
 ROW_HASH = "_row_hash"
 
 # The fold of a row that no model holds out.
@@ -218,7 +220,11 @@ def training_blocks(
         .sortWithinPartitions(ROW_HASH)
         .mapInArrow(pack, ", ".join(f"{name} binary" for name in Block._fields))
     )
-    blocks = Blocks(packed.rdd.map(unpack))
+    spread = packed.rdd.map(unpack)
+    # With the query in their lineage, each task of each pass would report all of its metrics again.
+    allow_checkpoints(rows.sparkSession)
+    spread.checkpoint()
+    blocks = Blocks(spread)
     try:
         yield blocks
     finally:

@@ -75,12 +75,16 @@ def scratch_folder(spark: SparkSession) -> Iterator[OwnFolders]:
         shared.remove(name)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
-    spark = df.sparkSession
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Send checkpoints to the shared folder, unless they already have a place."""
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
+    allow_checkpoints(df.sparkSession)
     return df.checkpoint()
 
 

@@ -8,7 +8,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from gridcast.ml import fitting, trees
-from gridcast.ml.blocks import Blocks
+from gridcast.ml.blocks import Blocks, training_blocks
 from gridcast.ml.boosting import Boosting, summable
 
 
@@ -72,3 +72,12 @@ def test_a_long_fit_goes_over_to_sending_one_sum_a_pass(spark, received, monkeyp
     copy.release()
     assert received[1] > 5 * parts[0].nbytes
     assert received[-1] < 1.2 * parts[0].nbytes
+
+
+def test_later_passes_do_not_carry_the_query_that_made_their_rows(spark):
+    rows = spark.range(100).withColumns({"a": F.rand(0), "y": F.rand(1)})
+    with training_blocks(rows, ["a"], ["y"], ["id"]) as blocks:
+        assert blocks.total(lambda block: [len(block.labels)]) == [100]
+        lineage = blocks._blocks.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage
+    assert "Shuffled" not in lineage

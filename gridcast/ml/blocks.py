@@ -122,8 +122,9 @@ class _Traffic:
     largest: dict[Statistic, int] = field(default_factory=dict)
 
     def admits(self, statistic: Statistic, tasks: int) -> bool:
-        """Whether so many tasks may each send their own sum."""
-        most_tasks = _FAN_IN if self.received < _FIT_BYTES else _FEW_TASKS
+        """Whether so many tasks may each send their own sum. One of unknown size may be large."""
+        has_room = self.received < _FIT_BYTES and statistic in self.largest
+        most_tasks = _FAN_IN if has_room else min(_FEW_TASKS, _FAN_IN)
         is_small = tasks * self.largest.get(statistic, 0) <= _DRIVER_BYTES
         return tasks == 1 or (tasks <= most_tasks and is_small)
 

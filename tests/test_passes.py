@@ -81,3 +81,11 @@ def test_later_passes_do_not_carry_the_query_that_made_their_rows(spark):
         lineage = blocks._blocks.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage
     assert "Shuffled" not in lineage
+
+
+def test_sums_of_unknown_size_from_many_tasks_reach_the_driver_once(spark, received):
+    parts = np.random.default_rng(0).normal(size=(6, 1, 40_000))
+    blocks = Blocks(spark.sparkContext.parallelize(list(parts), len(parts)))
+    np.testing.assert_array_equal(blocks.total(list), sum(parts))
+    blocks.release()
+    assert received[0] < 1.2 * parts[0].nbytes

@@ -61,7 +61,9 @@ def learn_files_once(
         calls = calls.withColumn("event_name", F.lit(event_name))
     rows = race_files.file_update_rows(files, features, feature_folder)
     rows = cut_lineage(rows.withColumn("usable", all_finite(list(features))))
-    run_once.complete_ledger(store, ledger.read(), ledger.append)
+    # Each read lists a folder per series, and an empty store has nothing left to log.
+    if store.latest_version():
+        run_once.complete_ledger(store, ledger.read(), ledger.append)
     calls = cut_lineage(_with_status(calls, rows, ledger.read()))
 
     pending = rows.join(calls.filter("status = 'learned'"), FILE)

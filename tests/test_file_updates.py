@@ -1,5 +1,7 @@
 """The run-once updater on CSV files, which are made up for the tests unless they are landed."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -92,3 +94,23 @@ def test_one_event_is_learned_from_three_files_of_the_caller(spark, tmp_path):
         answer("Next", features=["Pace"])
     with pytest.raises(ValueError, match="all three files"):
         answer(None)
+
+
+def test_a_first_run_lists_the_ledger_once_and_the_next_completes_it(spark, tmp_path):
+    files = [
+        ("predictions/csv", "2024_predicted_Cup.csv", SHEET),
+        ("actual_results", "2024_Cup_results.csv", RESULT),
+    ]
+    land(tmp_path, "race_files", records("folder file_name csv_text", files))
+    with (
+        patch.object(CsvLedger, "read", autospec=True, side_effect=CsvLedger.read) as read,
+        patch.object(CsvLedger, "append", side_effect=OSError("stopped")),
+        pytest.raises(OSError, match="stopped"),
+    ):
+        update_from_csv_files(spark, tmp_path, output=tmp_path)
+    assert read.call_count == 1
+
+    again = update_from_csv_files(spark, tmp_path, output=tmp_path)
+    assert values(again, "status") == [("already_learned",)]
+    ledger = CsvLedger(spark, f"{tmp_path}/file_updates/ledger")
+    assert values(ledger.read(), "event_name") == [("Cup",)]

@@ -37,6 +37,9 @@ MAX_PARTITION_ROWS = 1_000_000
 # A row costs a tree far less than a network, so it takes so many to outweigh sending a histogram.
 TREE_PARTITION_ROWS = 200_000
 
+# Every mini-batch sends a whole gradient from each task, so a task takes so many rows of each.
+BATCH_PARTITION_ROWS = 25_000
+
 # One task adds up the sums of about so many others.
 _FAN_IN = 32
 
@@ -190,17 +193,21 @@ def training_blocks(
     key: Sequence[str],
     validate: bool = False,
     trees: int = 0,
+    batches: int = 1,
 ) -> Iterator[Blocks]:
     """Shuffle rows evenly by a hash of their ``key`` and cache them for the length of a fit.
 
     The rows' ``fold`` is kept if a model is to ``validate`` on it. A fit that grows some
-    ``trees`` side by side names their number, and gets no more tasks than they keep busy.
+    ``trees`` side by side, or deals its rows into ``batches``, names their number, and gets no
+    more tasks than a pass keeps busy.
     """
     count = rows.count()
     if count == 0:
         raise NotTrainableError("There are no rows to train on.")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     task_rows = max(MIN_PARTITION_ROWS, TREE_PARTITION_ROWS / trees if trees else 0)
+    if batches > 1:
+        task_rows = BATCH_PARTITION_ROWS * batches
     partitions = partition_count(count, cores, task_rows)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

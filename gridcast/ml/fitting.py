@@ -96,7 +96,7 @@ def fit_mlp(
     scaling: Scaling | None = None,
 ) -> Network:
     """Fit a new network and, unless one is given, the scaling of its features."""
-    with training_blocks(rows, features, [label], key) as blocks:
+    with training_blocks(rows, features, [label], key, batches=settings.batches) as blocks:
         untrained = new_network(blocks, scaling or fit_scaling(rows, features), settings.seed)
         return train(blocks, untrained, settings).network
 
@@ -151,7 +151,7 @@ def update_mlp(
 ) -> Network:
     """Resume from the model's weights and scaling, aiming ``alpha`` of the way to the labels."""
     rows, targets = _with_targets(rows, model, label, [alpha])
-    with training_blocks(rows, model.features, targets, key) as blocks:
+    with training_blocks(rows, model.features, targets, key, batches=settings.batches) as blocks:
         return train(blocks, model, settings).network
 
 

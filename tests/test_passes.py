@@ -1,6 +1,7 @@
 """What a pass over the training blocks costs the tasks and the driver."""
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -89,3 +90,16 @@ def test_sums_of_unknown_size_from_many_tasks_reach_the_driver_once(spark, recei
     np.testing.assert_array_equal(blocks.total(list), sum(parts))
     blocks.release()
     assert received[0] < 1.2 * parts[0].nbytes
+
+
+def test_ten_times_the_rows_do_not_multiply_what_mini_batches_send(spark, received):
+    columns = {name: F.rand(seed) for seed, name in enumerate("abcy")}
+    options = {"label": "y", "settings": replace(fitting.MINIBATCH_UPDATE, epochs=1), "key": ["id"]}
+
+    def sent(rows):
+        received.clear()
+        table = spark.range(rows).withColumns(columns)
+        fitting.update_mlp(fitting.fit_mlp(table, list("abc"), **options), table, **options)
+        return sum(received)
+
+    assert sent(150_000) < 1.2 * sent(15_000)

@@ -22,6 +22,9 @@ MODEL_SCORES = ["tree_score", "net_score"]
 # The network's share of the hybrid blend.
 HYBRID_NET_WEIGHT = 0.6
 
+# A task labels about so many sheets, with so many results, at most.
+TASK_ROWS = 500_000
+
 
 def distinct_sheets(forecasts: DataFrame) -> DataFrame:
     """One row per run and driver as spelt."""
@@ -71,8 +74,14 @@ def labelled_sheets(
     features: Sequence[str] = FORECAST_FEATURES,
     label: str = FINISH,
 ) -> DataFrame:
-    """The :func:`usable_sheets` that have a finish to learn from."""
-    return label_features(usable_sheets(forecasts, features), results, label)
+    """The :func:`usable_sheets` that have a finish to learn from.
+
+    Both tables are counted at once to size the tasks, as their bytes understate the sorts.
+    """
+    cores = forecasts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-max(forecasts.count(), results.count()) // TASK_ROWS))
+    sheets = usable_sheets(forecasts.repartition(tasks, *RACE), features)
+    return label_features(*(side.repartition(tasks, *ENTRANT) for side in (sheets, results)), label)
 
 
 def impute_core_features(sheets: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Tables that grow with the input are neither broadcast nor sorted by a few tasks."""
 
+from itertools import product
+
 from gridcast.operators import live_races, race_craft
+from gridcast.operators.forecasts import labelled_sheets
 from gridcast.plans import files, forecasts
 from gridcast.session import cut_lineage
 from gridcast.sources.tables import RaceTables
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, frame, values
 
 
 def plan_of(df):
@@ -34,3 +37,17 @@ def test_more_laps_are_ranked_by_more_tasks(spark, tiny_dir):
 
 def test_labelling_broadcasts_neither_sheets_nor_finishes(spark, tiny_dir):
     assert "Broadcast" not in plan_of(forecasts.labelled_update_rows(spark, tiny_dir))
+
+
+def test_more_sheets_are_labelled_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("gridcast.operators.forecasts.TASK_ROWS", 200, raising=False)
+    places = [(race, f"D{place:02}", place) for race, place in product(range(100), range(20))]
+    runs = [(race, driver, run, float(run)) for (race, driver, _), run in product(places, (1, 2))]
+    sheets = frame(spark, "forecasts", "round_no driver run_id grid_position", runs + runs[:40])
+    results = frame(spark, "race_results", "round_no driver finish_position", places + places[:20])
+
+    labelled = labelled_sheets(sheets, results, ["grid_position"])
+    assert max(labelled.rdd.glom().map(len).collect()) <= 200
+    assert "ENSURE_REQUIREMENTS" not in plan_of(labelled)
+    found = values(labelled, "round_no driver finish_position grid_position")
+    assert sorted(found) == [(*place, 2.0) for place in places]
